@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.operators.joins import lookup
@@ -72,3 +72,10 @@ class CategoryCodes:
                 complaint = F.concat(F.lit(f"Unseen {name}: "), "_value")
                 rows = rows.withColumn(code, F.coalesce(code, F.raise_error(complaint)))
         return rows.drop("_value")
+
+    def save(self, folder: str) -> None:
+        self.table.write.parquet(f"{folder}/category_codes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> CategoryCodes:
+        return cls(spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/category_codes"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.functions.numbers import finite
+from notchwork.sources.folders import read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -53,5 +54,12 @@ class Scaler:
             }
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/scaler.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Scaler:
+        return cls(**read_json(spark, f"{folder}/scaler.json"))
+
     def _filled(self, name: str) -> Column:
         return F.coalesce(finite(F.col(name)), F.lit(self.means[name]))

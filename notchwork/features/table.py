@@ -6,24 +6,17 @@ all of it, and the same ``transform`` then serves training and later scoring ali
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.features.base import ROW_KEYS, per_filing
-from notchwork.features.categories import (
-    CATEGORIES,
-    CODE_FEATURES,
-    CODES_SCHEMA,
-    CategoryCodes,
-    unseen_values,
-)
+from notchwork.features.categories import CATEGORIES, CODE_FEATURES, CategoryCodes, unseen_values
 from notchwork.features.filings import DATE_FEATURES, METRIC_FEATURES, filing_features
 from notchwork.features.scaling import Scaler
 from notchwork.features.tfidf import (
     MAX_TERMS,
-    Term,
     Vocabulary,
     count_terms,
     stop_words,
@@ -118,23 +111,15 @@ class FeatureState:
         """The category values of the rows that get no code."""
         return unseen_values(inputs.companies(), self.codes.table)
 
-    def save(self, folder: str) -> None:
-        self.codes.table.write.parquet(f"{folder}/category_codes")
-        state = {
-            "feature_names": self.feature_names,
-            "scaler": asdict(self.scaler),
-            "vocabulary": [term._asdict() for term in self.vocabulary.terms],
-        }
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.scaler.save(spark, folder)
+        self.codes.save(folder)
+        self.vocabulary.save(spark, folder)
         # Written last: a folder without it counts as not fitted.
-        write_json(self.codes.table.sparkSession, f"{folder}/state.json", state)
+        write_json(spark, f"{folder}/feature_names.json", self.feature_names)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureState:
-        if not exists(spark, f"{folder}/state.json"):
+        if not exists(spark, f"{folder}/feature_names.json"):
             raise NotFittedError(f"{folder} holds no fitted feature state")
-        state = read_json(spark, f"{folder}/state.json")
-        return cls(
-            Scaler(**state["scaler"]),
-            CategoryCodes(spark.read.schema(CODES_SCHEMA).parquet(f"{folder}/category_codes")),
-            Vocabulary([Term(**term) for term in state["vocabulary"]]),
-        )
+        return cls(Scaler.load(spark, folder), CategoryCodes.load(spark, folder), Vocabulary.load(spark, folder))

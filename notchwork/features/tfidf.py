@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notchwork.functions.numbers import dense_array
@@ -19,7 +19,7 @@ from notchwork.functions.text import terms
 from notchwork.news.articles import distinct_articles, with_text
 from notchwork.operators.groups import top_rows
 from notchwork.operators.joins import expand, lookup
-from notchwork.sources.folders import local_table
+from notchwork.sources.folders import local_table, read_json, write_json
 
 MAX_TERMS = 1000
 # The document of a company without any text.
@@ -109,6 +109,13 @@ class Vocabulary:
         schema = "term string, feature_index int, term_count bigint, doc_count bigint, idf double"
         return local_table(spark, self.terms, schema)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_json(spark, f"{folder}/vocabulary.json", [term._asdict() for term in self.terms])
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Vocabulary:
+        return cls([Term(**term) for term in read_json(spark, f"{folder}/vocabulary.json")])
+
     def weigh(self, documents: DataFrame, key: str = "company_id") -> DataFrame:
         """The ``weight`` of each vocabulary term in each document, scaled to unit length."""
         return self._normalize(self._known_terms(documents), key)
@@ -148,6 +155,17 @@ class Vocabulary:
         return counts.select(key, "term", "feature_index", "tf", (raw / length).alias("weight"))
 
 
+def vocabulary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each term of two vocabulary tables as ``added``, ``dropped`` or ``kept``, with both sides' figures."""
+    sides = [
+        table.select("term", F.col("feature_index").alias(f"{side}_index"), F.col("idf").alias(f"{side}_idf"))
+        for side, table in (("old", old), ("new", new))
+    ]
+    change = F.when(F.isnull("old_index"), "added").when(F.isnull("new_index"), "dropped").otherwise("kept")
+    both = sides[0].join(sides[1], "term", "full")
+    return both.select("term", change.alias("change"), "old_index", "new_index", "old_idf", "new_idf")
+
+
 def with_text_vectors(companies: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``text_indexes`` and ``text_weights``; both are empty without any vocabulary term."""
     vectors = vocabulary.sparse_vectors(company_documents(companies.select("company_id"), counts))
@@ -206,7 +224,7 @@ class TextScaler:
         )
         weights = dense_array(F.col("text_indexes"), F.col("text_weights"), len(self.means))
 
-        def scaled(weight, term):
+        def scaled(weight: Column, term: Column) -> Column:
             centred = weight - term["mean"]
             return F.when(term["deviation"] < MIN_DEVIATION, 0.0).otherwise(centred / term["deviation"])
 

@@ -79,7 +79,7 @@ def label_actions(ratings: DataFrame) -> DataFrame:
     The change is null, and the action ``none``, unless both ratings are on the scale.
     """
     return (
-        with_previous_review(ratings.select("line_no", "company_id", "date", "rating"))
+        with_previous_review(ratings)
         .withColumn("notch_change", notch_of(F.col("rating")) - notch_of(F.col("previous_rating")))
         .withColumn("action", action_name(F.col("notch_change")))
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import sys
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -37,3 +39,18 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for the block. Their lineage stays, so a lost executor costs only its part."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

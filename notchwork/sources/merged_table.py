@@ -47,9 +47,16 @@ class MergedTable:
                 self.read().write.parquet(folder)
         return True
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later deliveries do not change the returned DataFrame."""
-        versions = _since_snapshot(self._versions.all())
+    def read(self, up_to: str | int | None = None) -> DataFrame:
+        """The table as it is now, or as it was after the delivery ``up_to``.
+
+        Later deliveries do not change the returned DataFrame.
+        """
+        versions = self._versions.all()
+        if up_to is not None:
+            labels = [version.label for version in versions]
+            versions = versions[: labels.index(f"delivery-{up_to}") + 1]
+        versions = _since_snapshot(versions)
         if not versions:
             raise FileNotFoundError(f"No delivery has reached {self._versions.folder}")
         rows = self.spark.read.parquet(*[version.path for version in versions])
