@@ -38,14 +38,7 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 
 def dense_array(indexes: Column, values: Column, length: int) -> Column:
     """Expand ascending ``indexes`` and their ``values`` to an array with zeros in the gaps."""
-    zero = F.lit(0.0)
-
-    def gap_then_value(index: Column, nth: Column) -> Column:
-        gap = index - F.coalesce(F.get(indexes, nth - 1), F.lit(-1)) - 1
-        return F.concat(F.array_repeat(zero, gap), F.array(F.get(values, nth)))
-
-    last_index = F.coalesce(F.try_element_at(indexes, F.lit(-1)), F.lit(-1))
-    return F.concat(
-        F.flatten(F.transform(indexes, gap_then_value)),
-        F.array_repeat(zero, length - 1 - last_index),
-    )
+    ends, starts = F.array_append(indexes, length), F.array_prepend(indexes, -1)
+    gaps = F.zip_with(ends, starts, lambda end, start: F.array_repeat(F.lit(0.0), end - start - 1))
+    # The last gap has no value after it and gets a null, which the slice cuts off.
+    return F.slice(F.flatten(F.zip_with(gaps, values, lambda gap, value: F.array_append(gap, value))), 1, length)

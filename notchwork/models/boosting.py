@@ -47,7 +47,6 @@ from notchwork.sources.folders import read_json, write_json
 
 ship_with_tasks(__name__)
 
-N_BINS = 16
 SKETCH_SIZE = 4
 BLOCK_ROWS = 2048
 # A node needs this share of the rows to be split, which bounds the histograms of a deep tree.
@@ -90,13 +89,13 @@ class BoostedTrees:
     @classmethod
     @contextmanager
     def trainer(
-        cls, examples: DataFrame, n_features: int
+        cls, examples: DataFrame, thresholds: list[list[float]]
     ) -> Iterator[Callable[[BoostingParams, int], BoostedTrees]]:
         """Bin ``features`` once, and give a function of parameters and seed that learns ``notch``."""
         class_sizes = np.zeros(_N_CLASSES)
         for notch, size in examples.groupBy("notch").count().collect():
             class_sizes[notch] = size
-        cuts = _quantile_cuts(examples, n_features, int(class_sizes.sum()))
+        cuts = Cuts(thresholds)
         with cached(_binned_blocks(examples, cuts)) as blocks:
             yield lambda params, seed: _boost(blocks, cuts, class_sizes, params, seed)
 
@@ -136,24 +135,6 @@ class BoostedTrees:
         return cls(Cuts(ensemble["thresholds"]), np.array(ensemble["prior"]), trees, np.array(ensemble["gains"]))
 
 
-def _quantile_cuts(examples: DataFrame, n_features: int, n_rows: int) -> Cuts:
-    """0 and quantiles of the other values; a feature that is seldom set gets few of those."""
-    entries = examples.select(F.inline(F.arrays_zip("features.indexes", "features.values")))
-    grid = [step / N_BINS for step in range(N_BINS)]
-    summary = (
-        entries.where(F.col("values") != 0)
-        .groupBy("indexes")
-        .agg(F.count("*"), F.percentile_approx("values", grid, 10 * N_BINS))
-    )
-    thresholds = [[0.0] for _ in range(n_features)]
-    for feature, n_set, quantiles in summary.collect():
-        n_bins = math.ceil(N_BINS * n_set / n_rows)
-        inner = [quantiles[nth * N_BINS // n_bins] for nth in range(1, n_bins)]
-        # The lowest value gets a bin of its own if it is negative: it may stand for "missing".
-        thresholds[feature] = sorted({min(quantiles[0], 0.0), 0.0, *inner})
-    return Cuts(thresholds)
-
-
 def _binned_blocks(examples: DataFrame, cuts: Cuts) -> DataFrame:
     """The examples as byte matrices of up to ``BLOCK_ROWS`` rows, which a pass reads without decoding."""
 
@@ -182,7 +163,7 @@ def _boost(
     for due in range(-params.max_depth, params.n_rounds):
         splits = defaultdict(dict)
         under_way = trees[: due + params.max_depth + 1]
-        for result in _Pass(cuts, prior, under_way, due, params, seed).run(blocks):
+        for result in _Pass(cuts, prior, under_way, due, params.row_share, params.column_share, seed).run(blocks):
             if result.node == _LEAVES:
                 trees[due].values = params.learning_rate * np.frombuffer(result.steps).reshape(-1, _N_CLASSES)
             elif result.split:
@@ -201,7 +182,8 @@ class _Pass:
     prior: np.ndarray
     trees: list[Tree]
     due: int
-    params: BoostingParams
+    row_share: float
+    column_share: float
     seed: int
 
     def run(self, blocks: DataFrame) -> list[Row]:
@@ -243,7 +225,7 @@ class _Pass:
         entries = BlockEntries(bins, self.cuts)
         for number, tree in enumerate(self.trees[n_finished:], n_finished):
             nodes = tree.nodes_of(bins)
-            drawn = self._random("rows", number, block_id).random(len(bins)) < self.params.row_share
+            drawn = self._random("rows", number, block_id).random(len(bins)) < self.row_share
             if number == self.due:
                 figures = np.vstack([gradients, 2 * shares * (1 - shares)]) * drawn
                 yield (number, _LEAVES), sum_by(nodes, tree.n_nodes, figures)
@@ -262,7 +244,7 @@ class _Pass:
             steps = newton_steps(total.reshape(2 * _N_CLASSES, -1)).tobytes()
         else:
             n_features = len(self.cuts.thresholds)
-            allowed = self._random("columns", number).permutation(n_features) < self.params.column_share * n_features
+            allowed = self._random("columns", number).permutation(n_features) < self.column_share * n_features
             split = best_split(total.reshape(SKETCH_SIZE + 1, -1), self.cuts, allowed)
         split_type = pa.struct(zip(Split._fields, (pa.int64(), pa.float64(), pa.int64(), pa.int64())))
         yield pa.record_batch(

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from notchwork.functions.numbers import dense_array
 from notchwork.functions.scale import RATING_SCALE
+from notchwork.models.binning import bin_numbers
 from notchwork.models.search import draw_within
 from notchwork.session import cached
+from notchwork.sources.folders import read_json, write_json
 
-# Each task ships bins times classes counters per feature and node, which is most of the cost.
-N_BINS = 16
+# A task's memory for histograms. More means fewer passes, which pays only if a pass reads many rows.
+MIN_HISTOGRAM_MB = 32
+MAX_HISTOGRAM_MB = 256
+ROWS_PER_HISTOGRAM_MB = 100
 
 
 @dataclass(frozen=True)
@@ -49,37 +53,43 @@ class ForestParams:
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest whose classes are the notches of the scale."""
+    """A trained forest over binned features, whose classes are the notches of the scale."""
 
     model: RandomForestClassificationModel
+    thresholds: list[list[float]]
 
     @classmethod
     @contextmanager
-    def trainer(cls, examples: DataFrame, n_features: int) -> Iterator[Callable[[ForestParams, int], Forest]]:
+    def trainer(
+        cls, examples: DataFrame, thresholds: list[list[float]]
+    ) -> Iterator[Callable[[ForestParams, int], Forest]]:
         """Prepare ``features`` and ``notch`` once, and give a function of parameters and seed."""
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(RATING_SCALE)}}
         label = F.col("notch").cast("double").alias("label", metadata=nominal)
-        with cached(examples.select(label, _vector(n_features).alias("_vector"))) as vectors:
+        with cached(examples.select(label, _vector(thresholds).alias("_vector"))) as vectors:
+            task_rows = vectors.count() // vectors.rdd.getNumPartitions()
+            memory = min(max(task_rows // ROWS_PER_HISTOGRAM_MB, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB)
 
             def fit(params: ForestParams, seed: int) -> Forest:
                 estimator = RandomForestClassifier(
                     numTrees=params.n_trees,
                     maxDepth=params.max_depth,
                     minInstancesPerNode=max(params.min_leaf, math.ceil(params.min_split / 2)),
-                    maxBins=N_BINS,
+                    maxBins=max(map(len, thresholds)) + 1,
+                    maxMemoryInMB=memory,
                     seed=seed,
                     featuresCol="_vector",
                     probabilityCol="_probability",
                     rawPredictionCol="_votes",
                     predictionCol="_prediction",
                 )
-                return cls(estimator.fit(vectors))
+                return cls(estimator.fit(vectors), thresholds)
 
             yield fit
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per notch, to rows with ``features``."""
-        scored = self.model.transform(rows.withColumn("_vector", _vector(self.model.numFeatures)))
+        scored = self.model.transform(rows.withColumn("_vector", _vector(self.thresholds)))
         return scored.select(*rows.columns, vector_to_array("_probability").alias("probabilities"))
 
     def importances(self) -> list[float]:
@@ -87,12 +97,15 @@ class Forest:
         return self.model.featureImportances.toArray().tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().session(spark).save(folder)
+        self.model.write().session(spark).save(f"{folder}/trees")
+        write_json(spark, f"{folder}/thresholds.json", self.thresholds)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Forest:
-        return cls(RandomForestClassificationModel.read().session(spark).load(folder))
+        model = RandomForestClassificationModel.read().session(spark).load(f"{folder}/trees")
+        return cls(model, read_json(spark, f"{folder}/thresholds.json"))
 
 
-def _vector(n_features: int) -> Column:
-    return array_to_vector(dense_array(F.col("features.indexes"), F.col("features.values"), n_features))
+def _vector(thresholds: list[list[float]]) -> Column:
+    features = F.col("features")
+    return array_to_vector(dense_array(features["indexes"], bin_numbers(features, thresholds), len(thresholds)))

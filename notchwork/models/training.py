@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.functions.scale import notch_of, on_scale
+from notchwork.models.binning import quantile_thresholds
 from notchwork.models.evaluation import accuracy_by, classification_report, confusion_matrix
 from notchwork.models.layout import FeatureLayout
 from notchwork.models.rating_model import RatingModel, model_kind
@@ -20,7 +21,7 @@ from notchwork.operators.split import DEFAULT_SEED
 from notchwork.sources.folders import materialize, report
 
 # Every training task ships a full set of histograms, so tasks should be neither tiny nor huge.
-MIN_TASK_ROWS = 750
+MIN_TASK_ROWS = 500
 MAX_TASK_ROWS = 250_000
 
 
@@ -46,7 +47,7 @@ def _trainer(
     # Single precision hides the last digits, in which means of the same rows may differ.
     content = F.xxhash64(F.col("features.values").cast("array<float>"), "features.indexes", "notch")
     placed = examples.repartition(n_tasks, content).sortWithinPartitions(content)
-    with kind.classifier.trainer(placed, layout.size) as fit:
+    with kind.classifier.trainer(placed, quantile_thresholds(examples, layout.size, n_rows)) as fit:
         yield lambda params: RatingModel(model_type, params, layout, fit(params, seed))
 
 

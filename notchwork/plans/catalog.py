@@ -13,6 +13,7 @@ from notchwork.plans import (
     drafts,
     features,
     filings,
+    inference,
     ingest,
     models,
     news,
@@ -22,7 +23,21 @@ from notchwork.plans import (
     terms,
 )
 
-JOB_MODULES = [run, ingest, drafts, companies, filings, terms, features, models, news, ratings, calibration, streams]
+JOB_MODULES = [
+    run,
+    ingest,
+    drafts,
+    companies,
+    filings,
+    terms,
+    features,
+    models,
+    news,
+    inference,
+    ratings,
+    calibration,
+    streams,
+]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

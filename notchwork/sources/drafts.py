@@ -150,7 +150,7 @@ def parse_metrics(responses: DataFrame) -> DataFrame:
 def parse_ratings(responses: DataFrame) -> DataFrame:
     """Suggested ratings from JSON objects; usable with an outlook and one of ``DRAFT_RATINGS``."""
     fields = ["rating", "outlook", "rationale"]
-    usable = F.col("rating").isin(DRAFT_RATINGS) & F.col("outlook").isNotNull()
+    usable = F.col("keys").isNotNull() & F.col("rating").isin(DRAFT_RATINGS) & F.col("outlook").isNotNull()
     return (
         _json_replies(responses, "rating", fields)
         .withColumns({name: json_fields.json_string(F.col("json")[name]) for name in fields})

@@ -34,6 +34,10 @@ class MergedTable:
         self._merge = merge
         self._snapshot_after = snapshot_after
 
+    def exists(self) -> bool:
+        """Whether any delivery has been merged in."""
+        return bool(self._versions.all())
+
     def add(self, delivery_id: str | int, rows: DataFrame) -> bool:
         """Merge a delivery in. One whose id is known already is skipped, and False is returned."""
         label = f"delivery-{delivery_id}"
