@@ -105,10 +105,9 @@ class BlockEntries:
     """A block's cells above the lowest bin. Text features are mostly 0, so these are few."""
 
     def __init__(self, bins: np.ndarray, cuts: Cuts):
-        cells = np.flatnonzero(bins > 0)
-        rows, features = np.divmod(cells, bins.shape[1])
-        self._per_row = np.bincount(rows, minlength=len(bins))
-        self._cut_below = cuts.start[features] + bins.ravel()[cells] - 1
+        above_lowest = bins > 0
+        self._per_row = np.count_nonzero(above_lowest, axis=1)
+        self._cut_below = (bins + (cuts.start - 1).astype(np.int32)).take(np.flatnonzero(above_lowest))
         self._n_cuts = len(cuts.feature)
 
     def histograms(self, nodes: np.ndarray, n_nodes: int, figures: np.ndarray) -> np.ndarray:

@@ -19,11 +19,13 @@ from notchwork.sources.folders import exists, read_json, write_json
 class ModelKind(NamedTuple):
     classifier: type[Forest | BoostedTrees]
     params: type[ForestParams | BoostingParams]
+    # Every training task ships a full set of histograms, which fewer rows than this do not repay.
+    min_task_rows: int
 
 
 MODEL_KINDS = {
-    "random_forest": ModelKind(Forest, ForestParams),
-    "boosted_trees": ModelKind(BoostedTrees, BoostingParams),
+    "random_forest": ModelKind(Forest, ForestParams, min_task_rows=400),
+    "boosted_trees": ModelKind(BoostedTrees, BoostingParams, min_task_rows=1500),
 }
 
 

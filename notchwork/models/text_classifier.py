@@ -2,50 +2,80 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.functions.text import terms
 
-N_HASHED_TERMS = 2**15
+# The size of the model, whatever the size of the corpus.
+MAX_TERMS = 20_000
+# A term counts as telling if this many texts have it and its chi-square statistic lies this many
+# standard deviations above what chance gives.
+MIN_TEXTS = 5
+MIN_DEVIATIONS = 3.0
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Naive Bayes on which hashed terms a text has.
+    """Naive Bayes on which telling terms a text has.
 
-    It trains in one pass, needs no vocabulary, and its size does not grow with the corpus.
+    Most terms say nothing about the label, and in naive Bayes their noise adds up and drowns the rest.
+    So one pass over the texts picks the terms that depend on the label, and a second trains on those.
     """
 
     labels: list[str]
+    vectorizer: CountVectorizerModel
     model: NaiveBayesModel
 
     @classmethod
     def fit(cls, examples: DataFrame) -> TextClassifier:
         """Learn ``label``, which has a few distinct values, from ``text``."""
-        labels = sorted(row.label for row in examples.select("label").distinct().collect())
-        if not labels:
+        sizes = dict(sorted(examples.groupBy("label").count().collect()))
+        if not sizes:
             raise ValueError("There is no labelled text to train on")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-        index = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("double")
-        indexed = examples.select("text", index.alias("label", metadata=nominal))
-        return cls(labels, NaiveBayes(smoothing=0.3).fit(_with_features(indexed)))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
+        index = F.array_position(F.lit(list(sizes)), F.col("label")).cast("int") - 1
+        indexed = _with_terms(examples).select("terms", index.alias("label", metadata=nominal))
+        vocabulary = _telling_terms(indexed, list(sizes.values()))
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+        return cls(list(sizes), vectorizer, NaiveBayes().fit(vectorizer.transform(indexed)))
 
     def predict(self, rows: DataFrame, into: str) -> DataFrame:
         """Replace ``text`` by the most probable label, named ``into``, and its ``confidence``."""
-        kept = [name for name in rows.columns if name != "text"]
-        return self.model.transform(_with_features(rows)).select(
-            *kept,
+        return self.model.transform(self.vectorizer.transform(_with_terms(rows))).select(
+            *[name for name in rows.columns if name != "text"],
             F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias(into),
             F.array_max(vector_to_array("probability")).alias("confidence"),
         )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_HASHED_TERMS, binary=True)
-    return hashing.transform(rows.withColumn("terms", terms(F.col("text"))))
+def _with_terms(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("terms", terms(F.col("text")))
+
+
+def _telling_terms(examples: DataFrame, label_sizes: list[int]) -> list[str]:
+    """The telling terms; with too few texts for any to be telling, the best of the others."""
+    n_texts = sum(label_sizes)
+    label_size = F.get(F.lit(label_sizes), "label")
+    share = F.sum("count") / n_texts
+    chi_square = F.try_divide(F.sum(F.pow("count", 2) / label_size) - n_texts * share * share, share * (1 - share))
+    freedom = len(label_sizes) - 1
+    telling = (F.sum("count") >= MIN_TEXTS) & (chi_square > freedom + MIN_DEVIATIONS * math.sqrt(2 * freedom))
+    best = (
+        examples.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("term", "label")
+        .count()
+        .groupBy("term")
+        .agg(telling.alias("telling"), chi_square.alias("chi_square"))
+        .orderBy(F.desc("telling"), F.desc("chi_square"), "term")
+        .limit(MAX_TERMS)
+        .collect()
+    )
+    # A vocabulary cannot be empty; no text has the empty term.
+    return sorted([row.term for row in best if row.telling] or [row.term for row in best] or [""])

@@ -20,8 +20,6 @@ from notchwork.models.search import DEFAULT_TRIALS, Trial, candidates, run_trial
 from notchwork.operators.split import DEFAULT_SEED
 from notchwork.sources.folders import materialize, report
 
-# Every training task ships a full set of histograms, so tasks should be neither tiny nor huge.
-MIN_TASK_ROWS = 500
 MAX_TASK_ROWS = 250_000
 
 
@@ -43,7 +41,7 @@ def _trainer(
     if n_rows == 0:
         raise ValueError("There is no row with a rating on the scale to train on")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
+    n_tasks = max(min(cores, math.ceil(n_rows / kind.min_task_rows)), math.ceil(n_rows / MAX_TASK_ROWS))
     # Single precision hides the last digits, in which means of the same rows may differ.
     content = F.xxhash64(F.col("features.values").cast("array<float>"), "features.indexes", "notch")
     placed = examples.repartition(n_tasks, content).sortWithinPartitions(content)

@@ -26,8 +26,9 @@ def frequent_terms(news: DataFrame, stop_words: DataFrame, n_terms: int = 1000)
     best = (
         occurrences.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
         .agg(F.call_function("approx_top_k_accumulate", "term", tracked).alias("sketch"))
-        .agg(F.count("*").alias("n_sketches"), merged.alias("sketch"))
-        .where(F.col("n_sketches") > 0)
+        # Grouped, because the ungrouped form fails in a task that gets no sketch.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"))
         .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(n_terms))))
         .collect()
     )

@@ -44,7 +44,9 @@ def stripped(text: str) -> str:
 
 def lowered(text: str) -> str:
     """Lower case by the full Unicode rules: DuckDB's ``lower`` lacks final sigma and dotted I."""
-    final_sigma = rf"regexp_replace({text}, '(\pL)Σ(\PL|\z)', '\1ς\2', 'g')"
+    cased, ignorable = r"\p{Lu}\p{Ll}\p{Lt}", r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}.:''"
+    ends_a_word = rf"([{cased}][{ignorable}]*)Σ([{ignorable}]*(?:[^{cased}{ignorable}]|\z))"
+    final_sigma = rf"regexp_replace({text}, '{ends_a_word}', '\1ς\2', 'g')"
     return f"lower(replace({final_sigma}, 'İ', 'i' || chr(775)))"
 
 
