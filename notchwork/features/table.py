@@ -15,14 +15,7 @@ from notchwork.features.base import ROW_KEYS, per_filing
 from notchwork.features.categories import CATEGORIES, CODE_FEATURES, CategoryCodes, unseen_values
 from notchwork.features.filings import DATE_FEATURES, METRIC_FEATURES, filing_features
 from notchwork.features.scaling import Scaler
-from notchwork.features.tfidf import (
-    MAX_TERMS,
-    Vocabulary,
-    count_terms,
-    stop_words,
-    text_feature_name,
-    with_text_vectors,
-)
+from notchwork.features.tfidf import MAX_TERMS, Vocabulary, count_terms, text_feature_name
 from notchwork.operators.joins import lookup
 from notchwork.ratings.history import HISTORY_FEATURES, current_ratings, history_features
 from notchwork.session import concurrently
@@ -46,25 +39,23 @@ class FeatureInputs:
 
     rows: DataFrame
     term_counts: DataFrame
-    stop_words: DataFrame
 
     @classmethod
     def build(cls, tables: Tables) -> FeatureInputs:
         """Sort the filings and read the texts once; fitting and transforming share the results."""
-        ratings, news = tables.credit_ratings, tables.news_articles
+        ratings, news, filings = tables.credit_ratings, tables.news_articles, tables.financial_metrics
         details = (
             companies(tables.company_profiles, *CATEGORIES, *PROFILE_FEATURES)
             .withColumns({name: F.col(name).cast("double") for name in PROFILE_FEATURES})
             .join(current_ratings(ratings), "company_id", "left")
             .join(history_features(ratings).select("company_id", *HISTORY_FEATURES), "company_id", "left")
         )
-        filings, excluded = tables.financial_metrics, stop_words(tables.word_lists)
         rows, term_counts = concurrently(
             tables.spark,
             lambda: materialize(per_filing(details, filing_features(filings))),
-            lambda: materialize(count_terms(spread(news.select("company_id", "text")))),
+            lambda: materialize(count_terms(spread(news.select("company_id", "text")), tables.word_lists)),
         )
-        return cls(rows, term_counts, excluded)
+        return cls(rows, term_counts)
 
     def where(self, condition: Column) -> FeatureInputs:
         """Keep some rows. Values that were carried forward from other rows stay as they are."""
@@ -89,7 +80,7 @@ class FeatureState:
             inputs.rows.sparkSession,
             lambda: Scaler.fit(inputs.rows, SCALED_FEATURES),
             lambda: CategoryCodes.fit(inputs.rows),
-            lambda: Vocabulary.fit(inputs.companies(), inputs.term_counts, inputs.stop_words, max_terms),
+            lambda: Vocabulary.fit(inputs.companies(), inputs.term_counts, max_terms),
         )
         return cls(*parts)
 
@@ -103,7 +94,7 @@ class FeatureState:
 
         Codes and text vectors are made once per company and joined to the rows last.
         """
-        per_company = with_text_vectors(inputs.companies(), inputs.term_counts, self.vocabulary)
+        per_company = self.vocabulary.with_vectors(inputs.companies(), inputs.term_counts)
         encoded = self.codes.encode(per_company).drop("n_rows", *CATEGORIES)
         return lookup(self.scaler.standardize(inputs.rows.drop(*CATEGORIES)), encoded, "company_id")
 

@@ -18,7 +18,7 @@ from notchwork.functions.numbers import dense_array
 from notchwork.functions.text import terms
 from notchwork.news.articles import distinct_articles, with_text
 from notchwork.operators.groups import top_rows
-from notchwork.operators.joins import expand, lookup
+from notchwork.operators.joins import lookup
 from notchwork.sources.folders import local_table, read_json, write_json
 
 MAX_TERMS = 1000
@@ -28,20 +28,21 @@ NO_TEXT = "nan"
 MIN_DEVIATION = 1e-12
 
 
-def stop_words(word_lists: DataFrame) -> DataFrame:
-    """The words that are never terms, in a column ``term``."""
-    return word_lists.where(F.col("list_name") == "stop").select(F.col("word").alias("term"))
+def without_stop_words(rows: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is not on the list ``stop``."""
+    stop_words = word_lists.where(F.col("list_name") == "stop").select(F.col("word").alias("term"))
+    return rows.join(stop_words, "term", "anti")
 
 
-def count_terms(news: DataFrame) -> DataFrame:
+def count_terms(news: DataFrame, word_lists: DataFrame) -> DataFrame:
     """``tf`` per ``company_id`` and ``term``, copies included; counts of separate news add up.
 
-    Stop words are counted too, so stored counts outlast a change of the list. Texts without any
-    term count under a null term, which records that the company does have texts.
+    Every text also counts once under a null term, which records that the company has texts even if
+    they hold no term.
     """
-    texts = news.dropna(subset=["company_id", "text"])
-    found = texts.select("company_id", F.explode_outer(terms(F.col("text"))).alias("term"))
-    return found.groupBy("company_id", "term").agg(F.count("*").alias("tf"))
+    found = F.explode(F.array_append(terms(F.col("text")), F.lit(None).cast("string")))
+    occurrences = news.dropna(subset=["company_id", "text"]).select("company_id", found.alias("term"))
+    return without_stop_words(occurrences, word_lists).groupBy("company_id", "term").agg(F.count("*").alias("tf"))
 
 
 def add_term_counts(counts: DataFrame) -> DataFrame:
@@ -49,17 +50,6 @@ def add_term_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("company_id", "term").agg(F.sum("tf").alias("tf"))
 
 
-def company_documents(companies: DataFrame, counts: DataFrame, no_text: str | None = NO_TEXT) -> DataFrame:
-    """The term counts of ``companies``, with their columns. One without texts has ``no_text`` once."""
-    documents = expand(companies, counts, "company_id").withColumns(
-        {
-            "term": F.when(F.col("tf").isNull(), no_text).otherwise(F.col("term")),
-            "tf": F.coalesce("tf", F.lit(1)),
-        }
-    )
-    return documents.where(F.col("term").isNotNull())
-
-
 def text_feature_name(feature_index: int) -> str:
     return f"text_feature_{feature_index}"
 
@@ -77,82 +67,101 @@ class Vocabulary:
     """The most frequent terms in code point order. ``max_terms`` bounds it, so it is broadcast."""
 
     terms: list[Term]
+    no_text: str | None = NO_TEXT
 
     @classmethod
     def fit(
-        cls,
-        companies: DataFrame,
-        counts: DataFrame,
-        excluded: DataFrame,
-        max_terms: int = MAX_TERMS,
-        no_text: str | None = NO_TEXT,
+        cls, companies: DataFrame, counts: DataFrame, max_terms: int = MAX_TERMS, no_text: str | None = NO_TEXT
     ) -> Vocabulary:
-        """Choose the terms of ``companies``, each of whose documents counts ``n_rows`` times."""
+        """Choose the terms of ``companies``, each of whose documents counts ``n_rows`` times.
+
+        A company without texts has the word ``no_text``, if that is not None. All companies are given
+        the word and those with texts give it back, so the counts are read only once.
+        """
+        term, n_rows, stand_in = F.col("term"), F.col("n_rows"), F.lit(no_text).cast("string")
+        companies = companies.select("company_id", "n_rows")
+        own_terms = lookup(counts, companies, "company_id", how="inner").select(
+            F.coalesce(term, stand_in).alias("term"),
+            F.when(term.isNull(), -n_rows).otherwise(F.col("tf") * n_rows).alias("term_count"),
+            F.when(term.isNull(), -n_rows).otherwise(n_rows).alias("doc_count"),
+        )
         chosen = (
-            company_documents(companies.select("company_id", "n_rows"), counts, no_text)
+            own_terms.union(companies.select(stand_in, n_rows, n_rows))
             .groupBy("term")
-            .agg(F.sum(F.col("tf") * F.col("n_rows")).alias("term_count"), F.sum("n_rows").alias("doc_count"))
-            .join(excluded, "term", "anti")
-            .withColumn("n_documents", companies.agg(F.sum("n_rows")).scalar())
+            .agg(F.sum("term_count").alias("term_count"), F.sum("doc_count").alias("doc_count"))
+            .where(term.isNotNull() & (F.col("doc_count") > 0))
+            .withColumn("n_documents", companies.agg(F.sum(n_rows)).scalar())
             .orderBy(F.desc("term_count"), "term")
             .limit(max_terms)
             .collect()
         )
-        return cls(
-            [
-                Term(term, index, term_count, doc_count, math.log((1 + n_documents) / (1 + doc_count)) + 1)
-                for index, (term, term_count, doc_count, n_documents) in enumerate(sorted(chosen))
-            ]
-        )
+        entries = [
+            Term(word, index, term_count, doc_count, math.log((1 + n_documents) / (1 + doc_count)) + 1)
+            for index, (word, term_count, doc_count, n_documents) in enumerate(sorted(chosen))
+        ]
+        return cls(entries, no_text)
 
     def table(self, spark: SparkSession) -> DataFrame:
         schema = "term string, feature_index int, term_count bigint, doc_count bigint, idf double"
         return local_table(spark, self.terms, schema)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_json(spark, f"{folder}/vocabulary.json", [term._asdict() for term in self.terms])
+        saved = {"no_text": self.no_text, "terms": [entry._asdict() for entry in self.terms]}
+        write_json(spark, f"{folder}/vocabulary.json", saved)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Vocabulary:
-        return cls([Term(**term) for term in read_json(spark, f"{folder}/vocabulary.json")])
-
-    def weigh(self, documents: DataFrame, key: str = "company_id") -> DataFrame:
-        """The ``weight`` of each vocabulary term in each document, scaled to unit length."""
-        return self._normalize(self._known_terms(documents), key)
+        saved = read_json(spark, f"{folder}/vocabulary.json")
+        return cls([Term(**entry) for entry in saved["terms"]], saved["no_text"])
+
+    def with_vectors(self, companies: DataFrame, counts: DataFrame) -> DataFrame:
+        """Add each company's ascending ``text_indexes`` and their ``text_weights``, of unit length."""
+        weights = F.transform("entries.raw", lambda raw: raw / F.col("length"))
+        return self._with_entries(companies, counts).select(
+            *companies.columns, F.col("entries.feature_index").alias("text_indexes"), weights.alias("text_weights")
+        )
 
-    def weigh_articles(self, news: DataFrame) -> DataFrame:
-        """``weigh`` with each distinct article as a document. One shuffle, by article, serves all steps."""
-        found = distinct_articles(with_text(news), "text").select(
-            "article_id", F.explode(terms(F.col("text"))).alias("term")
+    def weigh_companies(self, companies: DataFrame, counts: DataFrame) -> DataFrame:
+        """The same weights as one row per company and vocabulary term in its document."""
+        entries = self._with_entries(companies, counts).select("company_id", "length", F.inline("entries"))
+        return entries.join(self._known_terms(counts.sparkSession), "feature_index").select(
+            "company_id", "term", "feature_index", "tf", (F.col("raw") / F.col("length")).alias("weight")
         )
-        known = self._known_terms(found)
-        return self._normalize(known.groupBy(known.columns).agg(F.count("*").alias("tf")), "article_id")
 
-    def sparse_vectors(self, documents: DataFrame) -> DataFrame:
-        """Per company with any vocabulary term: ascending ``text_indexes`` and their ``text_weights``."""
+    def weigh_articles(self, news: DataFrame) -> DataFrame:
+        """The weights with each distinct article as a document. One shuffle, by article, serves all steps."""
         raw = F.col("tf") * F.col("idf")
-        entries = F.sort_array(F.collect_list(F.struct("feature_index", raw.alias("raw"))))
+        length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("article_id")))
         return (
-            self._known_terms(documents)
-            .groupBy("company_id")
-            .agg(entries.alias("entries"), F.sqrt(F.sum(raw * raw)).alias("length"))
-            .select(
-                "company_id",
-                F.col("entries.feature_index").alias("text_indexes"),
-                F.transform("entries.raw", lambda value: value / F.col("length")).alias("text_weights"),
-            )
+            distinct_articles(with_text(news), "text")
+            .select("article_id", F.explode(terms(F.col("text"))).alias("term"))
+            .join(self._known_terms(news.sparkSession), "term")
+            .groupBy("article_id", "term", "feature_index", "idf")
+            .agg(F.count("*").alias("tf"))
+            .select("article_id", "term", "feature_index", "tf", (raw / length).alias("weight"))
         )
 
-    def _known_terms(self, rows: DataFrame) -> DataFrame:
-        """Leaves a document at most one row per vocabulary term, however long it is."""
-        known = self.table(rows.sparkSession).select("term", "feature_index", "idf")
-        return rows.join(F.broadcast(known), "term")
+    def _with_entries(self, companies: DataFrame, counts: DataFrame) -> DataFrame:
+        """Add ``entries``, at most one per vocabulary term however long the document, and their ``length``."""
+        raw, is_known = F.col("tf") * F.col("idf"), F.col("idf").isNotNull()
+        entry = F.when(is_known, F.struct("feature_index", "tf", raw.alias("raw")))
+        documents = (
+            counts.join(self._known_terms(counts.sparkSession), "term", "left")
+            .where(is_known | F.col("term").isNull())
+            .groupBy("company_id")
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sqrt(F.sum(raw * raw)).alias("length"))
+        )
+        stand_in = [
+            F.struct(F.lit(known.feature_index).alias("feature_index"), F.lit(1).alias("tf"), F.lit(1.0).alias("raw"))
+            for known in self.terms
+            if known.term == self.no_text
+        ]
+        return companies.join(documents, "company_id", "left").withColumns(
+            {"entries": F.coalesce("entries", F.array(*stand_in)), "length": F.coalesce("length", F.lit(1.0))}
+        )
 
-    @staticmethod
-    def _normalize(counts: DataFrame, key: str) -> DataFrame:
-        raw = F.col("tf") * F.col("idf")
-        length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-        return counts.select(key, "term", "feature_index", "tf", (raw / length).alias("weight"))
+    def _known_terms(self, spark: SparkSession) -> DataFrame:
+        return F.broadcast(self.table(spark).select("term", "feature_index", "idf"))
 
 
 def vocabulary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -166,14 +175,6 @@ def vocabulary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.select("term", change.alias("change"), "old_index", "new_index", "old_idf", "new_idf")
 
 
-def with_text_vectors(companies: DataFrame, counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``text_indexes`` and ``text_weights``; both are empty without any vocabulary term."""
-    vectors = vocabulary.sparse_vectors(company_documents(companies.select("company_id"), counts))
-    return companies.join(vectors, "company_id", "left").withColumns(
-        {name: F.coalesce(name, F.array()) for name in ("text_indexes", "text_weights")}
-    )
-
-
 @dataclass(frozen=True)
 class TextScaler:
     """The mean and population deviation of each text feature over the rows of the base table."""
@@ -247,7 +248,7 @@ def top_terms_by_industry(industries: DataFrame, weights: DataFrame, n: int = 20
     industries = industries.select("company_id", F.struct("industry").alias("group"))
     sizes = industries.groupBy("group").agg(F.count("*").alias("size"))
     totals = (
-        weights.join(industries, "company_id")
+        weights.join(industries, "company_id", "left")
         .groupBy("group", "term")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("n_companies"))
     )

@@ -30,7 +30,8 @@ def clean_text(text: Column) -> Column:
 
 def terms(text: Column, min_length: int = 2) -> Column:
     """The runs of letters, numbers and underscores in the whole lower-cased text."""
-    pattern = rf"[\p{{L}}\p{{N}}_]{{{min_length},}}"
+    # The range a-z adds no letter; it spares most of them the slower Unicode lookup.
+    pattern = rf"[a-z\p{{L}}\p{{N}}_]{{{min_length},}}"
     return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
 
 

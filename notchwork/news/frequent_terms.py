@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notchwork.features.tfidf import without_stop_words
 from notchwork.functions.text import terms
-from notchwork.operators.joins import lookup
 from notchwork.sources.folders import local_table
 
 # A sketch for this many terms has 2**19 slots, and errs by at most 3.5 / 2**19 of all occurrences:
@@ -16,10 +16,10 @@ TRACKED_TERMS = 300_000
 MERGE_GROUPS = 256
 
 
-def frequent_terms(news: DataFrame, stop_words: DataFrame, n_terms: int = 1000) -> DataFrame:
+def frequent_terms(news: DataFrame, word_lists: DataFrame, n_terms: int = 1000) -> DataFrame:
     """The ``n_terms`` most frequent terms of all rows, each with an estimate of its occurrences."""
     found = news.select(F.explode(terms(F.col("text"))).alias("term"))
-    occurrences = lookup(found, stop_words, "term", how="anti")
+    occurrences = without_stop_words(found, word_lists)
 
     tracked = F.lit(TRACKED_TERMS)
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)

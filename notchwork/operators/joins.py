@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_MATCHED_HASH = "_matched_hash"
 
 
 def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -15,16 +16,21 @@ def lookup(rows: DataFrame, details: DataFrame, *keys: str, how: str = "left") -
     partitions of ``rows``, but only where both sides come straight from a shuffle and nothing
     later in the stage relies on the join's partitioning. ``details`` is usually an aggregate on the
     same keys, which would rule that out. Joining on the keys' hash as well gives the join a
-    partitioning of its own, so the split always applies.
+    partitioning of its own, so the split applies.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Null keys match nothing.
+    ``how`` is ``left``, ``inner`` or ``anti``. Null keys match nothing.
     """
     key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn(_KEY_HASH, key_hash)
-        .join(details.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-        .drop(_KEY_HASH)
+    joined = rows.withColumn(_KEY_HASH, key_hash).join(
+        details.withColumns({_KEY_HASH: key_hash, _MATCHED_HASH: key_hash}),
+        [_KEY_HASH, *keys],
+        "left" if how == "inner" else how,
     )
+    if how == "inner":
+        # In a plain inner join Spark may broadcast ``rows``, whose size it often underestimates, and
+        # one task would then get the whole hot key. A null-safe filter keeps the left join.
+        joined = joined.where(F.col(_KEY_HASH).eqNullSafe(F.col(_MATCHED_HASH)))
+    return joined.drop(_KEY_HASH, _MATCHED_HASH)
 
 
 def expand(details: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.features import tfidf
@@ -17,25 +17,24 @@ from notchwork.sources.register import companies
 from notchwork.sources.tables import Tables, spread
 
 
-def _term_counts(news: DataFrame) -> DataFrame:
-    return tfidf.count_terms(spread(news.select("company_id", "text")))
+def _term_counts(tables: Tables, condition: Column | None = None) -> DataFrame:
+    news = tables.news_articles if condition is None else tables.news_articles.where(condition)
+    return tfidf.count_terms(spread(news.select("company_id", "text")), tables.word_lists)
 
 
 def _vocabulary(tables: Tables, counts: DataFrame) -> Vocabulary:
-    weights = rows_per_company(tables.company_profiles, tables.financial_metrics)
-    return Vocabulary.fit(weights, counts, tfidf.stop_words(tables.word_lists))
+    return Vocabulary.fit(rows_per_company(tables.company_profiles, tables.financial_metrics), counts)
 
 
 def _company_weights(tables: Tables) -> DataFrame:
-    counts = materialize(_term_counts(tables.news_articles))
-    documents = tfidf.company_documents(companies(tables.company_profiles), counts)
-    return _vocabulary(tables, counts).weigh(documents)
+    counts = materialize(_term_counts(tables))
+    return _vocabulary(tables, counts).weigh_companies(companies(tables.company_profiles), counts)
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store the 1000 most frequent news terms with their inverse document frequencies."""
     tables = Tables(spark, data_dir)
-    vocabulary = _vocabulary(tables, materialize(_term_counts(tables.news_articles)))
+    vocabulary = _vocabulary(tables, _term_counts(tables))
     with publish(spark, output, "vocabulary") as folder:
         vocabulary.save(spark, folder)
     return vocabulary.table(spark)
@@ -51,19 +50,18 @@ def tfidf_new_articles(
 ) -> DataFrame:
     """Weigh the articles from ``cutoff`` on with the stored vocabulary of the earlier ones."""
     tables = Tables(spark, data_dir)
-    old_counts = materialize(_term_counts(tables.news_articles.where(before(cutoff))))
     with publish(spark, output, "vocabulary") as folder:
-        _vocabulary(tables, old_counts).save(spark, folder)
+        _vocabulary(tables, _term_counts(tables, before(cutoff))).save(spark, folder)
     return Vocabulary.load(spark, folder).weigh_articles(tables.news_articles.where(since(cutoff)))
 
 
 def scaled_text_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export each company's text features as a dense standardised vector, and store the scaling."""
     tables = Tables(spark, data_dir)
-    counts = materialize(_term_counts(tables.news_articles))
+    counts = materialize(_term_counts(tables))
     vocabulary = _vocabulary(tables, counts)
     weights = rows_per_company(tables.company_profiles, tables.financial_metrics)
-    vectors = materialize(tfidf.with_text_vectors(weights, counts, vocabulary))
+    vectors = materialize(vocabulary.with_vectors(weights, counts))
     scaler = TextScaler.fit(vectors, len(vocabulary.terms))
     with publish(spark, output, "text_scaler") as folder:
         vocabulary.save(spark, folder)
@@ -86,10 +84,10 @@ def refresh_vocabulary(
     in ``output`` already is not read again.
     """
     tables = Tables(spark, data_dir)
-    news, is_old = tables.news_articles, F.coalesce(before(cutoff), F.lit(False))
+    is_old = F.coalesce(before(cutoff), F.lit(False))
     counts = MergedTable(spark, output or new_folder(spark, "term_counts"), tfidf.add_term_counts)
-    counts.add(f"before_{cutoff}", _term_counts(news.where(is_old)))
-    counts.add(f"since_{cutoff}", _term_counts(news.where(~is_old)))
+    counts.add(f"before_{cutoff}", _term_counts(tables, is_old))
+    counts.add(f"since_{cutoff}", _term_counts(tables, ~is_old))
     old, new = concurrently(
         spark,
         lambda: _vocabulary(tables, counts.read(up_to=f"before_{cutoff}")),
@@ -101,4 +99,4 @@ def refresh_vocabulary(
 def approx_vocabulary(spark: SparkSession, data_dir: str, n_terms: int = 1000) -> DataFrame:
     """Find the most frequent terms with sketches, where counting every distinct term costs too much."""
     tables = Tables(spark, data_dir)
-    return frequent_terms(spread(tables.news_articles.select("text")), tfidf.stop_words(tables.word_lists), n_terms)
+    return frequent_terms(spread(tables.news_articles.select("text")), tables.word_lists, n_terms)

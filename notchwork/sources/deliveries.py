@@ -77,7 +77,8 @@ def parse_records(records: DataFrame, dataset: str) -> DataFrame:
     )
     texts = (
         lookup(records, headers.drop("dataset"), "file_name")
-        .where(F.col("line_no") != F.col("header_line"))
+        # Null-safe, so that the join stays a left join and Spark cannot choose to broadcast the records.
+        .where(~F.col("line_no").eqNullSafe(F.col("header_line")))
         .withColumn("fields", split_record(F.col("record")))
         .withColumn("texts", F.transform("positions", _field_at))
     )

@@ -10,9 +10,8 @@ from notchwork.news.articles import source_coverage
 from notchwork.news.frequent_terms import frequent_terms
 from notchwork.plans import filings, news, terms
 from notchwork.plans.common_sql import FIRST_PROFILES, lowered
-from notchwork.sources.folders import local_table
 from notchwork.sources.schemas import METRICS
-from tests.support import by_key, records, run_sql, settings
+from tests.support import by_key, frame, records, run_sql, settings
 
 
 @pytest.fixture(params=["awkward_data", "medium_data", "empty_data"])
@@ -90,7 +89,7 @@ def test_frequent_terms_are_the_top_ones_with_close_counts(spark, data):
 def test_frequent_terms_fill_the_list_when_the_sketch_overflows(spark):
     n_texts = 500_000
     texts = spark.range(n_texts).select(F.concat(F.lit("common t"), "id").alias("text"))
-    found = dict(frequent_terms(texts, local_table(spark, [], "term string"), n_terms=50).collect())
+    found = dict(frequent_terms(texts, frame(spark, "word_lists", []), n_terms=50).collect())
     error = 2 * n_texts / 100_000
     assert len(found) == 50
     assert abs(found.pop("common") - n_texts) <= error

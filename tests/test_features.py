@@ -51,18 +51,21 @@ def test_a_table_without_dates_gets_no_date_features(spark):
 def test_vocabulary_counts_a_document_once_per_row_and_breaks_ties_by_term(spark):
     companies = local_table(spark, [("A", 3), ("B", 1), ("silent", 2)], "company_id string, n_rows bigint")
     texts = [("A", "Bond the"), ("A", "zeal"), ("B", "bond BOND loan"), ("stranger", "loan " * 9)]
-    counts = tfidf.count_terms(frame(spark, "news_articles", [{"company_id": key, "text": text} for key, text in texts]))
-    stop_words = local_table(spark, [("the",)], "term string")
+    news = frame(spark, "news_articles", [{"company_id": key, "text": text} for key, text in texts])
+    word_lists = frame(spark, "word_lists", [{"word": "the", "list_name": "stop"}])
+    counts = tfidf.count_terms(news, word_lists)
 
-    vocabulary = tfidf.Vocabulary.fit(companies, counts, stop_words, max_terms=3)
+    vocabulary = tfidf.Vocabulary.fit(companies, counts, max_terms=3)
     assert [term[:4] for term in vocabulary.terms] == [("bond", 0, 5, 4), ("nan", 1, 2, 2), ("zeal", 2, 3, 3)]
     assert vocabulary.terms[0].idf == pytest.approx(math.log(7 / 5) + 1)
+    assert by_key(vocabulary.with_vectors(companies, counts), "company_id")["silent"]["text_weights"] == [1.0]
 
-    without_stand_in = tfidf.Vocabulary.fit(companies, counts, stop_words, no_text=None)
+    without_stand_in = tfidf.Vocabulary.fit(companies, counts, no_text=None)
     assert [term.term for term in without_stand_in.terms] == ["bond", "loan", "zeal"]
     assert without_stand_in.terms[0].idf == vocabulary.terms[0].idf
+    assert by_key(without_stand_in.with_vectors(companies, counts), "company_id")["silent"]["text_weights"] == []
 
-    tied = tfidf.Vocabulary.fit(companies, counts, stop_words.limit(0), max_terms=2)
+    tied = tfidf.Vocabulary.fit(companies, tfidf.count_terms(news, word_lists.limit(0)), max_terms=2)
     assert [term.term for term in tied.terms] == ["bond", "the"]
 
 

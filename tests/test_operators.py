@@ -65,6 +65,11 @@ def test_lookup_lets_spark_split_a_hot_partition_against_an_aggregate(spark):
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lookup_never_broadcasts_the_side_with_the_hot_key(spark, skewed):
+    details = spark.range(10**9).select(F.col("id").cast("string").alias("key"))
+    assert "BuildLeft" not in lookup(skewed, details, "key", how="inner")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_expand_is_a_left_join(spark, skewed):
     details = local_table(spark, [("hot", 1), ("k1", 2), ("absent", 3), (None, 4)], "key string, detail int")
     expected = details.join(skewed, "key", "left")
