@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.functions.ratios import floored_interest_coverage
 from notchwork.operators.groups import first_row
-from notchwork.operators.joins import expand
+from notchwork.operators.joins import expand, lookup
 from notchwork.ratings.history import current_ratings
 from notchwork.sources.register import companies
 from notchwork.sources.schemas import METRICS, PROFILE_FIELDS
@@ -21,12 +23,21 @@ def per_filing(details: DataFrame, filings: DataFrame) -> DataFrame:
     return expand(details, filings.withColumnRenamed("line_no", "metric_line"), "company_id")
 
 
-def combine(profiles: DataFrame, news: DataFrame, ratings: DataFrame, filings: DataFrame) -> DataFrame:
+class CompanyData(NamedTuple):
+    """The base table, and the ``date`` and ``text`` of its companies' articles under the same ``company_id``.
+
+    Articles stay one to a row: a busy company's texts would not fit one value, let alone once per filing.
+    """
+
+    rows: DataFrame
+    articles: DataFrame
+
+
+def combine(profiles: DataFrame, news: DataFrame, ratings: DataFrame, filings: DataFrame) -> CompanyData:
     """The base table with profile, number of articles, current rating and metrics.
 
     The current rating stands on all of a company's rows, even older ones; ``ratings.point_in_time``
-    gives labels without that look-ahead. Texts are not repeated per filing: they stay in ``news``
-    under the same ``company_id``, and ``news.articles.article_pages`` lists them in order.
+    gives labels without that look-ahead.
     """
     n_articles = news.groupBy("company_id").agg(F.count("*").alias("n_articles"))
     details = (
@@ -36,7 +47,11 @@ def combine(profiles: DataFrame, news: DataFrame, ratings: DataFrame, filings: D
         .fillna({"n_articles": 0})
     )
     rows = per_filing(details, filings.select("line_no", "company_id", "date", *METRICS))
-    return rows.select(*ROW_KEYS, *PROFILE_FIELDS, "n_articles", "rating", "date", *METRICS)
+    articles = lookup(news, companies(profiles), "company_id", how="inner")
+    return CompanyData(
+        rows.select(*ROW_KEYS, *PROFILE_FIELDS, "n_articles", "rating", "date", *METRICS),
+        articles.select("company_id", "article_id", "date", "text"),
+    )
 
 
 def rows_per_company(profiles: DataFrame, filings: DataFrame) -> DataFrame:

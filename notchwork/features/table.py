@@ -15,11 +15,11 @@ from notchwork.features.base import ROW_KEYS, per_filing
 from notchwork.features.categories import CATEGORIES, CODE_FEATURES, CategoryCodes, unseen_values
 from notchwork.features.filings import DATE_FEATURES, METRIC_FEATURES, filing_features
 from notchwork.features.scaling import Scaler
-from notchwork.features.tfidf import MAX_TERMS, Vocabulary, count_terms, text_feature_name
+from notchwork.features.tfidf import MAX_TERMS, Vocabulary, count_terms, text_feature_name, word_lists_in
 from notchwork.operators.joins import lookup
 from notchwork.ratings.history import HISTORY_FEATURES, current_ratings, history_features
 from notchwork.session import concurrently
-from notchwork.sources.folders import exists, materialize, read_json, write_json
+from notchwork.sources.folders import exists, materialize, write_json
 from notchwork.sources.register import companies
 from notchwork.sources.tables import Tables, spread
 
@@ -53,7 +53,7 @@ class FeatureInputs:
         rows, term_counts = concurrently(
             tables.spark,
             lambda: materialize(per_filing(details, filing_features(filings))),
-            lambda: materialize(count_terms(spread(news.select("company_id", "text")), tables.word_lists)),
+            lambda: materialize(count_terms(spread(news.select("company_id", "text")), word_lists_in(tables))),
         )
         return cls(rows, term_counts)
 

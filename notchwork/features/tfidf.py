@@ -11,6 +11,7 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from notchwork.news.articles import distinct_articles, with_text
 from notchwork.operators.groups import top_rows
 from notchwork.operators.joins import lookup
 from notchwork.sources.folders import local_table, read_json, write_json
+from notchwork.sources.tables import Tables
 
 MAX_TERMS = 1000
 # The document of a company without any text.
@@ -28,6 +30,14 @@ NO_TEXT = "nan"
 MIN_DEVIATION = 1e-12
 
 
+def word_lists_in(tables: Tables) -> DataFrame:
+    """The table ``word_lists``, or Spark's English stop words if the folder has none."""
+    if tables.has("word_lists"):
+        return tables.word_lists
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    return local_table(tables.spark, [(word, "stop") for word in english], "word string, list_name string")
+
+
 def without_stop_words(rows: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The rows whose ``term`` is not on the list ``stop``."""
     stop_words = word_lists.where(F.col("list_name") == "stop").select(F.col("word").alias("term"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +46,13 @@ def labelled_values(lines: Column, label: str) -> Column:
     )
 
 
+def labelled_section(lines: Column, label: str, all_labels: Sequence[str]) -> Column:
+    """The text from the last line that starts with ``label`` up to the next label, trimmed; null without one."""
+    next_label = "|".join(map(re.escape, all_labels))
+    sections = F.split(F.array_join(lines, "\n"), f"\n(?={next_label})")
+    return last_element(labelled_values(sections, label))
+
+
 def last_element(values: Column) -> Column:
     """The last element of an array; null if it is empty."""
     return F.try_element_at(values, F.lit(-1))

@@ -69,8 +69,8 @@ class BoostingParams:
     @classmethod
     def draw(cls, rng: random.Random, reach: float) -> BoostingParams:
         return cls(
-            n_rounds=draw_within(rng, 50, 300, reach),
-            max_depth=draw_within(rng, 3, 15, reach),
+            n_rounds=draw_within(rng, 50, 300, start=50, reach=reach),
+            max_depth=draw_within(rng, 3, 15, start=cls.max_depth, reach=reach),
             learning_rate=rng.uniform(0.01, 0.3),
             row_share=rng.uniform(0.5, 1.0),
             column_share=rng.uniform(0.5, 1.0),

@@ -44,8 +44,8 @@ class ForestParams:
         """Parameters for a trial, among those that MLlib can honour exactly."""
         min_leaf = rng.randint(1, 10)
         return cls(
-            n_trees=draw_within(rng, 50, 300, reach),
-            max_depth=draw_within(rng, 3, 30, reach),
+            n_trees=draw_within(rng, 50, 300, start=50, reach=reach),
+            max_depth=draw_within(rng, 3, 30, start=cls.max_depth, reach=reach),
             min_split=rng.randint(2, 2 * min_leaf),
             min_leaf=min_leaf,
         )

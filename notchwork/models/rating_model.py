@@ -37,13 +37,17 @@ def model_kind(model_type: str) -> ModelKind:
 
 @dataclass(frozen=True)
 class RatingModel:
-    """Only training and ``load`` make one, so there is no untrained model to call by mistake."""
+    """A trained classifier with the parameters and the feature layout that it was trained with."""
 
     model_type: str
     params: ForestParams | BoostingParams
     layout: FeatureLayout
     classifier: Forest | BoostedTrees
 
+    def __post_init__(self) -> None:
+        if not isinstance(self.classifier, model_kind(self.model_type).classifier):
+            raise NotFittedError(f"Not a trained {self.model_type} that gives probabilities: {self.classifier!r}")
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities`` by notch, ``predicted_rating`` and its ``confidence``.
 

@@ -29,22 +29,26 @@ def _trainer(
 ) -> Iterator[Callable[[Any], RatingModel]]:
     """A function from parameters to a model trained on the labelled rows.
 
-    Examples are placed and ordered by their content. Random draws follow that order, so a task that
-    is run again draws the same rows, and the model does not depend on how the input is stored.
+    Examples are placed and ordered by a hash of their ids and features. Random draws follow that order,
+    so a task that is run again draws the same rows, and the model does not depend on how the input is
+    stored.
     """
     kind = model_kind(model_type)
-    rating = F.col("rating")
+    # Ids spread rows with equal features. Single precision hides the last digits of scaled features,
+    # which depend on the order in which their means were added up.
+    ids = [name for name, data_type in rows.dtypes if data_type in ("string", "bigint", "int")]
+    place = F.xxhash64(*ids, F.col("features.values").cast("array<float>"))
     examples = materialize(
-        rows.where(on_scale(rating)).select(layout.features().alias("features"), notch_of(rating).alias("notch"))
+        rows.where(on_scale(F.col("rating")))
+        .withColumn("features", layout.features())
+        .select("features", notch_of(F.col("rating")).alias("notch"), place.alias("place"))
     )
     n_rows = examples.count()
     if n_rows == 0:
         raise ValueError("There is no row with a rating on the scale to train on")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(cores, math.ceil(n_rows / kind.min_task_rows)), math.ceil(n_rows / MAX_TASK_ROWS))
-    # Single precision hides the last digits, in which means of the same rows may differ.
-    content = F.xxhash64(F.col("features.values").cast("array<float>"), "features.indexes", "notch")
-    placed = examples.repartition(n_tasks, content).sortWithinPartitions(content)
+    placed = examples.repartition(n_tasks, "place").sortWithinPartitions("place").drop("place")
     with kind.classifier.trainer(placed, quantile_thresholds(examples, layout.size, n_rows)) as fit:
         yield lambda params: RatingModel(model_type, params, layout, fit(params, seed))
 

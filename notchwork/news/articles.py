@@ -6,6 +6,10 @@ articles are ordered by date, undated ones last, then by id.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,28 @@ SKETCH_PRECISION = 14
 
 def distinct_articles(news: DataFrame, *columns: str) -> DataFrame:
     """Each article once, with the given columns. Tasks drop their own copies before the shuffle."""
-    return news.select("article_id", *columns).dropDuplicates(["article_id"])
+    articles = news.select("article_id", *columns)
+    if articles.isStreaming:
+        articles = _without_nearby_copies(articles)
+    return articles.dropDuplicates(["article_id"])
+
+
+def _without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """In a stream Spark shuffles every copy, so one much repeated article would flood one task."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["article_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
+def for_model_calls(articles: DataFrame) -> DataFrame:
+    """Spread articles over all cores. Spark sizes tasks by bytes, too few when each row is a model call."""
+    spark = articles.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return articles.repartition(n_tasks, "article_id")
 
 
 def with_text(news: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from notchwork.features.tfidf import without_stop_words
 from notchwork.functions.text import terms
 from notchwork.sources.folders import local_table
 
-# A sketch for this many terms has 2**19 slots, and errs by at most 3.5 / 2**19 of all occurrences:
-# less than one in 100,000.
-TRACKED_TERMS = 300_000
+# A sketch for this many terms has 2**20 slots and errs by at most 3.5 / 2**20 of all occurrences. A term
+# that it leaves out occurs at most twice as often as that, which is still less than one in 100,000.
+TRACKED_TERMS = 600_000
 # Task sketches are merged in two levels, so that no task has to merge those of all others.
-MERGE_GROUPS = 256
+MERGE_GROUPS = 1024
 
 
 def frequent_terms(news: DataFrame, word_lists: DataFrame, n_terms: int = 1000) -> DataFrame:

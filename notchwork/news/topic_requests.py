@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notchwork.news.articles import for_model_calls
 from notchwork.news.topics import MAX_ATTEMPTS, TOPICS
 from notchwork.session import ship_with_tasks
 
@@ -61,7 +62,7 @@ def request_topics(
     """Ask about each article until a call succeeds or it has had ``MAX_ATTEMPTS`` in all.
 
     ``articles`` has ``article_id``, ``text`` and the ``attempts`` made before. Each call gives a row with
-    ``attempt``, ``answered_at``, and ``response`` or ``error``. The number of partitions times
+    ``attempt``, ``answered_at``, and ``response`` or ``error``. The number of cores times
     ``calls_per_task`` bounds the load on the service. Every action on the result calls the model again,
     so write it out once and read that.
     """
@@ -88,6 +89,6 @@ def request_topics(
                 if calls:
                     yield pd.DataFrame(calls, columns=["article_id", "attempt", "answered_at", "response", "error"])
 
-    prompts = articles.select("article_id", topic_prompt(F.col("text")).alias("prompt"), "attempts")
+    prompts = for_model_calls(articles).select("article_id", topic_prompt(F.col("text")).alias("prompt"), "attempts")
     schema = "article_id string, attempt int, answered_at timestamp_ntz, response string, error string"
     return prompts.mapInPandas(ask_all, schema)

@@ -17,6 +17,7 @@ from notchwork.plans import (
     ingest,
     models,
     news,
+    quick,
     ratings,
     run,
     streams,
@@ -32,6 +33,7 @@ JOB_MODULES = [
     terms,
     features,
     models,
+    quick,
     news,
     inference,
     ratings,

@@ -20,6 +20,11 @@ def parse_article_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return drafts.parse_articles(Tables(spark, data_dir).record_responses)
 
 
+def parse_full_article_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``parse_article_responses``, but keep every paragraph of the text and not only the first."""
+    return drafts.parse_articles(Tables(spark, data_dir).record_responses, all_paragraphs=True)
+
+
 def article_ids_and_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give drafted articles consecutive ids, and links made of source, date and headline."""
     articles = drafts.numbered_articles(Tables(spark, data_dir).record_responses)

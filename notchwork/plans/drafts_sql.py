@@ -3,26 +3,37 @@
 from notchwork.plans.common_sql import SCALE, SPACES, each, labelled, lowered, stripped
 from notchwork.sources.schemas import METRICS
 
-PARSE_ARTICLE_RESPONSES = f"""
-WITH given AS (
-    SELECT response_id, company_id, date,
-           nullif({labelled("lines", "HEADLINE:")}[-1], '') AS h,
-           nullif({labelled("lines", "ARTICLE:")}[-1], '') AS t,
-           nullif({labelled("lines", "SOURCE:")}[-1], '') AS s,
-           nullif({labelled("lines", "AUTHOR:")}[-1], '') AS a,
-           nullif({labelled("lines", "CATEGORY:")}[-1], '') AS c
-    FROM (SELECT *, string_split({stripped("response")}, chr(10)) AS lines FROM record_responses)
-    WHERE kind = 'article'
-)
-SELECT response_id, company_id, date, h IS NOT NULL AND t IS NOT NULL AS ok,
-       if(ok, h, 'Company ' || company_id || ' Reports Quarterly Results') AS headline,
-       if(ok, t, 'The company reported its regular quarterly results today.') AS text,
-       if(ok, s, NULL) AS source,
-       if(ok AND a IS NOT NULL, a, 'Financial Reporter') AS author,
-       if(ok, c, 'Earnings') AS category,
-       len(regexp_extract_all(text, '[^{SPACES}]+'))::INT AS word_count
-FROM given
-"""
+_LABELLED = "regexp_matches(lines[nth], '^(HEADLINE|SOURCE|AUTHOR|CATEGORY|ARTICLE):')"
+_BODY_START = "list_max([nth FOR nth IN generate_series(1, len(lines)) IF starts_with(lines[nth], 'ARTICLE:')])"
+_BODY_END = f"list_min([nth - 1 FOR nth IN generate_series({_BODY_START} + 1, len(lines)) IF {_LABELLED}])"
+_BODY = f"array_to_string(lines[{_BODY_START}:coalesce({_BODY_END}, len(lines))], chr(10))"
+
+
+def _articles(text: str) -> str:
+    return f"""
+    WITH given AS (
+        SELECT response_id, company_id, date,
+               nullif({labelled("lines", "HEADLINE:")}[-1], '') AS h,
+               nullif({text}, '') AS t,
+               nullif({labelled("lines", "SOURCE:")}[-1], '') AS s,
+               nullif({labelled("lines", "AUTHOR:")}[-1], '') AS a,
+               nullif({labelled("lines", "CATEGORY:")}[-1], '') AS c
+        FROM (SELECT *, string_split({stripped("response")}, chr(10)) AS lines FROM record_responses)
+        WHERE kind = 'article'
+    )
+    SELECT response_id, company_id, date, h IS NOT NULL AND t IS NOT NULL AS ok,
+           if(ok, h, 'Company ' || company_id || ' Reports Quarterly Results') AS headline,
+           if(ok, t, 'The company reported its regular quarterly results today.') AS text,
+           if(ok, s, NULL) AS source,
+           if(ok AND a IS NOT NULL, a, 'Financial Reporter') AS author,
+           if(ok, c, 'Earnings') AS category,
+           len(regexp_extract_all(text, '[^{SPACES}]+'))::INT AS word_count
+    FROM given
+    """
+
+
+PARSE_ARTICLE_RESPONSES = _articles(labelled("lines", "ARTICLE:") + "[-1]")
+PARSE_FULL_ARTICLE_RESPONSES = _articles(stripped(f"replace({_BODY}, 'ARTICLE:', '')"))
 
 ARTICLE_IDS_AND_LINKS = f"""
 SELECT response_id, printf('ART%06d', row_number() OVER (ORDER BY response_id)) AS article_id,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.news import topics
-from notchwork.news.articles import distinct_articles, with_text
+from notchwork.news.articles import distinct_articles
 from notchwork.news.pretrained import OnnxSentimentModel, infer_logits
 from notchwork.news.sentiment import score_logits
 from notchwork.news.topic_requests import INSTRUCTIONS, Completer, request_topics
@@ -16,13 +16,6 @@ from notchwork.sources.schemas import SCHEMAS
 from notchwork.sources.tables import Tables
 
 
-def _on_all_cores(articles: DataFrame) -> DataFrame:
-    """Spark sizes partitions by bytes, and would leave cores idle when each row costs a model call."""
-    spark = articles.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return articles.repartition(n_tasks, "article_id")
-
-
 def pretrained_sentiment_inference(
     spark: SparkSession, data_dir: str, model_folder: str, output: str | None = None
 ) -> DataFrame:
@@ -30,8 +23,7 @@ def pretrained_sentiment_inference(
 
     The logits are stored as a ``sentiment_logits`` table, which the other sentiment jobs can read.
     """
-    articles = distinct_articles(with_text(Tables(spark, data_dir).news_articles), "text")
-    logits = infer_logits(_on_all_cores(articles), OnnxSentimentModel(model_folder).load)
+    logits = infer_logits(Tables(spark, data_dir).news_articles, OnnxSentimentModel(model_folder).load)
     with publish(spark, output, "sentiment_logits") as folder:
         stamped = logits.select("article_id", F.localtimestamp().alias("scored_at"), "logits")
         return score_logits(write_table(stamped, f"{folder}/sentiment_logits.parquet"))
@@ -52,7 +44,7 @@ def language_model_topic_inference(
     first_id = earlier.agg(F.zeroifnull(F.max("response_id")) + 1).first()[0]
 
     pending = topics.unanswered_articles(news, earlier).join(distinct_articles(news, "text"), "article_id")
-    calls = request_topics(_on_all_cores(pending), complete, backoff_seconds=backoff_seconds)
+    calls = request_topics(pending, complete, backoff_seconds=backoff_seconds)
     # An article's calls follow one another in one task, so a later call gets a higher id.
     stored.add(first_id, calls.withColumn("response_id", F.monotonically_increasing_id() + first_id))
     return topics.classify_articles(stored.read()).drop("response_id")

@@ -1,0 +1,29 @@
+"""The jobs that search parameters, with a short search: to try out new data before a full run."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from notchwork.plans import models, run
+
+QUICK_TRIALS = 3
+
+
+def quick_rating_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``credit_rating_run`` with 3 trials in place of 100; everything else is the same."""
+    return run.credit_rating_run(spark, data_dir, output, run.RunSettings(n_trials=QUICK_TRIALS))
+
+
+def quick_model_training(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """``train_rating_model`` with 3 trials in place of 100; everything else is the same."""
+    return models.train_rating_model(spark, data_dir, output, n_trials=QUICK_TRIALS)
+
+
+def quick_forest_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The first 3 of the 100 trials of ``tune_random_forest``."""
+    return models.tune_random_forest(spark, data_dir, output, QUICK_TRIALS)
+
+
+def quick_boosting_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The first 3 of the 100 trials of ``tune_boosted_trees``."""
+    return models.tune_boosted_trees(spark, data_dir, output, QUICK_TRIALS)

@@ -19,7 +19,7 @@ from notchwork.sources.tables import Tables, spread
 
 def _term_counts(tables: Tables, condition: Column | None = None) -> DataFrame:
     news = tables.news_articles if condition is None else tables.news_articles.where(condition)
-    return tfidf.count_terms(spread(news.select("company_id", "text")), tables.word_lists)
+    return tfidf.count_terms(spread(news.select("company_id", "text")), tfidf.word_lists_in(tables))
 
 
 def _vocabulary(tables: Tables, counts: DataFrame) -> Vocabulary:
@@ -99,4 +99,4 @@ def refresh_vocabulary(
 def approx_vocabulary(spark: SparkSession, data_dir: str, n_terms: int = 1000) -> DataFrame:
     """Find the most frequent terms with sketches, where counting every distinct term costs too much."""
     tables = Tables(spark, data_dir)
-    return frequent_terms(spread(tables.news_articles.select("text")), tables.word_lists, n_terms)
+    return frequent_terms(spread(tables.news_articles.select("text")), tfidf.word_lists_in(tables), n_terms)

@@ -1,4 +1,4 @@
-"""CSV files with a header, written and read so that every value survives the round trip."""
+"""CSV files with a header, written and read so that every value comes back as it was."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ gives one row per reply of its kind, and ``ok`` tells whether the reply could be
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +50,14 @@ def _of_kind(responses: DataFrame, kind: str) -> DataFrame:
     return responses.where(F.col("kind") == kind)
 
 
-def _with_article_fields(replies: DataFrame) -> DataFrame:
+def _with_article_fields(replies: DataFrame, all_paragraphs: bool = False) -> DataFrame:
     given = {
         name: F.nullif(text.last_element(text.labelled_values(F.col("lines"), label)), F.lit(""))
         for name, label in ARTICLE_LABELS.items()
     }
+    if all_paragraphs:
+        body = text.labelled_section(F.col("lines"), ARTICLE_LABELS["text"], list(ARTICLE_LABELS.values()))
+        given["text"] = F.nullif(body, F.lit(""))
     ok = F.col("headline").isNotNull() & F.col("text").isNotNull()
     stock_headline = F.format_string(FALLBACK_HEADLINE, "company_id")
     return (
@@ -74,9 +77,12 @@ def _with_article_fields(replies: DataFrame) -> DataFrame:
     )
 
 
-def parse_articles(responses: DataFrame) -> DataFrame:
-    """Articles from labelled lines. A reply without headline or text gives the fallback article."""
-    articles = _with_article_fields(_of_kind(responses, "article"))
+def parse_articles(responses: DataFrame, all_paragraphs: bool = False) -> DataFrame:
+    """Articles from labelled lines. A reply without headline or text gives the fallback article.
+
+    The text is the ARTICLE line alone or, with ``all_paragraphs``, everything up to the next label.
+    """
+    articles = _with_article_fields(_of_kind(responses, "article"), all_paragraphs)
     return articles.select(*_REPLY_KEYS, "ok", *ARTICLE_LABELS, "word_count")
 
 
@@ -94,6 +100,15 @@ def numbered_articles(responses: DataFrame) -> DataFrame:
     )
 
 
+def with_stock_values(parsed: DataFrame, choices: Mapping[str, Sequence[str]], seed: int = 0) -> DataFrame:
+    """Fill the nulls of each named column with one of its choices; a reply always gets the same one."""
+    filled = {}
+    for name, values in choices.items():
+        pick = F.pmod(F.hash(F.lit(seed), F.lit(name), "response_id"), F.lit(len(values)))
+        filled[name] = F.coalesce(name, F.get(F.lit(list(values)), pick))
+    return parsed.withColumns(filled)
+
+
 def _json_replies(responses: DataFrame, kind: str, fields: Sequence[str]) -> DataFrame:
     """Replies with ``keys`` (null unless the reply is one JSON object) and ``json``, its fields."""
     body = F.col("body")

@@ -19,7 +19,7 @@ class MergedTable:
     the deliveries before it. Adding a delivery then costs as much as the delivery, not as much as
     the table, and a stop at any moment leaves the last complete table readable.
 
-    Without ``merge`` the table is append-only and takes no snapshots.
+    Without ``merge`` the table is append-only.
     """
 
     def __init__(
@@ -46,7 +46,7 @@ class MergedTable:
             return False
         with self._versions.publish(label) as folder:
             self._merged(rows).write.parquet(folder)
-        if self._merge and len(_since_snapshot(versions)) >= self._snapshot_after:
+        if len(_since_snapshot(versions)) >= self._snapshot_after:
             with self._versions.publish(_SNAPSHOT) as folder:
                 self.read().write.parquet(folder)
         return True

@@ -88,9 +88,8 @@ class Tables:
             self._opened[table] = conform(table, rows)
         return self._opened[table]
 
-    def optional(self, table: str) -> DataFrame | None:
-        """The table, or None if it is not there."""
-        return self.read(table) if self.path(table) else None
+    def has(self, table: str) -> bool:
+        return self.path(table) is not None
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in SCHEMAS:

@@ -1,8 +1,8 @@
 """News, sentiment and topic tables that follow their feeds.
 
 A copy, or an article's score, may arrive with any delay, and nothing may be dropped. So these streams
-have no watermark and keep a few bytes of state per article. Give them the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) where that outgrows the executors' memory.
+have no watermark and keep a few bytes of state per article. The recommended session settings keep
+that state in RocksDB, on disk, so it may outgrow the executors' memory.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class NewsArchive:
     def follow(self, news: DataFrame, every: str | None = None) -> StreamingQuery:
         lacking = [F.when(F.col(name).isNull(), f"no {name}") for name in REQUIRED_VALUES]
         sorted_out = (
-            news.dropDuplicates(["article_id"])
+            distinct_articles(news, *news.drop("article_id").columns)
             .withColumn("reason", F.nullif(F.concat_ws(", ", *lacking), F.lit("")))
             .withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
         )

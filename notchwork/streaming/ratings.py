@@ -10,7 +10,7 @@ from notchwork.models.rating_model import RatingModel
 from notchwork.operators.groups import last_row
 from notchwork.operators.joins import lookup
 from notchwork.ratings.calibration import CALIBRATION_COLUMNS, calibrate, without_profile
-from notchwork.ratings.history import label_actions
+from notchwork.ratings.history import label_actions, review_order
 from notchwork.sources.folders import materialize
 from notchwork.sources.merged_table import MergedTable
 from notchwork.streaming.feeds import LiveTable, start
@@ -49,7 +49,7 @@ class RatingAlerts(LiveTable):
     """Upgrades and downgrades, corrected when a late review falls between two others.
 
     Follows the rating feed. Only the companies in a batch are looked at again, and only their reviews
-    from the earliest new date on are stored anew. Action ``none`` withdraws an earlier alert.
+    from the earliest new date on are labelled anew. Action ``none`` withdraws an earlier alert.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,10 +59,12 @@ class RatingAlerts(LiveTable):
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         self.reviews.add(batch_id, batch.select("line_no", "company_id", "date", "rating"))
         touched = batch.groupBy("company_id").agg(F.min("date").alias("earliest_new"))
-        histories = materialize(lookup(self.reviews.read(), touched, "company_id", how="inner"))
+        histories = lookup(self.reviews.read(), touched, "company_id", how="inner")
+        may_change = F.col("date") >= F.col("earliest_new")
+        lead_in = last_row(histories.where(~may_change), ["company_id"], review_order())
         return (
-            label_actions(histories)
-            .where(F.col("date") >= F.col("earliest_new"))
+            label_actions(materialize(histories.where(may_change).unionByName(lead_in)))
+            .where(may_change)
             .select("line_no", "company_id", "date", "rating", "previous_rating", "notch_change", "action")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )

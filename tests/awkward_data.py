@@ -10,6 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from notchwork.functions.scale import RATING_SCALE
+from notchwork.ratings.calibration import MARKET_WEIGHTS
 from notchwork.sources.schemas import METRICS
 
 NAN, INF = math.nan, math.inf
@@ -52,6 +53,7 @@ DRAFT_REPLIES = {
         "  HEADLINE: Big  Déal\xa0Now\nSOURCE: The Daily\xa0Wire\nAUTHOR:\nCATEGORY: M&A\nARTICLE: One two.\n\nLost.",
         "HEADLINE: First\r\nHEADLINE: HEADLINE: Second\r\nARTICLE: a\xa0b\tc\r\n",
         "HEADLINE: Emptied\nARTICLE: text\nARTICLE:",
+        "ARTICLE:\nStarts below.\n\nGoes on.\nHEADLINE: Comes last\nStray line",
         "HEADLINE: Indented\n ARTICLE: text",
     ],
     "profile": [
@@ -244,8 +246,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "line_no", [{"industry": industry, "adjustment_factor": factor} for industry, factor in factors]
         ),
         "market_conditions": [
-            {"as_of": date(2024, month, 1), "market_volatility": swing, "interest_rates": rates, "economic_growth": growth}
-            for month, swing, rates, growth in readings
+            {"as_of": date(2024, month, 1), **dict(zip(MARKET_WEIGHTS, values))} for month, *values in readings
         ],
         "word_lists": [
             {"word": word, "list_name": name}

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
 
@@ -69,6 +70,17 @@ def stated_sql(job_name: str) -> str | None:
     return getattr(importlib.import_module(module), job_name.upper(), None)
 
 
+def stated_rows(data_dir: str, job_name: str) -> list[dict]:
+    return run_sql(data_dir, stated_sql(job_name)).to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as far as it has been adapted by running."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))

@@ -87,7 +87,7 @@ def test_frequent_terms_are_the_top_ones_with_close_counts(spark, data):
 
 
 def test_frequent_terms_fill_the_list_when_the_sketch_overflows(spark):
-    n_texts = 500_000
+    n_texts = 1_000_000
     texts = spark.range(n_texts).select(F.concat(F.lit("common t"), "id").alias("text"))
     found = dict(frequent_terms(texts, frame(spark, "word_lists", []), n_terms=50).collect())
     error = 2 * n_texts / 100_000

@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from notchwork.features import categories, tfidf
 from notchwork.features.categories import CategoryCodes

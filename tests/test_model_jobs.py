@@ -9,14 +9,15 @@ from notchwork.features.table import NUMERIC_FEATURES, NotFittedError
 from notchwork.functions.scale import RATING_SCALE
 from notchwork.plans import ingest, models, run
 from notchwork.sources.folders import Versions, read_json
-from tests.support import by_key, day, records, run_sql, stated_sql
+from tests.onnx_fixture import write_word_model
+from tests.support import by_key, day, records, stated_rows
 
 CUTOFF = day("2024-07-01")
 
 
 @pytest.fixture(scope="module")
 def base_rows(small_data):
-    return run_sql(small_data, stated_sql("combine_company_data")).to_pylist()
+    return stated_rows(small_data, "combine_company_data")
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,8 @@ def keys(rows):
 
 def beats_guessing(held_out, learned_from, predicted="predicted_rating"):
     commonest = Counter(row["rating"] for row in learned_from).most_common(1)[0][0]
-    return sum(row[predicted] == row["rating"] for row in held_out) > sum(row["rating"] == commonest for row in held_out)
+    n_right = sum(row[predicted] == row["rating"] for row in held_out)
+    return n_right > sum(row["rating"] == commonest for row in held_out)
 
 
 def of_split(rows, name):
@@ -47,7 +49,7 @@ def test_the_whole_run_from_csv_files(spark, small_data, labelled, tmp_path):
     assert keys(rows) == keys(labelled)
     assert len(of_split(rows, "train")) == 8 * len(labelled) // 10
     assert beats_guessing(of_split(rows, "test"), of_split(rows, "train"), "original_rating")
-    tones = {row["company_id"]: row["avg_sentiment"] for row in run_sql(small_data, stated_sql("company_sentiment_features")).to_pylist()}
+    tones = {row["company_id"]: row["avg_sentiment"] for row in stated_rows(small_data, "company_sentiment_features")}
     for row in rows:
         assert row["total"] == 2 + tones.get(row["company_id"], 0)
         notch = min(int(RATING_SCALE.index(row["original_rating"]) + row["total"]), 21)
@@ -55,7 +57,8 @@ def test_the_whole_run_from_csv_files(spark, small_data, labelled, tmp_path):
 
     folder = Versions(spark, output).latest()
     (ratings_file,) = Path(folder).glob("ratings_*.csv")
-    assert keys(records(spark.read.csv(str(ratings_file), header=True, inferSchema=True))) == keys(of_split(rows, "test"))
+    written = spark.read.csv(str(ratings_file), header=True, inferSchema=True)
+    assert keys(records(written)) == keys(of_split(rows, "test"))
     report = read_json(spark, f"{folder}/report.json")
     lines = {line["label"]: line for line in report["validation_report"]}
     assert report["val_score"] == max(trial["val_score"] for trial in report["trials"])
@@ -70,12 +73,29 @@ def test_the_whole_run_from_csv_files(spark, small_data, labelled, tmp_path):
 def test_a_run_on_awkward_tables_with_state_from_train_rows_only(spark, awkward_data):
     settings = run.RunSettings(n_trials=0, fit_on_train=True, use_factor_tables=True)
     rows = records(run.credit_rating_run(spark, awkward_data, settings=settings))
-    combined = run_sql(awkward_data, stated_sql("combine_company_data")).to_pylist()
+    combined = stated_rows(awkward_data, "combine_company_data")
     assert keys(rows) == keys(row for row in combined if row["rating"] in RATING_SCALE)
-    totals = {row["company_id"]: row["total"] for row in run_sql(awkward_data, stated_sql("calibrate_latest_ratings")).to_pylist()}
+    totals = {row["company_id"]: row["total"] for row in stated_rows(awkward_data, "calibrate_latest_ratings")}
     assert all(row["total"] == totals[row["company_id"]] for row in rows)
 
 
+@pytest.mark.parametrize("with_model", [False, True])
+def test_a_run_needs_only_the_four_sources(spark, tmp_path, with_model):
+    # Made-up files without line numbers, optional columns, word lists or sentiment scores.
+    files = {
+        "company_profiles": "company_id,industry,size,country\nC1,retail,small,X\n",
+        "news_articles": "article_id,company_id,text,date\nA1,C1,The gain was large,2024-01-02\n",
+        "credit_ratings": "company_id,rating,date\nC1,A,2024-01-03\n",
+        "financial_metrics": "company_id,date,revenue,debt_ratio,current_ratio\n" + "C1,2024-01-04,9,0.5,1\n" * 5,
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    model = write_word_model(tmp_path / "model", {"gain": "positive"}) if with_model else None
+    rows = run.credit_rating_run(spark, str(tmp_path), settings=run.RunSettings(sentiment_model=model))
+    expected = ("A", "BBB", 3.0) if with_model else ("A", "BBB+", 2.0)
+    assert rows.select("original_rating", "calibrated_rating", "total").collect() == [expected] * 5
+
+
 @pytest.mark.parametrize("job", [models.random_forest_ratings, models.boosted_tree_ratings])
 def test_default_models_rate_every_labelled_row_and_beat_guessing(spark, small_data, labelled, job):
     rows = records(job(spark, small_data))
@@ -123,7 +143,7 @@ def test_every_unrated_company_gets_a_rating(spark, small_data, base_rows):
 
 def test_all_features_are_ranked(spark, small_data):
     rows = by_key(models.feature_importance(spark, small_data), "feature_position")
-    terms = sorted(run_sql(small_data, stated_sql("tfidf_vocabulary"))["term"].to_pylist())
+    terms = sorted(row["term"] for row in stated_rows(small_data, "tfidf_vocabulary"))
     assert [rows[position]["term"] for position in range(len(rows))] == [None] * len(NUMERIC_FEATURES) + terms
     ranked = sorted(rows.values(), key=lambda row: (-row["importance"], row["feature_position"]))
     assert [row["rank"] for row in ranked] == list(range(1, len(rows) + 1))
@@ -131,7 +151,7 @@ def test_all_features_are_ranked(spark, small_data):
 
 
 def test_the_out_of_time_model_is_closer_than_guessing(spark, medium_data):
-    known = run_sql(medium_data, stated_sql("point_in_time_features")).to_pylist()
+    known = stated_rows(medium_data, "point_in_time_features")
     known = [row for row in known if row["rating"] in RATING_SCALE]
     rows = by_key(models.out_of_time_backtest(spark, medium_data), "line_no")
     assert {line: row["rating"] for line, row in rows.items()} == {

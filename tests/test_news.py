@@ -23,7 +23,8 @@ FAILED = ("others", 0.0, None, None, "failed")
 
 def test_topic_replies(spark):
     expected = {
-        "PRIMARY: 1\nCONFIDENCE: .8\nSECONDARY: 4\nKEYWORDS: a, ,b": ("earnings", 0.8, ["regulatory"], ["a", "", "b"], "ok"),
+        "PRIMARY: 1\nCONFIDENCE: .8\nSECONDARY: 4": ("earnings", 0.8, ["regulatory"], [], "ok"),
+        "PRIMARY: 1\nKEYWORDS: a, ,b": ("earnings", 0.0, None, ["a", "", "b"], "ok"),
         "Sure!\n  PRIMARY: 2 \r\nPRIMARY: -1": ("restructuring", 0.0, None, [], "ok"),
         "PRIMARY: 0\nSECONDARY: -13\nSECONDARY: None": ("others", 0.0, ["earnings"], [], "ok"),
         "PRIMARY: 15\nPRIMARY: 1": UNPARSED,
@@ -85,7 +86,8 @@ def test_topic_calls_are_retried_stored_and_not_repeated(spark, tmp_path):
 
     for _ in range(2):
         classified = by_key(inference.language_model_topic_inference(spark, data, complete, output, 0), "article_id")
-        assert {name: row["status"] for name, row in classified.items()} == {"easy": "ok", "flaky": "ok", "hopeless": "failed"}
+        statuses = {name: row["status"] for name, row in classified.items()}
+        assert statuses == {"easy": "ok", "flaky": "ok", "hopeless": "failed"}
         stored = by_key(MergedTable(spark, output).read(), "response_id").values()
         assert Counter(row["article_id"] for row in stored) == {"easy": 1, "flaky": 2, "hopeless": 3}
 

@@ -11,7 +11,7 @@ from notchwork.operators import ordered
 from notchwork.operators.joins import expand, lookup
 from notchwork.operators.split import Shares, split_by_hash, split_exactly
 from notchwork.sources.folders import local_table
-from tests.support import by_key, records, settings
+from tests.support import by_key, plan_of, records, settings
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +49,9 @@ def test_a_hot_group_is_numbered_in_many_tasks(spark, skewed):
     assert max(per_task.values()) < per_task.total() / 3
 
 
-def test_lookup_lets_spark_split_a_hot_partition_against_an_aggregate(spark):
-    rows = spark.range(0, 60_000, 1, 8).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_lets_spark_split_a_hot_partition_against_an_aggregate(spark, how):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     details = rows.groupBy("key").count()
     as_if_huge = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,14 +61,14 @@ def test_lookup_lets_spark_split_a_hot_partition_against_an_aggregate(spark):
         "spark.sql.shuffle.partitions": "64",
     }
     with settings(spark, as_if_huge):
-        joined = lookup(rows, details, "key")
+        joined = lookup(rows, details, "key", how=how)
         assert len(joined.collect()) == 60_000
-        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan_of(joined)
 
 
 def test_lookup_never_broadcasts_the_side_with_the_hot_key(spark, skewed):
     details = spark.range(10**9).select(F.col("id").cast("string").alias("key"))
-    assert "BuildLeft" not in lookup(skewed, details, "key", how="inner")._jdf.queryExecution().executedPlan().toString()
+    assert "BuildLeft" not in plan_of(lookup(skewed, details, "key", how="inner"))
 
 
 def test_expand_is_a_left_join(spark, skewed):

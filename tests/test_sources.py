@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from notchwork.features.filings import newest_statements
-from notchwork.plans import companies, drafts, features, ingest, run
+from notchwork.plans import companies, drafts, features, run
 from notchwork.sources import deliveries
 from notchwork.sources.csv_files import write_csv
+from notchwork.sources.drafts import parse_articles, with_stock_values
 from notchwork.sources.folders import Versions, materialize, shared_folder
 from notchwork.sources.merged_table import MergedTable
 from notchwork.sources.schemas import SOURCES
@@ -85,6 +86,22 @@ def test_a_rebuilt_dataset_supersedes_the_last_and_can_be_read_as_sources(spark,
     assert {row["previous_rating"] for row in first_reviews} == {""}
 
 
+def test_stock_values_fill_only_the_blanks_and_always_alike(spark, awkward_data):
+    articles = parse_articles(Tables(spark, awkward_data).record_responses)
+    choices = {"category": ["Markets", "Deals"]}
+    filled = by_key(with_stock_values(articles, choices), "response_id")
+    changes = {(row["category"], filled[row["response_id"]]["category"]) for row in records(articles)}
+    assert changes == {(None, "Markets"), (None, "Deals"), ("M&A", "M&A"), ("Earnings", "Earnings")}
+    assert filled == by_key(with_stock_values(articles.repartition(3), choices), "response_id")
+
+
+def test_combined_data_keeps_every_article_of_a_company_reachable(spark, awkward_data, tmp_path):
+    rows = companies.combine_company_data(spark, awkward_data, str(tmp_path))
+    articles = spark.read.parquet(f"{Versions(spark, str(tmp_path)).latest()}/articles")
+    counted = rows.where("n_articles > 0").select("company_id", "n_articles")
+    assert dict(articles.groupBy("company_id").count().collect()) == dict(counted.collect())
+
+
 def test_an_unfinished_version_stays_invisible(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
