@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from notchwork.session import is_local
 from notchwork.sources.folders import Versions
 from notchwork.sources.merged_table import MergedTable
 from notchwork.sources.schemas import SCHEMAS
@@ -16,6 +18,8 @@ REPLAY_BATCHES = 3
 # Keeps a batch, and so the rows of one key in a batch, bounded however large the backlog is.
 MAX_FILES_PER_BATCH = 10_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def watch(spark: SparkSession, table: str, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
@@ -40,16 +44,26 @@ def replay(tables: Tables, table: str, staging: str, n_batches: int = REPLAY_BAT
     return watch(spark, table, folder, files_per_batch)
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a stream that resumes from its checkpoint in ``folder``.
 
     With ``every``, such as ``"1 minute"``, it keeps running; without, it ends when it has caught up.
+
+    A stream keeps its state in as many parts as ``spark.sql.shuffle.partitions`` says at its first start,
+    and every batch commits every part. A local session that leaves the setting out gets one per core.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None) is not None:
+        return writer.start()
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(_PARTITIONS)
 
 
-class LiveTable:
+class LiveTable(ABC):
     """A table in a folder that a stream keeps current.
 
     Each batch is stored as one delivery under its batch id, so a batch that is run again after a
@@ -57,16 +71,17 @@ class LiveTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.folder = folder
         self.stored = MergedTable(spark, f"{folder}/table", self.merge)
 
+    @abstractmethod
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows that a batch adds to the table."""
-        raise NotImplementedError
 
+    @abstractmethod
     def merge(self, rows: DataFrame) -> DataFrame:
         """One row per key from the rows of any batches."""
-        raise NotImplementedError
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         if not self.stored.add(batch_id, self.changes(batch, batch_id)):
@@ -74,4 +89,4 @@ class LiveTable:
             batch.write.format("noop").mode("append").save()
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(stream.writeStream.foreachBatch(self.absorb), self.folder, every)
+        return start(self.spark, stream.writeStream.foreachBatch(self.absorb), self.folder, every)

@@ -43,7 +43,7 @@ class NewsArchive:
             .withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
         )
         writer = sorted_out.writeStream.format("parquet").partitionBy("outcome")
-        return start(writer.option("path", f"{self.folder}/articles"), self.folder, every)
+        return start(self.spark, writer.option("path", f"{self.folder}/articles"), self.folder, every)
 
     def accepted(self) -> DataFrame:
         return self._with_outcome("accepted").drop("reason")

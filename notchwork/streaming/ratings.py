@@ -114,7 +114,8 @@ class FilingPredictions:
         """Score with the saved model, which must use only a filing's own columns."""
         scored = RatingModel.load(self.spark, model_folder).predict(filings)
         writer = scored.select("line_no", "company_id", "date", "predicted_rating", "confidence").writeStream
-        return start(writer.format("parquet").option("path", f"{self.folder}/predictions"), self.folder, every)
+        to_files = writer.format("parquet").option("path", f"{self.folder}/predictions")
+        return start(self.spark, to_files, self.folder, every)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/predictions")

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
-import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -75,10 +74,8 @@ def stated_rows(data_dir: str, job_name: str) -> list[dict]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan, as far as it has been adapted by running."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """The physical plan, as ``explain`` would print it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def close(left, right) -> bool:

@@ -1,16 +1,17 @@
 """The model jobs from the source tables on: whole results, written outputs and held-out accuracy."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from notchwork.features.table import NUMERIC_FEATURES, NotFittedError
 from notchwork.functions.scale import RATING_SCALE
-from notchwork.plans import ingest, models, run
+from notchwork.plans import ingest, models, quick, run
 from notchwork.sources.folders import Versions, read_json
 from tests.onnx_fixture import write_word_model
-from tests.support import by_key, day, records, stated_rows
+from tests.support import day, records, stated_rows
 
 CUTOFF = day("2024-07-01")
 
@@ -25,6 +26,26 @@ def labelled(base_rows):
     return [row for row in base_rows if row["rating"] in RATING_SCALE]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def rows_of(spark, small_data, medium_data):
+    """A job's rows with its default settings. The jobs run side by side, as each keeps few cores busy."""
+    folders = {
+        models.boosted_tree_ratings: small_data,
+        quick.quick_boosting_search: small_data,
+        models.random_forest_ratings: small_data,
+        quick.quick_model_training: small_data,
+        models.score_with_saved_model: small_data,
+        models.rating_probabilities: small_data,
+        models.rate_unrated_companies: small_data,
+        models.feature_importance: small_data,
+        models.out_of_time_backtest: medium_data,
+    }
+    pool = ThreadPoolExecutor(4)
+    running = {job: pool.submit(job, spark, folder) for job, folder in folders.items()}
+    yield lambda job: records(running[job].result())
+    pool.shutdown(cancel_futures=True)
+
+
 def keys(rows):
     return Counter((row["company_id"], row["metric_line"]) for row in rows)
 
@@ -97,26 +118,33 @@ def test_a_run_needs_only_the_four_sources(spark, tmp_path, with_model):
 
 
 @pytest.mark.parametrize("job", [models.random_forest_ratings, models.boosted_tree_ratings])
-def test_default_models_rate_every_labelled_row_and_beat_guessing(spark, small_data, labelled, job):
-    rows = records(job(spark, small_data))
+def test_default_models_rate_every_labelled_row_and_beat_guessing(rows_of, labelled, job):
+    rows = rows_of(job)
     assert keys(rows) == keys(labelled)
     assert {row["predicted_rating"] for row in rows} <= {row["rating"] for row in of_split(rows, "train")}
     assert beats_guessing(of_split(rows, "test"), of_split(rows, "train"))
 
 
-def test_search_and_training_agree_and_every_trial_is_recorded(spark, small_data, labelled, tmp_path):
-    (best,) = records(models.tune_random_forest(spark, small_data, str(tmp_path), n_trials=2))
+def test_search_and_training_agree_and_every_trial_is_recorded(spark, small_data, rows_of, labelled, tmp_path):
+    (best,) = records(quick.quick_forest_search(spark, small_data, str(tmp_path)))
     trials = read_json(spark, f"{Versions(spark, str(tmp_path)).latest()}/report.json")["trials"]
-    assert best.pop("n_trials") == len(trials) == 2
+    assert best.pop("n_trials") == len(trials) == 3
     assert best["n_validation"] == 9 * len(labelled) // 10 - 8 * len(labelled) // 10
 
-    (trained,) = records(models.train_rating_model(spark, small_data, n_trials=2))
+    (trained,) = rows_of(quick.quick_model_training)
     assert best.items() <= trained.items()
     assert len(set(trained["top_features"])) == 10
 
 
-def test_new_filings_are_scored_by_a_model_of_the_old_ones(spark, small_data, base_rows, labelled, tmp_path):
-    rows = records(models.score_with_saved_model(spark, small_data))
+def test_the_boosting_search_does_at_least_as_well_as_the_defaults(rows_of):
+    (best,) = rows_of(quick.quick_boosting_search)
+    by_default = of_split(rows_of(models.boosted_tree_ratings), "validation")
+    assert (best["model_type"], best["n_trials"], best["n_validation"]) == ("boosted_trees", 3, len(by_default))
+    assert best["val_score"] >= sum(row["predicted_rating"] == row["rating"] for row in by_default) / len(by_default)
+
+
+def test_new_filings_are_scored_by_a_model_of_the_old_ones(spark, small_data, rows_of, base_rows, labelled, tmp_path):
+    rows = rows_of(models.score_with_saved_model)
     assert keys(rows) == keys(row for row in base_rows if row["date"] and row["date"] >= CUTOFF)
     assert beats_guessing(rows, [row for row in labelled if row["date"] and row["date"] < CUTOFF])
     with pytest.raises(NotFittedError):
@@ -128,21 +156,21 @@ def newest_lines(base_rows):
     return {row["company_id"]: row["metric_line"] for row in in_order}
 
 
-def test_probabilities_are_those_of_each_companys_newest_filing(spark, small_data, base_rows):
-    rows = records(models.rating_probabilities(spark, small_data))
+def test_probabilities_are_those_of_each_companys_newest_filing(rows_of, base_rows):
+    rows = rows_of(models.rating_probabilities)
     assert keys(rows) == dict.fromkeys(newest_lines(base_rows).items(), len(RATING_SCALE))
     assert keys(row for row in rows if row["is_predicted"]) == Counter(newest_lines(base_rows).items())
 
 
-def test_every_unrated_company_gets_a_rating(spark, small_data, base_rows):
-    rows = records(models.rate_unrated_companies(spark, small_data))
+def test_every_unrated_company_gets_a_rating(rows_of, base_rows):
+    rows = rows_of(models.rate_unrated_companies)
     unrated = newest_lines(row for row in base_rows if row["rating"] not in RATING_SCALE)
     assert unrated and keys(rows) == Counter(unrated.items())
     assert all(row["calibrated_rating"] in RATING_SCALE and 0 < row["confidence"] <= 1 for row in rows)
 
 
-def test_all_features_are_ranked(spark, small_data):
-    rows = by_key(models.feature_importance(spark, small_data), "feature_position")
+def test_all_features_are_ranked(rows_of, small_data):
+    rows = {row["feature_position"]: row for row in rows_of(models.feature_importance)}
     terms = sorted(row["term"] for row in stated_rows(small_data, "tfidf_vocabulary"))
     assert [rows[position]["term"] for position in range(len(rows))] == [None] * len(NUMERIC_FEATURES) + terms
     ranked = sorted(rows.values(), key=lambda row: (-row["importance"], row["feature_position"]))
@@ -150,10 +178,10 @@ def test_all_features_are_ranked(spark, small_data):
     assert sum(row["importance"] for row in ranked) == pytest.approx(1)
 
 
-def test_the_out_of_time_model_is_closer_than_guessing(spark, medium_data):
+def test_the_out_of_time_model_is_closer_than_guessing(rows_of, medium_data):
     known = stated_rows(medium_data, "point_in_time_features")
     known = [row for row in known if row["rating"] in RATING_SCALE]
-    rows = by_key(models.out_of_time_backtest(spark, medium_data), "line_no")
+    rows = {row["line_no"]: row for row in rows_of(models.out_of_time_backtest)}
     assert {line: row["rating"] for line, row in rows.items()} == {
         row["line_no"]: row["rating"] for row in known if row["date"] >= CUTOFF
     }
