@@ -9,8 +9,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.functions.numbers import dense_array
@@ -66,7 +67,7 @@ class Forest:
         """Prepare ``features`` and ``notch`` once, and give a function of parameters and seed."""
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(RATING_SCALE)}}
         label = F.col("notch").cast("double").alias("label", metadata=nominal)
-        with cached(examples.select(label, _vector(thresholds).alias("_vector"))) as vectors:
+        with cached(_with_vector(examples, thresholds).select(label, "_vector")) as vectors:
             task_rows = vectors.count() // vectors.rdd.getNumPartitions()
             memory = min(max(task_rows // ROWS_PER_HISTOGRAM_MB, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB)
 
@@ -89,7 +90,7 @@ class Forest:
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, one per notch, to rows with ``features``."""
-        scored = self.model.transform(rows.withColumn("_vector", _vector(self.thresholds)))
+        scored = self.model.transform(_with_vector(rows, self.thresholds))
         return scored.select(*rows.columns, vector_to_array("_probability").alias("probabilities"))
 
     def importances(self) -> list[float]:
@@ -106,6 +107,9 @@ class Forest:
         return cls(model, read_json(spark, f"{folder}/thresholds.json"))
 
 
-def _vector(thresholds: list[list[float]]) -> Column:
-    features = F.col("features")
-    return array_to_vector(dense_array(features["indexes"], bin_numbers(features, thresholds), len(thresholds)))
+def _with_vector(rows: DataFrame, thresholds: list[list[float]]) -> DataFrame:
+    """Add ``_vector``, the bins of ``features``. The assembler stores it sparsely where that is smaller."""
+    features, size = F.col("features"), len(thresholds)
+    bins = array_to_vector(dense_array(features["indexes"], bin_numbers(features, thresholds), size))
+    dense = rows.select("*", bins.alias("_bins", metadata={"ml_attr": {"num_attrs": size}}))
+    return VectorAssembler(inputCols=["_bins"], outputCol="_vector").transform(dense)

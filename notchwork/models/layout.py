@@ -43,4 +43,4 @@ class FeatureLayout:
         if self.n_terms:
             indexes = F.concat(indexes, F.transform("text_indexes", lambda index: index + n_numeric))
             values = F.concat(values, "text_weights")
-        return F.struct(indexes.alias("indexes"), values.alias("values"))
+        return F.named_struct(F.lit("indexes"), indexes, F.lit("values"), values)

@@ -20,6 +20,7 @@ from notchwork.models.search import DEFAULT_TRIALS, Trial, candidates, run_trial
 from notchwork.operators.split import DEFAULT_SEED
 from notchwork.sources.folders import materialize, report
 
+# MLlib holds about 4 KB per row with all text features, so this is about 1 GB per task.
 MAX_TASK_ROWS = 250_000
 
 

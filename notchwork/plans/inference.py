@@ -10,7 +10,7 @@ from notchwork.news.articles import distinct_articles
 from notchwork.news.pretrained import OnnxSentimentModel, infer_logits
 from notchwork.news.sentiment import score_logits
 from notchwork.news.topic_requests import INSTRUCTIONS, Completer, request_topics
-from notchwork.sources.folders import local_table, new_folder, publish, write_table
+from notchwork.sources.folders import local_table, materialize, new_folder, publish, write_table
 from notchwork.sources.merged_table import MergedTable
 from notchwork.sources.schemas import SCHEMAS
 from notchwork.sources.tables import Tables
@@ -30,21 +30,35 @@ def pretrained_sentiment_inference(
 
 
 def language_model_topic_inference(
-    spark: SparkSession, data_dir: str, complete: Completer, output: str | None = None, backoff_seconds: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    complete: Completer,
+    output: str | None = None,
+    backoff_seconds: float = 1.0,
+    articles_per_delivery: int = 1_000_000,
 ) -> DataFrame:
     """Ask a language model for each article's topic, with up to three calls, and store every reply.
 
-    A rerun with the same ``output`` asks only about articles that still lack a reply. One trial call
-    comes first, so that a service that is down stops the job and uses up no article's attempts.
+    Replies are stored delivery by delivery, and a rerun with the same ``output`` asks only about articles
+    that still lack one. A trial call precedes each delivery, so that a service that is down stops the job
+    and does not use up the articles' attempts.
     """
-    complete(INSTRUCTIONS)
     news = Tables(spark, data_dir).news_articles
     stored = MergedTable(spark, output or new_folder(spark, "topic_responses"))
-    earlier = stored.read() if stored.exists() else local_table(spark, [], SCHEMAS["topic_responses"].toDDL())
-    first_id = earlier.agg(F.zeroifnull(F.max("response_id")) + 1).first()[0]
-
-    pending = topics.unanswered_articles(news, earlier).join(distinct_articles(news, "text"), "article_id")
-    calls = request_topics(pending, complete, backoff_seconds=backoff_seconds)
-    # An article's calls follow one another in one task, so a later call gets a higher id.
-    stored.add(first_id, calls.withColumn("response_id", F.monotonically_increasing_id() + first_id))
-    return topics.classify_articles(stored.read()).drop("response_id")
+
+    def replies() -> DataFrame:
+        return stored.read() if stored.exists() else local_table(spark, [], SCHEMAS["topic_responses"].toDDL())
+
+    pending = topics.in_batches(topics.unanswered_articles(news, replies()), articles_per_delivery)
+    queue = materialize(pending.join(distinct_articles(news, "text"), "article_id"), partition_by=["batch_no"])
+    for batch_no in range(1, _highest(queue, "batch_no") + 1):
+        complete(INSTRUCTIONS)
+        calls = request_topics(queue.where(F.col("batch_no") == batch_no), complete, backoff_seconds=backoff_seconds)
+        # An article's calls follow one another in one task, so a later call gets a higher id.
+        first_id = _highest(replies(), "response_id") + 1
+        stored.add(first_id, calls.withColumn("response_id", F.monotonically_increasing_id() + first_id))
+    return topics.classify_articles(replies()).drop("response_id")
+
+
+def _highest(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.zeroifnull(F.max(column))).first()[0]

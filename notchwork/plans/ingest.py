@@ -12,7 +12,7 @@ from notchwork.operators.groups import union_all
 from notchwork.session import concurrently
 from notchwork.sources import deliveries
 from notchwork.sources.csv_files import describe_table, header_names, write_csv
-from notchwork.sources.folders import new_folder, publish
+from notchwork.sources.folders import new_folder, publish, report
 from notchwork.sources.merged_table import MergedTable
 from notchwork.sources.register import unknown_companies
 from notchwork.sources.schemas import METRICS, SCHEMAS, SOURCES
@@ -25,8 +25,10 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, data_dir: str, dataset: str, output: str | None) -> DataFrame:
+    records = Tables(spark, data_dir).csv_records
     with publish(spark, output, dataset) as folder:
-        loaded, _ = deliveries.load_records(Tables(spark, data_dir).csv_records, dataset, folder)
+        loaded, quarantined = deliveries.load_records(records, dataset, f"{folder}/records")
+        report(spark, folder, quarantined=dict(sorted(quarantined.groupBy("reason").count().collect())))
     return loaded.select("line_no", *[name for name in SCHEMAS[dataset].names if name != "line_no"])
 
 

@@ -45,18 +45,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts until the program ends.
 
     The table outlives lost executors, later steps read only the columns they need from it, and
     joins are planned with its real size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
+    own_folder = new_folder(rows.sparkSession, "intermediate")
+    stored = write_table(rows, own_folder, partition_by)
+    file_system, path = _locate(rows.sparkSession, own_folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return stored
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

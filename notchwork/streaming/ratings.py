@@ -11,6 +11,7 @@ from notchwork.operators.groups import last_row
 from notchwork.operators.joins import lookup
 from notchwork.ratings.calibration import CALIBRATION_COLUMNS, calibrate, without_profile
 from notchwork.ratings.history import label_actions, review_order
+from notchwork.session import cached
 from notchwork.sources.folders import materialize
 from notchwork.sources.merged_table import MergedTable
 from notchwork.streaming.feeds import LiveTable, start
@@ -56,15 +57,21 @@ class RatingAlerts(LiveTable):
         super().__init__(spark, folder)
         self.reviews = MergedTable(spark, f"{folder}/reviews")
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Widen the batch to the reviews whose action it may change, and the one before those."""
         self.reviews.add(batch_id, batch.select("line_no", "company_id", "date", "rating"))
         touched = batch.groupBy("company_id").agg(F.min("date").alias("earliest_new"))
-        histories = lookup(self.reviews.read(), touched, "company_id", how="inner")
-        may_change = F.col("date") >= F.col("earliest_new")
-        lead_in = last_row(histories.where(~may_change), ["company_id"], review_order())
+        histories = lookup(self.reviews.read(), touched, "company_id", how="inner").withColumn(
+            "may_change", F.col("date") >= F.col("earliest_new")
+        )
+        lead_in = last_row(histories.where("NOT may_change"), ["company_id"], review_order())
+        with cached(histories.where("may_change").unionByName(lead_in)) as affected:
+            super().absorb(affected, batch_id)
+
+    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return (
-            label_actions(materialize(histories.where(may_change).unionByName(lead_in)))
-            .where(may_change)
+            label_actions(batch)
+            .where("may_change")
             .select("line_no", "company_id", "date", "rating", "previous_rating", "notch_change", "action")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )

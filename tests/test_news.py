@@ -92,13 +92,26 @@ def test_topic_calls_are_retried_stored_and_not_repeated(spark, tmp_path):
         assert Counter(row["article_id"] for row in stored) == {"easy": 1, "flaky": 2, "hopeless": 3}
 
 
-def test_a_service_that_is_down_stops_the_job_before_any_article_is_tried(spark, small_data, tmp_path):
+def test_a_service_that_goes_down_stops_the_job_and_a_rerun_asks_only_for_the_rest(spark, tmp_path):
+    data = write_tables(tmp_path / "data", news_articles=[{"article_id": name, "text": name} for name in "abc"])
+    output = str(tmp_path / "out")
+    trial_calls = []
+
     def complete(prompt):
-        raise ConnectionError
+        if prompt == INSTRUCTIONS:
+            trial_calls.append(prompt)
+            if len(trial_calls) == 2:
+                raise ConnectionError
+        return "PRIMARY: 4"
+
+    def asked():
+        return sorted(row["article_id"] for row in records(MergedTable(spark, output).read()))
 
     with pytest.raises(ConnectionError):
-        inference.language_model_topic_inference(spark, small_data, complete, str(tmp_path))
-    assert not MergedTable(spark, str(tmp_path)).exists()
+        inference.language_model_topic_inference(spark, data, complete, output, articles_per_delivery=2)
+    assert asked() == ["a", "b"]
+    inference.language_model_topic_inference(spark, data, complete, output, articles_per_delivery=2)
+    assert asked() == ["a", "b", "c"]
 
 
 def test_http_completer_posts_the_prompt(monkeypatch):
