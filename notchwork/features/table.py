@@ -94,9 +94,9 @@ class FeatureState:
 
         Codes and text vectors are made once per company and joined to the rows last.
         """
-        per_company = self.vocabulary.with_vectors(inputs.companies(), inputs.term_counts)
-        encoded = self.codes.encode(per_company).drop("n_rows", *CATEGORIES)
-        return lookup(self.scaler.standardize(inputs.rows.drop(*CATEGORIES)), encoded, "company_id")
+        encoded = self.codes.encode(inputs.companies()).select("company_id", *CODE_FEATURES)
+        per_company = self.vocabulary.with_vectors(encoded, inputs.term_counts)
+        return lookup(self.scaler.standardize(inputs.rows.drop(*CATEGORIES)), per_company, "company_id")
 
     def unseen_categories(self, inputs: FeatureInputs) -> DataFrame:
         """The category values of the rows that get no code."""

@@ -90,4 +90,5 @@ def upsert_financial_metrics(
     for start in range(first, last + 1, width):
         end = min(start + width - 1, last)
         table.add(f"lines_{start}_to_{end}_of_{n_rows}", filings.where(F.col("line_no").between(start, end)))
+    table.snapshot()
     return table.read()

@@ -47,9 +47,14 @@ class MergedTable:
         with self._versions.publish(label) as folder:
             self._merged(rows).write.parquet(folder)
         if len(_since_snapshot(versions)) >= self._snapshot_after:
+            self.snapshot()
+        return True
+
+    def snapshot(self) -> None:
+        """Write the merged table as one folder, unless it is one already."""
+        if len(_since_snapshot(self._versions.all())) > 1:
             with self._versions.publish(_SNAPSHOT) as folder:
                 self.read().write.parquet(folder)
-        return True
 
     def read(self, up_to: str | int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the delivery ``up_to``.

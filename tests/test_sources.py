@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from notchwork.features.filings import newest_statements
-from notchwork.plans import companies, drafts, features, run
+from notchwork.plans import companies, drafts, features, ingest, run
 from notchwork.sources import deliveries
 from notchwork.sources.csv_files import write_csv
 from notchwork.sources.drafts import parse_articles, with_stock_values
@@ -130,6 +130,14 @@ def test_merged_deliveries_depend_on_neither_order_repeats_failures_nor_snapshot
     assert_same_rows(table.read(up_to=0), newest_statements(parts[3].union(parts[0])).toArrow())
 
 
+def test_upserting_again_changes_nothing_and_leaves_a_plain_table(spark, awkward_data, tmp_path):
+    merged = ingest.upsert_financial_metrics(spark, awkward_data, str(tmp_path), n_deliveries=3).toArrow()
+    versions = Versions(spark, str(tmp_path)).all()
+    assert_same_rows(ingest.upsert_financial_metrics(spark, awkward_data, str(tmp_path), n_deliveries=3), merged)
+    assert Versions(spark, str(tmp_path)).all() == versions
+    assert_same_rows(spark.read.parquet(versions[-1].path), merged)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -35,7 +35,15 @@ def review(line_no, month, rating):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_company_sentiment", "stream_weekly_sentiment", "stream_latest_rating", "stream_rating_actions"]
+    "name",
+    [
+        "stream_calibrate_forecasts",
+        "stream_company_sentiment",
+        "stream_latest_rating",
+        "stream_rating_actions",
+        "stream_topic_distribution",
+        "stream_weekly_sentiment",
+    ],
 )
 def test_a_stop_between_storing_a_batch_and_committing_it_doubles_nothing(
     spark, awkward_data, tmp_path, monkeypatch, name
