@@ -24,21 +24,22 @@ from notchwork.plans import (
     terms,
 )
 
+# From loading to the whole run.
 JOB_MODULES = [
-    run,
     ingest,
     drafts,
     companies,
     filings,
-    terms,
-    features,
-    models,
-    quick,
+    ratings,
     news,
     inference,
-    ratings,
+    terms,
+    features,
     calibration,
     streams,
+    models,
+    run,
+    quick,
 ]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
