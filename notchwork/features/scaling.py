@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from notchwork.functions.numbers import finite
 from notchwork.sources.folders import read_json, write_json
 
+# Squares of values beyond this may overflow. Such a column is measured in units of this size, which is
+# exact because it is a power of two.
+_HUGE = 2.0**400
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -37,6 +41,9 @@ class Scaler:
             elif lowest == highest:
                 # A computed mean may be off in its last digit, and that must not be scaled up to 1.
                 means[name], deviations[name] = lowest, 0.0
+            elif max(-lowest, highest) > _HUGE:
+                small = cls.fit(usable.withColumn(name, F.col(name) / _HUGE), [name])
+                means[name], deviations[name] = small.means[name] * _HUGE, small.deviations[name] * _HUGE
             else:
                 means[name], deviations[name] = mean, math.sqrt(variance * (n_finite / n_rows))
         return cls(means, deviations)

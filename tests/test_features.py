@@ -26,6 +26,12 @@ def test_scaler_fills_with_the_mean_and_divides_by_the_population_deviation(spar
     assert scaler.standardize(later).collect() == [(4.0, 2.0, None)]
 
 
+def test_scaler_copes_with_values_whose_sums_overflow(spark):
+    rows = local_table(spark, [(1.5e308,), (1.5e308,), (1.0,), (2.0,)], "value double")
+    scaled = Scaler.fit(rows, ["value"]).standardize(rows)
+    assert [row.value for row in scaled.collect()] == pytest.approx([1.0, 1.0, -1.0, -1.0])
+
+
 def test_codes_are_the_same_when_there_are_too_many_values_to_collect(spark, awkward_data, monkeypatch):
     profiles = Tables(spark, awkward_data).company_profiles
     collected = CategoryCodes.fit(profiles)
