@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted and fed late rows."""
 
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -25,8 +26,10 @@ class Feed:
         self.folder.mkdir()
 
     def deliver(self, *rows: dict):
-        """Add a file, and give the stream of the whole folder."""
-        pq.write_table(arrow_table(self.table, list(rows)), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        """Add a file, hidden until it is complete, and give the stream of the whole folder."""
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(self.table, list(rows)), self.folder / f"_{name}")
+        (self.folder / f"_{name}").rename(self.folder / name)
         return watch(self.spark, self.table, str(self.folder))
 
 
@@ -73,6 +76,20 @@ def test_late_reviews_change_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after(review(4, 6, None)) == {3: ("downgrade", 3)}
 
 
+def test_a_stream_with_an_interval_keeps_following_its_feed(spark, tmp_path):
+    feed, current = Feed(spark, tmp_path, "credit_ratings"), CurrentRatings(spark, str(tmp_path / "current"))
+    query = current.follow(feed.deliver(review(1, 1, "A")), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed.deliver(review(2, 2, "BB"))
+        deadline = time.monotonic() + 60
+        while current.read().first().n_reviews < 2 and time.monotonic() < deadline:
+            query.processAllAvailable()
+        assert query.isActive and current.read().first().rating == "BB"
+    finally:
+        query.stop()
+
+
 def test_an_article_is_stored_once_however_late_its_copy_comes(spark, tmp_path):
     feed, archive = Feed(spark, tmp_path, "news_articles"), NewsArchive(spark, str(tmp_path / "archive"))
     whole = {"article_id": "whole", "company_id": "C", "date": day("2001-01-01"), "text": "", "author": "A"}
