@@ -45,17 +45,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, whose content lasts until the program ends."""
+    own_folder = new_folder(spark, "intermediate")
+    file_system, path = _locate(spark, own_folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return f"{own_folder}/content"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path in the shared folder, whose content lasts until the block ends."""
+    own_folder = temporary_folder(spark)
+    try:
+        yield own_folder
+    finally:
+        file_system, path = _locate(spark, own_folder)
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts until the program ends.
 
     The table outlives lost executors, later steps read only the columns they need from it, and
     joins are planned with its real size.
     """
-    own_folder = new_folder(rows.sparkSession, "intermediate")
-    stored = write_table(rows, own_folder, partition_by)
-    file_system, path = _locate(rows.sparkSession, own_folder)
-    file_system.deleteOnExit(path)
-    return stored
+    return write_table(rows, temporary_folder(rows.sparkSession), partition_by)
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -77,6 +93,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it names the same place outside Spark's readers."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
