@@ -82,11 +82,12 @@ def _find_templates(parsed: DataFrame, outside: Recurrence, in_article: Recurren
 
     return (
         lookup(counts.where(F.col("count") >= min(outside.pages, in_article.pages)), sizes, "host")
-        .where(F.when(F.col("subtree.in_article"), reaches(in_article)).otherwise(reaches(outside)))
+        .where(F.when(F.col("subtree") % 2 != 0, reaches(in_article)).otherwise(reaches(outside)))
         .groupBy("host")
         .agg(F.collect_list("subtree").alias("subtrees"))
     )
 
 
 def _identity(subtree: Column) -> Column:
-    return subtree.dropFields("first", "last")
+    """The subtree's hash, made odd inside an article and even outside: Spark finds equal numbers in linear time."""
+    return F.shiftleft(subtree["hash"], 1) + subtree["in_article"].cast("long")

@@ -24,7 +24,7 @@ _WORDS_PER_CALL = 1000
 # UTF-8 lead bytes of the white space characters beyond ASCII.
 _MAY_BEGIN_SPACE = b"\xc2\xe1\xe2\xe3"
 # A text with every kind of border at which texts are cut.
-_PROBE = " One,  two.\n\nIt's 3.5 e.g., x... <a>\tété  so \r\n done. "
+_PROBE = " One,  two.\n\nIt's 3.5 e.g., x... <a>\tété \u00a0so \r\n done. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
