@@ -77,17 +77,19 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
 
 def fit_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The ``low`` and ``high`` limit per language, source and signal, from any union of sketches."""
+    keys = {"group": ["lang", "source"], "language": ["lang"], "corpus": []}
 
-    def quartiles(level: str, *keys: str) -> DataFrame:
-        found = quantiles.quantiles(sketches, [*keys, "signal"], {"lower": 0.25, "upper": 0.75})
-        return found.select(F.struct(*keys, "signal").alias("key"), F.struct("count", "lower", "upper").alias(level))
+    def key_at(level: str) -> Column:
+        return F.array(F.col("signal"), *(F.col(name).cast("string") for name in keys[level]))
 
     def if_large(level: str) -> Column:
         return F.when(F.col(level)["count"] >= rules.min_group_size, F.col(level))
 
-    levels = quartiles("group", "lang", "source").select("key.*", "group")
-    levels = attach(levels, F.struct("lang", "signal"), quartiles("language", "lang"))
-    levels = attach(levels, F.struct("signal"), quartiles("corpus"))
+    at_each_level = sketches.withColumn("key", F.explode(F.array(*map(key_at, keys))))
+    quartiles = store(quantiles.quantiles(at_each_level, ["key"], {"lower": 0.25, "upper": 0.75}))
+    levels = store(sketches.select("lang", "source", "signal").distinct())
+    for level in keys:
+        levels = attach(levels, key_at(level), quartiles.select("key", F.struct("count", "lower", "upper").alias(level)))
     usual = F.coalesce(if_large("group"), if_large("language"), "corpus")
     least = _as_map({name: F.lit(float(value)) for name, value in rules.least_spread.items()})[F.col("signal")]
     reach = rules.spreads * F.greatest(usual["upper"] - usual["lower"], least)
