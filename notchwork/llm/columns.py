@@ -9,6 +9,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<id: long, text: long>"
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -31,7 +33,8 @@ def indices(n: Column) -> Column:
 
 def document_key() -> Column:
     """A key that is never null and that rows share if they have the same id and text."""
-    return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(text_or_empty()).alias("text"))
+    # With the very type that it has when read from a table, a join needs no cast and keeps its partitioning.
+    return F.struct(F.xxhash64("doc_id"), F.xxhash64(text_or_empty())).cast(KEY_TYPE)
 
 
 def spare_name(rows: DataFrame) -> str:

@@ -1,16 +1,15 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
-The number of rounds grows with the logarithm of a component's size, also for long chains. A node's
-neighbours are only ever reduced to their minimum, so a hub with very many links is no burden.
+The number of rounds grows with the logarithm of a component's size, also for long chains. Links are grouped
+by their larger end and a component gathers at its smallest node, so a hub with very many links is no burden.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notchwork.llm.scratch import store
-from notchwork.operators.joins import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,27 +17,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest node has no link of its own. The result can be joined by further links and passed in again.
     """
-    links = store(links.select("high", "low"))
-    while not _are_stars(links):
-        links = store(_small_star(_large_star(links)))
-    return links
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to its smallest neighbour, if that is smaller than the node."""
-    smallest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
-    return lookup(links, smallest, "low").select("high", F.coalesce("smallest", "low").alias("low")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(links, smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that links to a smaller one has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.where("is_high = 1 AND degree > 1").count() == 0
+    while True:
+        distinct = links.select("high", "low").repartition("high").distinct()
+        links = store(distinct.withColumn("smallest", F.min("low").over(Window.partitionBy("high"))))
+        is_smallest = F.col("low") == F.col("smallest")
+        # Small star: a node's other smaller neighbours are linked to its smallest.
+        moved = links.select(
+            F.when(is_smallest, F.col("high")).otherwise(F.col("low")).alias("high"),
+            F.col("smallest").alias("low"),
+            (~is_smallest).alias("has_moved"),
+        )
+        # Large star: links to a node pass on to that node's smallest neighbour.
+        onward = links.where(is_smallest).select(F.col("high").alias("low"), F.col("smallest").alias("onward"))
+        passed = moved.join(onward, "low", "left")
+        if passed.where("has_moved OR onward IS NOT NULL").count() == 0:
+            return links.select("high", "low")
+        links = passed.select("high", F.coalesce("onward", "low").alias("low"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.llm.arrays import borders, fingerprint
-from notchwork.llm.columns import attach, document_key
+from notchwork.llm.columns import KEY_TYPE, attach, document_key
 from notchwork.llm.good_turing import LARGEST_DISCOUNTED, UNIT, Discounts, counts_of_counts
 from notchwork.llm.packets import Columns, distinct_rows, gather, look_up, pack, routes, scatter, sum_by, unpack
 from notchwork.llm.scratch import store
@@ -139,7 +139,6 @@ class KatzModel:
         n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
         n_copies = max(1, round(n_tokens / (layout.n_partitions * layout.n_shards * SHARD_TOKENS)))
         address = ["table", "shard", "copy"]
-        key_type = blocks.schema["keys"].dataType.elementType.simpleString()
 
         def partial_scores(partition: int) -> DataFrame:
             shards = union_all(
@@ -152,7 +151,7 @@ class KatzModel:
             answers = answers.applyInArrow(_answer, "block long, table string, shard long, packet binary")
             scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
                 lambda block, its_answers: _evaluate(shared.value, partition, block, its_answers),
-                f"key {key_type}, n_tokens long, n_known long, base_score double, score double",
+                f"key {KEY_TYPE}, n_tokens long, n_known long, base_score double, score double",
             )
             return store(scores).withColumn("partition", F.lit(partition))
 

@@ -10,91 +10,94 @@ many of them are alike.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notchwork.llm.arrays import changes, raw_bytes
 from notchwork.llm.minhash import VALUE_BYTES
 from notchwork.llm.scratch import store
-from notchwork.operators.groups import top_rows
-from notchwork.operators.joins import lookup
 
-# The depths to which a region may descend, in signature values.
-DEPTHS = (5, 10, 20, 40)
-REGION_SIZE = 64
-NEIGHBOURS = 2
-
-_ROOT_DEPTH, _FULL_DEPTH = DEPTHS[0], DEPTHS[-1]
+# Depths in signature values. A region descends until it has at most REGION_SIZE nodes or the label ends.
+ROOT_DEPTH = 5
+FULL_DEPTH = 40
+REGION_SIZE = 32
 
 
 def signature_length(similarity: float, miss_chance: float) -> int:
     """Enough values for so many trees that two sets this similar share no root with at most that chance."""
-    apart_in_one_tree = 1 - similarity**_ROOT_DEPTH
+    apart_in_one_tree = 1 - similarity**ROOT_DEPTH
     n_trees = math.ceil(math.log(miss_chance, apart_in_one_tree)) if apart_in_one_tree > 0 else 1
-    return max(n_trees * _ROOT_DEPTH, _FULL_DEPTH)
+    return max(n_trees * ROOT_DEPTH, FULL_DEPTH)
 
 
 def plant(nodes: DataFrame, n_values: int) -> DataFrame:
     """From ``node`` and ``signature``, a row for each tree in which a node is not alone in its root.
 
-    It has ``tree``, ``label``, ``root``, ``root_size`` and the node's ``centrality``: the sizes of all its roots
-    together, which is greatest for the text that the others in a group are variations of.
+    It has ``label``, ``root`` and the node's ``centrality``: the sizes of all its roots together, which is
+    greatest for the text that the others in a group are variations of.
     """
-    trees = F.explode(F.sequence(F.lit(0), F.lit(n_values // _ROOT_DEPTH - 1)))
-    start = F.col("tree") * _ROOT_DEPTH * VALUE_BYTES + 1
-    label = F.substring(F.concat("signature", "signature"), start, _FULL_DEPTH * VALUE_BYTES)
-    members = nodes.withColumn("tree", trees).select("node", "tree", _region(label, F.lit(_ROOT_DEPTH)).alias("root"))
-    sizes = store(members.groupBy("root").agg(F.count("*").alias("root_size")).where("root_size > 1"))
+    trees = F.explode(F.sequence(F.lit(0), F.lit(n_values // ROOT_DEPTH - 1)))
+    start = F.col("tree") * ROOT_DEPTH * VALUE_BYTES + 1
+    label = F.substring(F.concat("signature", "signature"), start, FULL_DEPTH * VALUE_BYTES)
+    root = F.xxhash64("tree", F.substring("signature", start, ROOT_DEPTH * VALUE_BYTES))
+    members = nodes.withColumn("tree", trees).select("node", "tree", root.alias("root"))
     per_node = (
-        lookup(members, sizes, "root", how="inner")
+        members.join(store(members.groupBy("root").count().where("count > 1")), "root")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("tree", "root", "root_size")).alias("roots"), F.sum("root_size").alias("centrality"))
+        .agg(F.collect_list("tree").alias("trees"), F.sum("count").alias("centrality"))
     )
-    entries = per_node.join(nodes, "node").select("node", "centrality", "signature", F.inline("roots"))
-    return store(entries.withColumn("label", label).drop("signature"))
+    entries = per_node.join(nodes, "node").withColumn("tree", F.explode("trees"))
+    return store(entries.select("node", "centrality", root.alias("root"), label.alias("label")))
 
 
 def candidates(forest: DataFrame) -> DataFrame:
-    """Distinct pairs of ``high`` and ``low``: each node with its closest neighbours and the centres of its roots."""
-    pairs = _closest_neighbours(forest).unionByName(_centres(forest))
-    return pairs.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")).distinct()
-
-
-def _region(label: Column, depth: Column) -> Column:
-    return F.xxhash64("tree", _prefix(label, depth))
-
-
-def _prefix(label: Column | str, depth: Column) -> Column:
-    return F.substring(label, 1, depth * VALUE_BYTES)
+    """Up to three pairs of ``high`` and ``low`` per node.
 
+    Over all trees, a node takes the preceding neighbour with the longest common prefix, the most central node
+    of its regions and that of its roots, in which variations of one text all meet. The trees are sorted
+    by range, so a crowded root spreads over many tasks.
+    """
 
-def _descend(forest: DataFrame) -> DataFrame:
-    """Give each entry its shallowest ``region`` of at most ``REGION_SIZE`` nodes. At full depth, a hash splits it."""
-    levels = forest.select("node", "tree", "label", F.explode(F.lit(list(DEPTHS))).alias("depth"))
-    levels = levels.select("node", "tree", "depth", _region(F.col("label"), F.col("depth")).alias("region"))
-    sized = lookup(levels, levels.groupBy("region").count(), "region")
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / REGION_SIZE))
-    regions = (
-        sized.where((F.col("count") <= REGION_SIZE) | (F.col("depth") == _FULL_DEPTH))
-        .groupBy("node", "tree")
-        .agg(F.min_by(F.xxhash64("region", part), "depth").alias("region"))
+    def with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_partners, batches)
+
+    ordered = forest.repartitionByRange("root", "label", "node").sortWithinPartitions("root", "label", "node")
+    offers = ordered.mapInArrow(with_partners, "node long, kind long, merit long, other long")
+    best = (F.max(F.when(F.col("kind") == kind, F.struct("merit", "other")))["other"] for kind in range(3))
+    return (
+        offers.groupBy("node")
+        .agg(F.array_distinct(F.array(*best)).alias("others"))
+        .select("node", F.explode("others").alias("other"))
+        .where("node != other")
+        .select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
     )
-    return forest.join(regions, ["node", "tree"])
-
-
-def _closest_neighbours(forest: DataFrame) -> DataFrame:
-    """Of the nodes that precede a node in some tree, those with the longest common prefix."""
-    previous = F.lag(F.struct("node", "label")).over(Window.partitionBy("region").orderBy("label", "node"))
-    adjacent = _descend(forest).withColumn("previous", previous).where(F.col("previous").isNotNull())
-    depths = F.sequence(F.lit(_ROOT_DEPTH), F.lit(_FULL_DEPTH))
-    common = F.array_max(F.filter(depths, lambda depth: _prefix("label", depth) == _prefix("previous.label", depth)))
-    pairs = adjacent.groupBy("node", F.col("previous.node").alias("other")).agg(F.max(common).alias("common"))
-    return top_rows(pairs, "node", [F.desc("common"), "other"], NEIGHBOURS).select("node", "other")
 
 
-def _centres(forest: DataFrame) -> DataFrame:
-    """The most central node that each node shares a root with. Variations of one text all meet in it."""
-    standing = F.struct("centrality", "node")
-    centres = forest.groupBy("root").agg(F.max(standing).alias("centre"))
-    met = lookup(forest.select("node", "root"), centres, "root")
-    return met.groupBy("node").agg(F.max("centre")["node"].alias("other")).where("node != other")
+def _partners(entries: pa.RecordBatch) -> pa.RecordBatch:
+    """For a stretch of the sorted forest, each entry's three kinds of partner, each with its ``merit``."""
+    node, centrality, root = (entries[name].to_numpy() for name in ("node", "centrality", "root"))
+    labels = raw_bytes(entries["label"])[0].view(f"<u{VALUE_BYTES}").reshape(len(node), FULL_DEPTH)
+    common_prefix = np.logical_and.accumulate(labels == np.roll(labels, 1, axis=0), axis=1).sum(axis=1)
+    opens_root = changes(root)
+
+    opens_region = opens_root.copy()
+    for depth in range(ROOT_DEPTH + 1, FULL_DEPTH + 1):
+        region = np.cumsum(opens_region)
+        opens_region |= (np.bincount(region)[region] > REGION_SIZE) & (common_prefix < depth)
+
+    def centres(opens: np.ndarray) -> np.ndarray:
+        part = np.cumsum(opens) - 1
+        return np.lexsort([-node, -centrality, part])[opens][part]
+
+    in_region, in_root = centres(opens_region), centres(opens_root)
+    offers = {
+        "node": np.tile(node, 3),
+        "kind": np.repeat(np.arange(3), len(node)),
+        "merit": np.concatenate([np.where(opens_root, 0, common_prefix), centrality[in_region], centrality[in_root]]),
+        "other": np.concatenate([np.roll(node, 1), node[in_region], node[in_root]]),
+    }
+    return pa.record_batch(offers).filter(offers["merit"] > 0)

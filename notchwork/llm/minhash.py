@@ -17,23 +17,30 @@ from notchwork.llm.arrays import borders, changes, chunks, mix, ranges, split_wo
 VALUE_BYTES = 2
 
 _SHINGLES_AT_ONCE = 1024
+_PARITY_BITS = 512
+_SET = pa.struct({"shingles": pa.list_(pa.int64()), "parity": pa.list_(pa.int64())})
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
 
 
 def shingle_set(text: Column, shingle_words: int) -> Column:
-    """The distinct 64-bit hashes of the text's runs of ``shingle_words`` words, in ASCII lower case.
+    """The distinct 64-bit hashes of the text's runs of ``shingle_words`` words as ``shingles``, and their ``parity``.
 
-    A text with fewer words is one shingle, and one without words has none.
+    Words are put in ASCII lower case. A text with fewer words is one shingle, and one without words has none.
+    Each shingle flips one bit of the parity.
     """
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf(from_arrow_type(_SET))
     def sets(texts: pa.Array) -> pa.Array:
-        found = list(_shingle_sets(texts, shingle_words))
-        return pa.ListArray.from_arrays(borders([len(each) for each in found]), np.concatenate(found).view(np.int64))
+        return pa.array([(each.view(np.int64), _parity(each)) for each in _shingle_sets(texts, shingle_words)], _SET)
 
     return sets(text)
 
 
+def least_difference(parity: Column, other: Column) -> Column:
+    """A lower bound on the number of shingles that only one of two sets has."""
+    return sum(F.bit_count(parity[word].bitwiseXOR(other[word])) for word in range(_PARITY_BITS // 64))
+
+
 def sketch(text: Column, shingle_words: int, n_values: int) -> Column:
     """``n_shingles``, a 128-bit ``digest`` of the whole set, and a ``signature`` of ``n_values`` MinHash values."""
 
@@ -68,6 +75,11 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             yield ordered[changes(ordered)]
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    flips = np.bincount(shingles.view(np.int64) % _PARITY_BITS, minlength=_PARITY_BITS)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def _signature(shingles: np.ndarray, factors: np.ndarray) -> bytes:
     """Each odd factor permutes the 32-bit hashes; a value is a short hash of the smallest result."""
     smallest = np.full(len(factors), 2**32 - 1, np.uint32)

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notchwork.llm import lsh_forest, minhash
-from notchwork.llm.columns import attach, document_key, spare_name, text_or_empty
+from notchwork.llm.columns import attach, document_key, let, spare_name, text_or_empty
 from notchwork.llm.components import connected_components
 from notchwork.llm.scratch import store
-from notchwork.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -56,15 +55,15 @@ def find_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     nodes = store(nodes)
 
     forest = lsh_forest.plant(nodes.where("n_shingles > 0").select("node", "signature"), n_values)
-    sets = _full_sets(texts, nodes.join(forest.select("node").distinct(), "node"), likeness)
+    sets = _full_sets(texts, store(nodes.select("key", "node").join(forest, "node", "semi")), likeness)
     stars = connected_components(_confirm(lsh_forest.candidates(forest), sets, likeness))
-    further = store(_confirm(_pairs_across_groups(forest, stars, sets, likeness), sets, likeness))
-    if not further.isEmpty():
+    further = _confirm(_pairs_across_groups(forest, stars, sets, likeness), sets, likeness)
+    if further.count():
         stars = connected_components(stars.unionByName(further))
 
-    groups = _with_group(nodes.select("digest", "node"), stars).drop("node")
-    members = sketches.select("key", "doc_id", "n_shingles", "digest").distinct()
-    return store(lookup(members, groups, "digest").drop("digest"))
+    groups = store(_with_group(nodes.select("digest", "node"), stars).drop("node"))
+    members = sketches.select("key", "doc_id", "n_shingles", "digest").join(groups, "digest", "left")
+    return store(members.drop("digest").distinct())
 
 
 def report(documents: DataFrame, groups: DataFrame) -> DataFrame:
@@ -72,8 +71,8 @@ def report(documents: DataFrame, groups: DataFrame) -> DataFrame:
 
     A null id is the smallest only in a group without other ids.
     """
-    smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    labels = lookup(groups, smallest, "group").select("key", "n_shingles", "component_id")
+    smallest = store(groups.groupBy("group").agg(F.min("doc_id").alias("component_id")))
+    labels = groups.join(smallest, "group", "left").select("key", "n_shingles", "component_id")
     return attach(documents, document_key(), labels).withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
@@ -86,23 +85,24 @@ def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``shingles`` of the given nodes. They outweigh the text, so they are kept for no others."""
-    chosen = texts.join(store(nodes.select("key", "node")), "key").dropDuplicates(["key"])
-    return store(chosen.select("node", minhash.shingle_set(F.col("text"), likeness.shingle_words).alias("shingles")))
+    """The ``shingles`` and their ``parity`` for the given nodes. They outweigh the text, so no others get them."""
+    chosen = texts.dropDuplicates(["key"]).join(nodes, "key")
+    sets = chosen.select("node", minhash.shingle_set(F.col("text"), likeness.shingle_words).alias("set"))
+    return store(sets.select("node", "set.*"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     pairs = store(pairs)
     for end in ("high", "low"):
-        pairs = lookup(pairs, sets.toDF(end, f"{end}_set"), end)
-    common = F.size(F.array_intersect("high_set", "low_set"))
+        pairs = pairs.join(sets.select("node", "shingles").toDF(end, f"{end}_set"), end, "left")
     together = F.size("high_set") + F.size("low_set")
-    is_link = F.exists(F.array(common), lambda shared: likeness.reached(shared, together - shared))
-    return pairs.where(is_link).select("high", "low")
+    common = F.size(F.array_intersect("high_set", "low_set"))
+    is_link = let(common, lambda shared: likeness.reached(shared, together - shared))
+    return store(pairs.where(is_link).select("high", "low"))
 
 
 def _with_group(rows: DataFrame, stars: DataFrame) -> DataFrame:
-    return lookup(rows, stars.toDF("node", "group"), "node").withColumn("group", F.coalesce("group", "node"))
+    return rows.join(stars.toDF("node", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
 def _pairs_across_groups(forest: DataFrame, stars: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -112,20 +112,22 @@ def _pairs_across_groups(forest: DataFrame, stars: DataFrame, sets: DataFrame, l
     both sets. Texts that have no more in common than boilerplate are thus never paired.
     """
     entries = _with_group(forest.select("node", "root"), stars)
-    spans = entries.groupBy("root").agg((F.min("group") != F.max("group")).alias("is_mixed")).where("is_mixed")
-    unsettled = lookup(entries, spans, "root", how="inner").select("node", "group").distinct()
+    mixed = entries.groupBy("root").agg((F.min("group") != F.max("group")).alias("is_mixed")).where("is_mixed")
+    unsettled = entries.join(store(mixed), "root", "semi").groupBy("node").agg(F.min("group").alias("group"))
     early = store(_early_shingles(store(sets.join(unsettled, "node")), likeness))
 
     # A pair across groups has a node outside the shingle's largest group, so that group is never paired with itself.
     per_group = early.groupBy("shingle", "group").count()
     largest = per_group.groupBy("shingle").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    outsiders = lookup(early, largest, "shingle").where("group != largest")
-    most_common = F.least("a.remaining", "b.remaining")
-    could_link = likeness.reached(most_common, F.col("a.size") + F.col("b.size") - most_common)
+    outsiders = store(early.join(store(largest), "shingle").where("group != largest"))
+    once_across_groups = (F.col("b.group") == F.col("largest")) | (F.col("b.group") < F.col("a.group"))
+    together = F.col("a.size") + F.col("b.size")
+    most_by_parity = F.floor((together - minhash.least_difference(F.col("a.parity"), F.col("b.parity"))) / 2)
+    most_common = F.least("a.remaining", "b.remaining", most_by_parity)
     return (
         outsiders.alias("a")
         .join(early.alias("b"), "shingle")
-        .where((F.col("a.group") != F.col("b.group")) & could_link)
+        .where(once_across_groups & likeness.reached(most_common, together - most_common))
         .select(F.greatest("a.node", "b.node").alias("high"), F.least("a.node", "b.node").alias("low"))
         .distinct()
     )
@@ -133,12 +135,12 @@ def _pairs_across_groups(forest: DataFrame, stars: DataFrame, sets: DataFrame, l
 
 def _early_shingles(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Each node's shared shingles from which enough of its set is ``remaining`` to reach the similarity."""
-    shingles = sets.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
-    shared = shingles.groupBy("shingle").count().where("count > 1")
+    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
+    shared = store(shingles.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     return (
-        lookup(shingles, shared, "shingle", how="inner")
-        .withColumn("remaining", F.row_number().over(commonest_first))
+        shingles.join(shared, "shingle")
+        .select("node", "shingle", F.row_number().over(commonest_first).alias("remaining"))
+        .join(sets.select("node", "group", "parity", F.size("shingles").alias("size")), "node")
         .where(likeness.reached(F.col("remaining"), F.col("size")))
-        .drop("count")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.llm.arrays import borders, changes, chunks, ranges, raw_bytes
-from notchwork.llm.columns import attach, document_key, indices, let, spare_name, text_or_empty, with_text
+from notchwork.llm.columns import KEY_TYPE, attach, document_key, indices, let, spare_name, text_or_empty, with_text
 from notchwork.llm.scratch import store
 from notchwork.llm.suffix_sort import SuffixSorter, windows
 from notchwork.operators.joins import lookup
@@ -125,8 +125,7 @@ def _runs_with_company(texts: DataFrame, min_bytes: int) -> DataFrame:
                 lists = pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(columns, _RUN_FIELDS))
                 yield pa.record_batch({"key": batch["key"][chunk], "runs": lists})
 
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, runs {_RUNS}"
-    runs = store(texts.mapInArrow(cut, schema)).select("key", F.inline("runs"))
+    runs = store(texts.mapInArrow(cut, f"key {KEY_TYPE}, runs {_RUNS}")).select("key", F.inline("runs"))
     places = runs.groupBy("anchor").agg(F.sum(1 + F.col("anchor_recurs").cast("int")).alias("at_least"))
     shared = store(places.where("at_least > 1").select("anchor"))
     return store(runs.drop("anchor_recurs").join(shared, "anchor", "semi"))

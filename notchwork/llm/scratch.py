@@ -12,6 +12,7 @@ from notchwork.sources.folders import scratch_folder, temporary_folder
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may hold megabytes, so sizes are checked from the first row on and row groups are kept small.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+_INPUT_BYTES_PER_FILE = 8 * 2**20
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -25,7 +26,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
+        rows.coalesce(_most_files(rows)).write.options(**_PARQUET_OPTIONS).parquet(folder)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -36,3 +37,10 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Store large rows for the block only. Whatever is made from them has to be stored before it ends."""
     with scratch_folder(rows.sparkSession) as folder:
         yield store(rows, folder)
+
+
+def _most_files(rows: DataFrame) -> int:
+    """Shuffles are sized for the corpus; a table made from far less is not to be written as that many tiny files."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(sources.apply(nth).stats().sizeInBytes())) for nth in range(sources.size()))
+    return max(2 * rows.sparkSession.sparkContext.defaultParallelism, min(n_bytes // _INPUT_BYTES_PER_FILE, 2**30))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.llm.arrays import borders, chunks, split_words
-from notchwork.llm.columns import document_key, text_or_empty
+from notchwork.llm.columns import KEY_TYPE, document_key, text_or_empty
 from notchwork.llm.packets import pack, unpack
 from notchwork.llm.scratch import store, stored_briefly
 from notchwork.operators.joins import lookup
@@ -27,6 +27,9 @@ BOUNDARY, UNKNOWN, ANY, FIRST_WORD = range(4)
 BLOCK_BYTES = 8 * 2**20
 
 _NUMBER_BITS = 36
+_LOCAL_BLOCK = (
+    f"keys array<{KEY_TYPE}>, n_tokens long, n_training long, words array<string>, counts array<long>, packet binary"
+)
 
 
 @dataclass(frozen=True)
@@ -62,11 +65,7 @@ def encode(documents: DataFrame, training: Column, vocabulary: DataFrame | None
     """
     is_training = F.coalesce(training, F.lit(False)).alias("training")
     texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"), is_training)
-    schema = (
-        f"keys array<{texts.schema['key'].dataType.simpleString()}>, n_tokens long, n_training long,"
-        " words array<string>, counts array<long>, packet binary"
-    )
-    local = texts.mapInArrow(_with_own_numbers, schema).withColumn("block", F.monotonically_increasing_id())
+    local = texts.mapInArrow(_with_own_numbers, _LOCAL_BLOCK).withColumn("block", F.monotonically_increasing_id())
     with stored_briefly(local) as local:
         if vocabulary is None:
             vocabulary = _rank_words(local)
