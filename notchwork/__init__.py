@@ -1,3 +1,10 @@
 """Company credit analytics on Spark: from filings, reviews and news to calibrated ratings."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# The code that tasks run is sent along with them, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -29,15 +29,15 @@ def typed_arguments(target: Callable, given: Mapping[str, Any]) -> dict[str, Any
     return arguments
 
 
-def _parser() -> argparse.ArgumentParser:
-    jobs = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable], program: str) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
-        prog="notchwork",
-        description="Run a credit analytics job on Spark.",
-        epilog=f"jobs:\n{jobs}",
+        prog=program,
+        description="Run a job on Spark.",
+        epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder with the input tables")
     parser.add_argument("--settings", type=Path, help="a TOML file with further arguments of the job")
     parser.add_argument("--output", help="the folder for what the job itself writes")
@@ -45,10 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "notchwork") -> None:
+    parser = _parser(jobs, program)
     options = parser.parse_args(argv)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         given = tomllib.loads(options.settings.read_text()) if options.settings else {}
         arguments = typed_arguments(job, given | ({"output": options.output} if options.output else {}))

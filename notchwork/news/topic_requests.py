@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from notchwork.news.articles import for_model_calls
 from notchwork.news.topics import MAX_ATTEMPTS, TOPICS
-from notchwork.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # A prompt in, the model's reply out. It raises if the call fails.
 Completer = Callable[[str], str]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pickle
 import re
-import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -62,13 +61,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def broadcast_with_code(spark: SparkSession, value: Any) -> Broadcast:
-    """Broadcast a value of a class from a module that is shipped with tasks."""
+    """Broadcast a value of one of this package's classes, which a plain broadcast would leave to import."""
 
     class Carrier:
         def __reduce__(self) -> tuple:
