@@ -7,11 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notchwork.operators.groups import union_all
 from notchwork.session import concurrently
 from notchwork.sources import drafts
 from notchwork.sources.csv_files import write_csv
-from notchwork.sources.folders import materialize, publish
+from notchwork.sources.folders import appearing_at_once, local_table, materialize, new_folder
 from notchwork.sources.tables import Tables
 
 
@@ -49,24 +48,21 @@ def parse_rating_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dataset_from_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the four source tables as CSV from the stored replies, and summarise what was written.
 
-    The four are published together, and each run supersedes the last as a whole.
+    They appear together in ``output/current``, in place of those of the last run.
     """
     responses = Tables(spark, data_dir).record_responses
 
-    def build(dataset: str, folder: str) -> DataFrame:
+    def build(dataset: str, folder: str) -> tuple:
         parsed = materialize(drafts.PARSERS[dataset](responses))
         written = write_csv(drafts.source_table(dataset, parsed), f"{folder}/{dataset}.csv")
-        counts = written.agg(F.count("*").alias("n_records"), F.count_distinct("company_id").alias("n_companies"))
-        n_responses, n_failed = parsed.agg(F.count("*"), F.count_if(~F.col("ok"))).first()
-        return counts.select(
-            F.lit(dataset).alias("dataset"),
-            F.lit(n_responses).cast("bigint").alias("n_responses"),
-            F.lit(n_failed).cast("bigint").alias("n_failed"),
-            "n_records",
-            "n_companies",
-            F.lit(len(written.columns)).alias("n_columns"),
-        )
-
-    with publish(spark, output, "dataset") as folder:
+        replies = parsed.agg(F.count("*"), F.count_if(~F.col("ok"))).first()
+        contents = written.agg(F.count("*"), F.count_distinct("company_id")).first()
+        return dataset, *replies, *contents, len(written.columns)
+
+    with appearing_at_once(spark, f"{output or new_folder(spark, 'dataset')}/current") as folder:
         summaries = concurrently(spark, *[partial(build, dataset, folder) for dataset in drafts.PARSERS])
-    return union_all(summaries)
+    return local_table(
+        spark,
+        summaries,
+        "dataset string, n_responses bigint, n_failed bigint, n_records bigint, n_companies bigint, n_columns int",
+    )

@@ -15,6 +15,10 @@ from notchwork.sources.merged_table import MergedTable
 from notchwork.sources.schemas import SCHEMAS
 from notchwork.sources.tables import Tables
 
+# A reply's id is made of its delivery, its task and its place in the task.
+_TASKS_PER_DELIVERY = 2**18
+_CALLS_PER_TASK = 2**24
+
 
 def pretrained_sentiment_inference(
     spark: SparkSession, data_dir: str, model_folder: str, output: str | None = None
@@ -47,18 +51,16 @@ def language_model_topic_inference(
     stored = MergedTable(spark, output or new_folder(spark, "topic_responses"))
 
     def replies() -> DataFrame:
-        return stored.read() if stored.exists() else local_table(spark, [], SCHEMAS["topic_responses"].toDDL())
+        return stored.read() if stored.n_deliveries() else local_table(spark, [], SCHEMAS["topic_responses"].toDDL())
 
     pending = topics.in_batches(topics.unanswered_articles(news, replies()), articles_per_delivery)
     queue = materialize(pending.join(distinct_articles(news, "text"), "article_id"), partition_by=["batch_no"])
-    for batch_no in range(1, _highest(queue, "batch_no") + 1):
+    for batch_no in range(1, queue.agg(F.zeroifnull(F.max("batch_no"))).first()[0] + 1):
         complete(INSTRUCTIONS)
         calls = request_topics(queue.where(F.col("batch_no") == batch_no), complete, backoff_seconds=backoff_seconds)
         # An article's calls follow one another in one task, so a later call gets a higher id.
-        first_id = _highest(replies(), "response_id") + 1
-        stored.add(first_id, calls.withColumn("response_id", F.monotonically_increasing_id() + first_id))
+        number = stored.n_deliveries() + 1
+        in_task = F.monotonically_increasing_id() % _CALLS_PER_TASK
+        task = F.lit(number * _TASKS_PER_DELIVERY).cast("long") + F.spark_partition_id()
+        stored.add(f"replies_{number}", calls.withColumn("response_id", task * _CALLS_PER_TASK + in_task))
     return topics.classify_articles(replies()).drop("response_id")
-
-
-def _highest(rows: DataFrame, column: str) -> int:
-    return rows.agg(F.zeroifnull(F.max(column))).first()[0]

@@ -11,11 +11,12 @@ from notchwork.features.filings import newest_statements
 from notchwork.operators.groups import union_all
 from notchwork.session import concurrently
 from notchwork.sources import deliveries
-from notchwork.sources.csv_files import describe_table, header_names, write_csv
-from notchwork.sources.folders import new_folder, publish, report
+from notchwork.sources.csv_files import describe_table, header_names, read_written_csv, write_csv
+from notchwork.sources.folders import appearing_at_once, new_folder, publish, report
 from notchwork.sources.merged_table import MergedTable
 from notchwork.sources.register import unknown_companies
 from notchwork.sources.schemas import METRICS, SCHEMAS, SOURCES
+from notchwork.sources.source_files import name_of
 from notchwork.sources.tables import Tables, require_columns
 
 
@@ -53,18 +54,21 @@ def load_financial_metrics(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def export_source_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the four sources as CSV and describe each as it reads back, to show that nothing is lost."""
-    tables = Tables(spark, data_dir)
+    """Write the four sources as CSV and describe each as it reads back, to show that nothing is lost.
+
+    They appear together in ``output/current``, in place of those of the last export.
+    """
+    tables, output = Tables(spark, data_dir), output or new_folder(spark, "sources")
+    with appearing_at_once(spark, f"{output}/current") as folder:
+        concurrently(spark, *[partial(write_csv, tables.read(name), f"{folder}/{name}.csv") for name in SOURCES])
 
-    def export(name: str, folder: str) -> DataFrame:
-        read_back = write_csv(tables.read(name), folder)
-        header = header_names(spark, folder)
+    def describe(name: str) -> DataFrame:
+        path = f"{output}/current/{name}.csv"
+        header = header_names(spark, path)
         require_columns(name, header)
-        return describe_table(name, read_back, header)
+        return describe_table(name, read_written_csv(spark, path, tables.read(name).schema), header)
 
-    with publish(spark, output, "sources") as folder:
-        summaries = concurrently(spark, *[partial(export, name, f"{folder}/{name}.csv") for name in SOURCES])
-    return union_all(summaries)
+    return union_all(map(describe, SOURCES))
 
 
 def unknown_company_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +83,25 @@ def upsert_financial_metrics(
 ) -> DataFrame:
     """Merge the filings, in ranges of lines, into a stored table with one row per company and date.
 
-    A delivery is known by its lines, so a rerun with the same ``output`` skips those already merged.
+    A rerun with the same ``output`` reads only the files that are new or were replaced. CSV lines without
+    numbers count as later than all stored ones.
     """
-    filings = Tables(spark, data_dir).financial_metrics.select("company_id", "date", "line_no", *METRICS)
+    tables = Tables(spark, data_dir)
     table = MergedTable(spark, output or new_folder(spark, "filings"), newest_statements)
-    n_rows, first, last = filings.agg(
-        F.count("*"), F.zeroifnull(F.min("line_no")), F.zeroifnull(F.max("line_no"))
-    ).first()
-    width = (last - first) // n_deliveries + 1
-    for start in range(first, last + 1, width):
-        end = min(start + width - 1, last)
-        table.add(f"lines_{start}_to_{end}_of_{n_rows}", filings.where(F.col("line_no").between(start, end)))
+    if new_files := sorted(set(tables.files("financial_metrics")) - table.sources()):
+        last_stored = _line_range(table.read())[1] if table.n_deliveries() else 0
+        filings = tables.read_files("financial_metrics", new_files, last_stored)
+        first, last = _line_range(filings)
+        width = (last - first) // n_deliveries + 1
+        for start in range(first, last + 1, width):
+            part = filings.where(F.col("line_no").between(start, min(start + width - 1, last)))
+            # The files count as merged only with their last part.
+            merged_files = new_files if start + width > last else ()
+            name = f"{name_of(new_files)}_{start}_{width}"
+            table.add(name, part.select("company_id", "date", "line_no", *METRICS), merged_files)
     table.snapshot()
     return table.read()
+
+
+def _line_range(rows: DataFrame) -> tuple[int, int]:
+    return rows.agg(F.zeroifnull(F.min("line_no")), F.zeroifnull(F.max("line_no"))).first()

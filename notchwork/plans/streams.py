@@ -1,8 +1,8 @@
 """Jobs that stream a table into a maintained result until they have caught up.
 
 Each keeps its checkpoint and its tables in ``output``. Started again with the same folder, it goes on
-where it stopped and loses and doubles nothing. For feeds that never end, give ``feeds.watch`` and an
-interval to the same classes.
+where it stopped, takes up what has arrived since, and loses and doubles nothing. For feeds that never
+end, give ``feeds.watch`` and an interval to the same classes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from notchwork.features.filings import FILING_KEYS
 from notchwork.models.layout import FeatureLayout
 from notchwork.models.training import train
-from notchwork.news.sentiment import scored_articles
+from notchwork.news.sentiment import article_tones, scored_articles
 from notchwork.news.topics import topic_shares
 from notchwork.operators.groups import union_all
 from notchwork.operators.joins import lookup
@@ -51,9 +51,9 @@ def stream_company_sentiment(spark: SparkSession, data_dir: str, output: str | N
 def stream_weekly_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each industry's negative, neutral and positive articles per week as scores arrive."""
     tables = Tables(spark, data_dir)
-    weeks = news.WeeklySentiment(spark, output or new_folder(spark, "weekly_sentiment"))
-    logits = replay(tables, "sentiment_logits", weeks.folder)
-    weeks.follow(news.tones_by_industry(logits, tables.news_articles, tables.company_profiles)).awaitTermination()
+    folder = output or new_folder(spark, "weekly_sentiment")
+    weeks = news.WeeklySentiment(spark, folder, tables.news_articles, tables.company_profiles)
+    weeks.follow(article_tones(replay(tables, "sentiment_logits", folder), "scored_at")).awaitTermination()
     return weeks.read()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.features import tfidf
@@ -11,14 +11,14 @@ from notchwork.features.tfidf import TextScaler, Vocabulary
 from notchwork.news.frequent_terms import frequent_terms
 from notchwork.plans.periods import DEFAULT_CUTOFF, before, since
 from notchwork.session import concurrently
-from notchwork.sources.folders import materialize, new_folder, publish, write_json
-from notchwork.sources.merged_table import MergedTable
+from notchwork.sources.folders import Versions, materialize, new_folder, publish, write_json
 from notchwork.sources.register import companies
+from notchwork.sources.source_files import note_sources, noted_sources
 from notchwork.sources.tables import Tables, spread
 
 
-def _term_counts(tables: Tables, condition: Column | None = None) -> DataFrame:
-    news = tables.news_articles if condition is None else tables.news_articles.where(condition)
+def _term_counts(tables: Tables, news: DataFrame | None = None) -> DataFrame:
+    news = tables.news_articles if news is None else news
     return tfidf.count_terms(spread(news.select("company_id", "text")), tfidf.word_lists_in(tables))
 
 
@@ -51,7 +51,7 @@ def tfidf_new_articles(
     """Weigh the articles from ``cutoff`` on with the stored vocabulary of the earlier ones."""
     tables = Tables(spark, data_dir)
     with publish(spark, output, "vocabulary") as folder:
-        _vocabulary(tables, _term_counts(tables, before(cutoff))).save(spark, folder)
+        _vocabulary(tables, _term_counts(tables, tables.news_articles.where(before(cutoff)))).save(spark, folder)
     return Vocabulary.load(spark, folder).weigh_articles(tables.news_articles.where(since(cutoff)))
 
 
@@ -75,24 +75,40 @@ def industry_top_terms(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     return tfidf.top_terms_by_industry(companies(tables.company_profiles, "industry"), _company_weights(tables), n)
 
 
+def _counted_deliveries(tables: Tables, stored: Versions, cutoff: str) -> list[str]:
+    """Folders with ``old`` and ``new`` term counts that cover each news file once. What is lacking is counted."""
+    label, uncounted, folders = f"cutoff_{cutoff}", set(tables.files("news_articles")), []
+    for version in reversed(stored.all()):
+        if version.label == label and (files := noted_sources(tables.spark, version.path)) <= uncounted:
+            uncounted -= files
+            folders.append(version.path)
+    if uncounted:
+        news, is_old = tables.read_files("news_articles", sorted(uncounted)), F.coalesce(before(cutoff), F.lit(False))
+        with stored.publish(label) as folder:
+            _term_counts(tables, news.where(is_old)).write.parquet(f"{folder}/old")
+            _term_counts(tables, news.where(~is_old)).write.parquet(f"{folder}/new")
+            note_sources(tables.spark, folder, uncounted)
+        folders.append(folder)
+    return folders
+
+
 def refresh_vocabulary(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Merge new articles into stored term counts and show how the vocabulary shifts.
 
-    The articles before ``cutoff`` are one delivery and all others a second. A delivery that is stored
-    in ``output`` already is not read again.
+    The old vocabulary is that of the articles before ``cutoff``. Counts are stored in ``output`` with the files
+    that they come from, and a rerun reads only files without counts. The counts of a file that was replaced
+    or removed, or those for another cutoff, are passed over, so the result is always that of a fresh run.
     """
     tables = Tables(spark, data_dir)
-    is_old = F.coalesce(before(cutoff), F.lit(False))
-    counts = MergedTable(spark, output or new_folder(spark, "term_counts"), tfidf.add_term_counts)
-    counts.add(f"before_{cutoff}", _term_counts(tables, is_old))
-    counts.add(f"since_{cutoff}", _term_counts(tables, ~is_old))
-    old, new = concurrently(
-        spark,
-        lambda: _vocabulary(tables, counts.read(up_to=f"before_{cutoff}")),
-        lambda: _vocabulary(tables, counts.read()),
-    )
+    deliveries = _counted_deliveries(tables, Versions(spark, output or new_folder(spark, "term_counts")), cutoff)
+
+    def vocabulary_of(*periods: str) -> Vocabulary:
+        counts = spark.read.parquet(*(f"{delivery}/{period}" for delivery in deliveries for period in periods))
+        return _vocabulary(tables, tfidf.add_term_counts(counts))
+
+    old, new = concurrently(spark, lambda: vocabulary_of("old"), lambda: vocabulary_of("old", "new"))
     return tfidf.vocabulary_changes(old.table(spark), new.table(spark))
 
 

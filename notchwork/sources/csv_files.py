@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from notchwork.functions.csv_fields import present
-from notchwork.operators.ordered import number_rows
-from notchwork.sources.folders import materialize
 
 _DIALECT = {
     "header": "true",
@@ -42,23 +40,10 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT, **_STRICT).csv(path).columns
 
 
-def read_text_csv(spark: SparkSession, path: str, number_lines: bool) -> DataFrame:
-    """Read CSV files from anywhere as text columns, with the usual words for nothing as null.
-
-    With ``number_lines``, files without a ``line_no`` column get one that follows file name and
-    position in the file. Rules such as "the first profile counts" depend on it.
-    """
-    rows = spark.read.options(**_DIALECT, **_STRICT).csv(path)
-    values = [present(rows[f"`{name}`"]).alias(name) for name in rows.columns]
-    if not number_lines or "line_no" in rows.columns:
-        return rows.select(values)
-    placed = rows.select(
-        *values,
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_arrival"),
-    )
-    order = ["_file", "_arrival"]
-    return number_rows(materialize(placed), order, into="line_no").drop(*order)
+def read_text_csv(spark: SparkSession, paths: list[str], *further: Column) -> DataFrame:
+    """Read CSV files from anywhere as text columns, with the usual words for nothing as null."""
+    rows = spark.read.options(**_DIALECT, **_STRICT).csv(paths)
+    return rows.select(*(present(rows[f"`{name}`"]).alias(name) for name in rows.columns), *further)
 
 
 def describe_table(name: str, rows: DataFrame, column_names: Sequence[str]) -> DataFrame:

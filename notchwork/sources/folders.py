@@ -1,7 +1,8 @@
 """Folders on the cluster's shared file system: intermediate tables and published results.
 
 Nothing here overwrites or removes what was there before. A result is written to a fresh folder
-and becomes visible only when a marker file names it, so readers never see half of one.
+and becomes visible only when a marker file names it or it takes its final name,
+so readers never see half of one.
 """
 
 from __future__ import annotations
@@ -104,6 +105,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -112,6 +118,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def list_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time of a file, or of each file below a folder that is not hidden."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location):
+        found = status.getPath().toString()
+        if not found.rpartition("/")[2].startswith(("_", ".")):
+            if status.isDirectory():
+                yield from list_files(spark, found)
+            else:
+                yield found, status.getLen(), status.getModificationTime()
+
+
+@contextmanager
+def appearing_at_once(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a hidden folder to write to, which takes the name ``folder`` if the block ends without an error.
+
+    What had that name before is kept beside it, under a hidden name that starts with ``_superseded``.
+    """
+    parent = folder.rpartition("/")[0]
+    fresh = f"{parent}/_incomplete-{uuid.uuid4().hex}"
+    yield fresh
+    if exists(spark, folder):
+        _rename(spark, folder, f"{parent}/_superseded-{uuid.uuid4().hex}")
+    _rename(spark, fresh, folder)
+
+
+def _rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a small JSON document to a file that does not exist yet."""
     file_system, location = _locate(spark, path)

@@ -2,59 +2,68 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from notchwork.sources.folders import Version, Versions
+from notchwork.sources.source_files import SourceFile, note_sources, noted_sources
 
-_SNAPSHOT = "snapshot"
+_DELIVERY = "delivery-"
+_COMPACTED = "compacted-"
+
+
+class _Part(NamedTuple):
+    path: str
+    n_deliveries: int
 
 
 class MergedTable:
     """Deliveries kept side by side as Parquet folders and merged when the table is read.
 
     ``merge`` turns the rows of any deliveries into the table's rows: it keeps the newest row per
-    key, say, or adds up counts. It must accept its own output, so that a snapshot can stand in for
-    the deliveries before it. Adding a delivery then costs as much as the delivery, not as much as
-    the table, and a stop at any moment leaves the last complete table readable.
+    key, say, or adds up counts. It must accept its own output, so that one folder can stand in for
+    several. Whenever ``fan_in`` folders of one tier have gathered, they are compacted into one of the next,
+    so a row is rewritten only a logarithmic number of times. A stop at any moment leaves the last
+    complete table readable.
 
-    Without ``merge`` the table is append-only.
+    Without ``merge`` the table is append-only and nothing is rewritten.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        snapshot_after: int = 32,
+        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame] | None = None, fan_in: int = 32
     ):
         self.spark = spark
         self._versions = Versions(spark, folder)
         self._merge = merge
-        self._snapshot_after = snapshot_after
+        self._fan_in = fan_in
 
-    def exists(self) -> bool:
-        """Whether any delivery has been merged in."""
-        return bool(self._versions.all())
+    def n_deliveries(self) -> int:
+        return sum(part.n_deliveries for part in _parts(self._versions.all()))
 
-    def add(self, delivery_id: str | int, rows: DataFrame) -> bool:
+    def sources(self) -> set[SourceFile]:
+        """The source files that deliveries have named as merged in whole."""
+        return {file for version in self._versions.all() for file in noted_sources(self.spark, version.path)}
+
+    def add(self, delivery_id: str | int, rows: DataFrame, sources: Sequence[SourceFile] = ()) -> bool:
         """Merge a delivery in. One whose id is known already is skipped, and False is returned."""
-        label = f"delivery-{delivery_id}"
-        versions = self._versions.all()
-        if any(version.label == label for version in versions):
+        label = f"{_DELIVERY}{delivery_id}"
+        if any(version.label == label for version in self._versions.all()):
             return False
         with self._versions.publish(label) as folder:
             self._merged(rows).write.parquet(folder)
-        if len(_since_snapshot(versions)) >= self._snapshot_after:
-            self.snapshot()
+            if sources:
+                note_sources(self.spark, folder, sources)
+        while self._merge and (tier := self._full_tier()):
+            self._compact(tier)
         return True
 
     def snapshot(self) -> None:
         """Write the merged table as one folder, unless it is one already."""
-        if len(_since_snapshot(self._versions.all())) > 1:
-            with self._versions.publish(_SNAPSHOT) as folder:
-                self.read().write.parquet(folder)
+        parts = _parts(self._versions.all())
+        if len(parts) > 1:
+            self._compact(parts)
 
     def read(self, up_to: str | int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the delivery ``up_to``.
@@ -64,17 +73,39 @@ class MergedTable:
         versions = self._versions.all()
         if up_to is not None:
             labels = [version.label for version in versions]
-            versions = versions[: labels.index(f"delivery-{up_to}") + 1]
-        versions = _since_snapshot(versions)
-        if not versions:
+            versions = versions[: labels.index(f"{_DELIVERY}{up_to}") + 1]
+        parts = _parts(versions)
+        return self._scan(parts) if len(parts) == 1 else self._merged(self._scan(parts))
+
+    def unmerged(self) -> DataFrame:
+        """The stored rows as they lie, for tables whose ``merge`` only arranges rows."""
+        return self._scan(_parts(self._versions.all()))
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
             raise FileNotFoundError(f"No delivery has reached {self._versions.folder}")
-        rows = self.spark.read.parquet(*[version.path for version in versions])
-        return rows if len(versions) == 1 else self._merged(rows)
+        return self.spark.read.parquet(*[part.path for part in parts])
+
+    def _full_tier(self) -> list[_Part]:
+        newest = _parts(self._versions.all())[-self._fan_in :]
+        is_full = len(newest) == self._fan_in and newest[0].n_deliveries == newest[-1].n_deliveries
+        return newest if is_full else []
+
+    def _compact(self, newest: list[_Part]) -> None:
+        with self._versions.publish(f"{_COMPACTED}{len(newest)}") as folder:
+            self._merged(self._scan(newest)).write.parquet(folder)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows) if self._merge else rows
 
 
-def _since_snapshot(versions: list[Version]) -> list[Version]:
-    snapshots = [nth for nth, version in enumerate(versions) if version.label == _SNAPSHOT]
-    return versions[max(snapshots, default=0) :]
+def _parts(versions: list[Version]) -> list[_Part]:
+    """The folders that make up the table. A compacted one replaces as many before it as its label says, or all."""
+    parts: list[_Part] = []
+    for label, path in versions:
+        if label.startswith(_DELIVERY):
+            parts.append(_Part(path, 1))
+        else:
+            first = -int(label.removeprefix(_COMPACTED)) if label.startswith(_COMPACTED) else 0
+            parts[first:] = [_Part(path, sum(part.n_deliveries for part in parts[first:]))]
+    return parts

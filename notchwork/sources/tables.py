@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import DateType, LongType, StringType
 
+from notchwork.operators.ordered import number_rows
 from notchwork.sources.csv_files import read_text_csv
-from notchwork.sources.folders import exists
+from notchwork.sources.folders import exists, is_folder, local_table, materialize
 from notchwork.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
+from notchwork.sources.source_files import SourceFile, source_files
+
+ORIGIN = ["_file", "_row"]
 
 
 class MissingColumnsError(ValueError):
@@ -25,19 +29,20 @@ def require_columns(table: str, found: Iterable[str]) -> None:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
 
 
-def conform(table: str, rows: DataFrame) -> DataFrame:
+def conform(table: str, rows: DataFrame, date_format: str | None = None) -> DataFrame:
     """Check required columns and give declared ones their types.
 
     An optional column that is absent becomes null, and columns that are not declared pass through.
     """
     require_columns(table, rows.columns)
     found = {field.name: field.dataType for field in rows.schema}
-    if "line_no" in SCHEMAS[table].names and "line_no" not in found:
-        raise MissingColumnsError(f"{table} lacks line_no, which gives the order of its rows")
     changes = {}
     for field in SCHEMAS[table]:
         if field.name not in found:
-            changes[field.name] = F.lit(None).cast(field.dataType)
+            if field.name != "line_no":
+                changes[field.name] = F.lit(None).cast(field.dataType)
+        elif found[field.name] == StringType() and field.dataType == DateType():
+            changes[field.name] = F.to_date(field.name, date_format)
         elif found[field.name] == StringType() and field.dataType == LongType():
             # Tools without a nullable integer type write 1999 as 1999.0.
             changes[field.name] = F.regexp_replace(field.name, r"\.0$", "").cast(field.dataType)
@@ -46,6 +51,22 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
     return rows.withColumns(changes) if changes else rows
 
 
+def with_line_numbers(table: str, rows: DataFrame, after: int = 0) -> DataFrame:
+    """Number rows by their ``ORIGIN`` if the table needs a ``line_no`` and they have none.
+
+    Rules such as "the first profile counts" depend on it.
+    """
+    if not lacks_line_numbers(table, rows):
+        return rows
+    if "_row" not in rows.columns:
+        raise MissingColumnsError(f"{table} lacks line_no, which gives the order of its rows")
+    return number_rows(materialize(rows), ORIGIN, into="line_no").withColumn("line_no", F.col("line_no") + after)
+
+
+def lacks_line_numbers(table: str, rows: DataFrame) -> bool:
+    return "line_no" in SCHEMAS[table].names and "line_no" not in rows.columns
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan of a few files to all cores before costly work on each row.
 
@@ -61,10 +82,18 @@ class Tables:
 
     A table is ``<name>.parquet`` or else ``<name>.csv``, each a file or a folder of files.
     ``locations`` names tables that lie elsewhere; a path ending in ``.csv`` is read as CSV.
+    ``date_format`` is a Spark pattern such as ``MM/dd/yyyy`` for dates given as text, which are else ISO dates.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, locations: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        locations: Mapping[str, str] | None = None,
+        date_format: str | None = None,
+    ):
         self.spark = spark
+        self._date_format = date_format
         self._folder = str(folder).rstrip("/")
         self._locations = dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
@@ -78,16 +107,42 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         if table not in self._opened:
-            path = self.path(table)
-            if path is None:
-                raise FileNotFoundError(f"No {table}.parquet or {table}.csv in {self._folder}")
-            if path.rstrip("/").endswith(".csv"):
-                rows = read_text_csv(self.spark, path, "line_no" in SCHEMAS[table].names)
-            else:
-                rows = self.spark.read.parquet(path)
-            self._opened[table] = conform(table, rows)
+            self._opened[table] = self._read(table, [self._required_path(table)])
         return self._opened[table]
 
+    def read_or_empty(self, table: str) -> DataFrame:
+        return self.read(table) if self.has(table) else local_table(self.spark, [], SCHEMAS[table].toDDL())
+
+    def files(self, table: str) -> list[SourceFile]:
+        return source_files(self.spark, self._required_path(table))
+
+    def read_files(self, table: str, files: Sequence[SourceFile], after_line: int = 0) -> DataFrame:
+        """The rows of some of the table's files. Lines without numbers get those that follow ``after_line``."""
+        return self._read(table, [file.path for file in files], after_line)
+
+    def read_with_origin(self, table: str, paths: list[str]) -> DataFrame:
+        """The rows as the files hold them, with their ``_file`` and, in CSV, a ``_row`` that rises in it."""
+        file = F.col("_metadata.file_path").alias("_file")
+        if self.is_csv(table):
+            # A CSV file is read by one task, which gives its rows consecutive ids.
+            rows = read_text_csv(self.spark, paths, file, F.monotonically_increasing_id().alias("_row"))
+        else:
+            base = {"basePath": self.path(table)} if is_folder(self.spark, self.path(table)) else {}
+            rows = self.spark.read.options(**base).parquet(*paths).select("*", file)
+        return conform(table, rows, self._date_format)
+
+    def is_csv(self, table: str) -> bool:
+        return self._required_path(table).rstrip("/").endswith(".csv")
+
+    def _read(self, table: str, paths: list[str], after_line: int = 0) -> DataFrame:
+        return with_line_numbers(table, self.read_with_origin(table, paths), after_line).drop(*ORIGIN)
+
+    def _required_path(self, table: str) -> str:
+        path = self.path(table)
+        if path is None:
+            raise FileNotFoundError(f"No {table}.parquet or {table}.csv in {self._folder}")
+        return path
+
     def has(self, table: str) -> bool:
         return self.path(table) is not None
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from notchwork.session import is_local
-from notchwork.sources.folders import Versions
+from notchwork.sources.folders import is_folder
 from notchwork.sources.merged_table import MergedTable
 from notchwork.sources.schemas import SCHEMAS
 from notchwork.sources.tables import Tables
+from notchwork.streaming.staging import stage_new_rows
 
 REPLAY_BATCHES = 3
 # Keeps a batch, and so the rows of one key in a batch, bounded however large the backlog is.
@@ -29,17 +29,15 @@ def watch(spark: SparkSession, table: str, folder: str, files_per_batch: int = M
 def replay(tables: Tables, table: str, staging: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of several batches, for backfills.
 
-    A Parquet folder with enough files is streamed where it lies. Any other table is first cut into
-    files under ``staging``, once, so that a restarted stream finds the same files.
+    A Parquet folder is streamed where it lies, however many files it has; files may be added to it but not
+    changed. What is new in a single file or in CSV files is first copied to a folder under ``staging``.
     """
-    spark, rows, folder = tables.spark, tables.read(table), tables.path(table)
-    if len(rows.inputFiles()) < n_batches or not folder.endswith(".parquet"):
-        staged = Versions(spark, f"{staging}/{table}_feed")
-        if not staged.all():
-            with staged.publish("feed") as fresh:
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(fresh)
-        folder = staged.latest()
-        rows = spark.read.schema(rows.schema).parquet(folder)
+    spark, folder = tables.spark, tables.path(table)
+    if tables.is_csv(table) or not is_folder(spark, folder):
+        folder = stage_new_rows(tables, table, f"{staging}/{table}_feed", n_batches)
+        rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
+    else:
+        rows = tables.read(table)
     files_per_batch = min(max(len(rows.inputFiles()) // n_batches, 1), MAX_FILES_PER_BATCH)
     return watch(spark, table, folder, files_per_batch)
 

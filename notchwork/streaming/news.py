@@ -16,6 +16,8 @@ from notchwork.functions.dates import week_start
 from notchwork.news import sentiment, topics
 from notchwork.news.articles import distinct_articles
 from notchwork.operators.joins import lookup
+from notchwork.session import cached
+from notchwork.sources.buckets import buckets_touched, in_buckets
 from notchwork.sources.folders import materialize
 from notchwork.sources.register import companies
 from notchwork.sources.schemas import SCHEMAS
@@ -75,24 +77,27 @@ class CompanySentiment(LiveTable):
         return sentiment.features_from_totals(self.stored.read())
 
 
-def tones_by_industry(logits: DataFrame, news: DataFrame, profiles: DataFrame) -> DataFrame:
-    """A stream of logits as each article's ``tone``, ``scored_at`` and ``industry``, once."""
-    articles = distinct_articles(news, "company_id")
-    industries = lookup(articles, companies(profiles, "industry"), "company_id", how="inner")
-    # Worked out once here, or every batch would do it again.
-    known = materialize(industries.select("article_id", "industry"))
-    return sentiment.article_tones(logits, "scored_at").join(known, "article_id")
-
-
 class WeeklySentiment(LiveTable):
     """Articles per tone, industry and week; a late one counts in its own week.
 
-    Follows ``tones_by_industry``.
+    Follows ``sentiment.article_tones`` with ``scored_at``. The industries of the articles are worked out once
+    and stored in buckets, of which a batch reads its own.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, news: DataFrame, profiles: DataFrame):
+        super().__init__(spark, folder)
+        articles = distinct_articles(news, "company_id")
+        industries = lookup(articles, companies(profiles, "industry"), "company_id", how="inner")
+        self._industries = materialize(in_buckets(industries.select("article_id", "industry"), "article_id"))
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            super().absorb(batch, batch_id)
+
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        tones = batch.join(buckets_touched(self._industries, batch, "article_id"), "article_id")
         week = week_start(F.col("scored_at")).alias("week_start")
-        return batch.groupBy("industry", week).agg(*sentiment.count_tones())
+        return tones.groupBy("industry", week).agg(*sentiment.count_tones())
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return _add_up(rows, "industry", "week_start")

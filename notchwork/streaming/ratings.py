@@ -12,6 +12,7 @@ from notchwork.operators.joins import lookup
 from notchwork.ratings.calibration import CALIBRATION_COLUMNS, calibrate, without_profile
 from notchwork.ratings.history import label_actions, review_order
 from notchwork.session import cached
+from notchwork.sources.buckets import buckets_touched, in_buckets
 from notchwork.sources.folders import materialize
 from notchwork.sources.merged_table import MergedTable
 from notchwork.streaming.feeds import LiveTable, start
@@ -49,19 +50,20 @@ class CurrentRatings(LiveTable):
 class RatingAlerts(LiveTable):
     """Upgrades and downgrades, corrected when a late review falls between two others.
 
-    Follows the rating feed. Only the companies in a batch are looked at again, and only their reviews
+    Follows the rating feed. Only the buckets of a batch's companies are read, and only their reviews
     from the earliest new date on are labelled anew. Action ``none`` withdraws an earlier alert.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.reviews = MergedTable(spark, f"{folder}/reviews")
+        self.reviews = MergedTable(spark, f"{folder}/reviews", lambda reviews: in_buckets(reviews, "company_id"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Widen the batch to the reviews whose action it may change, and the one before those."""
         self.reviews.add(batch_id, batch.select("line_no", "company_id", "date", "rating"))
         touched = batch.groupBy("company_id").agg(F.min("date").alias("earliest_new"))
-        histories = lookup(self.reviews.read(), touched, "company_id", how="inner").withColumn(
+        nearby = buckets_touched(self.reviews.unmerged(), batch, "company_id")
+        histories = lookup(nearby, touched, "company_id", how="inner").withColumn(
             "may_change", F.col("date") >= F.col("earliest_new")
         )
         lead_in = last_row(histories.where("NOT may_change"), ["company_id"], review_order())

@@ -6,9 +6,11 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.features.filings import newest_statements
+from notchwork.features.table import FeatureInputs, FeatureState
 from notchwork.plans import companies, drafts, features, ingest, run
 from notchwork.sources import deliveries
 from notchwork.sources.csv_files import write_csv
@@ -75,7 +77,8 @@ def test_a_rebuilt_dataset_supersedes_the_last_and_can_be_read_as_sources(spark,
     output = str(tmp_path)
     drafts.build_dataset_from_responses(spark, awkward_data, output)
     summary = by_key(drafts.build_dataset_from_responses(spark, small_data, output), "dataset")
-    folder = Versions(spark, output).latest()
+    folder = f"{output}/current"
+    assert [path.name for path in tmp_path.iterdir() if not path.name.startswith("_")] == ["current"]
     assert {name: Tables(spark, folder).read(name).count() for name in SOURCES} == {
         name: row["n_records"] for name, row in summary.items()
     }
@@ -116,7 +119,7 @@ def test_an_unfinished_version_stays_invisible(spark, tmp_path):
 
 def test_merged_deliveries_depend_on_neither_order_repeats_failures_nor_snapshots(spark, awkward_data, tmp_path):
     filings = Tables(spark, awkward_data).financial_metrics
-    table = MergedTable(spark, str(tmp_path), newest_statements, snapshot_after=2)
+    table = MergedTable(spark, str(tmp_path), newest_statements, fan_in=2)
     parts = [filings.where(F.pmod("line_no", F.lit(4)) == part) for part in range(4)]
     assert [table.add(part, parts[part]) for part in (3, 0, 3, 2, 0)] == [True, True, False, True, False]
 
@@ -138,6 +141,27 @@ def test_upserting_again_changes_nothing_and_leaves_a_plain_table(spark, awkward
     assert_same_rows(spark.read.parquet(versions[-1].path), merged)
 
 
+def test_compaction_rewrites_a_row_once_per_tier_and_never_without_a_merge(spark, tmp_path):
+    for name, merge, n_copies in (("merged", DataFrame.distinct, 4), ("appended", None, 1)):
+        table = MergedTable(spark, str(tmp_path / name), merge, fan_in=2)
+        for number in range(8):
+            table.add(number, spark.range(number, number + 1, numPartitions=1))
+        assert sorted(row.id for row in table.read().collect()) == list(range(8))
+        assert sum(pq.read_metadata(file).num_rows for file in (tmp_path / name).rglob("*.parquet")) == 8 * n_copies
+
+
+def test_csv_dates_in_another_format(spark, tmp_path):
+    (tmp_path / "credit_ratings.csv").write_text("company_id,rating,date\nC1,A,03/31/2024\n")
+    assert Tables(spark, str(tmp_path), date_format="MM/dd/yyyy").credit_ratings.first().date == day("2024-03-31")
+
+
+def test_features_need_neither_ratings_nor_news(spark, awkward_data, tmp_path):
+    only = {name: f"{awkward_data}/{name}.parquet" for name in ("company_profiles", "financial_metrics")}
+    whole, bare = (FeatureInputs.build(each) for each in (Tables(spark, awkward_data), Tables(spark, tmp_path, only)))
+    rows = records(FeatureState.fit(whole).transform(bare))
+    assert len(rows) == whole.rows.count() and all(row["rating"] is None for row in rows)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -113,7 +113,10 @@ def test_a_table_of_many_files_is_replayed_in_place_in_several_batches(spark, tm
 
 
 def test_streamed_predictions_equal_batch_scoring_and_a_restart_keeps_the_model(spark, small_data, tmp_path):
-    streams.stream_score_filings(spark, small_data, str(tmp_path))
+    first = streams.stream_score_filings(spark, small_data, str(tmp_path)).where("rating IS NOT NULL")
+    commonest = first.where("date < '2024-07-01'").selectExpr("mode(rating, true)").first()[0]
+    later = first.where("date >= '2024-07-01'")
+    assert later.where("rating = predicted_rating").count() > later.where(later.rating == commonest).count()
     streamed = streams.stream_score_filings(spark, small_data, str(tmp_path)).drop("rating")
     (saved,) = Versions(spark, str(tmp_path / "model")).all()
     in_batch = RatingModel.load(spark, saved.path).predict(Tables(spark, small_data).financial_metrics)
