@@ -1,49 +1,41 @@
-"""The thresholds at which trees may split each feature."""
+"""The thresholds at which boosted trees may split each feature."""
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Training cost grows with the number of bins, since every task ships counters for each of them.
-MAX_BINS = 16
+from notchwork.models.layout import HUGE
+
+N_QUANTILES = 64
 # Values are counted on a grid with this many steps per unit of ``asinh``: evenly spaced near 0 and
 # evenly in ratio far from it, fine enough to tell years apart and bounded for any finite value.
 GRID_STEPS = 4096
 
 
-def quantile_thresholds(examples: DataFrame, n_features: int, n_rows: int) -> list[list[float]]:
-    """Per feature: 0 and quantiles of its other values, in ascending order.
+def split_thresholds(examples: DataFrame, n_features: int) -> list[list[float]]:
+    """Per feature, in ascending order: a threshold between all its values, or between its quantiles if it has more.
 
-    Each bin holds about ``1 / MAX_BINS`` of the rows. Most text features are seldom set and get one or
-    two thresholds, which makes training several times cheaper than ``MAX_BINS`` for each would.
-    Counts on a grid, unlike quantile sketches, do not depend on the order in which tasks finish.
+    Zeros, missing values and infinities are always set apart, however rare they are, and do not use up
+    quantiles. Counts on a grid, unlike quantile sketches, do not depend on the order in which tasks finish.
     """
     entries = examples.select(F.inline(F.arrays_zip("features.indexes", "features.values"))).toDF("feature", "value")
-    steps = (
-        entries.where(F.col("value") != 0)
-        .groupBy("feature", F.floor(F.asinh("value") * GRID_STEPS))
-        .agg(F.count("*").alias("n"), F.max("value").alias("value"))
-    )
-    so_far = Window.partitionBy("feature").orderBy("value")
-    n_up_to = F.sum("n").over(so_far)
-    fills_a_bin = F.floor(n_up_to * MAX_BINS / n_rows) > F.floor((n_up_to - F.col("n")) * MAX_BINS / n_rows)
-    halfway_to_next = (F.col("value") + F.lead("value").over(so_far)) / 2
-    chosen = steps.select("feature", F.when(fills_a_bin, halfway_to_next).alias("threshold")).dropna()
-
-    thresholds = [{0.0} for _ in range(n_features)]
-    for feature, threshold in chosen.collect():
-        thresholds[feature].add(threshold)
-    return [sorted(own) for own in thresholds]
-
-
-def bin_numbers(features: Column, thresholds: list[list[float]]) -> Column:
-    """For each of the sparse ``features``: how many of its thresholds lie below its value."""
-    known = F.from_json(F.lit(json.dumps(thresholds)), "array<array<double>>")
-    return F.zip_with(
-        features["indexes"],
-        features["values"],
-        lambda index, value: F.size(F.filter(known[index], lambda threshold: threshold < value)).cast("double"),
+    steps = entries.groupBy("feature", F.sign("value"), F.floor(F.asinh("value") * GRID_STEPS)).agg(
+        F.count("*").alias("n"), F.min("value").alias("lowest"), F.max("value").alias("highest")
     )
+    whole = Window.partitionBy("feature")
+    so_far = whole.orderBy("highest")
+    is_special = (F.col("highest") == 0) | (F.abs("highest") >= HUGE)
+    n = F.when(is_special, 0).otherwise(F.col("n"))
+    up_to, total = F.sum(n).over(so_far), F.greatest(F.sum(n).over(whole), F.lit(1))
+    holds_a_quantile = F.floor(up_to * N_QUANTILES / total) > F.floor((up_to - n) * N_QUANTILES / total)
+    stands_alone = is_special | (F.count("*").over(whole) <= N_QUANTILES) | (n * N_QUANTILES >= total)
+    marked = steps.withColumns({"holds_a_quantile": holds_a_quantile, "stands_alone": stands_alone})
+    ends_a_bin = F.col("holds_a_quantile") | F.col("stands_alone") | F.lead("stands_alone").over(so_far)
+    halfway_to_next = (F.col("highest") + F.lead("lowest").over(so_far)) / 2
+    chosen = marked.select("feature", F.when(ends_a_bin, halfway_to_next).alias("threshold"))
+
+    thresholds = [[0.0] for _ in range(n_features)]
+    for feature, own in chosen.groupBy("feature").agg(F.collect_list("threshold")).collect():
+        thresholds[feature] = sorted({0.0, *own})
+    return thresholds

@@ -1,85 +1,85 @@
 """Multiclass gradient-boosted trees on the softmax loss, trained by Spark on all rows.
 
-MLlib boosts only two classes. One model per rating, a tree per step and a pass per level would take
-22 * 100 * 6 passes over the data at the default settings; this takes 106, for three reasons.
-
-* A tree serves all classes: each leaf holds one Newton step per class.
-* Splits are judged on a random projection of the gradients, which keeps histograms small
-  (Iosipoi and Vakhrushev, "SketchBoost", 2022). Leaf values use the full gradients.
-* Trees overlap. A pass adds one level to each of the next ``max_depth`` trees and fits the leaves of
-  the tree whose levels are complete. Upper levels are thus chosen a few steps early, but a tree's
-  leaf values always account for every tree before it.
-
-In a pass each task adds up histograms over its own rows, the histograms are shuffled by node and
-merged, and only the chosen splits and leaf values are collected. Tasks keep nothing between passes,
-so any of them can be run again.
+MLlib boosts only two classes, and one model per rating would take 22 times the passes. Here a tree serves
+all classes: each leaf holds one Newton step per class. Any node of two rows may be split.
+
+For each level of a tree, tasks add up histograms over their own rows, the histograms are shuffled by node and
+merged, and only the chosen splits are collected. Rows carry their running margins, which are stored in the
+shared folder every few trees, so the cost is linear in the rounds and any task can be run again. Rows that are
+too few for a second task have nothing to exchange: the same steps then run inside one task, with the same result.
 """
 
 from __future__ import annotations
 
 import math
-import random
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from operator import add
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from notchwork.functions.scale import RATING_SCALE
+from notchwork.models.arrays import accuracies, dense_matrices
+from notchwork.models.binning import split_thresholds
 from notchwork.models.histograms import (
-    BlockEntries,
+    Block,
     Cuts,
-    Split,
+    Histogram,
+    Splits,
     Tree,
-    best_split,
+    best_splits,
+    margins_of,
     newton_steps,
-    probabilities,
-    sum_by,
+    softmax,
 )
-from notchwork.models.search import draw_within
-from notchwork.session import cached, ship_with_tasks
-from notchwork.sources.folders import read_json, write_json
-
-ship_with_tasks(__name__)
+from notchwork.models.layout import FeatureLayout
+from notchwork.session import concurrently
+from notchwork.sources.folders import read_json, scratch_folder, write_json, write_table
 
-SKETCH_SIZE = 4
-BLOCK_ROWS = 2048
-# A node needs this share of the rows to be split, which bounds the histograms of a deep tree.
-MIN_SPLIT_SHARE = 1 / 128
+BLOCK_ROWS = 2**15
+# A task holds the histograms of at most this many nodes; a wider level takes several passes.
+NODES_PER_PASS = 256
+TREES_BETWEEN_STORES = 10
 
 _N_CLASSES = len(RATING_SCALE)
-_LEAVES = -1
+_ROW = "place long, notch int, bins binary, margins binary"
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """``row_share`` and ``column_share`` are the shares of rows and features drawn for each tree."""
+    """``row_share`` and ``column_share`` are the shares of rows and features drawn for each tree.
+
+    Splits are judged on the current gradients in ``split_directions`` random directions, drawn anew for each
+    tree (Iosipoi and Vakhrushev, "SketchBoost", 2022); None takes every class on its own, at four times the
+    cost. Leaf values always use all classes.
+    """
 
     n_rounds: int = 100
     max_depth: int = 6
     learning_rate: float = 0.1
     row_share: float = 1.0
     column_share: float = 1.0
+    split_directions: int | None = 5
 
-    @classmethod
-    def draw(cls, rng: random.Random, reach: float) -> BoostingParams:
-        return cls(
-            n_rounds=draw_within(rng, 50, 300, start=50, reach=reach),
-            max_depth=draw_within(rng, 3, 15, start=cls.max_depth, reach=reach),
-            learning_rate=rng.uniform(0.01, 0.3),
-            row_share=rng.uniform(0.5, 1.0),
-            column_share=rng.uniform(0.5, 1.0),
-        )
+    RANGES: ClassVar = {
+        "n_rounds": (50, 300),
+        "max_depth": (3, 15),
+        "learning_rate": (0.01, 0.3),
+        "row_share": (0.5, 1.0),
+        "column_share": (0.5, 1.0),
+    }
+    APPLIED_AFTER_FIT: ClassVar = ("n_rounds",)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A trained ensemble whose classes are the notches of the scale."""
+    """A trained ensemble whose classes are the notches of the scale. ``gains`` has a row of features per tree."""
 
     cuts: Cuts
     prior: np.ndarray
@@ -87,35 +87,36 @@ class BoostedTrees:
     gains: np.ndarray
 
     @classmethod
-    @contextmanager
-    def trainer(
-        cls, examples: DataFrame, thresholds: list[list[float]]
-    ) -> Iterator[Callable[[BoostingParams, int], BoostedTrees]]:
-        """Bin ``features`` once, and give a function of parameters and seed that learns ``notch``."""
-        class_sizes = np.zeros(_N_CLASSES)
-        for notch, size in examples.groupBy("notch").count().collect():
-            class_sizes[notch] = size
-        cuts = Cuts(thresholds)
-        with cached(_binned_blocks(examples, cuts)) as blocks:
-            yield lambda params, seed: _boost(blocks, cuts, class_sizes, params, seed)
-
-    def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, one per notch, to rows with ``features``."""
-        cuts, prior, trees = self.cuts, self.prior, self.trees
-
-        def score(features: pa.Array) -> pa.Array:
-            shares = probabilities(cuts.to_bins(features), prior, trees)
-            return pa.FixedSizeListArray.from_arrays(shares.ravel(), len(prior)).cast(pa.list_(pa.float64()))
-
-        return rows.withColumn("probabilities", F.arrow_udf(score, "array<double>")("features"))
+    def fit(cls, examples: DataFrame, layout: FeatureLayout, params: BoostingParams, seed: int) -> BoostedTrees:
+        """Learn ``notch`` from ``features``. A row's ``place`` decides for which trees it is drawn."""
+        return _fit_each(examples, layout, [params], seed)[0]
+
+    @classmethod
+    def search(
+        cls, examples: DataFrame, validation: DataFrame, layout: FeatureLayout, families: list[list], seed: int
+    ) -> Iterator[tuple[list[BoostedTrees], list[float]]]:
+        """For each family of parameters, their ensembles and those ensembles' accuracies."""
+        longest = [max(family, key=lambda params: params.n_rounds) for family in families]
+        for family, whole in zip(families, _fit_each(examples, layout, longest, seed), strict=True):
+            rounds = [slice(params.n_rounds) for params in family]
+            ensembles = [replace(whole, trees=whole.trees[first], gains=whole.gains[first]) for first in rounds]
+            yield ensembles, accuracies(validation, ensembles)
+
+    @property
+    def n_features(self) -> int:
+        return len(self.cuts.thresholds)
+
+    def probabilities(self, matrix: np.ndarray) -> np.ndarray:
+        untrained = np.zeros((len(matrix), _N_CLASSES))
+        return softmax(margins_of(self.cuts.to_bins(matrix), self.trees, untrained), self.prior)
 
     def importances(self) -> list[float]:
         """Each feature's share of the gain of all splits."""
-        return (self.gains / (self.gains.sum() or 1.0)).tolist()
+        return (self.gains.sum(axis=0) / (self.gains.sum() or 1.0)).tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
         ensemble = {
-            "thresholds": self.cuts.thresholds,
+            "thresholds": [own.tolist() for own in self.cuts.thresholds],
             "prior": self.prior.tolist(),
             "gains": self.gains.tolist(),
             "trees": [
@@ -126,136 +127,177 @@ class BoostedTrees:
         write_json(spark, f"{folder}/ensemble.json", ensemble)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
+    def load(cls, spark: SparkSession, folder: str, layout: FeatureLayout, params: BoostingParams) -> BoostedTrees:
         ensemble = read_json(spark, f"{folder}/ensemble.json")
-        trees = [
-            Tree(list(map(np.array, tree["levels"])), np.array(tree["values"]), len(tree["values"]), [])
-            for tree in ensemble["trees"]
-        ]
+        trees = [Tree(list(map(np.array, tree["levels"])), np.array(tree["values"])) for tree in ensemble["trees"]]
         return cls(Cuts(ensemble["thresholds"]), np.array(ensemble["prior"]), trees, np.array(ensemble["gains"]))
 
 
-def _binned_blocks(examples: DataFrame, cuts: Cuts) -> DataFrame:
-    """The examples as byte matrices of up to ``BLOCK_ROWS`` rows, which a pass reads without decoding."""
+@dataclass(frozen=True)
+class _Training:
+    """What all tasks of one fit agree on."""
+
+    cuts: Cuts
+    prior: np.ndarray
+    params: BoostingParams
+    seed: int
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch.slice(at, BLOCK_ROWS) for batch in batches for at in range(0, len(batch), BLOCK_ROWS))
-        for block_id, piece in enumerate(pieces, TaskContext.get().partitionId() << 32):
-            yield pa.record_batch(
-                {
-                    "block_id": [block_id],
-                    "notches": [piece["notch"].to_numpy().astype(np.uint8).tobytes()],
-                    "bins": [cuts.to_bins(piece["features"]).tobytes()],
-                }
+    def run(self, rows: _RowsInTask | _RowsOnCluster) -> tuple[list[Tree], np.ndarray]:
+        """The trees and their gains."""
+        trees, gains = [], np.zeros((self.params.n_rounds, len(self.cuts.thresholds)))
+        for own_gains in gains:
+            tree = Tree()
+            while len(tree.levels) < self.params.max_depth and len((splits := rows.splits(tree)).node):
+                tree.add_level(splits, self.cuts)
+                np.add.at(own_gains, self.cuts.feature[splits.cut], splits.gain)
+            tree.values = self.params.learning_rate * newton_steps(rows.leaf_sums(tree))
+            rows.add(tree)
+            trees.append(tree)
+        return trees, gains
+
+    def begin_tree(self, number: int, block: Block, places: np.ndarray) -> Block:
+        """Make the tree's random draws, which are the same in any task and any pass."""
+        random, n_features = np.random.default_rng([abs(self.seed), number]), len(self.cuts.thresholds)
+        tickets = places.view(np.uint64) * (random.integers(2**64, dtype=np.uint64) | 1)
+        allowed = random.permutation(n_features) < self.params.column_share * n_features
+        n_directions = self.params.split_directions
+        directions = random.standard_normal((n_directions, _N_CLASSES)) if n_directions else np.eye(_N_CLASSES)
+        block.begin_tree(self.prior, tickets / 2**64 <= self.params.row_share, allowed, directions)
+        return block
+
+
+class _RowsInTask:
+    def __init__(self, training: _Training, rows: pa.RecordBatch):
+        self._training, self._places, self._n_trees = training, rows["place"].to_numpy(), 0
+        self._block = training.begin_tree(0, _as_block(rows, [], training.cuts), self._places)
+
+    def splits(self, tree: Tree) -> Splits:
+        return best_splits(self._block.histogram(tree, tree.is_open), self._training.cuts)
+
+    def leaf_sums(self, tree: Tree) -> np.ndarray:
+        return self._block.leaf_sums(tree)
+
+    def add(self, tree: Tree) -> None:
+        self._n_trees += 1
+        self._block.margins = margins_of(self._block.bins, [tree], self._block.margins)
+        self._training.begin_tree(self._n_trees, self._block, self._places)
+
+
+class _RowsOnCluster(ExitStack):
+    """Stored rows, and the few ``pending`` trees that their margins lack. Closing it removes what it stored."""
+
+    def __init__(self, training: _Training, rows: DataFrame):
+        super().__init__()
+        self._training, self._rows, self._pending, self._n_trees = training, rows, [], 0
+
+    def splits(self, tree: Tree) -> Splits:
+        open_nodes = np.flatnonzero(tree.is_open)
+        groups = np.array_split(open_nodes, math.ceil(len(open_nodes) / NODES_PER_PASS))
+        found = pa.concat_tables(self._splits_of(tree, group) for group in groups).sort_by("node")
+        return Splits(*(column.to_numpy() for column in found.columns))
+
+    def leaf_sums(self, tree: Tree) -> np.ndarray:
+        def add_up(blocks: Iterable[Block]) -> Iterator[dict]:
+            sums = np.ravel(sum(block.leaf_sums(tree) for block in blocks))
+            yield {"cell": np.flatnonzero(sums), "sum": sums[sums != 0]}
+
+        cells, totals = self._pass(add_up, "cell long, sum long").groupBy("cell").sum("sum").toArrow().columns
+        sums = np.zeros((len(tree.is_open), 2 * _N_CLASSES), np.int64)
+        sums.flat[cells.to_numpy()] = totals.to_numpy()
+        return sums
+
+    def add(self, tree: Tree) -> None:
+        self._n_trees += 1
+        self._pending = pending = [*self._pending, tree]
+        if len(pending) < TREES_BETWEEN_STORES:
+            return
+
+        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                margins = margins_of(_matrix(rows["bins"], np.uint8), pending, _matrix(rows["margins"], float))
+                yield rows.drop_columns("margins").append_column("margins", _as_binary(margins))
+
+        with self.pop_all():
+            folder = self.enter_context(scratch_folder(self._rows.sparkSession))
+            self._rows, self._pending = write_table(self._rows.mapInArrow(update, _ROW), folder), []
+
+    def _splits_of(self, tree: Tree, nodes: np.ndarray) -> pa.Table:
+        cuts, wanted = self._training.cuts, np.isin(np.arange(len(tree.is_open)), nodes)
+
+        def add_up(blocks: Iterable[Block]) -> Iterator[dict]:
+            histograms = (block.histogram(tree, wanted) for block in blocks)
+            for first in histograms:
+                cells, sums = reduce(add, histograms, first)
+                present, starts = np.unique(cells // (len(cuts.feature) + 1), return_index=True)
+                for node, part in zip(present, np.split(np.column_stack([cells, *sums]), starts)[1:], strict=True):
+                    yield {"node": [node], "n_cells": [len(part)], "part": [part.tobytes()]}
+
+        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for batch in batches for row in batch.to_pylist())
+            parts = (np.frombuffer(row["part"], np.int64).reshape(row["n_cells"], -1).T for row in rows)
+            whole = reduce(add, (Histogram(part[0], part[1:]) for part in parts))
+            yield pa.record_batch(best_splits(whole, cuts)._asdict())
+
+        per_node = self._pass(add_up, "node long, n_cells long, part binary").groupBy("node")
+        return per_node.applyInArrow(decide, "node long, cut long, gain double").toArrow()
+
+    def _pass(self, add_up: Callable[[Iterable[Block]], Iterator[dict]], schema: str) -> DataFrame:
+        training, pending, number = self._training, self._pending, self._n_trees
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (
+                training.begin_tree(number, _as_block(rows, pending, training.cuts), rows["place"].to_numpy())
+                for rows in batches
             )
+            return map(pa.record_batch, add_up(blocks))
 
-    return examples.mapInArrow(pack, "block_id bigint, notches binary, bins binary")
+        return self._rows.mapInArrow(run, schema)
 
 
-def _boost(
-    blocks: DataFrame, cuts: Cuts, class_sizes: np.ndarray, params: BoostingParams, seed: int
-) -> BoostedTrees:
-    prior = class_sizes / class_sizes.sum()
-    min_split = max(2, math.ceil(class_sizes.sum() * params.row_share * MIN_SPLIT_SHARE))
-    trees = [Tree() for _ in range(params.n_rounds)]
-    gains = np.zeros(len(cuts.thresholds))
+def _fit_each(
+    examples: DataFrame, layout: FeatureLayout, settings: list[BoostingParams], seed: int
+) -> list[BoostedTrees]:
+    spark, class_sizes = examples.sparkSession, np.zeros(_N_CLASSES)
+    for notch, size in examples.groupBy("notch").count().collect():
+        class_sizes[notch] = size
+    cuts = Cuts(split_thresholds(examples, layout.size))
 
-    for due in range(-params.max_depth, params.n_rounds):
-        splits = defaultdict(dict)
-        under_way = trees[: due + params.max_depth + 1]
-        for result in _Pass(cuts, prior, under_way, due, params.row_share, params.column_share, seed).run(blocks):
-            if result.node == _LEAVES:
-                trees[due].values = params.learning_rate * np.frombuffer(result.steps).reshape(-1, _N_CLASSES)
-            elif result.split:
-                splits[result.tree][result.node] = Split(*result.split)
-                gains[cuts.feature[result.split.cut]] += result.split.gain
-        for number in range(max(due + 1, 0), len(under_way)):
-            trees[number].add_level(splits[number], cuts, min_split)
-    return BoostedTrees(cuts, prior, trees, gains)
+    def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            bins = np.vstack([cuts.to_bins(matrix) for matrix in dense_matrices(rows["features"], len(cuts.start))])
+            binned = rows.select(["place", "notch"]).append_column("bins", _as_binary(bins))
+            yield binned.append_column("margins", _as_binary(np.zeros((len(rows), _N_CLASSES))))
 
+    def fit(params: BoostingParams) -> BoostedTrees:
+        training = _Training(cuts, class_sizes / class_sizes.sum(), params, seed)
+        if class_sizes.sum() <= BLOCK_ROWS:
+            return BoostedTrees(cuts, training.prior, *_run_in_one_task(training, stored))
+        with _RowsOnCluster(training, stored) as rows:
+            return BoostedTrees(cuts, training.prior, *training.run(rows))
 
-@dataclass(frozen=True)
-class _Pass:
-    """One pass: trees before ``due`` are finished, that one gets its leaves, later ones a level."""
+    with scratch_folder(spark) as folder:
+        stored = write_table(examples.mapInArrow(bin_rows, _ROW), folder)
+        return concurrently(spark, *(partial(fit, params) for params in settings), at_once=8)
+
+
+def _run_in_one_task(training: _Training, rows: DataFrame) -> tuple[list[Tree], np.ndarray]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (whole,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+        trees, gains = training.run(_RowsInTask(training, whole))
+        yield pa.record_batch({"result": [pickle.dumps((list(map(vars, trees)), gains))]})
+
+    trees, gains = pickle.loads(rows.coalesce(1).mapInArrow(run, "result binary").collect()[0].result)
+    return [Tree(**fields) for fields in trees], gains
+
+
+def _as_block(rows: pa.RecordBatch, pending: list[Tree], cuts: Cuts) -> Block:
+    bins = _matrix(rows["bins"], np.uint8)
+    return Block(bins, rows["notch"].to_numpy(), margins_of(bins, pending, _matrix(rows["margins"], float)), cuts)
+
+
+def _matrix(rows: pa.Array, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), -1)
 
-    cuts: Cuts
-    prior: np.ndarray
-    trees: list[Tree]
-    due: int
-    row_share: float
-    column_share: float
-    seed: int
 
-    def run(self, blocks: DataFrame) -> list[Row]:
-        split = "struct<cut: bigint, gain: double, n_left: bigint, n_right: bigint>"
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return self._add_up(batches)
-
-        def decide(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return self._decide(*(part.as_py() for part in key), parts)
-
-        results = (
-            blocks.mapInArrow(add_up, "tree bigint, node bigint, sums binary")
-            .groupBy("tree", "node")
-            .applyInArrow(decide, f"tree bigint, node bigint, split {split}, steps binary")
-        )
-        return sorted(results.collect(), key=lambda result: (result.tree, result.node))
-
-    def _add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sums of a task's blocks, one row per node."""
-        totals = defaultdict(float)
-        for batch in batches:
-            for block_id, notches, bins in zip(*batch.columns):
-                notches = np.frombuffer(notches.as_buffer(), np.uint8)
-                bins = np.frombuffer(bins.as_buffer(), np.uint8).reshape(len(notches), -1)
-                for key, sums in self._block_sums(block_id.as_py(), notches, bins):
-                    totals[key] += sums
-        if totals:
-            trees, nodes = zip(*totals)
-            sums = [total.astype(np.float32, copy=False).tobytes() for total in totals.values()]
-            yield pa.record_batch({"tree": trees, "node": nodes, "sums": sums})
-
-    def _block_sums(
-        self, block_id: int, notches: np.ndarray, bins: np.ndarray
-    ) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-        n_finished = max(self.due, 0)
-        shares = probabilities(bins, self.prior, self.trees[:n_finished]).T
-        gradients = shares - (notches == np.arange(_N_CLASSES)[:, None])
-        entries = BlockEntries(bins, self.cuts)
-        for number, tree in enumerate(self.trees[n_finished:], n_finished):
-            nodes = tree.nodes_of(bins)
-            drawn = self._random("rows", number, block_id).random(len(bins)) < self.row_share
-            if number == self.due:
-                figures = np.vstack([gradients, 2 * shares * (1 - shares)]) * drawn
-                yield (number, _LEAVES), sum_by(nodes, tree.n_nodes, figures)
-            elif tree.open_nodes:
-                projection = self._random("sketch", number).standard_normal((SKETCH_SIZE, _N_CLASSES))
-                figures = np.vstack([np.ones(len(bins)), projection @ gradients]) * drawn
-                histograms = entries.histograms(nodes, tree.n_nodes, figures)
-                yield from (((number, node), histograms[:, node]) for node in tree.open_nodes)
-
-    def _decide(self, number: int, node: int, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Merge the tasks' sums for a node, and turn them into its split or the tree's leaf values."""
-        pieces = (np.frombuffer(sums.as_buffer(), np.float32) for part in parts for sums in part["sums"])
-        total = sum(piece.astype(np.float64) for piece in pieces)
-        split, steps = None, None
-        if node == _LEAVES:
-            steps = newton_steps(total.reshape(2 * _N_CLASSES, -1)).tobytes()
-        else:
-            n_features = len(self.cuts.thresholds)
-            allowed = self._random("columns", number).permutation(n_features) < self.column_share * n_features
-            split = best_split(total.reshape(SKETCH_SIZE + 1, -1), self.cuts, allowed)
-        split_type = pa.struct(zip(Split._fields, (pa.int64(), pa.float64(), pa.int64(), pa.int64())))
-        yield pa.record_batch(
-            {
-                "tree": [number],
-                "node": [node],
-                "split": pa.array([split], split_type),
-                "steps": pa.array([steps], pa.binary()),
-            }
-        )
-
-    def _random(self, purpose: str, *keys: int) -> np.random.Generator:
-        """The same numbers for the same seed, purpose and keys, in any task and any pass."""
-        return np.random.default_rng([abs(self.seed), *purpose.encode(), *keys])
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix], pa.binary())

@@ -1,115 +1,175 @@
-"""The random forest rating classifier, trained and applied by MLlib."""
+"""The random forest rating classifier. MLlib grows the trees, on the features as they are.
+
+MLlib has no least size for splitting a node and cannot apply part of a forest. So the grown trees are read
+back as a table of nodes, and prediction stops at nodes below ``min_split`` and after ``n_trees`` trees.
+"""
 
 from __future__ import annotations
 
 import math
 import random
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notchwork.functions.numbers import dense_array
 from notchwork.functions.scale import RATING_SCALE
-from notchwork.models.binning import bin_numbers
-from notchwork.models.search import draw_within
-from notchwork.session import cached
-from notchwork.sources.folders import read_json, write_json
+from notchwork.models.arrays import accuracies
+from notchwork.models.layout import MISSING, FeatureLayout
+from notchwork.operators.groups import union_all
+from notchwork.session import cached, concurrently
+from notchwork.sources.folders import scratch_folder
+
+# Trees are grown in batches with seeds of their own, so a forest begins with the trees of any smaller one.
+TREES_PER_BATCH = 25
 
-# A task's memory for histograms. More means fewer passes, which pays only if a pass reads many rows.
-MIN_HISTOGRAM_MB = 32
-MAX_HISTOGRAM_MB = 256
-ROWS_PER_HISTOGRAM_MB = 100
+_N_CLASSES = len(RATING_SCALE)
 
 
 @dataclass(frozen=True)
 class ForestParams:
-    """``min_split`` is the number of rows needed to split a node, ``min_leaf`` that for a leaf.
-
-    MLlib limits only the size of leaves. A ``min_split`` up to twice ``min_leaf`` then holds by
-    itself, and a larger one is met by asking for leaves of half that size.
-    """
+    """``min_split`` is the number of rows needed to split a node, ``min_leaf`` that for a leaf."""
 
     n_trees: int = 100
     max_depth: int = 10
     min_split: int = 2
     min_leaf: int = 1
 
-    @classmethod
-    def draw(cls, rng: random.Random, reach: float) -> ForestParams:
-        """Parameters for a trial, among those that MLlib can honour exactly."""
-        min_leaf = rng.randint(1, 10)
-        return cls(
-            n_trees=draw_within(rng, 50, 300, start=50, reach=reach),
-            max_depth=draw_within(rng, 3, 30, start=cls.max_depth, reach=reach),
-            min_split=rng.randint(2, 2 * min_leaf),
-            min_leaf=min_leaf,
-        )
+    RANGES: ClassVar = {"n_trees": (50, 300), "max_depth": (3, 30), "min_split": (2, 20), "min_leaf": (1, 10)}
+    APPLIED_AFTER_FIT: ClassVar = ("n_trees", "min_split")
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest over binned features, whose classes are the notches of the scale."""
+    """A trained forest whose classes are the notches of the scale. ``nodes`` are ordered by ``tree`` and ``id``.
 
-    model: RandomForestClassificationModel
-    thresholds: list[list[float]]
+    After its features, a tree sees a flag for each numeric one that is missing, however seldom that is.
+    """
+
+    nodes: pa.Table
+    layout: FeatureLayout
+    params: ForestParams
+
+    @classmethod
+    def fit(cls, examples: DataFrame, layout: FeatureLayout, params: ForestParams, seed: int) -> Forest:
+        """Learn ``notch`` from ``features``."""
+        with _as_vectors(examples, layout) as vectors:
+            return cls(_grow(vectors, params, seed), layout, params)
 
     @classmethod
-    @contextmanager
-    def trainer(
-        cls, examples: DataFrame, thresholds: list[list[float]]
-    ) -> Iterator[Callable[[ForestParams, int], Forest]]:
-        """Prepare ``features`` and ``notch`` once, and give a function of parameters and seed."""
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(RATING_SCALE)}}
-        label = F.col("notch").cast("double").alias("label", metadata=nominal)
-        with cached(_with_vector(examples, thresholds).select(label, "_vector")) as vectors:
-            task_rows = vectors.count() // vectors.rdd.getNumPartitions()
-            memory = min(max(task_rows // ROWS_PER_HISTOGRAM_MB, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB)
-
-            def fit(params: ForestParams, seed: int) -> Forest:
-                estimator = RandomForestClassifier(
-                    numTrees=params.n_trees,
-                    maxDepth=params.max_depth,
-                    minInstancesPerNode=max(params.min_leaf, math.ceil(params.min_split / 2)),
-                    maxBins=max(map(len, thresholds)) + 1,
-                    maxMemoryInMB=memory,
-                    seed=seed,
-                    featuresCol="_vector",
-                    probabilityCol="_probability",
-                    rawPredictionCol="_votes",
-                    predictionCol="_prediction",
-                )
-                return cls(estimator.fit(vectors), thresholds)
-
-            yield fit
-
-    def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, one per notch, to rows with ``features``."""
-        scored = self.model.transform(_with_vector(rows, self.thresholds))
-        return scored.select(*rows.columns, vector_to_array("_probability").alias("probabilities"))
+    def search(
+        cls, examples: DataFrame, validation: DataFrame, layout: FeatureLayout, families: list[list], seed: int
+    ) -> Iterator[tuple[list[Forest], list[float]]]:
+        """For each family of parameters, their forests and those forests' accuracies."""
+        with _as_vectors(examples, layout) as vectors:
+            for family in families:
+                nodes = _grow(vectors, max(family, key=lambda params: params.n_trees), seed)
+                forests = [cls(nodes, layout, params) for params in family]
+                yield forests, accuracies(validation, forests)
+
+    @property
+    def n_features(self) -> int:
+        return self.layout.size
+
+    def probabilities(self, matrix: np.ndarray) -> np.ndarray:
+        """For each row of features, the mean over the trees of the class shares where it ends up."""
+        values = np.hstack([matrix, matrix[:, : len(self.layout.numeric)] == MISSING])
+        feature, threshold, left, right = map(self._column, ("feature", "threshold", "left", "right"))
+        counts = self.nodes["counts"].chunk(0).flatten().to_numpy().reshape(-1, _N_CLASSES)
+        splits = self._splits()
+        total = np.zeros((len(values), _N_CLASSES))
+        for root in np.searchsorted(self._column("tree"), np.arange(self.params.n_trees)):
+            at, moving = np.full(len(values), root), np.arange(len(values))
+            while len(moving := moving[splits[at[moving]]]):
+                node = at[moving]
+                at[moving] = root + np.where(values[moving, feature[node]] <= threshold[node], left[node], right[node])
+            total += counts[at] / np.maximum(counts[at].sum(axis=1, keepdims=True), 1)
+        # Of very few rows a tree may have drawn none, and then it has no say.
+        total[~total.any(axis=1)] = counts.sum(axis=0)
+        return total / total.sum(axis=1, keepdims=True)
 
     def importances(self) -> list[float]:
-        """Each feature's share of the decrease in impurity."""
-        return self.model.featureImportances.toArray().tolist()
+        """Each feature's share of a tree's decrease in impurity, averaged over the trees that split."""
+        used = self._splits() & (self._column("tree") < self.params.n_trees)
+        tree, feature, decrease = (self._column(name)[used] for name in ("tree", "feature", "decrease"))
+        shares = np.bincount(feature % self.n_features, decrease / np.bincount(tree, decrease)[tree], self.n_features)
+        return (shares / (shares.sum() or 1.0)).tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().session(spark).save(f"{folder}/trees")
-        write_json(spark, f"{folder}/thresholds.json", self.thresholds)
+        spark.createDataFrame(self.nodes.filter(self._column("tree") < self.params.n_trees)).write.parquet(folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Forest:
-        model = RandomForestClassificationModel.read().session(spark).load(f"{folder}/trees")
-        return cls(model, read_json(spark, f"{folder}/thresholds.json"))
+    def load(cls, spark: SparkSession, folder: str, layout: FeatureLayout, params: ForestParams) -> Forest:
+        return cls(_in_order(spark.read.parquet(folder)), layout, params)
+
+    def _column(self, name: str) -> np.ndarray:
+        return self.nodes[name].to_numpy()
+
+    def _splits(self) -> np.ndarray:
+        return (self._column("left") >= 0) & (self._column("n_rows") >= self.params.min_split)
+
+
+@contextmanager
+def _as_vectors(examples: DataFrame, layout: FeatureLayout) -> Iterator[DataFrame]:
+    """The examples with sparse vectors, built once. Spark has no cast to a vector, but reads one from Arrow."""
+    indexes, values = F.col("features.indexes"), F.col("features.values")
+    numeric = F.slice(indexes, 1, len(layout.numeric))
+    flags = F.transform(F.filter(numeric, lambda index: values[index] == MISSING), lambda index: index + layout.size)
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(layout.size + len(layout.numeric)).alias("size"),
+        F.concat(indexes, flags).alias("indices"),
+        F.concat(values, F.array_repeat(F.lit(1.0), F.size(flags))).alias("values"),
+    )
+
+    def unchanged(fields: pa.Array) -> pa.Array:
+        return fields
+
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": _N_CLASSES}}
+    label = F.col("notch").cast("double").alias("label", metadata=nominal)
+    with cached(examples.select(label, F.arrow_udf(unchanged, VectorUDT())(sparse).alias("features"))) as vectors:
+        vectors.count()
+        yield vectors
+
+
+def _grow(vectors: DataFrame, params: ForestParams, seed: int) -> pa.Table:
+    """The nodes of at least ``n_trees`` trees. Batches grow side by side where one alone leaves cores idle."""
+    spark = vectors.sparkSession
+
+    def grow_batch(number: int, folder: str) -> DataFrame:
+        estimator = RandomForestClassifier(
+            numTrees=TREES_PER_BATCH,
+            maxDepth=params.max_depth,
+            minInstancesPerNode=params.min_leaf,
+            seed=random.Random(f"{seed} {number}").getrandbits(31),
+        )
+        estimator.fit(vectors).write().session(spark).save(f"{folder}/{number}")
+        saved = spark.read.parquet(f"{folder}/{number}/data").select("treeID", "nodeData.*")
+        return saved.selectExpr(
+            f"treeID + {number * TREES_PER_BATCH} AS tree",
+            "id",
+            "split.featureIndex AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "leftChild AS left",
+            "rightChild AS right",
+            "rawCount AS n_rows",
+            "gain * aggregate(impurityStats, 0D, (total, count) -> total + count) AS decrease",
+            "impurityStats AS counts",
+        )
+
+    at_once = math.ceil(spark.sparkContext.defaultParallelism / vectors.rdd.getNumPartitions())
+    with scratch_folder(spark) as folder:
+        batches = [partial(grow_batch, number, folder) for number in range(math.ceil(params.n_trees / TREES_PER_BATCH))]
+        return _in_order(union_all(concurrently(spark, *batches, at_once=at_once)))
 
 
-def _with_vector(rows: DataFrame, thresholds: list[list[float]]) -> DataFrame:
-    """Add ``_vector``, the bins of ``features``. The assembler stores it sparsely where that is smaller."""
-    features, size = F.col("features"), len(thresholds)
-    bins = array_to_vector(dense_array(features["indexes"], bin_numbers(features, thresholds), size))
-    dense = rows.select("*", bins.alias("_bins", metadata={"ml_attr": {"num_attrs": size}}))
-    return VectorAssembler(inputCols=["_bins"], outputCol="_vector").transform(dense)
+def _in_order(nodes: DataFrame) -> pa.Table:
+    return nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")]).combine_chunks()

@@ -1,4 +1,8 @@
-"""The arithmetic that a boosting task does on one block of rows or on one node's histogram."""
+"""The arithmetic of boosting on one block of rows, and on the histograms of any number of blocks.
+
+Gradients are whole multiples of a small unit. Their sums are then exact, so a model does not depend on how
+blocks are dealt to tasks or in which order their histograms are added.
+"""
 
 from __future__ import annotations
 
@@ -6,49 +10,50 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-from notchwork.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 # Shrinks the values and gains of nodes with few rows.
 L2_PENALTY = 1.0
 # A rare class has a tiny second derivative, and an unlimited Newton step would overshoot.
 MAX_STEP = 8.0
+UNIT = 2**-20
 
 
 class Cuts:
-    """The thresholds at which each feature may be split, numbered through all features.
-
-    A value's bin is the number of its feature's thresholds that lie below it.
-    """
+    """The thresholds at which each feature may be split, numbered through all features."""
 
     def __init__(self, thresholds: list[list[float]]):
-        self.thresholds = thresholds
         sizes = np.array([len(own) for own in thresholds])
-        self.end = np.cumsum(sizes)
-        self.start = self.end - sizes
+        self.thresholds = list(map(np.array, thresholds))
+        self.start = np.cumsum(sizes) - sizes
         self.feature = np.repeat(np.arange(len(sizes)), sizes)
 
-    def to_bins(self, features: pa.StructArray) -> np.ndarray:
-        """A rows by features matrix of bins, from sparse ``indexes`` and ``values``."""
-        padded = np.full((max(map(len, self.thresholds)), len(self.thresholds)), np.inf)
-        for feature, own in enumerate(self.thresholds):
-            padded[: len(own), feature] = own
-        indexes, values = features.flatten()
-        rows = np.repeat(np.arange(len(features)), indexes.value_lengths().to_numpy())
-        columns, values = indexes.flatten().to_numpy(), values.flatten().to_numpy()
-        bins = np.tile((padded < 0).sum(axis=0).astype(np.uint8), (len(features), 1))
-        bins[rows, columns] = sum((nth[columns] < values).view(np.uint8) for nth in padded)
-        return bins
+    def to_bins(self, matrix: np.ndarray) -> np.ndarray:
+        """For each value, the number of its feature's thresholds that lie below it."""
+        return np.column_stack(list(map(np.searchsorted, self.thresholds, matrix.T))).astype(np.uint8)
+
+
+class Splits(NamedTuple):
+    """Nodes in ascending order, each with its best cut and that cut's gain."""
+
+    node: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+
+
+class Histogram(NamedTuple):
+    """For the cells that hold rows, in ascending order: the number of rows, then their summed gradients.
 
+    Each node has a cell for the bin just above each cut, and a last one for all its rows.
+    """
+
+    cells: np.ndarray
+    sums: np.ndarray
 
-class Split(NamedTuple):
-    cut: int
-    gain: float
-    n_left: int
-    n_right: int
+    def __add__(self, other: Histogram) -> Histogram:
+        cells, sums = (np.hstack(pair) for pair in zip(self, other, strict=True))
+        order = np.argsort(cells, kind="stable")
+        firsts = _run_starts(cells[order])
+        return Histogram(cells[order[firsts]], np.add.reduceat(sums[:, order], firsts, axis=1))
 
 
 @dataclass
@@ -61,8 +66,7 @@ class Tree:
 
     levels: list[np.ndarray] = field(default_factory=list)
     values: np.ndarray | None = None
-    n_nodes: int = 1
-    open_nodes: list[int] = field(default_factory=lambda: [0])
+    is_open: np.ndarray = field(default_factory=lambda: np.ones(1, bool))
 
     def nodes_of(self, bins: np.ndarray) -> np.ndarray:
         cells, row_start = bins.ravel(), np.arange(0, bins.size, bins.shape[1])
@@ -72,72 +76,103 @@ class Tree:
             nodes = np.where(cells[row_start + feature[nodes]] > highest_left[nodes], right[nodes], nodes)
         return nodes
 
-    def add_level(self, splits: dict[int, Split], cuts: Cuts, min_split: int) -> None:
-        """Split the given nodes. Only children with ``min_split`` rows stay open for the next level."""
-        level = np.zeros((self.n_nodes, 3), np.intp)
-        level[:, 2] = np.arange(self.n_nodes)
-        self.open_nodes = []
-        for node, split in sorted(splits.items()):
-            feature, right = cuts.feature[split.cut], self.n_nodes
-            level[node] = feature, split.cut - cuts.start[feature], right
-            sizes = {node: split.n_left, right: split.n_right}
-            self.open_nodes += [child for child, size in sizes.items() if size >= min_split]
-            self.n_nodes += 1
-        if splits:
-            self.levels.append(level)
-
-
-def probabilities(bins: np.ndarray, prior: np.ndarray, trees: list[Tree]) -> np.ndarray:
+    def add_level(self, splits: Splits, cuts: Cuts) -> None:
+        """Split the given nodes; only their children stay open."""
+        n_nodes, feature = len(self.is_open), cuts.feature[splits.cut]
+        right = n_nodes + np.arange(len(splits.node))
+        level = np.zeros((n_nodes, 3), np.intp)
+        level[:, 2] = np.arange(n_nodes)
+        level[splits.node] = np.column_stack([feature, splits.cut - cuts.start[feature], right])
+        self.levels.append(level)
+        self.is_open = np.isin(np.arange(n_nodes + len(right)), [splits.node, right])
+
+
+class Block:
+    """Rows with their bins, their class and the ``margins`` that the trees so far give them."""
+
+    def __init__(self, bins: np.ndarray, notches: np.ndarray, margins: np.ndarray, cuts: Cuts):
+        self.bins, self.notches, self.margins, self._cuts = bins, notches, margins, cuts
+        # The values above their lowest bin, in the order of their cuts. Text features are mostly 0, so these are few.
+        rows, features = np.nonzero(bins)
+        below = (cuts.start[features] + bins[rows, features] - 1).astype(np.min_scalar_type(len(cuts.feature)))
+        order = np.argsort(below, kind="stable")
+        self._rows = np.append(rows[order], np.arange(len(bins)))
+        self._cells = np.append(below[order], np.full(len(bins), len(cuts.feature), below.dtype))
+
+    def begin_tree(self, prior: np.ndarray, drawn: np.ndarray, allowed: np.ndarray, directions: np.ndarray) -> None:
+        """Take the current gradients of the ``drawn`` rows, for a tree that may use the ``allowed`` features."""
+        shares = softmax(self.margins, prior).T
+        gradients = shares - (self.notches == np.arange(len(prior))[:, None])
+        self._leaf_figures = _in_units(np.vstack([gradients, 2 * shares * (1 - shares)])) * drawn
+        self._split_figures = _in_units(np.einsum("dc,cr->dr", directions, gradients))
+        in_use = np.flatnonzero(drawn[self._rows] & np.append(allowed[self._cuts.feature], True)[self._cells])
+        self._open_rows, self._open_cells = self._rows[in_use], self._cells[in_use]
+
+    def histogram(self, tree: Tree, wanted: np.ndarray) -> Histogram:
+        """The histogram of the nodes that are marked as ``wanted``."""
+        nodes = tree.nodes_of(self.bins)
+        nodes = np.where(wanted[nodes], nodes, len(wanted)).astype(np.min_scalar_type(len(wanted)))[self._open_rows]
+        order = np.argsort(nodes, kind="stable")[: np.count_nonzero(nodes < len(wanted))]
+        nodes, rows, cells = nodes[order], self._open_rows[order], self._open_cells[order]
+        firsts = _run_starts(nodes, cells)
+        ends = np.append(firsts[1:], len(rows))[: len(firsts)]
+        running = [ends, *(np.cumsum(figure[rows])[ends - 1] for figure in self._split_figures)]
+        width = len(self._cuts.feature) + 1
+        return Histogram(nodes[firsts].astype(np.int64) * width + cells[firsts], np.diff(running, prepend=0))
+
+    def leaf_sums(self, tree: Tree) -> np.ndarray:
+        """Per leaf, the summed gradients of all classes, followed by their second derivatives."""
+        sums = np.zeros((len(tree.is_open), len(self._leaf_figures)), np.int64)
+        np.add.at(sums, tree.nodes_of(self.bins), self._leaf_figures.T)
+        return sums
+
+
+def margins_of(bins: np.ndarray, trees: list[Tree], before: np.ndarray) -> np.ndarray:
+    return sum((tree.values[tree.nodes_of(bins)] for tree in trees), before)
+
+
+def softmax(margins: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Class probabilities per row. A class whose prior is 0 stays at 0."""
-    scores = np.zeros((len(bins), len(prior)))
-    for tree in trees:
-        scores += tree.values[tree.nodes_of(bins)]
-    odds = prior * np.exp(scores - scores.max(axis=1, keepdims=True))
+    odds = prior * np.exp(margins - margins.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def sum_by(groups: np.ndarray, n_groups: int, figures: np.ndarray) -> np.ndarray:
-    """Add up each row of ``figures`` (figures by items) per group of its items."""
-    return np.stack([np.bincount(groups, figure, n_groups) for figure in figures])
+def best_splits(histogram: Histogram, cuts: Cuts) -> Splits:
+    """For each node that gains by it, the first of the cuts that most reduce the squared gradients."""
+    node, cut = np.divmod(histogram.cells, len(cuts.feature) + 1)
+    running = np.cumsum(histogram.sums, axis=1)
+    right = running.take(_run_ends(node, np.append(cuts.feature, -1)[cut]), axis=1) - running + histogram.sums
+    whole_node = _run_ends(node)
+    left = histogram.sums.take(whole_node, axis=1) - right
 
+    def fit(sums: np.ndarray) -> np.ndarray:
+        return sum(np.square(figure * UNIT) for figure in sums[1:]) / (sums[0] + L2_PENALTY)
 
-class BlockEntries:
-    """A block's cells above the lowest bin. Text features are mostly 0, so these are few."""
+    right_fit = fit(right)
+    gains = fit(left) + right_fit - right_fit[whole_node]
+    highest = np.zeros(len(gains))
+    np.maximum.at(highest, whole_node, gains)
+    best = np.flatnonzero((gains == highest[whole_node]) & (gains > 0))
+    best = best[_run_starts(node[best])]
+    return Splits(node[best], cut[best], gains[best])
 
-    def __init__(self, bins: np.ndarray, cuts: Cuts):
-        above_lowest = bins > 0
-        self._per_row = np.count_nonzero(above_lowest, axis=1)
-        self._cut_below = (bins + (cuts.start - 1).astype(np.int32)).take(np.flatnonzero(above_lowest))
-        self._n_cuts = len(cuts.feature)
 
-    def histograms(self, nodes: np.ndarray, n_nodes: int, figures: np.ndarray) -> np.ndarray:
-        """Figures by nodes by cuts: the sums in the bin just above each cut, then the node's total."""
-        width = self._n_cuts + 1
-        cells = np.repeat(nodes * width, self._per_row) + self._cut_below
-        sums = np.empty((len(figures), n_nodes, width), np.float32)
-        for nth, figure in enumerate(figures):
-            sums[nth] = np.bincount(cells, np.repeat(figure, self._per_row), n_nodes * width).reshape(-1, width)
-        sums[:, :, -1] = sum_by(nodes, n_nodes, figures)
-        return sums
+def newton_steps(leaf_sums: np.ndarray) -> np.ndarray:
+    gradients, curvatures = np.hsplit(leaf_sums * UNIT, 2)
+    return np.clip(-gradients / (curvatures + L2_PENALTY), -MAX_STEP, MAX_STEP)
 
 
-def best_split(histogram: np.ndarray, cuts: Cuts, allowed_features: np.ndarray) -> Split | None:
-    """The cut that most reduces the squared gradients; the histogram's first figure counts rows."""
-    total = histogram[:, -1:]
-    running = np.pad(np.cumsum(histogram[:, :-1], axis=1), ((0, 0), (1, 0)))
-    right = running[:, cuts.end[cuts.feature]] - running[:, :-1]
-    left = total - right
+def _in_units(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / UNIT).astype(np.int64, order="C")
 
-    def fit(sums: np.ndarray) -> np.ndarray:
-        return np.square(sums[1:]).sum(axis=0) / (sums[0] + L2_PENALTY)
 
-    possible = allowed_features[cuts.feature] & (left[0] >= 1) & (right[0] >= 1)
-    gains = np.where(possible, fit(left) + fit(right) - fit(total), 0.0)
-    cut = int(gains.argmax())
-    return Split(cut, float(gains[cut]), int(left[0, cut]), int(right[0, cut])) if gains[cut] > 0 else None
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    differs = np.ones(len(keys[0]), bool)
+    differs[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(differs)
 
 
-def newton_steps(sums: np.ndarray) -> np.ndarray:
-    """Leaves by classes, from each leaf's summed gradients followed by its second derivatives."""
-    gradients, curvatures = np.split(sums, 2)
-    return np.clip(-gradients / (curvatures + L2_PENALTY), -MAX_STEP, MAX_STEP).T
+def _run_ends(*keys: np.ndarray) -> np.ndarray:
+    """For each item, the place of the last item in its run of equal keys."""
+    edges = np.append(_run_starts(*keys), len(keys[0]))
+    return np.repeat(edges[1:] - 1, np.diff(edges))

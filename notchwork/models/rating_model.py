@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from notchwork.features.table import NotFittedError
 from notchwork.functions.scale import rating_at
+from notchwork.models.arrays import from_features
 from notchwork.models.boosting import BoostedTrees, BoostingParams
 from notchwork.models.forest import Forest, ForestParams
 from notchwork.models.layout import FeatureLayout
@@ -19,13 +20,11 @@ from notchwork.sources.folders import exists, read_json, write_json
 class ModelKind(NamedTuple):
     classifier: type[Forest | BoostedTrees]
     params: type[ForestParams | BoostingParams]
-    # Every training task ships a full set of histograms, which fewer rows than this do not repay.
-    min_task_rows: int
 
 
 MODEL_KINDS = {
-    "random_forest": ModelKind(Forest, ForestParams, min_task_rows=400),
-    "boosted_trees": ModelKind(BoostedTrees, BoostingParams, min_task_rows=1500),
+    "random_forest": ModelKind(Forest, ForestParams),
+    "boosted_trees": ModelKind(BoostedTrees, BoostingParams),
 }
 
 
@@ -53,7 +52,8 @@ class RatingModel:
 
         The better rating wins a tie. Rows may be a stream, and may have null or infinite features.
         """
-        scored = self.classifier.with_probabilities(rows.withColumn("features", self.layout.features()))
+        probabilities = from_features(self.classifier.probabilities, self.layout.size)
+        scored = rows.withColumn("features", self.layout.features()).withColumn("probabilities", probabilities)
         highest = F.array_max("probabilities")
         notch = F.array_position("probabilities", highest).cast("int") - 1
         return scored.drop("features").withColumns({"predicted_rating": rating_at(notch), "confidence": highest})
@@ -93,9 +93,6 @@ class RatingModel:
             raise NotFittedError(f"{folder} holds no trained model")
         saved = read_json(spark, f"{folder}/model.json")
         kind = model_kind(saved["model_type"])
-        return cls(
-            saved["model_type"],
-            kind.params(**saved["params"]),
-            FeatureLayout(**saved["layout"]),
-            kind.classifier.load(spark, f"{folder}/classifier"),
-        )
+        params, layout = kind.params(**saved["params"]), FeatureLayout(**saved["layout"])
+        classifier = kind.classifier.load(spark, f"{folder}/classifier", layout, params)
+        return cls(saved["model_type"], params, layout, classifier)

@@ -5,16 +5,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.functions.text import terms
+from notchwork.operators.joins import lookup
+from notchwork.sources.folders import materialize
 
-# The size of the model, whatever the size of the corpus.
-MAX_TERMS = 20_000
 # A term counts as telling if this many texts have it and its chi-square statistic lies this many
 # standard deviations above what chance gives.
 MIN_TEXTS = 5
@@ -23,59 +20,56 @@ MIN_DEVIATIONS = 3.0
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Naive Bayes on which telling terms a text has.
+    """Naive Bayes, with add-one smoothing, on which telling terms a text has.
 
     Most terms say nothing about the label, and in naive Bayes their noise adds up and drowns the rest.
-    So one pass over the texts picks the terms that depend on the label, and a second trains on those.
+    ``weights`` is a table of all telling terms with a log probability per label, so there may be any number.
     """
 
     labels: list[str]
-    vectorizer: CountVectorizerModel
-    model: NaiveBayesModel
+    log_priors: list[float]
+    weights: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame) -> TextClassifier:
-        """Learn ``label``, which has a few distinct values, from ``text``."""
+        """Learn ``label``, which has a few distinct values, from ``text``. If no term is telling, all are used."""
         sizes = dict(sorted(examples.groupBy("label").count().collect()))
         if not sizes:
             raise ValueError("There is no labelled text to train on")
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(sizes)}}
-        index = F.array_position(F.lit(list(sizes)), F.col("label")).cast("int") - 1
-        indexed = _with_terms(examples).select("terms", index.alias("label", metadata=nominal))
-        vocabulary = _telling_terms(indexed, list(sizes.values()))
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-        return cls(list(sizes), vectorizer, NaiveBayes().fit(vectorizer.transform(indexed)))
+        per_label = F.array(*(F.count_if(F.col("label") == label) for label in sizes))
+        counted = materialize(examples.select("label", _each_term()).groupBy("term").agg(per_label.alias("counts")))
+        counts = [F.col("counts")[number] for number in range(len(sizes))]
+        telling = counted.where(_is_telling(counts, list(sizes.values())))
+        chosen = counted if telling.isEmpty() else telling
+        totals = chosen.agg(*(F.sum(count + 1) for count in counts)).first()
+        weights = F.array(*(F.log((count + 1) / total) for count, total in zip(counts, totals, strict=True)))
+        log_priors = [math.log(size + 1) for size in sizes.values()]
+        return cls(list(sizes), log_priors, materialize(chosen.select("term", weights.alias("weights"))))
 
-    def predict(self, rows: DataFrame, into: str) -> DataFrame:
-        """Replace ``text`` by the most probable label, named ``into``, and its ``confidence``."""
-        return self.model.transform(self.vectorizer.transform(_with_terms(rows))).select(
-            *[name for name in rows.columns if name != "text"],
-            F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias(into),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
+    def predict(self, rows: DataFrame, into: str, key: str = "article_id") -> DataFrame:
+        """Replace ``text`` by the most probable label, named ``into``, and its ``confidence``. ``key`` is unique."""
+        numbers = range(len(self.labels))
+        evidence = (
+            lookup(rows.select(key, _each_term()), self.weights, "term", how="inner")
+            .groupBy(key)
+            .agg(F.array(*(F.sum(F.col("weights")[number]) for number in numbers)).alias("_scores"))
         )
+        scores = F.array(*(F.zeroifnull(F.col("_scores")[number]) + self.log_priors[number] for number in numbers))
+        best = F.array_max("_scores")
+        odds = F.aggregate("_scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+        label = F.element_at(F.lit(self.labels), F.array_position("_scores", best).cast("int"))
+        scored = rows.drop("text").join(evidence, key, "left").withColumn("_scores", scores)
+        return scored.withColumns({into: label, "confidence": 1 / odds}).drop("_scores")
 
 
-def _with_terms(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("terms", terms(F.col("text")))
+def _each_term() -> Column:
+    return F.explode(F.array_distinct(terms(F.col("text")))).alias("term")
 
 
-def _telling_terms(examples: DataFrame, label_sizes: list[int]) -> list[str]:
-    """The telling terms; with too few texts for any to be telling, the best of the others."""
-    n_texts = sum(label_sizes)
-    label_size = F.get(F.lit(label_sizes), "label")
-    share = F.sum("count") / n_texts
-    chi_square = F.try_divide(F.sum(F.pow("count", 2) / label_size) - n_texts * share * share, share * (1 - share))
+def _is_telling(counts: list[Column], label_sizes: list[int]) -> Column:
+    n_texts, n_with_term = sum(label_sizes), sum(counts)
+    share = n_with_term / n_texts
+    squares = sum(F.pow(count, 2) / size for count, size in zip(counts, label_sizes, strict=True))
+    chi_square = F.try_divide(squares - n_texts * share * share, share * (1 - share))
     freedom = len(label_sizes) - 1
-    telling = (F.sum("count") >= MIN_TEXTS) & (chi_square > freedom + MIN_DEVIATIONS * math.sqrt(2 * freedom))
-    best = (
-        examples.select("label", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term", "label")
-        .count()
-        .groupBy("term")
-        .agg(telling.alias("telling"), chi_square.alias("chi_square"))
-        .orderBy(F.desc("telling"), F.desc("chi_square"), "term")
-        .limit(MAX_TERMS)
-        .collect()
-    )
-    # A vocabulary cannot be empty; no text has the empty term.
-    return sorted([row.term for row in best if row.telling] or [row.term for row in best] or [""])
+    return (n_with_term >= MIN_TEXTS) & (chi_square > freedom + MIN_DEVIATIONS * math.sqrt(2 * freedom))

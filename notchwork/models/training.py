@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -12,46 +10,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.functions.scale import notch_of, on_scale
-from notchwork.models.binning import quantile_thresholds
 from notchwork.models.evaluation import accuracy_by, classification_report, confusion_matrix
 from notchwork.models.layout import FeatureLayout
 from notchwork.models.rating_model import RatingModel, model_kind
-from notchwork.models.search import DEFAULT_TRIALS, Trial, candidates, run_trials
+from notchwork.models.search import DEFAULT_TRIALS, TRIALS_PER_FIT, Trial, families, keep_best
 from notchwork.operators.split import DEFAULT_SEED
 from notchwork.sources.folders import materialize, report
 
+# Every task ships a full set of histograms, which fewer rows than this do not repay.
+MIN_TASK_ROWS = 16_000
 # MLlib holds about 4 KB per row with all text features, so this is about 1 GB per task.
 MAX_TASK_ROWS = 250_000
+# Up to this many tasks are kept small; beyond it they grow to their largest size first.
+SMALL_TASKS = 256
 
 
-@contextmanager
-def _trainer(
-    rows: DataFrame, layout: FeatureLayout, model_type: str, seed: int
-) -> Iterator[Callable[[Any], RatingModel]]:
-    """A function from parameters to a model trained on the labelled rows.
-
-    Examples are placed and ordered by a hash of their ids and features. Random draws follow that order,
-    so a task that is run again draws the same rows, and the model does not depend on how the input is
-    stored.
-    """
-    kind = model_kind(model_type)
+def _examples(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """The labelled rows as ``features``, ``notch`` and ``place``, a hash of their ids and features."""
     # Ids spread rows with equal features. Single precision hides the last digits of scaled features,
     # which depend on the order in which their means were added up.
     ids = [name for name, data_type in rows.dtypes if data_type in ("string", "bigint", "int")]
     place = F.xxhash64(*ids, F.col("features.values").cast("array<float>"))
-    examples = materialize(
+    return materialize(
         rows.where(on_scale(F.col("rating")))
         .withColumn("features", layout.features())
         .select("features", notch_of(F.col("rating")).alias("notch"), place.alias("place"))
     )
+
+
+def _placed(examples: DataFrame) -> DataFrame:
+    """The examples dealt out and ordered by ``place``, into as many tasks as their number alone calls for.
+
+    Random draws follow that order, so a task that is run again draws the same rows, and the model depends
+    neither on how the input is stored nor on the size of the cluster.
+    """
     n_rows = examples.count()
     if n_rows == 0:
         raise ValueError("There is no row with a rating on the scale to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(cores, math.ceil(n_rows / kind.min_task_rows)), math.ceil(n_rows / MAX_TASK_ROWS))
-    placed = examples.repartition(n_tasks, "place").sortWithinPartitions("place").drop("place")
-    with kind.classifier.trainer(placed, quantile_thresholds(examples, layout.size, n_rows)) as fit:
-        yield lambda params: RatingModel(model_type, params, layout, fit(params, seed))
+    n_tasks = max(min(SMALL_TASKS, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
+    return examples.repartition(n_tasks, "place").sortWithinPartitions("place")
 
 
 def train(
@@ -62,8 +59,10 @@ def train(
     seed: int = DEFAULT_SEED,
 ) -> RatingModel:
     """Train a model with the given parameters, or with its type's defaults."""
-    with _trainer(rows, layout, model_type, seed) as fit:
-        return fit(params or model_kind(model_type).params())
+    kind = model_kind(model_type)
+    params = params or kind.params()
+    classifier = kind.classifier.fit(_placed(_examples(rows, layout)), layout, params, seed)
+    return RatingModel(model_type, params, layout, classifier)
 
 
 def tune(
@@ -72,23 +71,22 @@ def tune(
     model_type: str = "random_forest",
     n_trials: int = DEFAULT_TRIALS,
     seed: int = DEFAULT_SEED,
+    trials_per_fit: int = TRIALS_PER_FIT,
 ) -> tuple[RatingModel, list[Trial]]:
-    """Search parameters on rows with a ``split``; returns the best model and all trials.
+    """Search parameters on rows with a ``split``; returns the best model, the earliest on a tie, and all trials.
 
-    Each trial fits all train rows and training is repeatable, so the best trial's model is the refit
-    with the best parameters. Without trials or without validation rows, the defaults are used.
+    Each trial's model is of all train rows and training is repeatable, so the best one is the refit with the
+    best parameters. Fewer ``trials_per_fit`` try more depths at a higher cost. Without trials or without
+    validation rows, the defaults are used.
     """
     training, validation = (rows.where(F.col("split") == name) for name in ("train", "validation"))
-    if n_trials == 0 or validation.isEmpty():
+    if n_trials == 0 or validation.where(on_scale(F.col("rating"))).isEmpty():
         return train(training, layout, model_type, seed=seed), []
-    settings = candidates(model_kind(model_type).params, n_trials, seed)
-    with _trainer(training, layout, model_type, seed) as fit:
-
-        def fit_and_score(params: Any) -> tuple[RatingModel, float]:
-            model = fit(params)
-            return model, accuracy_by(_as_judged(model.predict(validation))).first().accuracy
-
-        return run_trials(rows.sparkSession, settings, fit_and_score)
+    kind = model_kind(model_type)
+    tried = families(kind.params, n_trials, seed, trials_per_fit)
+    examples, held_out = _placed(_examples(training, layout)), _examples(validation, layout)
+    classifier, best, trials = keep_best(tried, kind.classifier.search(examples, held_out, layout, tried, seed))
+    return RatingModel(model_type, best.params, layout, classifier), trials
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,6 @@ from notchwork.plans import (
     ingest,
     models,
     news,
-    quick,
     ratings,
     run,
     streams,
@@ -39,7 +38,6 @@ JOB_MODULES = [
     streams,
     models,
     run,
-    quick,
 ]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -2,18 +2,28 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from notchwork.features.table import NUMERIC_FEATURES, NotFittedError
 from notchwork.functions.scale import RATING_SCALE
-from notchwork.plans import ingest, models, quick, run
+from notchwork.models import training
+from notchwork.models.dataset import RatingDataset
+from notchwork.models.forest import ForestParams
+from notchwork.plans import ingest, models, run
 from notchwork.sources.folders import Versions, read_json
+from notchwork.sources.tables import Tables
 from tests.onnx_fixture import write_word_model
 from tests.support import day, records, stated_rows
 
 CUTOFF = day("2024-07-01")
+SHORT_BOOSTING_SEARCH = partial(models.tune_boosted_trees, n_trials=3)
+BOOSTING_ON_MORE_ROWS, FOREST_ON_MORE_ROWS = partial(models.boosted_tree_ratings), partial(models.random_forest_ratings)
+SHORT_TRAINING = partial(models.train_rating_model, n_trials=3)
 
 
 @pytest.fixture(scope="module")
@@ -31,12 +41,14 @@ def rows_of(spark, small_data, medium_data):
     """A job's rows with its default settings. The jobs run side by side, as each keeps few cores busy."""
     folders = {
         models.boosted_tree_ratings: small_data,
-        quick.quick_boosting_search: small_data,
+        BOOSTING_ON_MORE_ROWS: medium_data,
+        FOREST_ON_MORE_ROWS: medium_data,
+        SHORT_BOOSTING_SEARCH: small_data,
         models.random_forest_ratings: small_data,
-        quick.quick_model_training: small_data,
+        SHORT_TRAINING: small_data,
         models.score_with_saved_model: small_data,
-        models.rating_probabilities: small_data,
-        models.rate_unrated_companies: small_data,
+        models.rating_probabilities: medium_data,
+        models.rate_unrated_companies: medium_data,
         models.feature_importance: small_data,
         models.out_of_time_backtest: medium_data,
     }
@@ -65,7 +77,7 @@ def test_the_whole_run_from_csv_files(spark, small_data, labelled, tmp_path):
     elsewhere = {name: f"{small_data}/{name}.parquet" for name in ("word_lists", "sentiment_logits")}
     settings = run.RunSettings(locations=elsewhere, n_trials=2)
     output = str(tmp_path / "out")
-    rows = records(run.credit_rating_run(spark, Versions(spark, str(tmp_path / "csv")).latest(), output, settings))
+    rows = records(run.credit_rating_run(spark, str(tmp_path / "csv/current"), output, settings))
 
     assert keys(rows) == keys(labelled)
     assert len(of_split(rows, "train")) == 8 * len(labelled) // 10
@@ -125,19 +137,41 @@ def test_default_models_rate_every_labelled_row_and_beat_guessing(rows_of, label
     assert beats_guessing(of_split(rows, "test"), of_split(rows, "train"))
 
 
+@pytest.mark.parametrize("job", [FOREST_ON_MORE_ROWS, BOOSTING_ON_MORE_ROWS])
+def test_default_models_are_closer_than_guessing_on_hundreds_of_test_rows(rows_of, job):
+    learned_from, held_out = (of_split(rows_of(job), name) for name in ("train", "test"))
+    commonest = Counter(row["rating"] for row in learned_from).most_common(1)[0][0]
+
+    def distance(one, other):
+        return abs(RATING_SCALE.index(one) - RATING_SCALE.index(other))
+
+    assert len(held_out) >= 200 and beats_guessing(held_out, learned_from)
+    by_guessing = sum(distance(row["rating"], commonest) for row in held_out)
+    assert sum(distance(row["rating"], row["predicted_rating"]) for row in held_out) < by_guessing
+
+
+def test_held_out_labels_do_not_reach_the_model(spark, small_data, monkeypatch):
+    monkeypatch.setattr(training, "families", lambda *_: [[ForestParams(n_trees=10, max_depth=4)]])
+    dataset = RatingDataset.build(Tables(spark, small_data))
+    # The held-out labels are falsified on purpose.
+    falsified = dataset.labelled.withColumn("rating", F.when(F.col("split") == "train", F.col("rating")).otherwise("D"))
+    honest, misled = (training.tune(rows, dataset.layout)[0] for rows in (dataset.labelled, falsified))
+    assert honest.classifier.nodes.equals(misled.classifier.nodes)
+
+
 def test_search_and_training_agree_and_every_trial_is_recorded(spark, small_data, rows_of, labelled, tmp_path):
-    (best,) = records(quick.quick_forest_search(spark, small_data, str(tmp_path)))
+    (best,) = records(models.tune_random_forest(spark, small_data, str(tmp_path), n_trials=3))
     trials = read_json(spark, f"{Versions(spark, str(tmp_path)).latest()}/report.json")["trials"]
     assert best.pop("n_trials") == len(trials) == 3
     assert best["n_validation"] == 9 * len(labelled) // 10 - 8 * len(labelled) // 10
 
-    (trained,) = rows_of(quick.quick_model_training)
+    (trained,) = rows_of(SHORT_TRAINING)
     assert best.items() <= trained.items()
     assert len(set(trained["top_features"])) == 10
 
 
 def test_the_boosting_search_does_at_least_as_well_as_the_defaults(rows_of):
-    (best,) = rows_of(quick.quick_boosting_search)
+    (best,) = rows_of(SHORT_BOOSTING_SEARCH)
     by_default = of_split(rows_of(models.boosted_tree_ratings), "validation")
     assert (best["model_type"], best["n_trials"], best["n_validation"]) == ("boosted_trees", 3, len(by_default))
     assert best["val_score"] >= sum(row["predicted_rating"] == row["rating"] for row in by_default) / len(by_default)
@@ -156,14 +190,20 @@ def newest_lines(base_rows):
     return {row["company_id"]: row["metric_line"] for row in in_order}
 
 
-def test_probabilities_are_those_of_each_companys_newest_filing(rows_of, base_rows):
-    rows = rows_of(models.rating_probabilities)
+def test_probabilities_are_those_of_each_companys_newest_filing(rows_of, medium_data):
+    rows, base_rows = rows_of(models.rating_probabilities), stated_rows(medium_data, "combine_company_data")
+    rated = {row["company_id"]: row["rating"] for row in base_rows if row["rating"] in RATING_SCALE}
+    n_right = sum(row["is_predicted"] and row["rating"] == rated.get(row["company_id"]) for row in rows)
+    assert len(rated) >= 200 and n_right > max(Counter(rated.values()).values())
     assert keys(rows) == dict.fromkeys(newest_lines(base_rows).items(), len(RATING_SCALE))
     assert keys(row for row in rows if row["is_predicted"]) == Counter(newest_lines(base_rows).items())
 
 
-def test_every_unrated_company_gets_a_rating(rows_of, base_rows):
-    rows = rows_of(models.rate_unrated_companies)
+def test_every_unrated_company_gets_a_rating_that_worsens_with_debt(rows_of, medium_data):
+    rows, base_rows = rows_of(models.rate_unrated_companies), stated_rows(medium_data, "combine_company_data")
+    debt = {row["metric_line"]: row["debt_ratio"] for row in base_rows}
+    pairs = np.array([(debt[row["metric_line"]], RATING_SCALE.index(row["original_rating"])) for row in rows], float)
+    assert np.corrcoef(pairs[np.isfinite(pairs[:, 0])].T)[0, 1] > 0
     unrated = newest_lines(row for row in base_rows if row["rating"] not in RATING_SCALE)
     assert unrated and keys(rows) == Counter(unrated.items())
     assert all(row["calibrated_rating"] in RATING_SCALE and 0 < row["confidence"] <= 1 for row in rows)

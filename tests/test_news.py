@@ -143,7 +143,7 @@ def test_learned_classifiers_beat_the_commonest_label_on_later_articles(spark, m
 def test_text_classifier_copes_with_blank_texts_and_a_single_label(spark):
     examples = local_table(spark, [("up", "gain"), ("down", "loss"), ("down", "")], "label string, text string")
     texts = local_table(spark, [(text, text) for text in ("GAIN!", "loss", "")], "name string, text string")
-    guessed = TextClassifier.fit(examples).predict(texts, "guess")
+    guessed = TextClassifier.fit(examples).predict(texts, "guess", key="name")
     assert dict(guessed.select("name", "guess").collect()) == {"GAIN!": "up", "loss": "down", "": "down"}
-    only_up = TextClassifier.fit(examples.where("label = 'up'")).predict(texts, "guess")
+    only_up = TextClassifier.fit(examples.where("label = 'up'")).predict(texts, "guess", key="name")
     assert set(only_up.select("guess", "confidence").collect()) == {("up", 1.0)}
