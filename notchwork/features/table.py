@@ -42,8 +42,12 @@ class FeatureInputs:
 
     @classmethod
     def build(cls, tables: Tables) -> FeatureInputs:
-        """Sort the filings and read the texts once; fitting and transforming share the results."""
-        ratings, news, filings = tables.credit_ratings, tables.news_articles, tables.financial_metrics
+        """Sort the filings and read the texts once; fitting and transforming share the results.
+
+        Ratings and news may be absent, as for new companies that are to be scored.
+        """
+        ratings, news = tables.read_or_empty("credit_ratings"), tables.read_or_empty("news_articles")
+        filings = tables.financial_metrics
         details = (
             companies(tables.company_profiles, *CATEGORIES, *PROFILE_FEATURES)
             .withColumns({name: F.col(name).cast("double") for name in PROFILE_FEATURES})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from notchwork.sources.folders import local_table
 # A sketch for this many terms has 2**20 slots and errs by at most 3.5 / 2**20 of all occurrences. A term
 # that it leaves out occurs at most twice as often as that, which is still less than one in 100,000.
 TRACKED_TERMS = 600_000
-# Task sketches are merged in two levels, so that no task has to merge those of all others.
-MERGE_GROUPS = 1024
+# Task sketches are merged in levels, so that no task merges more than this many.
+FAN_IN = 32
 
 
 def frequent_terms(news: DataFrame, word_lists: DataFrame, n_terms: int = 1000) -> DataFrame:
@@ -22,16 +24,19 @@ def frequent_terms(news: DataFrame, word_lists: DataFrame, n_terms: int = 1000)
     occurrences = without_stop_words(found, word_lists)
 
     tracked = F.lit(TRACKED_TERMS)
-    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
-    best = (
-        occurrences.groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+    level = F.floor(F.col("group") / FAN_IN).alias("group")
+    sketches = (
+        occurrences.withColumn("group", F.spark_partition_id())
+        .groupBy(level)
         .agg(F.call_function("approx_top_k_accumulate", "term", tracked).alias("sketch"))
-        # Grouped, because the ungrouped form fails in a task that gets no sketch.
-        .groupBy(F.lit("all"))
-        .agg(merged.alias("sketch"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(n_terms))))
-        .collect()
     )
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
+    n_groups = math.ceil(news.rdd.getNumPartitions() / FAN_IN)
+    while n_groups > FAN_IN:
+        sketches, n_groups = sketches.groupBy(level).agg(merged), math.ceil(n_groups / FAN_IN)
+    # Grouped, because the ungrouped form fails in a task that gets no sketch.
+    whole = sketches.groupBy(F.lit("all")).agg(merged)
+    best = whole.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(n_terms)))).collect()
     top = local_table(news.sparkSession, best, "term string, est_count bigint")
     if len(best) == n_terms:
         return top

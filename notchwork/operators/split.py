@@ -6,16 +6,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notchwork.sources.folders import local_table
-
 DEFAULT_SEED = 42
 # At most 2**16 bucket sizes are collected and broadcast.
-MAX_BUCKET_BITS = 16
+BUCKET_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -52,20 +51,18 @@ def split_exactly(
     on how the rows are stored. The hash's leading bits give evenly filled buckets: each is numbered
     on its own and moved up by the rows in the buckets before it.
     """
-    spark = rows.sparkSession
-    bits = min((16 * spark.sparkContext.defaultParallelism).bit_length(), MAX_BUCKET_BITS)
     draw = F.xxhash64(F.lit(seed), *keys)
-    bucketed = rows.withColumn("_bucket", F.shiftright(draw, 64 - bits))
+    bucketed = rows.withColumn("_bucket", F.shiftright(draw, 64 - BUCKET_BITS))
 
-    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    offsets = local_table(spark, starts, "_bucket bigint, _rows_before bigint")
+    buckets, sizes = bucketed.groupBy("_bucket").count().toArrow().sort_by("_bucket").columns
+    starts = pa.table({"_bucket": buckets, "_rows_before": pc.subtract(pc.cumulative_sum(sizes), sizes)})
+    offsets = rows.sparkSession.createDataFrame(starts.combine_chunks())
 
     in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(draw, *keys))
     return (
         bucketed.join(F.broadcast(offsets), "_bucket")
         .withColumn("position", F.col("_rows_before") + in_bucket)
-        .withColumn("split", shares.name_at(F.col("position"), sum(sizes.values())))
+        .withColumn("split", shares.name_at(F.col("position"), pc.sum(sizes, min_count=0).as_py()))
         .drop("_bucket", "_rows_before")
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from notchwork.features import base
 from notchwork.features.categories import CATEGORIES, CODE_FEATURES, CategoryCodes, category_values, unseen_values
 from notchwork.operators.split import DEFAULT_SEED, split_exactly
 from notchwork.plans.periods import DEFAULT_CUTOFF, before, since
+from notchwork.session import concurrently
 from notchwork.sources.folders import publish, write_table
 from notchwork.sources.register import companies
 from notchwork.sources.tables import Tables
@@ -17,15 +20,13 @@ from notchwork.sources.tables import Tables
 def combine_company_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join profile, news count and current rating to every filing: the base table of the models.
 
-    With an ``output`` folder it is written there, beside its companies' articles keyed by company.
+    It is written to ``output``, beside its companies' articles keyed by company.
     """
     tables = Tables(spark, data_dir)
     data = base.combine(tables.company_profiles, tables.news_articles, tables.credit_ratings, tables.financial_metrics)
-    if output is None:
-        return data.rows
     with publish(spark, output, "company_data") as folder:
-        write_table(data.articles, f"{folder}/articles")
-        return write_table(data.rows, f"{folder}/rows")
+        writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in data._asdict().items())
+        return base.CompanyData(*concurrently(spark, *writes)).rows
 
 
 def latest_company_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
