@@ -8,7 +8,3 @@ They share these rules, unless a docstring says more:
 * An operator that adds columns keeps all others, whatever their names. An input column that has the
   name of an added one is replaced.
 """
-
-from notchwork.session import ship_with_tasks
-
-ship_with_tasks(__name__)

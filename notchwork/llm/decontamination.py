@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.llm.columns import attach, document_key, indices, let, lower_ascii, spare_name, text_or_empty, with_text
-from notchwork.llm.scratch import store
+from notchwork.llm.scratch import keeping_only_its_result, store
 from notchwork.operators.groups import union_all
 from notchwork.operators.joins import lookup
 
@@ -41,6 +41,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     )
 
 
+@keeping_only_its_result
 def find_overlaps(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -61,7 +62,7 @@ def find_overlaps(
 
     places = F.sequence("start", F.col("start") + F.size("window") - 1)
     verified = lookup(suspects, windows, "window", how="inner")
-    return store(verified.groupBy("key").agg(all_of(places).alias("hit_words"), all_of(F.col("items")).alias("items")))
+    return verified.groupBy("key").agg(all_of(places).alias("hit_words"), all_of(F.col("items")).alias("items"))
 
 
 def report(documents: DataFrame, overlaps: DataFrame) -> DataFrame:

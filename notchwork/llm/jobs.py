@@ -104,3 +104,19 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder)
     groups = near_duplicates.find_groups(documents, near_duplicates.Likeness(shingle_words=3, similarity=0.85))
     return near_duplicates.report(documents, groups).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        main_texts,
+        quality_verdicts,
+        near_duplicate_groups,
+        repeated_passages,
+        benchmark_overlap,
+        katz_scores,
+        word_piece_counts,
+        packed_pieces,
+        token_file_contents,
+    )
+}

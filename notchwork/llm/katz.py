@@ -40,6 +40,7 @@ MAX_PARTITIONS = 6
 _MAX_COMMON_PAIRS = 4096
 _TRIGRAMS, _CONTEXTS = "trigrams", "contexts"
 _SHARD = "shard long, packet binary"
+_QUESTIONS = f"{_SHARD}, table string, block long"
 
 
 @dataclass(frozen=True)
@@ -144,9 +145,8 @@ class KatzModel:
             shards = union_all(
                 self._shards(table, partition).withColumn("table", F.lit(table)) for table in (_TRIGRAMS, _CONTEXTS)
             ).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-            questions = _each_row(
-                blocks.select("block", "packet"), partial(_ask, layout, partition), f"{_SHARD}, table string, block long"
-            ).withColumn("copy", F.pmod(F.hash("block"), F.lit(n_copies)))
+            asked = _each_row(blocks.select("block", "packet"), partial(_ask, layout, partition), _QUESTIONS)
+            questions = asked.withColumn("copy", F.pmod(F.hash("block"), F.lit(n_copies)))
             answers = questions.groupBy(address).cogroup(shards.groupBy(address))
             answers = answers.applyInArrow(_answer, "block long, table string, shard long, packet binary")
             scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
@@ -184,7 +184,8 @@ def _fit_blocks(blocks: DataFrame, vocabulary: DataFrame, folder: str | None, sh
 
     def count(partition: int) -> DataFrame:
         counts = _each_row(blocks.select("packet"), partial(_count_in_block, layout, partition), _SHARD)
-        shards = counts.groupBy("shard").applyInArrow(lambda rows: _sum_counts(layout, rows), f"{_SHARD}, tallies array<long>")
+        per_shard = counts.groupBy("shard")
+        shards = per_shard.applyInArrow(lambda rows: _sum_counts(layout, rows), f"{_SHARD}, tallies array<long>")
         return store(shards, f"{folder}/{_TRIGRAMS}/partition={partition}")
 
     trigrams = union_all(map(count, range(layout.n_partitions)))
@@ -233,7 +234,8 @@ def _plan_layout(blocks: DataFrame, n_tokens: int, shard_tokens: int) -> Layout:
         .take(_MAX_COMMON_PAIRS)
     )
     n_partitions = min(MAX_PARTITIONS, 1 + n_tokens // (4 * shard_tokens))
-    n_shards = max(blocks.sparkSession.sparkContext.defaultParallelism, math.ceil(n_tokens / n_partitions / shard_tokens))
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(cores, math.ceil(n_tokens / n_partitions / shard_tokens))
     return Layout(n_partitions, n_shards, list(np.array(sorted(pair[:2] for pair in pairs), np.int64).reshape(-1, 2).T))
 
 
@@ -250,7 +252,8 @@ def _sum_counts(layout: Layout, packets: pa.Table) -> pa.Table:
     shard = sum_by(trigrams, counts)
     *pairs, pair_counts = sum_by(shard[:2], shard[3])
     whole_pairs = pair_counts[layout.common_pair_number(pairs) == 0]
-    tallies = [counts_of_counts(whole_pairs), counts_of_counts(shard[3]), *look_up(layout.common_pairs, pairs, pair_counts)]
+    (of_common_pairs,) = look_up(layout.common_pairs, pairs, pair_counts)
+    tallies = [counts_of_counts(whole_pairs), counts_of_counts(shard[3]), of_common_pairs]
     return pa.table({"shard": packets["shard"][:1], "packet": [pack(*shard)], "tallies": [np.concatenate(tallies)]})
 
 

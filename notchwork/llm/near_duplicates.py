@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from notchwork.llm import lsh_forest, minhash
 from notchwork.llm.columns import attach, document_key, let, spare_name, text_or_empty
 from notchwork.llm.components import connected_components
-from notchwork.llm.scratch import store
+from notchwork.llm.scratch import keeping_only_its_result, store
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,7 @@ class Likeness:
         return part.cast("long") * ratio.denominator >= whole.cast("long") * ratio.numerator
 
 
+@keeping_only_its_result
 def find_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each document ``key``: its ``doc_id``, ``n_shingles`` and the ``group`` of all that it reaches by links.
 
@@ -63,7 +64,7 @@ def find_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
 
     groups = store(_with_group(nodes.select("digest", "node"), stars).drop("node"))
     members = sketches.select("key", "doc_id", "n_shingles", "digest").join(groups, "digest", "left")
-    return store(members.drop("digest").distinct())
+    return members.drop("digest").distinct()
 
 
 def report(documents: DataFrame, groups: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ class Pattern(NamedTuple):
         return sum(length * count for length, count in self.pieces.items())
 
 
-def pack(documents: DataFrame, encoder: Encoder, capacity: int = CAPACITY, max_padding: float = MAX_PADDING) -> DataFrame:
+def pack(
+    documents: DataFrame, encoder: Encoder, capacity: int = CAPACITY, max_padding: float = MAX_PADDING
+) -> DataFrame:
     """One row per piece of a document; each of its ids lies in exactly one piece.
 
     A piece has ``doc_id``, ``start`` (in the document), ``length``, ``doc_tokens``, ``sequence_id``, ``offset``
@@ -183,7 +185,8 @@ def _rank_within_length(pieces: DataFrame, n_salts: int) -> DataFrame:
 def _cut_at_sequence_ends(placed: DataFrame, capacity: int) -> DataFrame:
     length, skipped = F.col("length"), F.col("skipped")
     room = capacity - F.col("position") % capacity
-    parts = placed.withColumn("skipped", F.explode(F.when(length > room, F.array(F.lit(0), room)).otherwise(F.lit([0]))))
+    part_starts = F.when(length > room, F.array(F.lit(0), room)).otherwise(F.lit([0]))
+    parts = placed.withColumn("skipped", F.explode(part_starts))
     sequence_id, offset = _divide(F.col("position") + skipped, F.lit(capacity))
     part_length = F.least(length - skipped, capacity - offset)
     return parts.select(

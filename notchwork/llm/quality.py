@@ -89,7 +89,8 @@ def fit_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     quartiles = store(quantiles.quantiles(at_each_level, ["key"], {"lower": 0.25, "upper": 0.75}))
     levels = store(sketches.select("lang", "source", "signal").distinct())
     for level in keys:
-        levels = attach(levels, key_at(level), quartiles.select("key", F.struct("count", "lower", "upper").alias(level)))
+        named = quartiles.select("key", F.struct("count", "lower", "upper").alias(level))
+        levels = attach(levels, key_at(level), named)
     usual = F.coalesce(if_large("group"), if_large("language"), "corpus")
     least = _as_map({name: F.lit(float(value)) for name, value in rules.least_spread.items()})[F.col("signal")]
     reach = rules.spreads * F.greatest(usual["upper"] - usual["lower"], least)

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from notchwork.llm.arrays import borders, changes, chunks, ranges, raw_bytes
 from notchwork.llm.columns import KEY_TYPE, attach, document_key, indices, let, spare_name, text_or_empty, with_text
-from notchwork.llm.scratch import store
+from notchwork.llm.scratch import keeping_only_its_result, store
 from notchwork.llm.suffix_sort import SuffixSorter, windows
-from notchwork.operators.joins import lookup
 
 MIN_BYTES = 200
 SHARD_BYTES = 4 * 2**20
@@ -37,6 +36,7 @@ _RUNS = "array<struct<start: int, n_windows: int, anchor: long, content: long, a
 _SPANS = "array<struct<start: int, end: int>>"
 
 
+@keeping_only_its_result
 def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """For the ``key`` of each document with repeats, its maximal ``spans`` of repeated UTF-8 bytes, in order.
 
@@ -66,7 +66,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes:
     span = F.struct(F.col("start") + F.col("first"), F.col("start") + F.col("last") + min_bytes)
     per_document = runs.join(store(repeated), ["anchor", "content"]).groupBy("key")
     spans = per_document.agg(F.sort_array(F.collect_set(span)).cast(_SPANS).alias("spans"))
-    return store(spans.withColumn("spans", let(F.col("spans"), _merged)))
+    return spans.withColumn("spans", let(F.col("spans"), _merged))
 
 
 def report(documents: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -171,13 +171,13 @@ def _distinct_runs(runs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFra
     # Aggregates of plain numbers are hashed rather than sorted, and all four see the same first row.
     place = [F.first(name).alias(name.removeprefix("key.")) for name in ("key.id", "key.text", "start", "n_windows")]
     distinct = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), *place)
-    distinct = distinct.withColumn("key", F.struct("id", "text")).drop("id", "text")
+    distinct = store(distinct.withColumn("key", F.struct("id", "text")).drop("id", "text"))
     # Once a bucket is split, a run may go to as many parts as it has windows.
     size = F.col("n_windows").cast("long") + min_bytes
     n_parts = F.ceil(F.sum(size * F.col("n_windows")) / shard_bytes)
     buckets = distinct.groupBy("anchor").agg(F.sum(size).alias("size"), n_parts.alias("n_parts"))
     crowded = buckets.where(F.col("size") > shard_bytes).drop("size")
-    return store(lookup(distinct, crowded, "anchor"))
+    return distinct.join(store(crowded), "anchor", "left")
 
 
 def _with_bytes(distinct: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -14,15 +18,18 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 _INPUT_BYTES_PER_FILE = 8 * 2**20
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write the rows to a new folder, by default one that lasts until the program ends, and read them back.
+    """Write the rows to a new folder, by default a temporary one, and read them back.
 
     The shuffle files behind the rows are released at once, so a chain of steps needs the disk of
     its largest step rather than of all of them.
     """
     spark = rows.sparkSession
-    folder = folder or temporary_folder(spark)
+    if folder is None:
+        folder = f"{_workspace.get()}/{uuid.uuid4().hex}" if _workspace.get() else temporary_folder(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -39,6 +46,22 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         yield store(rows, folder)
 
 
+def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a table store its result, and then remove the temporary tables that it made on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        with scratch_folder(rows.sparkSession) as folder:
+            outer = _workspace.set(folder)
+            try:
+                result = operator(rows, *args, **kwargs)
+            finally:
+                _workspace.reset(outer)
+            return store(result)
+
+    return run
+
+
 def _most_files(rows: DataFrame) -> int:
     """Shuffles are sized for the corpus; a table made from far less is not to be written as that many tiny files."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

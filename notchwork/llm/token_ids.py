@@ -57,6 +57,8 @@ class Encoder:
         return np.insert(data.view(ID_TYPE), edges[1:], self.end_id), np.diff(edges) + 1
 
     def _directly(self, texts: pa.Array) -> pa.Array:
+        # A task has one core; left alone, the tokenizer would start a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         ids, lengths = [np.empty(0, ID_TYPE)], []
         for start in range(0, len(strings), _WORDS_PER_CALL):

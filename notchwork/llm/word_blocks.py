@@ -71,7 +71,8 @@ def encode(documents: DataFrame, training: Column, vocabulary: DataFrame | None
             vocabulary = _rank_words(local)
         words = local.select("block", F.posexplode("words").alias("place", "word"))
         place_and_number = F.shiftleft(F.col("place").cast("long"), _NUMBER_BITS) + F.coalesce("number", F.lit(UNKNOWN))
-        numbers = lookup(words, vocabulary, "word").groupBy("block").agg(F.collect_list(place_and_number).alias("numbers"))
+        per_block = lookup(words, vocabulary, "word").groupBy("block")
+        numbers = per_block.agg(F.collect_list(place_and_number).alias("numbers"))
         packet = F.arrow_udf(_renumber, "binary")("packet", F.coalesce("numbers", F.array()))
         blocks = local.drop("words", "counts").join(store(numbers), "block", "left")
         return store(blocks.withColumn("packet", packet).drop("numbers")), vocabulary

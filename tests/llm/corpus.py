@@ -19,7 +19,7 @@ WORKING_NAMES = (
     "block packet shard training part draw rank position a.b"
 ).split()
 
-_WORDS = [first + second for first in ("ka", "lo", "mi", "ré", "su", "ta", "ve", "zo") for second in map(str, range(400))]
+_WORDS = [f"{syllable}{number}" for syllable in "ka lo mi ré su ta ve zo".split() for number in range(400)]
 
 
 def prose(seed: int, n_words: int, n_distinct: int = len(_WORDS)) -> str:

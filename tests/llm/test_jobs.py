@@ -27,8 +27,8 @@ def texts_in(folder):
 
 def ids_in(folder, name, end_id):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encoded = {doc_id: tokenizer.encode(text, add_special_tokens=False).ids for doc_id, text in texts_in(folder).items()}
-    return {doc_id: np.array([*ids, end_id], "<u4") for doc_id, ids in encoded.items()}
+    encoded = {doc_id: tokenizer.encode(text, add_special_tokens=False) for doc_id, text in texts_in(folder).items()}
+    return {doc_id: np.array([*each.ids, end_id], "<u4") for doc_id, each in encoded.items()}
 
 
 def test_katz_scores_beat_word_frequencies_on_held_out_texts(spark, small_data):

@@ -21,7 +21,8 @@ def assert_like_all_pairs(given, likeness):
     for row, members in zip(rows, expected, strict=True):
         smallest = min({rows[member]["doc_id"] for member in members} - {None}, default=None)
         n_shingles = len(brute_force.shingles(row["text"], likeness.shingle_words))
-        assert (row["n_shingles"], row["component_id"], row["kept"]) == (n_shingles, smallest, row["doc_id"] == smallest)
+        assert (row["n_shingles"], row["component_id"]) == (n_shingles, smallest)
+        assert row["kept"] == (row["doc_id"] == smallest)
     return groups, rows
 
 

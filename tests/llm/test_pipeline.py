@@ -26,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, odd, folder):
     def ids(stage):
         return bag(after[stage], "doc_id")
 
-    assert set(bag(records(odd), "doc_id") - ids("quality_rules")) == {(each,) for each in (None, 1, 2, 3, 8, 9, 10, 11)}
+    rejected = bag(records(odd), "doc_id") - ids("quality_rules")
+    assert {doc_id for (doc_id,) in rejected} == {None, 1, 2, 3, 8, 9, 10, 11}
     assert ids("quality_rules") - ids("minhash_near_dedup") == {(4,): 1, (5,): 1, (6,): 1}
     assert ids("suffix_array_dedup") == ids("minhash_near_dedup")
     changed = bag(after["suffix_array_dedup"], "doc_id", "text") - bag(after["minhash_near_dedup"], "doc_id", "text")

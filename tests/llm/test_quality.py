@@ -46,7 +46,7 @@ def test_limits_follow_the_group_and_small_groups_follow_their_language(spark):
         ("en", None, long_words): ["word_length"],
         (None, None, table_like): ["symbols_per_word"],
     }
-    rows = [(number, make(number), lang, source, 0) for number, (lang, source, make) in enumerate([*exceptions, *usual])]
+    rows = [(nth, make(nth), lang, source, 0) for nth, (lang, source, make) in enumerate([*exceptions, *usual])]
     judged = by_key(quality.judge(quality.measure(local_table(spark, rows, SCHEMA))), "doc_id")
     assert [judged[number]["unusual"] for number in range(len(rows))] == [*exceptions.values(), *[[]] * len(usual)]
     assert all(row["kept"] == (not row["unusual"]) for row in judged.values())

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,7 +12,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, result_rows, with_working_names
 from tests.support import by_key
 
-REPETITIVE = st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff\0a", b"abaab"]), st.integers(1, 150)), max_size=5)
+UNITS = st.sampled_from([b"\0", b"a", b"ab", b"\xff\0a", b"abaab"])
+REPETITIVE = st.lists(st.tuples(UNITS, st.integers(1, 150)), max_size=5)
 
 
 def assert_like_brute_force(rows, min_bytes, **options):

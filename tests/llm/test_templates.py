@@ -16,7 +16,8 @@ SCHEMA = "page_id long, url string, html string"
     [
         ("", ""),
         ("bare \n\t text", "bare text"),
-        ("<p>a &amp;amp; b &#233;&eacute; &lt;i&gt;<p>un<b>broken</b> <i>word</i><br>next", "a &amp; b éé <i>\nunbroken word\nnext"),
+        ("<p>a &amp;amp; b &#233;&eacute; &lt;i&gt;", "a &amp; b éé <i>"),
+        ("<p>open<p>un<b>broken</b> <i>word</i><br>next", "open\nunbroken word\nnext"),
         ('<title>t</title><script>var p="</p>"</script><style>p{}</style><!-- <p>c --><p>x', "x"),
         ("<header>h</header><nav>n</nav><p>x</p><aside>a</aside><form>f<input></form><footer>f", "x"),
         ('<div>lead</div><article><h1>T</h1><div class="ad-slot">buy</div><p>x</article><p>tail', "T\nx"),
@@ -25,7 +26,7 @@ SCHEMA = "page_id long, url string, html string"
         ('<form><div class="sidebar-layout"><main><p>x</p></main></div></form>', "x"),
         ('<div class="has-sidebar download"><p>x <span class="comment">y</span></div>', "x y"),
         ('<div hidden><p>a</p></div><p style="display: none">b<p>x', "x"),
-        ('<ul><li><a href="/">Home</a><li><a href="/a">About</a></ul><p>see <a href="/b">this</a> page', "see this page"),
+        ('<ul><li><a href="/">Home</a></ul><p>see <a href="/b">this</a> page', "see this page"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b><![bad]><h2>d</h3>e", "a\nb\nc\nd\ne"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
     ],
