@@ -7,10 +7,12 @@ returns the columns that it was given, extra ones included, and no rows give no
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from notchwork.llm import decontamination, jobs, near_duplicates, quality, repeats
-from notchwork.llm.scratch import store
+from notchwork.llm.scratch import keeping_only_its_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder that also holds the ``benchmark``."""
     rows = jobs.read(spark, sf_dir)
     for _, stage in STAGES:
-        rows = store(stage(spark, rows, sf_dir))
+        rows = keeping_only_its_result(partial(stage, spark))(rows, sf_dir)
     return rows
