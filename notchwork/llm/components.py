@@ -1,7 +1,7 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
-The number of rounds grows with the logarithm of a component's size, also for long chains. Links are grouped
-by their larger end and a component gathers at its smallest node, so a hub with very many links is no burden.
+The number of rounds grows with the logarithm of a component's size, also for long chains. A node's
+neighbours are only ever reduced to their minimum, so a hub with very many links is no burden.
 """
 
 from __future__ import annotations
@@ -18,18 +18,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node has no link of its own. The result can be joined by further links and passed in again.
     """
     while True:
-        distinct = links.select("high", "low").repartition("high").distinct()
-        links = store(distinct.withColumn("smallest", F.min("low").over(Window.partitionBy("high"))))
+        links = store(links.select("high", "low").distinct())
+        smallest = store(links.groupBy("high").agg(F.min("low").alias("smallest")))
         is_smallest = F.col("low") == F.col("smallest")
         # Small star: a node's other smaller neighbours are linked to its smallest.
-        moved = links.select(
+        moved = links.join(smallest, "high", "left").select(
             F.when(is_smallest, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("smallest").alias("low"),
             (~is_smallest).alias("has_moved"),
         )
         # Large star: links to a node pass on to that node's smallest neighbour.
-        onward = links.where(is_smallest).select(F.col("high").alias("low"), F.col("smallest").alias("onward"))
-        passed = moved.join(onward, "low", "left")
+        passed = moved.join(smallest.toDF("low", "onward"), "low", "left")
         if passed.where("has_moved OR onward IS NOT NULL").count() == 0:
-            return links.select("high", "low")
+            return links
         links = passed.select("high", F.coalesce("onward", "low").alias("low"))
