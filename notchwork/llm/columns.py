@@ -65,12 +65,13 @@ def attach(rows: DataFrame, key: Column, details: DataFrame) -> DataFrame:
     return _spread_out(joined.drop(own), found, without="key")
 
 
-def with_text(documents: DataFrame, text: Column) -> DataFrame:
-    """Replace the text, and bring ``n_chars`` up to date where the table has it."""
-    edited = documents.withColumn("text", text)
+def with_text(documents: DataFrame, text: Column, where: Column) -> DataFrame:
+    """Replace the text of the chosen rows, and bring their ``n_chars`` up to date if the table has that column."""
+    edited = documents.withColumn("text", F.when(where, text).otherwise(F.col("text")))
     if "n_chars" not in documents.columns:
         return edited
-    return edited.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars").try_cast("long")))
+    length = F.length("text").cast(documents.schema["n_chars"].dataType)
+    return edited.withColumn("n_chars", F.when(where, length).otherwise(F.col("n_chars")))
 
 
 def _spread_out(rows: DataFrame, struct: str, without: str | None = None) -> DataFrame:

@@ -95,8 +95,7 @@ def remove_spans(documents: DataFrame, overlaps: DataFrame) -> DataFrame:
 
     opening = F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0)
     rest = let(F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0), without_hits)
-    cleaned = F.when(F.col(hits).isNull(), F.col("text")).otherwise(F.concat(opening, rest))
-    return with_text(marked, cleaned).drop(hits)
+    return with_text(marked, F.concat(opening, rest), where=F.col(hits).isNotNull()).drop(hits)
 
 
 def _words() -> Column:

@@ -57,6 +57,7 @@ def pack(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     pieces = store(_cut_into_pieces(documents, encoder, capacity))
+    # The histogram and the table of slots have at most ``capacity`` rows.
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = local_table(
         documents.sparkSession,

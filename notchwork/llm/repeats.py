@@ -92,8 +92,8 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
         widened = F.transform(spans, lambda span: F.struct(to_border(span["start"], -1), to_border(span["end"], 1)))
         return let(widened.cast(_SPANS), lambda cuts: _outside(data, cuts))
 
-    cleaned = F.when(spans.isNull(), F.col("text")).otherwise(let(_bytes(), whole_characters_outside))
-    return with_text(marked, cleaned).where(spans.isNull() | F.col("text").rlike(r"\S")).drop(name)
+    cleaned = with_text(marked, let(_bytes(), whole_characters_outside), where=spans.isNotNull())
+    return cleaned.where(spans.isNull() | F.col("text").rlike(r"\S")).drop(name)
 
 
 def _bytes() -> Column:
