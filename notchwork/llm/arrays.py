@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 CHUNK_BYTES = 4 * 2**20
 
@@ -24,11 +25,19 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def fingerprint(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of the given integer columns."""
-    hashes = mix(first)
+    """A 64-bit hash of each row of the given columns of 64-bit integers."""
+    hashes = first.astype(np.uint64)
     for column in others:
-        hashes = mix(hashes + column.astype(np.uint64))
-    return hashes
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += column.view(np.uint64)
+    return mix(hashes)
+
+
+def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """The same as ``%``, several times faster, because numpy vectorises division by a constant."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)
 
 
 def borders(lengths: np.ndarray) -> np.ndarray:
@@ -73,6 +82,12 @@ def cut_bytes(data: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string or binary value."""
+    encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 class Words(NamedTuple):
     """The words of several texts: the distinct ones, each word's place among those, and how many each text has."""
 

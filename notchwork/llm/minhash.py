@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from notchwork.llm.arrays import borders, changes, chunks, mix, ranges, split_words
+from notchwork.llm.arrays import borders, changes, chunks, hashes_of, mix, ranges, split_words
 
 VALUE_BYTES = 2
 
@@ -59,12 +59,10 @@ def sketch(text: Column, shingle_words: int, n_values: int) -> Column:
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     for chunk in chunks(texts):
         words = split_words(pc.ascii_lower(texts[chunk]))
-        distinct = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         # Zeros after each text complete the one shingle of a short text.
         starts = borders(words.per_text + shingle_words)
         padded = np.zeros(starts[-1], np.uint64)
-        padded[ranges(starts[:-1], words.per_text)] = word_hashes[words.codes]
+        padded[ranges(starts[:-1], words.per_text)] = hashes_of(words.distinct)[words.codes]
         hashes = padded
         for step in range(1, shingle_words):
             hashes = mix(hashes[:-1]) + padded[step:]

@@ -13,14 +13,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from notchwork.llm.arrays import borders, cut_bytes, raw_bytes
+from notchwork.llm.arrays import borders, cut_bytes, hashes_of, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 32 * 2**20
+MAX_REMEMBERED_BYTES = 64 * 2**20
 
-_WORDS_PER_CALL = 1000
+# The results of a small call stay in the processor's cache.
+_WORDS_PER_CALL = 50
 # UTF-8 lead bytes of the white space characters beyond ASCII.
 _MAY_BEGIN_SPACE = b"\xc2\xe1\xe2\xe3"
 # A text with every kind of border at which texts are cut.
@@ -46,7 +48,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self.end_id = end_id
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._memory = _Memory()
         probe = pa.array([_PROBE])
         self._splits_words = self._by_word(probe).equals(self._directly(probe))
 
@@ -73,17 +75,49 @@ class Encoder:
         is_edge = _word_edges(data)
         is_edge[text_edges] = True
         word_edges = np.flatnonzero(is_edge)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, cut_bytes(data, word_edges)]).dictionary_encode()
-        words = coded.dictionary
-        word_ids = pa.concat_arrays([self._word_ids, self._directly(words[n_known:])])
-        ids, id_edges = raw_bytes(word_ids.take(coded.indices[n_known:]))
-        # Common words turn up first, so the later ones are those to forget.
-        while words.nbytes + word_ids.nbytes > MAX_REMEMBERED_BYTES:
-            words, word_ids = words[: len(words) * 3 // 4], word_ids[: len(words) * 3 // 4]
-        self._words, self._word_ids = words, word_ids
+        coded = cut_bytes(data, word_edges).dictionary_encode()
+        ids, id_edges = raw_bytes(self._ids_of(coded.dictionary).take(coded.indices))
         return cut_bytes(ids, id_edges[np.searchsorted(word_edges, text_edges)])
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        hashes = hashes_of(words)
+        places = self._memory.find(words, hashes)
+        unknown = np.flatnonzero(places < 0)
+        new = words.take(unknown)
+        places[unknown] = self._memory.add(new, hashes[unknown], self._directly(new))
+        ids = self._memory.ids.take(places)
+        self._memory.trim()
+        return ids
+
+
+class _Memory:
+    """Words and their ids in the order in which they were first seen, with a sorted index of their hashes."""
+
+    def __init__(self) -> None:
+        self._words = self.ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64)
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each word's place, or -1."""
+        places = self._places[np.searchsorted(self._hashes, hashes)]
+        return np.where(pc.equal(self._words.take(places), words), places, -1)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> np.ndarray:
+        places, order = len(self._words) + np.arange(len(words)), np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, at, hashes[order])
+        self._places = np.insert(self._places, at, places[order])
+        self._words, self.ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self.ids, ids])
+        return places
+
+    def trim(self) -> None:
+        """Common words turn up first, so the later ones are those to forget."""
+        while self._words.nbytes + self.ids.nbytes > MAX_REMEMBERED_BYTES:
+            n_kept = len(self._words) * 3 // 4
+            is_kept = self._places < n_kept
+            self._words, self.ids = self._words[:n_kept], self.ids[:n_kept]
+            self._hashes, self._places = self._hashes[is_kept], self._places[is_kept]
+
 
 def _word_edges(data: np.ndarray) -> np.ndarray:
     """Where to cut: before the last white space ahead of a word, and before a comma or full stop after a letter."""
