@@ -30,6 +30,10 @@ from notchwork.sources.folders import scratch_folder
 
 # Trees are grown in batches with seeds of their own, so a forest begins with the trees of any smaller one.
 TREES_PER_BATCH = 25
+# A task's memory for histograms. More means fewer passes, which pays only if a pass reads many rows.
+MIN_HISTOGRAM_MB = 24
+MAX_HISTOGRAM_MB = 256
+ROWS_PER_HISTOGRAM_MB = 300
 
 _N_CLASSES = len(RATING_SCALE)
 
@@ -142,13 +146,15 @@ def _as_vectors(examples: DataFrame, layout: FeatureLayout) -> Iterator[DataFram
 
 def _grow(vectors: DataFrame, params: ForestParams, seed: int) -> pa.Table:
     """The nodes of at least ``n_trees`` trees. Batches grow side by side where one alone leaves cores idle."""
-    spark = vectors.sparkSession
+    spark, n_tasks = vectors.sparkSession, vectors.rdd.getNumPartitions()
+    memory = min(max(vectors.count() // n_tasks // ROWS_PER_HISTOGRAM_MB, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB)
 
     def grow_batch(number: int, folder: str) -> DataFrame:
         estimator = RandomForestClassifier(
             numTrees=TREES_PER_BATCH,
             maxDepth=params.max_depth,
             minInstancesPerNode=params.min_leaf,
+            maxMemoryInMB=memory,
             seed=random.Random(f"{seed} {number}").getrandbits(31),
         )
         estimator.fit(vectors).write().session(spark).save(f"{folder}/{number}")
@@ -165,7 +171,7 @@ def _grow(vectors: DataFrame, params: ForestParams, seed: int) -> pa.Table:
             "impurityStats AS counts",
         )
 
-    at_once = math.ceil(spark.sparkContext.defaultParallelism / vectors.rdd.getNumPartitions())
+    at_once = math.ceil(spark.sparkContext.defaultParallelism / n_tasks)
     with scratch_folder(spark) as folder:
         batches = [partial(grow_batch, number, folder) for number in range(math.ceil(params.n_trees / TREES_PER_BATCH))]
         return _in_order(union_all(concurrently(spark, *batches, at_once=at_once)))
