@@ -49,6 +49,9 @@ class Encoder:
         self.end_id = end_id
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._memory = _Memory()
+        # White space ahead of a special token is encoded as if the text ended there, so it is not cut.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._no_word_starts = {*_MAY_BEGIN_SPACE, *(token.content.encode()[0] for token in added)}
         probe = pa.array([_PROBE])
         self._splits_words = self._by_word(probe).equals(self._directly(probe))
 
@@ -72,7 +75,7 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         data, text_edges = raw_bytes(texts)
-        is_edge = _word_edges(data)
+        is_edge = _word_edges(data, self._no_word_starts)
         is_edge[text_edges] = True
         word_edges = np.flatnonzero(is_edge)
         coded = cut_bytes(data, word_edges).dictionary_encode()
@@ -119,11 +122,11 @@ class _Memory:
             self._hashes, self._places = self._hashes[is_kept], self._places[is_kept]
 
 
-def _word_edges(data: np.ndarray) -> np.ndarray:
+def _word_edges(data: np.ndarray, no_word_starts: set[int]) -> np.ndarray:
     """Where to cut: before the last white space ahead of a word, and before a comma or full stop after a letter."""
     is_space = (data == ord(" ")) | (data == ord("\n"))
     is_visible = data > ord(" ")
-    for lead in _MAY_BEGIN_SPACE:
+    for lead in no_word_starts:
         is_visible &= data != lead
     is_letter = (data >= ord("a")) & (data <= ord("z"))
     is_stop = (data == ord(",")) | (data == ord("."))

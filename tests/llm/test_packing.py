@@ -6,7 +6,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
@@ -50,6 +50,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, monkeypatch):
 
     @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1, max_size=4))
+    @example(["\n\n<|endoftext|>"])
     def compare(texts):
         assert encoded_by(by_word, texts) == ids_by(whole, texts, 2)
 
