@@ -76,6 +76,8 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> pa.Array:
         data, text_edges = raw_bytes(texts)
         is_edge = _word_edges(data, self._no_word_starts)
+        # What follows a text's last byte belongs to the next text.
+        is_edge[text_edges - 1] = False
         is_edge[text_edges] = True
         word_edges = np.flatnonzero(is_edge)
         coded = cut_bytes(data, word_edges).dictionary_encode()

@@ -50,7 +50,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(name, monkeypatch):
 
     @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=25).map("".join), min_size=1, max_size=4))
-    @example(["\n\n<|endoftext|>"])
+    @example(["\n\n<|endoftext|>", "ends in space\n\n", "next"])
     def compare(texts):
         assert encoded_by(by_word, texts) == ids_by(whole, texts, 2)
 
