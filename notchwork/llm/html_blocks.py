@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import xxhash
@@ -20,6 +20,7 @@ WITHOUT_CONTENT = frozenset("area base body br col embed head hr html img input
 NEVER_TEXT = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
+RAW_TEXT = frozenset("script style textarea title".split())
 PROSE = HEADINGS | {"p", "pre", "code"}
 # The open elements that a start tag closes, and those within which it looks for them.
 IMPLIED_ENDS = {
@@ -45,6 +46,16 @@ MAX_LINK_SHARE = 0.5
 
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Unfinished markup runs to the end of the page, as in a browser. Nothing is matched twice, so unlike with the
+# standard library's parser, a broken page takes linear time.
+_MARKUP = re.compile(
+    r"""<(?P<closing>/?) (?P<tag>[a-zA-Z][^\s/>]*+) (?P<rest>(?: =\s*+"[^"]*+"? | =\s*+'[^']*+'? | [^>] )*+) >?
+      | <!-- (?: -?> | .*?(?:-->|\Z) )
+      | <[!?/] [^>]*+ >?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_OVERLONG_NUMBER = re.compile("&#[0-9]{100,}")
 
 
 class Subtree(NamedTuple):
@@ -69,10 +80,20 @@ def read_page(html: str) -> Page:
     A subtree's hash covers its block-level tags and its text. Attributes are left out, because links and
     highlighted menu entries differ between pages that share a template.
     """
-    reader = _Reader()
-    # To HTML, "<![" opens a comment; some versions of the parser raise on it.
-    reader.feed(html.replace("<![", "<!_["))
-    reader.close()
+    reader, at = _Reader(), 0
+    while markup := _MARKUP.search(html, at):
+        reader.text(html[at : markup.start()])
+        tag, at = (markup["tag"] or "").lower(), markup.end()
+        if markup["closing"]:
+            reader.end(tag)
+        elif tag in RAW_TEXT and not markup["rest"].endswith("/"):
+            end = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, at)
+            at = end.start() if end else len(html)
+        elif tag:
+            reader.start(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup["rest"])})
+            if markup["rest"].endswith("/") and tag != "a":
+                reader.end(tag)
+    reader.text(html[at:])
     return reader.page()
 
 
@@ -98,9 +119,8 @@ class _Block(NamedTuple):
     mostly_links: bool
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self) -> None:
-        super().__init__()
         root = _Element("")
         self._open = [root]
         self._open_blocks = [root]
@@ -110,14 +130,14 @@ class _Reader(HTMLParser):
         self._text: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr") and not self._open[-1].silent:
             self._end_block()
         if tag in WITHOUT_CONTENT:
             return
         if tag in BLOCKS:
             self._close_implied(tag)
-        around, attributes = self._open[-1], dict(attrs)
+        around = self._open[-1]
         furniture = _is_furniture(tag, attributes, around)
         element = _Element(
             tag,
@@ -137,7 +157,7 @@ class _Reader(HTMLParser):
         self._open.append(element)
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in HEADINGS and self._open_blocks[-1].tag in HEADINGS:
             tag = self._open_blocks[-1].tag
         # The end of an inline element does not end the blocks that began inside it.
@@ -145,8 +165,9 @@ class _Reader(HTMLParser):
             if self._pop().tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].silent:
+    def text(self, data: str) -> None:
+        if data and not self._open[-1].silent:
+            data = unescape(_OVERLONG_NUMBER.sub("&#xFFFD", data))
             self._text.append(data)
             if self._open[-1].in_link:
                 self._link_chars += len(data.strip())
@@ -175,12 +196,12 @@ class _Reader(HTMLParser):
 
     def _close_implied(self, tag: str) -> None:
         if self._open_tags["p"] and not any(self._open_tags[name] for name in NEVER_TEXT):
-            self.handle_endtag("p")
+            self.end("p")
         ended, scope = IMPLIED_ENDS.get(tag, ((), ()))
         if any(self._open_tags[name] for name in ended):
             nearest = next(each.tag for each in reversed(self._open) if each.tag in ended or each.tag in scope)
             if nearest in ended:
-                self.handle_endtag(nearest)
+                self.end(nearest)
 
     def _pop(self) -> _Element:
         element = self._open.pop()

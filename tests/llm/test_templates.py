@@ -28,6 +28,9 @@ SCHEMA = "page_id long, url string, html string"
         ('<div hidden><p>a</p></div><p style="display: none">b<p>x', "x"),
         ('<ul><li><a href="/">Home</a></ul><p>see <a href="/b">this</a> page', "see this page"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b><![bad]><h2>d</h3>e", "a\nb\nc\nd\ne"),
+        ('<P title="a > b" CLASS=x>1 < 2<svg/> <SCRIPT>if (a<b) go()</Script ></P>', "1 < 2"),
+        pytest.param("cut off" + "<a " * 50_000, "cut off", id="unfinished tags"),
+        pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="overlong reference"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
     ],
 )
