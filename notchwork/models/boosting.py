@@ -11,7 +11,6 @@ too few for a second task have nothing to exchange: the same steps then run insi
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
@@ -84,7 +83,7 @@ class BoostedTrees:
     cuts: Cuts
     prior: np.ndarray
     trees: list[Tree]
-    gains: np.ndarray
+    gains: list[np.ndarray]
 
     @classmethod
     def fit(cls, examples: DataFrame, layout: FeatureLayout, params: BoostingParams, seed: int) -> BoostedTrees:
@@ -112,13 +111,13 @@ class BoostedTrees:
 
     def importances(self) -> list[float]:
         """Each feature's share of the gain of all splits."""
-        return (self.gains.sum(axis=0) / (self.gains.sum() or 1.0)).tolist()
+        return (sum(self.gains) / (np.sum(self.gains) or 1.0)).tolist()
 
     def save(self, spark: SparkSession, folder: str) -> None:
         ensemble = {
             "thresholds": [own.tolist() for own in self.cuts.thresholds],
             "prior": self.prior.tolist(),
-            "gains": self.gains.tolist(),
+            "gains": [own.tolist() for own in self.gains],
             "trees": [
                 {"levels": [level.tolist() for level in tree.levels], "values": tree.values.tolist()}
                 for tree in self.trees
@@ -130,7 +129,8 @@ class BoostedTrees:
     def load(cls, spark: SparkSession, folder: str, layout: FeatureLayout, params: BoostingParams) -> BoostedTrees:
         ensemble = read_json(spark, f"{folder}/ensemble.json")
         trees = [Tree(list(map(np.array, tree["levels"])), np.array(tree["values"])) for tree in ensemble["trees"]]
-        return cls(Cuts(ensemble["thresholds"]), np.array(ensemble["prior"]), trees, np.array(ensemble["gains"]))
+        gains = list(np.array(ensemble["gains"]))
+        return cls(Cuts(ensemble["thresholds"]), np.array(ensemble["prior"]), trees, gains)
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ class _Training:
     params: BoostingParams
     seed: int
 
-    def run(self, rows: _RowsInTask | _RowsOnCluster) -> tuple[list[Tree], np.ndarray]:
+    def run(self, rows: _RowsInTask | _RowsOnCluster) -> tuple[list[Tree], list[np.ndarray]]:
         """The trees and their gains."""
         trees, gains = [], np.zeros((self.params.n_rounds, len(self.cuts.thresholds)))
         for own_gains in gains:
@@ -153,7 +153,7 @@ class _Training:
             tree.values = self.params.learning_rate * newton_steps(rows.leaf_sums(tree))
             rows.add(tree)
             trees.append(tree)
-        return trees, gains
+        return trees, list(gains)
 
     def begin_tree(self, number: int, block: Block, places: np.ndarray) -> Block:
         """Make the tree's random draws, which are the same in any task and any pass."""
@@ -172,7 +172,9 @@ class _RowsInTask:
         self._block = training.begin_tree(0, _as_block(rows, [], training.cuts), self._places)
 
     def splits(self, tree: Tree) -> Splits:
-        return best_splits(self._block.histogram(tree, tree.is_open), self._training.cuts)
+        histograms = (self._block.histogram(tree, nodes) for nodes in tree.open_nodes(NODES_PER_PASS))
+        found = (best_splits(histogram, self._training.cuts) for histogram in histograms)
+        return Splits(*map(np.concatenate, zip(*found, strict=True)))
 
     def leaf_sums(self, tree: Tree) -> np.ndarray:
         return self._block.leaf_sums(tree)
@@ -191,10 +193,8 @@ class _RowsOnCluster(ExitStack):
         self._training, self._rows, self._pending, self._n_trees = training, rows, [], 0
 
     def splits(self, tree: Tree) -> Splits:
-        open_nodes = np.flatnonzero(tree.is_open)
-        groups = np.array_split(open_nodes, math.ceil(len(open_nodes) / NODES_PER_PASS))
-        found = pa.concat_tables(self._splits_of(tree, group) for group in groups).sort_by("node")
-        return Splits(*(column.to_numpy() for column in found.columns))
+        found = pa.concat_tables(self._splits_of(tree, nodes) for nodes in tree.open_nodes(NODES_PER_PASS))
+        return Splits(*(column.to_numpy() for column in found.sort_by("node").columns))
 
     def leaf_sums(self, tree: Tree) -> np.ndarray:
         def add_up(blocks: Iterable[Block]) -> Iterator[dict]:
@@ -280,7 +280,7 @@ def _fit_each(
         return concurrently(spark, *(partial(fit, params) for params in settings), at_once=8)
 
 
-def _run_in_one_task(training: _Training, rows: DataFrame) -> tuple[list[Tree], np.ndarray]:
+def _run_in_one_task(training: _Training, rows: DataFrame) -> tuple[list[Tree], list[np.ndarray]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (whole,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
         trees, gains = training.run(_RowsInTask(training, whole))

@@ -76,6 +76,10 @@ class Tree:
             nodes = np.where(cells[row_start + feature[nodes]] > highest_left[nodes], right[nodes], nodes)
         return nodes
 
+    def open_nodes(self, at_once: int) -> list[np.ndarray]:
+        nodes = np.flatnonzero(self.is_open)
+        return np.split(nodes, range(at_once, len(nodes), at_once))
+
     def add_level(self, splits: Splits, cuts: Cuts) -> None:
         """Split the given nodes; only their children stay open."""
         n_nodes, feature = len(self.is_open), cuts.feature[splits.cut]
@@ -104,21 +108,29 @@ class Block:
         shares = softmax(self.margins, prior).T
         gradients = shares - (self.notches == np.arange(len(prior))[:, None])
         self._leaf_figures = _in_units(np.vstack([gradients, 2 * shares * (1 - shares)])) * drawn
-        self._split_figures = _in_units(np.einsum("dc,cr->dr", directions, gradients))
         in_use = np.flatnonzero(drawn[self._rows] & np.append(allowed[self._cuts.feature], True)[self._cells])
         self._open_rows, self._open_cells = self._rows[in_use], self._cells[in_use]
+        # Whole numbers this small add up exactly as floats too.
+        projected = _in_units(np.einsum("dc,cr->dr", directions, gradients)).astype(float)
+        self._split_figures = projected.take(self._open_rows, axis=1)
 
-    def histogram(self, tree: Tree, wanted: np.ndarray) -> Histogram:
-        """The histogram of the nodes that are marked as ``wanted``."""
-        nodes = tree.nodes_of(self.bins)
-        nodes = np.where(wanted[nodes], nodes, len(wanted)).astype(np.min_scalar_type(len(wanted)))[self._open_rows]
-        order = np.argsort(nodes, kind="stable")[: np.count_nonzero(nodes < len(wanted))]
-        nodes, rows, cells = nodes[order], self._open_rows[order], self._open_cells[order]
-        firsts = _run_starts(nodes, cells)
-        ends = np.append(firsts[1:], len(rows))[: len(firsts)]
-        running = [ends, *(np.cumsum(figure[rows])[ends - 1] for figure in self._split_figures)]
+    def histogram(self, tree: Tree, nodes: np.ndarray) -> Histogram:
+        """The histogram of the given nodes, which ascend."""
         width = len(self._cuts.feature) + 1
-        return Histogram(nodes[firsts].astype(np.int64) * width + cells[firsts], np.diff(running, prepend=0))
+        # The rows of all other nodes go to one further node, and from there to one further cell.
+        first_key = np.full(len(tree.is_open), len(nodes) * width)
+        first_key[nodes] = np.arange(len(nodes)) * width
+        keys = first_key[tree.nodes_of(self.bins)].take(self._open_rows)
+        keys += self._open_cells
+        has_rows = np.zeros((len(nodes) + 1) * width, bool)
+        has_rows[keys] = True
+        filled = np.flatnonzero(has_rows[:-width])
+        number = np.empty(len(has_rows), np.intp)
+        number[filled], number[-width:] = np.arange(len(filled)), len(filled)
+        places = number.take(keys)
+        sums = [np.bincount(places, figure, len(filled) + 1)[:-1] for figure in (None, *self._split_figures)]
+        node = filled // width
+        return Histogram(filled + (nodes[node] - node) * width, np.array(sums, np.int64))
 
     def leaf_sums(self, tree: Tree) -> np.ndarray:
         """Per leaf, the summed gradients of all classes, followed by their second derivatives."""

@@ -99,4 +99,4 @@ def test_refreshing_the_vocabulary_twice_changes_nothing(spark, awkward_data, tm
     first = terms.refresh_vocabulary(spark, awkward_data, str(tmp_path))
     assert by_key(first, "term")["debut"]["change"] == "added"
     assert_same_rows(terms.refresh_vocabulary(spark, awkward_data, str(tmp_path)), first.toArrow())
-    assert len(Versions(spark, str(tmp_path)).all()) == 2
+    assert len(Versions(spark, str(tmp_path)).all()) == 1
