@@ -16,7 +16,7 @@ from notchwork.sources.folders import scratch_folder, temporary_folder
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may hold megabytes, so sizes are checked from the first row on and row groups are kept small.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
-_INPUT_BYTES_PER_FILE = 8 * 2**20
+_INPUT_BYTES_PER_FILE = 2 * 2**20
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 

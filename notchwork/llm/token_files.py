@@ -77,6 +77,7 @@ def write_token_files(
     order = ["doc_id", F.substring("text", 1, 32)]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions("doc_id", "text")
     files = store(ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write, from_arrow_schema(_FILE)))
+    # One task sorts these rows: there is one per file, not per document.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     return store(files.withColumn("start", start), f"{folder}/manifest")
 
