@@ -13,22 +13,33 @@ Word numbers are always in the order: previous word, predicted word, the word be
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from notchwork.llm.arrays import borders, fingerprint
+from notchwork.llm.arrays import borders, changes, fingerprint, remainder
 from notchwork.llm.columns import KEY_TYPE, attach, document_key
 from notchwork.llm.good_turing import LARGEST_DISCOUNTED, UNIT, Discounts, counts_of_counts
-from notchwork.llm.packets import Columns, distinct_rows, gather, look_up, pack, routes, scatter, sum_by, unpack
+from notchwork.llm.packets import (
+    Columns,
+    distinct_rows,
+    each_row,
+    gather,
+    look_up,
+    pack,
+    routes,
+    scatter,
+    sum_by,
+    unpack,
+)
 from notchwork.llm.scratch import store
-from notchwork.llm.word_blocks import ANY, BOUNDARY, WordCounts, encode
+from notchwork.llm.word_blocks import ANY, BOUNDARY, FIRST_WORD, WordCounts, encode
 from notchwork.operators.groups import union_all
 from notchwork.session import broadcast_with_code
 from notchwork.sources.folders import read_json, temporary_folder, write_json
@@ -52,15 +63,16 @@ class Layout:
     common_pairs: Columns
 
     def partition_of(self, previous: np.ndarray) -> np.ndarray:
-        return previous % self.n_partitions
+        return remainder(previous, self.n_partitions)
 
-    def tokens(self, block_words: np.ndarray, partition: int) -> tuple[list[np.ndarray], np.ndarray]:
+    def tokens(self, words: np.ndarray, partition: int) -> tuple[list[np.ndarray], np.ndarray]:
         """The trigram and the document of each token of a block that belongs to the partition."""
-        words = np.append([BOUNDARY, BOUNDARY], block_words)
-        at = np.flatnonzero(self.partition_of(words[1:-1]) == partition)
-        previous = words[at + 1]
-        trigrams = [previous, words[at + 2], np.where(previous == BOUNDARY, BOUNDARY, words[at])]
-        return trigrams, np.searchsorted(np.flatnonzero(words[2:] == BOUNDARY), at)
+        # A block ends in a boundary, so looking back from its first word finds one.
+        at = np.flatnonzero(np.roll(self.partition_of(words) == partition, 1))
+        previous = words[at - 1]
+        trigrams = [previous, words[at], np.where(previous == BOUNDARY, BOUNDARY, words.take(at - 2, mode="wrap"))]
+        per_document = np.diff(np.searchsorted(at, np.flatnonzero(words == BOUNDARY), "right"), prepend=0)
+        return trigrams, np.repeat(np.arange(len(per_document)), per_document)
 
     def common_pair_number(self, pairs: Columns) -> np.ndarray:
         """Each pair's place among the common ones, from 1; 0 for the others."""
@@ -69,7 +81,7 @@ class Layout:
     def shard_of(self, table: str, keys: Columns) -> np.ndarray:
         if table == _TRIGRAMS:
             keys = [*keys[:2], keys[2] * (self.common_pair_number(keys) > 0)]
-        return fingerprint(*keys) % np.uint64(self.n_shards)
+        return remainder(fingerprint(*keys), self.n_shards)
 
 
 @dataclass(frozen=True)
@@ -127,7 +139,7 @@ class KatzModel:
         here = layout.partition_of(layout.common_pairs[0]) == partition
         common = (column[here] for column in (*layout.common_pairs, self.estimates.common_pair_counts))
         shards = (
-            _each_row(self._shards(_TRIGRAMS, partition), lambda shard: _masses_of_shard(shared.value, shard), _SHARD)
+            each_row(self._shards(_TRIGRAMS, partition), lambda shard: _masses_of_shard(shared.value, shard), _SHARD)
             .union(self._spark.createDataFrame(pa.table(_masses_of_bigrams(self.estimates, *common))))
             .groupBy("shard")
             .applyInArrow(lambda masses: _backoff_weights(shared.value.word_counts, masses), _SHARD)
@@ -139,17 +151,21 @@ class KatzModel:
         # A corpus far larger than the model asks several copies of each shard, so that none gets too many questions.
         n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
         n_copies = max(1, round(n_tokens / (layout.n_partitions * layout.n_shards * SHARD_TOKENS)))
-        address = ["table", "shard", "copy"]
+        address, n_tasks = ["table", "shard", "copy"], layout.n_shards * n_copies
+        packets = blocks.select("block", "packet").coalesce(n_tasks)
+
+        def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+            return rows.repartition(n_tasks, *keys).groupBy(*keys)
 
         def partial_scores(partition: int) -> DataFrame:
             shards = union_all(
                 self._shards(table, partition).withColumn("table", F.lit(table)) for table in (_TRIGRAMS, _CONTEXTS)
             ).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-            asked = _each_row(blocks.select("block", "packet"), partial(_ask, layout, partition), _QUESTIONS)
+            asked = each_row(packets, partial(_ask, layout, partition), _QUESTIONS)
             questions = asked.withColumn("copy", F.pmod(F.hash("block"), F.lit(n_copies)))
-            answers = questions.groupBy(address).cogroup(shards.groupBy(address))
+            answers = grouped(questions, *address).cogroup(grouped(shards, *address))
             answers = answers.applyInArrow(_answer, "block long, table string, shard long, packet binary")
-            scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+            scores = grouped(blocks, "block").cogroup(grouped(answers, "block")).applyInArrow(
                 lambda block, its_answers: _evaluate(shared.value, partition, block, its_answers),
                 f"key {KEY_TYPE}, n_tokens long, n_known long, base_score double, score double",
             )
@@ -181,10 +197,10 @@ def _fit_blocks(blocks: DataFrame, vocabulary: DataFrame, folder: str | None, sh
     store(vocabulary, f"{folder}/vocabulary")
     words = WordCounts.of(vocabulary, blocks.agg(F.sum("n_training")).first()[0] or 0)
     layout = _plan_layout(blocks, words.n_tokens, shard_tokens)
+    packets = blocks.select("packet").coalesce(layout.n_shards)
 
     def count(partition: int) -> DataFrame:
-        counts = _each_row(blocks.select("packet"), partial(_count_in_block, layout, partition), _SHARD)
-        per_shard = counts.groupBy("shard")
+        per_shard = each_row(packets, partial(_count_in_block, layout, partition), _SHARD).groupBy("shard")
         shards = per_shard.applyInArrow(lambda rows: _sum_counts(layout, rows), f"{_SHARD}, tallies array<long>")
         return store(shards, f"{folder}/{_TRIGRAMS}/partition={partition}")
 
@@ -209,24 +225,17 @@ def _fit_blocks(blocks: DataFrame, vocabulary: DataFrame, folder: str | None, sh
     return model
 
 
-def _each_row(rows: DataFrame, work: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in range(len(batch)):
-                yield from map(pa.record_batch, work(batch.slice(number, 1).to_pylist()[0]))
-
-    return rows.mapInArrow(run, schema)
-
-
 def _plan_layout(blocks: DataFrame, n_tokens: int, shard_tokens: int) -> Layout:
     def locally_common(block: dict) -> Iterator[dict]:
         words = unpack(block["packet"])[0]
-        previous, word, count = sum_by([np.append(BOUNDARY, words[:-1]), words], 1)
+        is_frequent = words < FIRST_WORD + _MAX_COMMON_PAIRS
+        at = np.flatnonzero(is_frequent & np.roll(is_frequent, 1))
+        previous, word, count = sum_by([words[at - 1], words[at]], 1)
         is_common = count * _MAX_COMMON_PAIRS > len(words)
         yield {"previous": previous[is_common], "word": word[is_common], "count": count[is_common]}
 
     pairs = (
-        _each_row(blocks.select("packet"), locally_common, "previous long, word long, count long")
+        each_row(blocks.select("packet"), locally_common, "previous long, word long, count long")
         .groupBy("previous", "word")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") > shard_tokens / 4)
@@ -286,15 +295,21 @@ def _backoff_weights(words: WordCounts, packets: pa.Table) -> pa.Table:
     return pa.table({"shard": packets["shard"][:1], "packet": [pack(previous, earlier, count, np.log10(weight))]})
 
 
-def _needs(trigrams: Columns) -> dict[str, Columns]:
-    """The keys that tokens need of each table: their trigrams, and their contexts of one word, then of two."""
-    previous, _, earlier = trigrams
-    return {_TRIGRAMS: trigrams, _CONTEXTS: [np.tile(previous, 2), np.append(np.full_like(earlier, ANY), earlier)]}
+def _needs(trigrams: Columns) -> dict[str, tuple[Columns, np.ndarray]]:
+    """Per table, the distinct keys that tokens need and each need's place among them.
+
+    They need their trigrams, and their contexts of one word, then of two.
+    """
+    distinct, places = distinct_rows(trigrams)
+    opens_word = changes(distinct[0])
+    words = distinct[0][opens_word]
+    contexts, found = distinct_rows([np.append(words, trigrams[0]), np.append(np.full_like(words, ANY), trigrams[2])])
+    of_one_word = found[np.cumsum(opens_word) - 1][places]
+    return {_TRIGRAMS: (distinct, places), _CONTEXTS: (contexts, np.append(of_one_word, found[len(words) :]))}
 
 
 def _ask(layout: Layout, partition: int, block: dict) -> Iterator[dict]:
-    for table, keys in _needs(layout.tokens(unpack(block["packet"])[0], partition)[0]).items():
-        distinct = distinct_rows(keys)[0]
+    for table, (distinct, _) in _needs(layout.tokens(unpack(block["packet"])[0], partition)[0]).items():
         questions = scatter(layout.shard_of(table, distinct), distinct)
         n_packets = len(questions["shard"])
         yield questions | {"table": pa.repeat(table, n_packets), "block": pa.repeat(block["block"], n_packets)}
@@ -320,9 +335,10 @@ def _evaluate(estimates: Estimates, partition: int, block: pa.Table, answers: pa
     layout, words = estimates.layout, estimates.word_counts
     trigrams, document = layout.tokens(unpack(block["packet"][0].as_py())[0], partition)
     packets = {(row["table"], row["shard"]): row["packet"] for row in answers.to_pylist()}
+    needs = _needs(trigrams)
 
     def per_token(table: str, *types: type) -> list[np.ndarray]:
-        distinct, places = distinct_rows(_needs(trigrams)[table])
+        distinct, places = needs[table]
         values = [np.empty(len(distinct[0]), kind) for kind in types]
         for shard, asked in routes(layout.shard_of(table, distinct)):
             for value, answer in zip(values, unpack(packets[table, shard]), strict=True):

@@ -7,18 +7,22 @@ has for one shard goes through Spark's shuffle, and into tables, as a packet.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from notchwork.llm.arrays import changes
 
 Columns = Sequence[np.ndarray]
 
 _HEADER = "<BII"
-_FLOATS, _INTEGERS, _STEPS = range(3)
+_FLOATS, _INTEGERS, _STEPS, _PLAIN_FLOATS, _PLAIN_INTEGERS = range(5)
+_PLAIN_TYPES = {_PLAIN_FLOATS: "<f8", _PLAIN_INTEGERS: "<i8"}
+# With very many shards a packet has few rows, and compressing those costs more than it saves.
+_FEWEST_ROWS_TO_COMPRESS = 16
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -26,13 +30,17 @@ def pack(*columns: np.ndarray) -> bytes:
     compressor = zstandard.ZstdCompressor(level=1)
     parts = []
     for column in columns:
+        if len(column) < _FEWEST_ROWS_TO_COMPRESS:
+            kind = _PLAIN_FLOATS if column.dtype.kind == "f" else _PLAIN_INTEGERS
+            parts += [struct.pack(_HEADER, kind, len(column), 0), column.astype(_PLAIN_TYPES[kind]).tobytes()]
+            continue
         if column.dtype.kind == "f":
             kind, planes = _FLOATS, [column.astype("<f8").tobytes()]
         else:
-            values = column.astype("<i8")
+            values = np.ascontiguousarray(column, "<i8")
             kind = _STEPS if (values[1:] >= values[:-1]).all() else _INTEGERS
             values = np.diff(values, prepend=0) if kind == _STEPS else values
-            width = (int(values.max(initial=0)).bit_length() + 7) // 8
+            width = (_n_bits(values) + 7) // 8
             planes = [values.view(np.uint8)[byte::8].copy() for byte in range(width)]
         parts.append(struct.pack(_HEADER, kind, len(column), len(planes)))
         for plane in map(compressor.compress, planes):
@@ -45,14 +53,18 @@ def unpack(packet: bytes) -> list[np.ndarray]:
     columns = []
     while header := stream.read(struct.calcsize(_HEADER)):
         kind, n_rows, n_planes = struct.unpack(_HEADER, header)
+        if kind in _PLAIN_TYPES:
+            columns.append(np.frombuffer(stream.read(8 * n_rows), _PLAIN_TYPES[kind]))
+            continue
         planes = [decompressor.decompress(stream.read(int.from_bytes(stream.read(4)))) for _ in range(n_planes)]
         if kind == _FLOATS:
             columns.append(np.frombuffer(planes[0], "<f8"))
             continue
-        values = np.zeros(n_rows, "<i8")
-        for byte, plane in enumerate(planes):
-            values.view(np.uint8)[byte::8] = np.frombuffer(plane, np.uint8)
-        columns.append(np.cumsum(values) if kind == _STEPS else values)
+        values = np.zeros(n_rows, np.uint32 if n_planes <= 4 else np.uint64)
+        for plane in reversed(planes):
+            values <<= 8
+            values |= np.frombuffer(plane, np.uint8)
+        columns.append(np.cumsum(values, dtype=np.int64) if kind == _STEPS else values.astype(np.int64))
     return columns
 
 
@@ -75,11 +87,27 @@ def scatter(shards: np.ndarray, columns: Columns) -> dict[str, pa.Array]:
     return {"shard": pa.array(list(packets), pa.int64()), "packet": pa.array(list(packets.values()), pa.binary())}
 
 
+def each_row(rows: DataFrame, work: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Turn each of a few large rows into the columns that ``work`` yields for it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in range(len(batch)):
+                yield from map(pa.record_batch, work(batch.slice(number, 1).to_pylist()[0]))
+
+    return rows.mapInArrow(run, schema)
+
+
 def distinct_rows(keys: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows in ascending order, and each given row's place among them."""
-    ranked = _in_one_column(keys)
-    order = np.argsort(ranked)
-    is_first = changes(ranked[order])
+    ranked, place_bits = _in_one_column(keys), len(keys[0]).bit_length()
+    if _n_bits(ranked) + place_bits <= 63:
+        # Sorting values that carry their place in their low bits is several times faster than sorting places.
+        tagged = np.sort(ranked << place_bits | np.arange(len(ranked)))
+        order, is_first = tagged & (2**place_bits - 1), changes(tagged >> place_bits)
+    else:
+        order = np.argsort(ranked)
+        is_first = changes(ranked[order])
     places = np.empty(len(order), np.int64)
     places[order] = np.cumsum(is_first) - 1
     firsts = order[is_first]
@@ -108,8 +136,12 @@ def _in_one_column(keys: Columns) -> np.ndarray:
     """Integers that compare as the rows do."""
     merged = keys[0]
     for key in keys[1:]:
-        n_bits = int(key.max(initial=0)).bit_length()
-        if int(merged.max(initial=0)).bit_length() + n_bits > 63:
+        n_bits = _n_bits(key)
+        if _n_bits(merged) + n_bits > 63:
             merged = distinct_rows([merged])[1]
         merged = merged << n_bits | key
     return merged
+
+
+def _n_bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()

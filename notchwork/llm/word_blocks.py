@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notchwork.llm.arrays import borders, chunks, split_words
+from notchwork.llm.arrays import borders, changes, chunks, cut_bytes, hashes_of, raw_bytes, split_words
 from notchwork.llm.columns import KEY_TYPE, document_key, text_or_empty
-from notchwork.llm.packets import pack, unpack
+from notchwork.llm.packets import each_row, gather, pack, scatter, unpack
 from notchwork.llm.scratch import store, stored_briefly
-from notchwork.operators.joins import lookup
 from notchwork.operators.ordered import number_rows
 
 # BOUNDARY ends each document and is the context of its first word. ANY stands for a word left out of a context.
 BOUNDARY, UNKNOWN, ANY, FIRST_WORD = range(4)
 BLOCK_BYTES = 8 * 2**20
 
-_NUMBER_BITS = 36
-_LOCAL_BLOCK = (
-    f"keys array<{KEY_TYPE}>, n_tokens long, n_training long, words array<string>, counts array<long>, packet binary"
-)
+_WORDS_PER_SHARD = 2**20
+_HASH_BITS = 32
+_BLOCK = f"keys array<{KEY_TYPE}>, n_tokens long, n_training long, packet binary"
+_OWN_WORDS = "n_words long, letters binary, word_packet binary"
 
 
 @dataclass(frozen=True)
@@ -61,59 +62,94 @@ def encode(documents: DataFrame, training: Column, vocabulary: DataFrame | None
 
     A block has its documents' ``keys``, ``n_tokens``, ``n_training`` documents and a ``packet`` with the numbers
     of all words, a boundary after each document, and which documents are for training. Words lie between
-    ASCII white space and are put in ASCII lower case. The vocabulary has ``word``, ``number`` and ``count``.
+    ASCII white space and are put in ASCII lower case. The vocabulary has ``word``, ``hash``, ``number`` and ``count``.
     """
     is_training = F.coalesce(training, F.lit(False)).alias("training")
     texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"), is_training)
-    local = texts.mapInArrow(_with_own_numbers, _LOCAL_BLOCK).withColumn("block", F.monotonically_increasing_id())
-    with stored_briefly(local) as local:
+    local = texts.mapInArrow(_with_own_numbers, f"{_BLOCK}, {_OWN_WORDS}")
+    with stored_briefly(local.withColumn("block", F.monotonically_increasing_id())) as local:
+        # No word is hot here: a block names each of its words once.
+        n_words = local.agg(F.sum("n_words")).first()[0] or 0
+        n_shards = max(documents.sparkSession.sparkContext.defaultParallelism, n_words // _WORDS_PER_SHARD)
+        words = each_row(
+            local.select("block", "letters", "word_packet"),
+            partial(_deal_out_words, n_shards),
+            "shard long, packet binary, block long, letters binary",
+        ).groupBy("shard")
         if vocabulary is None:
-            vocabulary = _rank_words(local)
-        words = local.select("block", F.posexplode("words").alias("place", "word"))
-        place_and_number = F.shiftleft(F.col("place").cast("long"), _NUMBER_BITS) + F.coalesce("number", F.lit(UNKNOWN))
-        per_block = lookup(words, vocabulary, "word").groupBy("block")
-        numbers = per_block.agg(F.collect_list(place_and_number).alias("numbers"))
-        packet = F.arrow_udf(_renumber, "binary")("packet", F.coalesce("numbers", F.array()))
-        blocks = local.drop("words", "counts").join(store(numbers), "block", "left")
-        return store(blocks.withColumn("packet", packet).drop("numbers")), vocabulary
+            vocabulary = _ranked(words.applyInArrow(_count_words, "word string, hash long, count long"))
+        known = vocabulary.withColumn("shard", F.shiftright(F.col("hash") * n_shards, _HASH_BITS)).groupBy("shard")
+        numbers = words.cogroup(known).applyInArrow(_number_words, "block long, shard long, packet binary")
+        blocks = local.drop("n_words", "letters", "word_packet").groupBy("block").cogroup(numbers.groupBy("block"))
+        return store(blocks.applyInArrow(_renumber, f"{_BLOCK}, block long")), vocabulary
 
 
 def _with_own_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks that number their own distinct ``words`` from 1, with those words' ``counts`` in training documents."""
+    """Blocks that number their own distinct words from 1, in the order of a hash.
+
+    ``letters`` are those words end to end; ``word_packet`` has their hashes, lengths and counts in training documents.
+    """
     for batch in batches:
         for chunk in chunks(batch["text"], BLOCK_BYTES):
             words = split_words(pc.ascii_lower(batch["text"][chunk]))
+            hashes = (hashes_of(words.distinct) >> (64 - _HASH_BITS)).view(np.int64)
+            order = np.argsort(hashes)
+            numbers = np.empty_like(order)
+            numbers[order] = np.arange(len(order)) + 1
             training = batch["training"][chunk].to_numpy(zero_copy_only=False)
-            counts = np.bincount(words.codes[np.repeat(training, words.per_text)], minlength=len(words.distinct))
-            tokens = np.insert(words.codes + 1, borders(words.per_text)[1:], BOUNDARY)
+            counts = np.bincount(words.codes[np.repeat(training, words.per_text)], minlength=len(order))
+            tokens = np.insert(numbers[words.codes], borders(words.per_text)[1:], BOUNDARY)
+            letters, edges = raw_bytes(words.distinct.take(order))
             yield pa.record_batch(
                 {
-                    "keys": _as_one_list(batch["key"][chunk]),
+                    "keys": pa.ListArray.from_arrays([0, len(training)], batch["key"][chunk]),
                     "n_tokens": [len(tokens)],
                     "n_training": [int(training.sum())],
-                    "words": _as_one_list(words.distinct),
-                    "counts": _as_one_list(counts),
                     "packet": [pack(tokens, training)],
+                    "n_words": [len(order)],
+                    "letters": [letters.tobytes()],
+                    "word_packet": [pack(hashes[order], np.diff(edges), counts[order])],
                 }
             )
 
 
-def _as_one_list(values: pa.Array | np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)
+def _deal_out_words(n_shards: int, block: dict) -> Iterator[dict]:
+    columns = hashes, lengths, _ = unpack(block["word_packet"])
+    shards = hashes * n_shards >> _HASH_BITS
+    edges = borders(lengths)[np.append(np.flatnonzero(changes(shards)), len(shards))]
+    letters = cut_bytes(np.frombuffer(block["letters"], np.uint8), edges).cast(pa.binary())
+    yield scatter(shards, columns) | {"block": pa.repeat(block["block"], len(letters)), "letters": letters}
+
+
+def _received_words(packets: pa.Table) -> tuple[pa.Table, list[int]]:
+    (hashes, lengths, counts), sizes = gather(packets["packet"])
+    words = cut_bytes(raw_bytes(packets["letters"].combine_chunks())[0], borders(lengths)).cast(pa.string())
+    return pa.table({"word": words, "hash": hashes, "count": counts}), sizes
 
 
-def _rank_words(local: DataFrame) -> DataFrame:
-    counted = local.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
-    totals = counted.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
+def _count_words(packets: pa.Table) -> pa.Table:
+    seen = _received_words(packets)[0].filter(pc.field("count") > 0)
+    totals = seen.group_by(["word", "hash"], use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "count"})
+
+
+def _ranked(totals: DataFrame) -> DataFrame:
     with stored_briefly(totals.withColumn("rarity", -F.col("count"))) as totals:
-        ranked = number_rows(totals, ["rarity", "word"])
-        return store(ranked.select("word", (F.col("position") + FIRST_WORD - 1).alias("number"), "count"))
+        ranked = number_rows(totals, ["rarity", "hash", "word"])
+        return store(ranked.select("word", "hash", (F.col("position") + FIRST_WORD - 1).alias("number"), "count"))
+
 
+def _number_words(packets: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    replies = []
+    if len(packets):
+        asked, sizes = _received_words(packets)
+        places = pc.index_in(asked["word"], vocabulary["word"].combine_chunks())
+        numbers = vocabulary["number"].take(places).fill_null(UNKNOWN).to_numpy()
+        replies = [pack(numbers[start:end]) for start, end in pairwise(borders(sizes))]
+    return packets.select(["block", "shard"]).append_column("packet", pa.array(replies, pa.binary()))
 
-def _renumber(packets: pa.Array, numbers: pa.Array) -> pa.Array:
-    def renumbered(packet: pa.Scalar, entries: pa.Scalar) -> bytes:
-        tokens, training = unpack(packet.as_py())
-        by_place = np.sort(entries.values.to_numpy()) % 2**_NUMBER_BITS
-        return pack(np.append(BOUNDARY, by_place)[tokens], training)
 
-    return pa.array(map(renumbered, packets, numbers), pa.binary())
+def _renumber(block: pa.Table, replies: pa.Table) -> pa.Table:
+    tokens, training = unpack(block["packet"][0].as_py())
+    numbers = np.concatenate([[BOUNDARY], *gather(replies.sort_by("shard")["packet"])[0]])
+    return block.drop_columns("packet").append_column("packet", [[pack(numbers[tokens], training)]])

@@ -65,8 +65,9 @@ def test_a_model_of_nothing_gives_zero_and_nothing_gets_no_scores(spark, nothing
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 255, 256, 2**35])] * 3)))
-def test_packets_round_trip_and_group_like_tuples(rows):
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 255, 256, 2**35])] * 3)), st.sampled_from([1, 20]))
+def test_packets_round_trip_and_group_like_tuples(rows, times):
+    rows = rows * times
     columns = list(np.array(rows, np.int64).reshape(-1, 3).T)
     unpacked = packets.unpack(packets.pack(*columns, columns[0] / 3))
     assert [column.tolist() for column in unpacked] == [column.tolist() for column in (*columns, columns[0] / 3)]
