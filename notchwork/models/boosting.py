@@ -185,11 +185,11 @@ class _RowsInTask:
         self._training.begin_tree(self._n_trees, self._block, self._places)
 
 
-class _RowsOnCluster(ExitStack):
-    """Stored rows, and the few ``pending`` trees that their margins lack. Closing it removes what it stored."""
+class _RowsOnCluster:
+    """Stored rows, and the few ``pending`` trees that their margins lack. ``scratch`` holds the last copy."""
 
-    def __init__(self, training: _Training, rows: DataFrame):
-        super().__init__()
+    def __init__(self, training: _Training, rows: DataFrame, scratch: ExitStack):
+        self._scratch = scratch
         self._training, self._rows, self._pending, self._n_trees = training, rows, [], 0
 
     def splits(self, tree: Tree) -> Splits:
@@ -217,15 +217,15 @@ class _RowsOnCluster(ExitStack):
                 margins = margins_of(_matrix(rows["bins"], np.uint8), pending, _matrix(rows["margins"], float))
                 yield rows.drop_columns("margins").append_column("margins", _as_binary(margins))
 
-        with self.pop_all():
-            folder = self.enter_context(scratch_folder(self._rows.sparkSession))
+        with self._scratch.pop_all():
+            folder = self._scratch.enter_context(scratch_folder(self._rows.sparkSession))
             self._rows, self._pending = write_table(self._rows.mapInArrow(update, _ROW), folder), []
 
     def _splits_of(self, tree: Tree, nodes: np.ndarray) -> pa.Table:
-        cuts, wanted = self._training.cuts, np.isin(np.arange(len(tree.is_open)), nodes)
+        cuts = self._training.cuts
 
         def add_up(blocks: Iterable[Block]) -> Iterator[dict]:
-            histograms = (block.histogram(tree, wanted) for block in blocks)
+            histograms = (block.histogram(tree, nodes) for block in blocks)
             for first in histograms:
                 cells, sums = reduce(add, histograms, first)
                 present, starts = np.unique(cells // (len(cuts.feature) + 1), return_index=True)
@@ -272,8 +272,8 @@ def _fit_each(
         training = _Training(cuts, class_sizes / class_sizes.sum(), params, seed)
         if class_sizes.sum() <= BLOCK_ROWS:
             return BoostedTrees(cuts, training.prior, *_run_in_one_task(training, stored))
-        with _RowsOnCluster(training, stored) as rows:
-            return BoostedTrees(cuts, training.prior, *training.run(rows))
+        with ExitStack() as scratch:
+            return BoostedTrees(cuts, training.prior, *training.run(_RowsOnCluster(training, stored, scratch)))
 
     with scratch_folder(spark) as folder:
         stored = write_table(examples.mapInArrow(bin_rows, _ROW), folder)
