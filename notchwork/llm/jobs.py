@@ -8,8 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notchwork.llm import decontamination, katz, near_duplicates, packing, quality, repeats, templates, token_files
+from notchwork.llm import (
+    decontamination,
+    katz,
+    near_duplicates,
+    packing,
+    periodic_runs,
+    quality,
+    repeats,
+    templates,
+    token_files,
+)
 from notchwork.llm.columns import text_or_empty
+from notchwork.llm.hard_negatives import mine_hard_negatives
+from notchwork.llm.subword_classifier import SubwordClassifier
 from notchwork.llm.token_ids import Encoder, tokenizer_file
 from notchwork.llm.word_pieces import COUNTS, PieceAutomaton, count_tokens, sentencepiece_vocabulary
 from notchwork.sources.folders import temporary_folder
@@ -106,11 +118,55 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.report(documents, groups).select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def hard_negative_triplets(spark: SparkSession, folder: str, anchor_every: int = 50) -> DataFrame:
+    """Hard negatives from all ``embeddings`` for the anchors whose id is a multiple of ``anchor_every``."""
+    return mine_hard_negatives(read(spark, folder, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Score every document with a classifier that learned from three quarters of ``labels``; the rest is ``held_out``.
+
+    A document without an id is not held out.
+    """
+    held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 4, F.lit(2))
+    documents = read(spark, folder)
+    labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = SubwordClassifier.fit(documents, labels).score(documents)
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its strongest one, and digests of all runs and of the words left."""
+    found = periodic_runs.report(documents, periodic_runs.find_runs(documents))
+    start, length, period = (F.col("strongest")[name].alias(name) for name in ("start", "length", "period"))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    left = periodic_runs.collapsed(text_or_empty(), F.col("runs"))
+    single_spaced = F.trim(F.regexp_replace(left, r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start,
+        length,
+        period,
+        F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+    )
+
+
+def periodic_run_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches in which each document repeats itself at least three times over 24 words or more."""
+    return summarise_runs(read(spark, folder))
+
+
 JOBS = {
     job.__name__: job
     for job in (
         main_texts,
         quality_verdicts,
+        quality_scores,
+        periodic_run_summaries,
         near_duplicate_groups,
         repeated_passages,
         benchmark_overlap,
@@ -118,5 +174,6 @@ JOBS = {
         word_piece_counts,
         packed_pieces,
         token_file_contents,
+        hard_negative_triplets,
     )
 }
