@@ -19,8 +19,9 @@ from notchwork.features.tfidf import MAX_TERMS, Vocabulary, count_terms, text_fe
 from notchwork.operators.joins import lookup
 from notchwork.ratings.history import HISTORY_FEATURES, current_ratings, history_features
 from notchwork.session import concurrently
-from notchwork.sources.folders import exists, materialize, write_json
+from notchwork.sources.folders import exists, local_table, materialize, write_json
 from notchwork.sources.register import companies
+from notchwork.sources.schemas import SCHEMAS
 from notchwork.sources.tables import Tables, spread
 
 PROFILE_FEATURES = ["year_founded", "employee_count"]
@@ -41,25 +42,43 @@ class FeatureInputs:
     term_counts: DataFrame
 
     @classmethod
-    def build(cls, tables: Tables) -> FeatureInputs:
+    def build(cls, tables: Tables, known: Column | None = None) -> FeatureInputs:
         """Sort the filings and read the texts once; fitting and transforming share the results.
 
-        Ratings and news may be absent, as for new companies that are to be scored.
+        Ratings and news may be absent, as for new companies that are to be scored. With ``known``, only the
+        filings, reviews and articles for which it holds are used, as if the others had not arrived yet.
         """
         ratings, news = tables.read_or_empty("credit_ratings"), tables.read_or_empty("news_articles")
         filings = tables.financial_metrics
+        if known is not None:
+            filings, ratings, news = (rows.where(known) for rows in (filings, ratings, news))
+        term_counts = count_terms(spread(news.select("company_id", "text")), word_lists_in(tables))
+        return cls.of(tables.company_profiles, filings, ratings, term_counts)
+
+    @classmethod
+    def of(
+        cls,
+        profiles: DataFrame,
+        filings: DataFrame,
+        ratings: DataFrame | None = None,
+        term_counts: DataFrame | None = None,
+    ) -> FeatureInputs:
+        """The same from rows that lie anywhere. A company's rows depend on nothing but its own data."""
+        spark = profiles.sparkSession
+        if ratings is None:
+            ratings = local_table(spark, [], SCHEMAS["credit_ratings"].toDDL())
+        if term_counts is None:
+            term_counts = local_table(spark, [], "company_id string, term string, tf bigint")
         details = (
-            companies(tables.company_profiles, *CATEGORIES, *PROFILE_FEATURES)
+            companies(profiles, *CATEGORIES, *PROFILE_FEATURES)
             .withColumns({name: F.col(name).cast("double") for name in PROFILE_FEATURES})
             .join(current_ratings(ratings), "company_id", "left")
             .join(history_features(ratings).select("company_id", *HISTORY_FEATURES), "company_id", "left")
         )
-        rows, term_counts = concurrently(
-            tables.spark,
-            lambda: materialize(per_filing(details, filing_features(filings))),
-            lambda: materialize(count_terms(spread(news.select("company_id", "text")), word_lists_in(tables))),
+        stored = concurrently(
+            spark, lambda: materialize(per_filing(details, filing_features(filings))), lambda: materialize(term_counts)
         )
-        return cls(rows, term_counts)
+        return cls(*stored)
 
     def where(self, condition: Column) -> FeatureInputs:
         """Keep some rows. Values that were carried forward from other rows stay as they are."""

@@ -124,6 +124,11 @@ class Vocabulary:
         saved = read_json(spark, f"{folder}/vocabulary.json")
         return cls([Term(**entry) for entry in saved["terms"]], saved["no_text"])
 
+    def needed_counts(self, counts: DataFrame) -> DataFrame:
+        """The counts that weights depend on: those of the vocabulary's terms, and those that record texts."""
+        needed = local_table(counts.sparkSession, [[None], *([entry.term] for entry in self.terms)], "needed string")
+        return counts.join(F.broadcast(needed), F.col("term").eqNullSafe(F.col("needed")), "semi")
+
     def with_vectors(self, companies: DataFrame, counts: DataFrame) -> DataFrame:
         """Add each company's ascending ``text_indexes`` and their ``text_weights``, of unit length."""
         weights = F.transform("entries.raw", lambda raw: raw / F.col("length"))
@@ -159,7 +164,9 @@ class Vocabulary:
             counts.join(self._known_terms(counts.sparkSession), "term", "left")
             .where(is_known | F.col("term").isNull())
             .groupBy("company_id")
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sqrt(F.sum(raw * raw)).alias("length"))
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+            # Added up in the order of the terms, so that the last digit does not depend on how the counts are stored.
+            .withColumn("length", F.sqrt(F.aggregate("entries.raw", F.lit(0.0), lambda total, x: total + x * x)))
         )
         stand_in = [
             F.struct(F.lit(known.feature_index).alias("feature_index"), F.lit(1).alias("tf"), F.lit(1.0).alias("raw"))

@@ -26,12 +26,23 @@ def from_features(compute: Callable[[np.ndarray], np.ndarray], n_features: int)
     """An array of numbers per row, which ``compute`` makes from a matrix of ``features``."""
 
     def per_batch(features: pa.Array) -> pa.Array:
-        results = np.vstack([compute(matrix) for matrix in dense_matrices(features, n_features)])
-        return pa.FixedSizeListArray.from_arrays(results.ravel(), results.shape[1]).cast(pa.list_(pa.float64()))
+        return _as_lists(np.vstack([compute(matrix) for matrix in dense_matrices(features, n_features)]))
 
     return F.arrow_udf(per_batch, "array<double>")("features")
 
 
+def updated_totals(update: Callable[[np.ndarray, np.ndarray], None], n_features: int) -> Column:
+    """Each row's array of ``totals`` after ``update`` has changed it in place, given the rows' ``features``."""
+
+    def per_batch(features: pa.Array, before: pa.Array) -> pa.Array:
+        totals = before.flatten().to_numpy().reshape(len(before), -1).copy()
+        for nth, matrix in enumerate(dense_matrices(features, n_features)):
+            update(matrix, totals[nth * _ROWS_AT_ONCE :][: len(matrix)])
+        return _as_lists(totals)
+
+    return F.arrow_udf(per_batch, "array<double>")("features", "totals")
+
+
 def accuracies(examples: DataFrame, classifiers: list) -> list[float]:
     """Each classifier's share of right ``notch`` predictions, from one pass over the examples."""
 
@@ -42,3 +53,7 @@ def accuracies(examples: DataFrame, classifiers: list) -> list[float]:
     each = predicted.select("notch", F.posexplode_outer("notches").alias("number", "predicted"))
     shares = each.groupBy("number").agg(F.avg((F.col("predicted") == F.col("notch")).cast("int")))
     return [share for _, share in sorted(shares.collect())]
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from notchwork.functions.scale import RATING_SCALE
-from notchwork.models.arrays import accuracies, dense_matrices
+from notchwork.models.arrays import accuracies, dense_matrices, from_features
 from notchwork.models.binning import split_thresholds
 from notchwork.models.histograms import (
     Block,
@@ -75,6 +75,10 @@ class BoostingParams:
     }
     APPLIED_AFTER_FIT: ClassVar = ("n_rounds",)
 
+    @staticmethod
+    def sharing_a_fit(family: list[BoostingParams]) -> list[BoostingParams]:
+        return family
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -109,6 +113,9 @@ class BoostedTrees:
         untrained = np.zeros((len(matrix), _N_CLASSES))
         return softmax(margins_of(self.cuts.to_bins(matrix), self.trees, untrained), self.prior)
 
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("probabilities", from_features(self.probabilities, self.n_features))
+
     def importances(self) -> list[float]:
         """Each feature's share of the gain of all splits."""
         return (sum(self.gains) / (np.sum(self.gains) or 1.0)).tolist()

@@ -1,7 +1,7 @@
-"""The random forest rating classifier. MLlib grows the trees, on the features as they are.
+"""The random forest rating classifier.
 
-MLlib has no least size for splitting a node and cannot apply part of a forest. So the grown trees are read
-back as a table of nodes, and prediction stops at nodes below ``min_split`` and after ``n_trees`` trees.
+MLlib grows the trees, on the features as they are, and holds what it grows on Spark's driver. So it is asked for a
+bounded batch of trees at a time, and each batch is written out and let go. The forest is the table of their rules.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ import math
 import random
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import ClassVar
 
 import numpy as np
@@ -21,115 +21,121 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notchwork.functions.scale import RATING_SCALE
-from notchwork.models.arrays import accuracies
 from notchwork.models.layout import MISSING, FeatureLayout
+from notchwork.models.rule_table import N_CLASSES, RuleTable, zeros
+from notchwork.models.trees import NODES, Trees, as_rules
 from notchwork.operators.groups import union_all
 from notchwork.session import cached, concurrently
-from notchwork.sources.folders import scratch_folder
+from notchwork.sources.folders import materialize, scratch_folder
 
-# Trees are grown in batches with seeds of their own, so a forest begins with the trees of any smaller one.
+# Batches have seeds of their own, so a forest begins with the trees of any smaller one.
 TREES_PER_BATCH = 25
+# All trees that grow at one time could at the very most have this many nodes, unless a single one can have more.
+MAX_GROWING_NODES = 4_000_000
 # A task's memory for histograms. More means fewer passes, which pays only if a pass reads many rows.
 MIN_HISTOGRAM_MB = 24
 MAX_HISTOGRAM_MB = 256
 ROWS_PER_HISTOGRAM_MB = 300
 
-_N_CLASSES = len(RATING_SCALE)
-
 
 @dataclass(frozen=True)
 class ForestParams:
-    """``min_split`` is the number of rows needed to split a node, ``min_leaf`` that for a leaf."""
+    """``min_split`` is the number of rows needed to split a node, ``min_leaf`` that for a leaf.
+
+    With a ``grown_depth`` the trees grow that deep and are cut back to ``max_depth``. A split does not depend on
+    those below it, so like a seed this changes only the random draws. It lets forests of all depths share a fit.
+    """
 
     n_trees: int = 100
     max_depth: int = 10
     min_split: int = 2
     min_leaf: int = 1
+    grown_depth: int = 0
 
     RANGES: ClassVar = {"n_trees": (50, 300), "max_depth": (3, 30), "min_split": (2, 20), "min_leaf": (1, 10)}
-    APPLIED_AFTER_FIT: ClassVar = ("n_trees", "min_split")
+    APPLIED_AFTER_FIT: ClassVar = ("n_trees", "max_depth", "min_split")
+
+    @staticmethod
+    def sharing_a_fit(family: list[ForestParams]) -> list[ForestParams]:
+        deepest = max(params.max_depth for params in family)
+        return [replace(params, grown_depth=deepest) if params.max_depth < deepest else params for params in family]
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest whose classes are the notches of the scale. ``nodes`` are ordered by ``tree`` and ``id``.
+    """A trained forest whose classes are the notches of the scale. It may have ``grown`` beyond its ``params``."""
 
-    After its features, a tree sees a flag for each numeric one that is missing, however seldom that is.
-    """
-
-    nodes: pa.Table
-    layout: FeatureLayout
+    grown: RuleTable
     params: ForestParams
 
     @classmethod
     def fit(cls, examples: DataFrame, layout: FeatureLayout, params: ForestParams, seed: int) -> Forest:
         """Learn ``notch`` from ``features``."""
         with _as_vectors(examples, layout) as vectors:
-            return cls(_grow(vectors, params, seed), layout, params)
+            return cls(_grow(vectors, layout, params, seed), params)
 
     @classmethod
     def search(
         cls, examples: DataFrame, validation: DataFrame, layout: FeatureLayout, families: list[list], seed: int
-    ) -> Iterator[tuple[list[Forest], list[float]]]:
+    ) -> list[tuple[list[Forest], list[float]]]:
         """For each family of parameters, their forests and those forests' accuracies."""
+
+        def try_out(family: list[ForestParams]) -> tuple[list[Forest], list[float]]:
+            grown = _grow(vectors, layout, max(family, key=lambda params: params.n_trees), seed)
+            return [cls(grown, params) for params in family], _accuracies(grown, validation, family)
+
         with _as_vectors(examples, layout) as vectors:
-            for family in families:
-                nodes = _grow(vectors, max(family, key=lambda params: params.n_trees), seed)
-                forests = [cls(nodes, layout, params) for params in family]
-                yield forests, accuracies(validation, forests)
-
-    @property
-    def n_features(self) -> int:
-        return self.layout.size
-
-    def probabilities(self, matrix: np.ndarray) -> np.ndarray:
-        """For each row of features, the mean over the trees of the class shares where it ends up."""
-        values = np.hstack([matrix, matrix[:, : len(self.layout.numeric)] == MISSING])
-        feature, threshold, left, right = map(self._column, ("feature", "threshold", "left", "right"))
-        counts = self.nodes["counts"].chunk(0).flatten().to_numpy().reshape(-1, _N_CLASSES)
-        splits = self._splits()
-        total = np.zeros((len(values), _N_CLASSES))
-        for root in np.searchsorted(self._column("tree"), np.arange(self.params.n_trees)):
-            at, moving = np.full(len(values), root), np.arange(len(values))
-            while len(moving := moving[splits[at[moving]]]):
-                node = at[moving]
-                at[moving] = root + np.where(values[moving, feature[node]] <= threshold[node], left[node], right[node])
-            total += counts[at] / np.maximum(counts[at].sum(axis=1, keepdims=True), 1)
-        # Of very few rows a tree may have drawn none, and then it has no say.
-        total[~total.any(axis=1)] = counts.sum(axis=0)
-        return total / total.sum(axis=1, keepdims=True)
+            return concurrently(examples.sparkSession, *(partial(try_out, family) for family in families), at_once=2)
+
+    @cached_property
+    def rules(self) -> RuleTable:
+        return self.grown.cut_back(self.params.n_trees, self.params.max_depth, self.params.min_split)
+
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        return self.rules.with_probabilities(rows)
 
     def importances(self) -> list[float]:
-        """Each feature's share of a tree's decrease in impurity, averaged over the trees that split."""
-        used = self._splits() & (self._column("tree") < self.params.n_trees)
-        tree, feature, decrease = (self._column(name)[used] for name in ("tree", "feature", "decrease"))
-        shares = np.bincount(feature % self.n_features, decrease / np.bincount(tree, decrease)[tree], self.n_features)
-        return (shares / (shares.sum() or 1.0)).tolist()
+        return self.rules.importances()
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        spark.createDataFrame(self.nodes.filter(self._column("tree") < self.params.n_trees)).write.parquet(folder)
+        self.rules.nodes.write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, layout: FeatureLayout, params: ForestParams) -> Forest:
-        return cls(_in_order(spark.read.parquet(folder)), layout, params)
+        return cls(RuleTable(spark.read.schema(NODES).parquet(folder), layout), params)
+
+
+def _accuracies(grown: RuleTable, validation: DataFrame, family: list[ForestParams]) -> list[float]:
+    """Each row walks each tree once; every trial takes the node of that path at which its own tree would end."""
+    limits = [(params.n_trees, params.max_depth, params.min_split) for params in family]
 
-    def _column(self, name: str) -> np.ndarray:
-        return self.nodes[name].to_numpy()
+    def add_shares(trees: Trees, matrix: np.ndarray, totals: np.ndarray) -> None:
+        paths = trees.paths(matrix)
+        sizes = trees.n_rows[paths[:-1]]
+        for own_totals, (n_trees, max_depth, min_split) in zip(np.hsplit(totals, len(limits)), limits, strict=True):
+            n_steps = (sizes[:max_depth] >= min_split).sum(axis=0, keepdims=True)
+            trees.add_shares(np.take_along_axis(paths, n_steps, axis=0)[0][:, trees.numbers < n_trees], own_totals)
 
-    def _splits(self) -> np.ndarray:
-        return (self._column("left") >= 0) & (self._column("n_rows") >= self.params.min_split)
+    summed = grown.fold(validation, zeros(N_CLASSES * len(family)), add_shares)
+    trials = F.posexplode(F.lit([params.n_trees for params in family])).alias("trial", "n_trees")
+    shares = F.transform(F.slice("totals", F.col("trial") * N_CLASSES + 1, N_CLASSES), lambda x: x / F.col("n_trees"))
+    is_right = F.array_position("shares", F.array_max("shares")) - 1 == F.col("notch")
+    per_trial = summed.select("notch", "totals", trials).withColumn("shares", shares).groupBy("trial")
+    return [accuracy for _, accuracy in sorted(per_trial.agg(F.avg(is_right.cast("int"))).collect())]
 
 
 @contextmanager
 def _as_vectors(examples: DataFrame, layout: FeatureLayout) -> Iterator[DataFrame]:
-    """The examples with sparse vectors, built once. Spark has no cast to a vector, but reads one from Arrow."""
+    """The examples with sparse vectors, built once. Spark has no cast to a vector, but reads one from Arrow.
+
+    After its features, a vector has a flag for each numeric one that is missing, however seldom that is.
+    """
     indexes, values = F.col("features.indexes"), F.col("features.values")
     numeric = F.slice(indexes, 1, len(layout.numeric))
     flags = F.transform(F.filter(numeric, lambda index: values[index] == MISSING), lambda index: index + layout.size)
     sparse = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.lit(layout.size + len(layout.numeric)).alias("size"),
+        F.lit(max(layout.size + len(layout.numeric), 1)).alias("size"),
         F.concat(indexes, flags).alias("indices"),
         F.concat(values, F.array_repeat(F.lit(1.0), F.size(flags))).alias("values"),
     )
@@ -137,45 +143,54 @@ def _as_vectors(examples: DataFrame, layout: FeatureLayout) -> Iterator[DataFram
     def unchanged(fields: pa.Array) -> pa.Array:
         return fields
 
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": _N_CLASSES}}
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
     label = F.col("notch").cast("double").alias("label", metadata=nominal)
     with cached(examples.select(label, F.arrow_udf(unchanged, VectorUDT())(sparse).alias("features"))) as vectors:
         vectors.count()
         yield vectors
 
 
-def _grow(vectors: DataFrame, params: ForestParams, seed: int) -> pa.Table:
-    """The nodes of at least ``n_trees`` trees. Batches grow side by side where one alone leaves cores idle."""
+def _grow(vectors: DataFrame, layout: FeatureLayout, params: ForestParams, seed: int) -> RuleTable:
+    """The rules of at least ``n_trees`` trees. Batches grow side by side where one alone leaves cores idle."""
     spark, n_tasks = vectors.sparkSession, vectors.rdd.getNumPartitions()
-    memory = min(max(vectors.count() // n_tasks // ROWS_PER_HISTOGRAM_MB, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB)
+    class_sizes = dict(vectors.groupBy("label").count().collect())
+    n_rows, depth = sum(class_sizes.values()), max(params.max_depth, params.grown_depth)
+    memory = min(max(n_rows // n_tasks // ROWS_PER_HISTOGRAM_MB, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB)
+    most_leaves = min(2**depth, math.ceil(n_rows / params.min_leaf))
+    trees_at_once = max(MAX_GROWING_NODES // (2 * most_leaves), 1)
+    batch_size = min(TREES_PER_BATCH, trees_at_once)
 
     def grow_batch(number: int, folder: str) -> DataFrame:
         estimator = RandomForestClassifier(
-            numTrees=TREES_PER_BATCH,
-            maxDepth=params.max_depth,
+            numTrees=batch_size,
+            maxDepth=depth,
             minInstancesPerNode=params.min_leaf,
+            featureSubsetStrategy="sqrt",
             maxMemoryInMB=memory,
             seed=random.Random(f"{seed} {number}").getrandbits(31),
         )
         estimator.fit(vectors).write().session(spark).save(f"{folder}/{number}")
         saved = spark.read.parquet(f"{folder}/{number}/data").select("treeID", "nodeData.*")
         return saved.selectExpr(
-            f"treeID + {number * TREES_PER_BATCH} AS tree",
+            f"treeID + {number * batch_size} AS tree",
             "id",
             "split.featureIndex AS feature",
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
             "leftChild AS left",
             "rightChild AS right",
             "rawCount AS n_rows",
-            "gain * aggregate(impurityStats, 0D, (total, count) -> total + count) AS decrease",
-            "impurityStats AS counts",
+            "gain * rawCount AS decrease",
+            "CAST(impurityStats AS array<bigint>) AS class_counts",
         )
 
-    at_once = math.ceil(spark.sparkContext.defaultParallelism / n_tasks)
+    # Of very few rows a tree may draw none. It is then a single leaf with all of them.
+    drew_none, all_rows = F.col("n_rows") == 0, F.lit([class_sizes.get(notch, 0) for notch in range(N_CLASSES)])
+    never_empty = {
+        "n_rows": F.when(drew_none, n_rows).otherwise(F.col("n_rows")),
+        "class_counts": F.when(drew_none, all_rows).otherwise(F.col("class_counts")),
+    }
+    at_once = min(math.ceil(spark.sparkContext.defaultParallelism / n_tasks), trees_at_once // batch_size)
     with scratch_folder(spark) as folder:
-        batches = [partial(grow_batch, number, folder) for number in range(math.ceil(params.n_trees / TREES_PER_BATCH))]
-        return _in_order(union_all(concurrently(spark, *batches, at_once=at_once)))
-
-
-def _in_order(nodes: DataFrame) -> pa.Table:
-    return nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")]).combine_chunks()
+        batches = [partial(grow_batch, number, folder) for number in range(math.ceil(params.n_trees / batch_size))]
+        per_tree = union_all(concurrently(spark, *batches, at_once=at_once)).withColumns(never_empty).groupBy("tree")
+        return RuleTable(materialize(per_tree.applyInArrow(lambda tree: as_rules(tree, layout), NODES)), layout)

@@ -38,7 +38,7 @@ class FeatureLayout:
             return F.when(value.isNull() | F.isnan(value), MISSING).otherwise(bounded)
 
         n_numeric = len(self.numeric)
-        indexes = F.sequence(F.lit(0), F.lit(n_numeric - 1))
+        indexes = F.lit(list(range(n_numeric))).cast("array<int>")
         values = F.transform(F.array(*self.numeric).cast("array<double>"), comparable)
         if self.n_terms:
             indexes = F.concat(indexes, F.transform("text_indexes", lambda index: index + n_numeric))

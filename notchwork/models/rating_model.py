@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from notchwork.features.table import NotFittedError
 from notchwork.functions.scale import rating_at
-from notchwork.models.arrays import from_features
 from notchwork.models.boosting import BoostedTrees, BoostingParams
 from notchwork.models.forest import Forest, ForestParams
 from notchwork.models.layout import FeatureLayout
+from notchwork.models.rule_table import RuleTable
 from notchwork.sources.folders import exists, read_json, write_json
 
 
@@ -52,11 +53,17 @@ class RatingModel:
 
         The better rating wins a tie. Rows may be a stream, and may have null or infinite features.
         """
-        probabilities = from_features(self.classifier.probabilities, self.layout.size)
-        scored = rows.withColumn("features", self.layout.features()).withColumn("probabilities", probabilities)
-        highest = F.array_max("probabilities")
-        notch = F.array_position("probabilities", highest).cast("int") - 1
-        return scored.drop("features").withColumns({"predicted_rating": rating_at(notch), "confidence": highest})
+        return _with_verdict(self.classifier.with_probabilities(rows.withColumn("features", self.layout.features())))
+
+    def vote(self, rows: DataFrame) -> DataFrame:
+        """Like ``predict``, and add a forest's ``votes`` by notch and the depth of the deepest leaf, ``max_path``."""
+        return _with_verdict(self.rules.with_votes(rows.withColumn("features", self.layout.features())))
+
+    @property
+    def rules(self) -> RuleTable:
+        if not isinstance(self.classifier, Forest):
+            raise TypeError(f"Only a forest has a table of rules, and this model is of type {self.model_type}")
+        return self.classifier.rules
 
     def rating_probabilities(self, rows: DataFrame, *kept: str) -> DataFrame:
         """One row per input row and ``rating``, with its ``probability`` and ``is_predicted``."""
@@ -69,8 +76,12 @@ class RatingModel:
 
     def importances(self, top_n: int | None = None) -> dict[str, float]:
         """Importance by feature name, highest first; ties keep the order of the features."""
+        return dict(self._ranked_features[:top_n])
+
+    @cached_property
+    def _ranked_features(self) -> list[tuple[str, float]]:
         named = zip(self.layout.names, self.classifier.importances(), strict=True)
-        return dict(sorted(named, key=lambda pair: -pair[1])[:top_n])
+        return sorted(named, key=lambda pair: -pair[1])
 
     def summary(self) -> dict[str, Any]:
         return {
@@ -96,3 +107,9 @@ class RatingModel:
         params, layout = kind.params(**saved["params"]), FeatureLayout(**saved["layout"])
         classifier = kind.classifier.load(spark, f"{folder}/classifier", layout, params)
         return cls(saved["model_type"], params, layout, classifier)
+
+
+def _with_verdict(scored: DataFrame) -> DataFrame:
+    highest = F.array_max("probabilities")
+    notch = F.array_position("probabilities", highest).cast("int") - 1
+    return scored.drop("features").withColumns({"predicted_rating": rating_at(notch), "confidence": highest})

@@ -76,7 +76,7 @@ def tune(
     """Search parameters on rows with a ``split``; returns the best model, the earliest on a tie, and all trials.
 
     Each trial's model is of all train rows and training is repeatable, so the best one is the refit with the
-    best parameters. Fewer ``trials_per_fit`` try more depths at a higher cost. Without trials or without
+    best parameters. Fewer ``trials_per_fit`` mean more fits, at a higher cost. Without trials or without
     validation rows, the defaults are used.
     """
     training, validation = (rows.where(F.col("split") == name) for name in ("train", "validation"))

@@ -22,6 +22,14 @@ from notchwork.sources.schemas import SCHEMAS
 day = date.fromisoformat
 
 
+class Stop(Exception):
+    """Stands for whatever ends a run before its time."""
+
+
+def stop(*_) -> None:
+    raise Stop
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """Rows with a table's declared columns; the columns that a row leaves out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table]))

@@ -156,7 +156,7 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_data, monkeypatch):
     # The held-out labels are falsified on purpose.
     falsified = dataset.labelled.withColumn("rating", F.when(F.col("split") == "train", F.col("rating")).otherwise("D"))
     honest, misled = (training.tune(rows, dataset.layout)[0] for rows in (dataset.labelled, falsified))
-    assert honest.classifier.nodes.equals(misled.classifier.nodes)
+    assert sorted(honest.rules.nodes.collect()) == sorted(misled.rules.nodes.collect())
 
 
 def test_search_and_training_agree_and_every_trial_is_recorded(spark, small_data, rows_of, labelled, tmp_path):
