@@ -7,6 +7,8 @@ have their own header, and a broken record must be noticed, so records are split
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,19 +21,26 @@ MISSING_VALUES = ["", "NA", "N/A", "NaN", "null"]
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_WITH_STRAY_QUOTES = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
+ISO_DATES = ("yyyy-MM-dd",)
+_DATE_PARTS = ("yyyy", "MM", "dd")
 
-def split_record(record: Column) -> Column:
-    """The record's fields without their quoting; null if the quoting is broken."""
+
+def split_record(record: Column, stray_quotes: bool = False) -> Column:
+    """The record's fields without their quoting; null if the quoting is broken.
+
+    With ``stray_quotes``, a quote within a field that does not start with one is an ordinary character.
+    """
+    one_field = _FIELD_WITH_STRAY_QUOTES if stray_quotes else _FIELD
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({one_field}),"), 1)
     return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), F.transform(fields, unquote)
+        record.rlike(rf"\A{one_field}(?:,{one_field})*+\z"), F.transform(fields, unquote)
     )
 
 
@@ -40,13 +49,31 @@ def present(field: Column) -> Column:
     return F.when(~field.isin(MISSING_VALUES), field)
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
+def check_date_formats(formats: Sequence[str]) -> None:
+    """Raise unless there are formats, and each is made of ``yyyy``, ``MM`` and ``dd`` and signs between them."""
+    if not formats or any(sorted(re.findall("yyyy|MM|dd|[^\\W_]", each)) != sorted(_DATE_PARTS) for each in formats):
+        raise ValueError(f"Date formats are a list of patterns that have yyyy, MM and dd once each, not {formats!r}")
+
+
+def parse_date(text: Column, formats: Sequence[str] = ISO_DATES) -> Column:
+    """The day by the first format that fits the text digit for digit and gives a real day; else null."""
+
+    def by_format(pattern: str) -> Column:
+        shape = "".join("[0-9]" if sign.isalpha() else re.escape(sign) for sign in pattern)
+        year, month, day = (text.substr(pattern.index(part) + 1, len(part)) for part in _DATE_PARTS)
+        fits = text.rlike(rf"\A{shape}\z") & (year != "0000")
+        return F.when(fits, F.concat_ws("-", year, month, day).try_cast("date"))
+
+    return F.coalesce(*map(by_format, formats))
+
+
+def parse_field(text: Column, data_type: DataType, date_formats: Sequence[str] = ISO_DATES) -> Column:
     """The text as a date, whole number or decimal number; null if it is not written as one.
 
     Text of any other declared type is kept as it is.
     """
     if isinstance(data_type, DateType):
-        return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+        return parse_date(text, date_formats)
     if isinstance(data_type, LongType):
         return F.regexp_extract(text, r"\A([+-]?[0-9]++)(?:\.0)?\z", 1).try_cast("bigint")
     if isinstance(data_type, DoubleType):

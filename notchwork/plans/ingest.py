@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.features.filings import newest_statements
+from notchwork.functions.csv_fields import ISO_DATES
 from notchwork.operators.groups import union_all
 from notchwork.session import concurrently
 from notchwork.sources import deliveries
 from notchwork.sources.csv_files import describe_table, header_names, read_written_csv, write_csv
 from notchwork.sources.folders import appearing_at_once, new_folder, publish, report
+from notchwork.sources.large_csv import PLACE
 from notchwork.sources.merged_table import MergedTable
 from notchwork.sources.register import unknown_companies
 from notchwork.sources.schemas import METRICS, SCHEMAS, SOURCES
@@ -53,6 +56,27 @@ def load_financial_metrics(spark: SparkSession, data_dir: str, output: str | Non
     return _load(spark, data_dir, "financial_metrics", output)
 
 
+def load_csv_file(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    table: str = "news_articles",
+    path: str | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
+) -> DataFrame:
+    """Load one CSV file of any size into a typed table, in many tasks even if its texts hold line breaks.
+
+    The file is ``path``, or else ``<table>.csv`` in the data folder. Each row comes with its ``record_no``, the
+    ``byte_offset`` at which it starts and its ``first_line``. Bad records go to quarantine with the same.
+    """
+    with publish(spark, output, table) as folder:
+        path = path or f"{data_dir}/{table}.csv"
+        loaded, quarantined = deliveries.load_file(spark, path, table, f"{folder}/records", date_formats)
+        report(spark, folder, quarantined=dict(sorted(quarantined.groupBy("reason").count().collect())))
+    fields = [name for name in SCHEMAS[table].names if name != "line_no"]
+    return loaded.withColumnRenamed("line_no", "record_no").select(*PLACE, *fields)
+
+
 def export_source_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the four sources as CSV and describe each as it reads back, to show that nothing is lost.
 

@@ -35,9 +35,11 @@ _TYPED = {
 }
 
 
-def _loaded(dataset: str) -> str:
+def loaded(dataset: str, date: str = _TYPED["date"]) -> str:
+    """The dataset's readable records. ``date`` turns the text ``$`` into a day."""
+    readers = {**_TYPED, "date": date}
     names = [name for name in SCHEMAS[dataset].names if name != "line_no"]
-    typed = {name: each(_TYPED.get(SCHEMAS[dataset][name].dataType.simpleString(), "$"), [name]) for name in names}
+    typed = {name: each(readers.get(SCHEMAS[dataset][name].dataType.simpleString(), "$"), [name]) for name in names}
     field = "fields[list_position(header, '$')]"
     texts = each(f"CASE WHEN {field} NOT IN ('', 'NA', 'N/A', 'NaN', 'null') THEN {field} END AS $", names)
     values = ", ".join(f"{value} AS {name}" for name, value in typed.items())
@@ -50,10 +52,10 @@ def _loaded(dataset: str) -> str:
     """
 
 
-LOAD_NEWS_ARTICLES = _loaded("news_articles")
-LOAD_COMPANY_PROFILES = _loaded("company_profiles")
-LOAD_CREDIT_RATINGS = _loaded("credit_ratings")
-LOAD_FINANCIAL_METRICS = _loaded("financial_metrics")
+LOAD_NEWS_ARTICLES = loaded("news_articles")
+LOAD_COMPANY_PROFILES = loaded("company_profiles")
+LOAD_CREDIT_RATINGS = loaded("credit_ratings")
+LOAD_FINANCIAL_METRICS = loaded("financial_metrics")
 
 
 def _described(table: str) -> str:

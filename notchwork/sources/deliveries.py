@@ -6,15 +6,19 @@ header. Records are parsed wherever they lie, so one large file is spread over m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from notchwork.functions.csv_fields import parse_field, present, split_record
+from notchwork.functions.csv_fields import ISO_DATES, check_date_formats, parse_field, present, split_record
 from notchwork.operators.groups import first_row
 from notchwork.operators.joins import lookup
-from notchwork.sources.folders import write_table
+from notchwork.sources.folders import materialize, write_table
+from notchwork.sources.large_csv import read_records
 from notchwork.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
+from notchwork.sources.tables import require_columns
 
 FILE_KEYS = ["dataset", "file_name"]
 
@@ -60,16 +64,24 @@ def validate_files(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame, dataset: str) -> DataFrame:
-    """Read each record of a dataset by its file's header.
+def parse_records(
+    records: DataFrame,
+    dataset: str,
+    headers: DataFrame | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
+    never_null: Sequence[str] = (),
+    kept: Sequence[str] = (),
+) -> DataFrame:
+    """Read each record of a dataset by its file's header; ``headers`` are the ``file_headers``, if known already.
 
-    Gives ``line_no``, ``file_name``, ``record``, the declared columns, ``extra`` (a map of the
-    file's other columns) and ``reason``, which says why a record cannot be loaded or is null.
+    Gives ``line_no``, ``file_name``, the ``kept`` columns, ``record``, the declared columns, ``extra`` (a map
+    of the file's other columns) and ``reason``, which says why a record cannot be loaded or is null.
     """
     declared = [field for field in SCHEMAS[dataset] if field.name != "line_no"]
     names = [field.name for field in declared]
     records = records.where(F.col("dataset") == dataset)
-    headers = file_headers(records).withColumns(
+    headers = file_headers(records) if headers is None else headers.where(F.col("dataset") == dataset)
+    headers = headers.withColumns(
         {
             "positions": F.transform(F.lit(names), _position_in_header),
             "extra_names": F.array_except("header", F.lit(names)),
@@ -83,7 +95,8 @@ def parse_records(records: DataFrame, dataset: str) -> DataFrame:
         .withColumn("texts", F.transform("positions", _field_at))
     )
     values = {
-        field.name: parse_field(F.col("texts")[nth], field.dataType) for nth, field in enumerate(declared)
+        field.name: parse_field(F.col("texts")[nth], field.dataType, date_formats)
+        for nth, field in enumerate(declared)
     }
     bad_values = [
         F.when(F.col("texts")[nth].isNotNull() & F.col(field.name).isNull(), f"bad value in {field.name}")
@@ -96,11 +109,13 @@ def parse_records(records: DataFrame, dataset: str) -> DataFrame:
         F.when(F.col("fields").isNull(), "broken quoting"),
         F.when(F.array_size("fields") != F.array_size("header"), "field count unlike the header's"),
         *bad_values,
+        *[F.when(F.isnull(name), f"no value in {name}") for name in never_null],
     )
     extra_values = F.transform("extra_names", lambda name: _field_at(_position_in_header(name)))
     return texts.withColumns(values).select(
         "line_no",
         "file_name",
+        *kept,
         "record",
         *names,
         F.map_from_arrays("extra_names", extra_values).alias("extra"),
@@ -114,8 +129,34 @@ def load_records(records: DataFrame, dataset: str, folder: str) -> tuple[DataFra
     They lie in ``folder`` as ``outcome=loaded`` and ``outcome=quarantined``. All records of a file
     that lacks a required column are quarantined, with the column named in the reason.
     """
+    return _write_outcomes(parse_records(records, dataset), folder)
+
+
+def load_file(
+    spark: SparkSession,
+    path: str,
+    dataset: str,
+    folder: str,
+    date_formats: Sequence[str] = ISO_DATES,
+    range_bytes: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The same from a CSV file of any size, which is read in ranges. Raises if it lacks a required column.
+
+    ``line_no`` counts the records after the header from 1; ``byte_offset`` and ``first_line`` tell where one starts.
+    """
+    check_date_formats(date_formats)
+    records = read_records(spark, [path], range_bytes).withColumn("dataset", F.lit(dataset))
+    records = records.withColumnsRenamed({"file": "file_name", "record_no": "line_no"})
+    headers = materialize(file_headers(records.where("line_no = 0")))
+    poorest = headers.orderBy(F.array_size("missing_columns").desc()).first()
+    require_columns(dataset, poorest.header if poorest else [])
+    place = ["byte_offset", "first_line"]
+    return _write_outcomes(parse_records(records, dataset, headers, date_formats, kept=place), folder, place)
+
+
+def _write_outcomes(parsed: DataFrame, folder: str, kept: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     rejected = F.col("reason").isNotNull()
-    parsed = parse_records(records, dataset).withColumns(
+    parsed = parsed.withColumns(
         {
             "record": F.when(rejected, F.col("record")),
             "outcome": F.when(rejected, "quarantined").otherwise("loaded"),
@@ -124,7 +165,7 @@ def load_records(records: DataFrame, dataset: str, folder: str) -> tuple[DataFra
     stored = write_table(parsed, folder, partition_by=["outcome"])
     loaded = stored.where(F.col("outcome") == "loaded").drop("record", "reason", "outcome")
     quarantined = stored.where(F.col("outcome") == "quarantined")
-    return loaded, quarantined.select("line_no", "file_name", "record", "reason")
+    return loaded, quarantined.select("line_no", "file_name", *kept, "record", "reason")
 
 
 def _position_in_header(name: Column) -> Column:

@@ -35,6 +35,13 @@ REQUIRED_COLUMNS = {
     "financial_metrics": ["company_id", "date", "revenue", "debt_ratio", "current_ratio"],
 }
 SOURCES = list(REQUIRED_COLUMNS)
+# The columns that have a value in every row of a stored source.
+NEVER_NULL = {
+    "company_profiles": ["company_id"],
+    "news_articles": ["article_id"],
+    "credit_ratings": ["company_id", "date"],
+    "financial_metrics": ["company_id", "date"],
+}
 
 _TEXT, _WHOLE, _NUMBER = StringType(), LongType(), DoubleType()
 _DAY, _MOMENT = DateType(), TimestampNTZType()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from notchwork.operators.ordered import number_rows
-from notchwork.sources.csv_files import read_text_csv
+from notchwork.sources.csv_files import header_names, read_text_csv
 from notchwork.sources.folders import exists, is_folder, local_table, materialize
+from notchwork.sources.large_csv import largest_split, read_text_columns
 from notchwork.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
 from notchwork.sources.source_files import SourceFile, source_files
 
@@ -123,8 +124,10 @@ class Tables:
     def read_with_origin(self, table: str, paths: list[str]) -> DataFrame:
         """The rows as the files hold them, with their ``_file`` and, in CSV, a ``_row`` that rises in it."""
         file = F.col("_metadata.file_path").alias("_file")
-        if self.is_csv(table):
-            # A CSV file is read by one task, which gives its rows consecutive ids.
+        if self.is_csv(table) and (large := self._beyond_one_task(paths)):
+            rows = read_text_columns(self.spark, paths, header_names(self.spark, large[0].path))
+        elif self.is_csv(table):
+            # Each file is read by one task, which gives its rows consecutive ids.
             rows = read_text_csv(self.spark, paths, file, F.monotonically_increasing_id().alias("_row"))
         else:
             base = {"basePath": self.path(table)} if is_folder(self.spark, self.path(table)) else {}
@@ -134,6 +137,10 @@ class Tables:
     def is_csv(self, table: str) -> bool:
         return self._required_path(table).rstrip("/").endswith(".csv")
 
+    def _beyond_one_task(self, paths: list[str]) -> list[SourceFile]:
+        most_bytes = largest_split(self.spark)
+        return [file for path in paths for file in source_files(self.spark, path) if file.size > most_bytes]
+
     def _read(self, table: str, paths: list[str], after_line: int = 0) -> DataFrame:
         return with_line_numbers(table, self.read_with_origin(table, paths), after_line).drop(*ORIGIN)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notchwork.sources.folders import appearing_at_once, list_names
+from notchwork.operators.joins import lookup
+from notchwork.operators.ordered import number_rows
+from notchwork.sources.folders import appearing_at_once, list_names, materialize
 from notchwork.sources.source_files import note_sources, noted_sources
 from notchwork.sources.tables import Tables, lacks_line_numbers, with_line_numbers
 
@@ -28,10 +30,8 @@ def stage_new_rows(tables: Tables, table: str, folder: str, n_files: int) -> str
     if not new_files:
         return all_deliveries
     rows = tables.read_with_origin(table, [file.path for file in new_files])
-    if "_row" in rows.columns:
-        rows = rows.withColumn("_row", F.col("_row") - F.min("_row").over(Window.partitionBy("_file")))
     if not {file.path for file in new_files}.isdisjoint(file.path for file in known):
-        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(*staged))
+        rows = _beyond(rows, spark.read.schema(rows.schema).parquet(*staged))
     if lacks_line_numbers(table, rows):
         last_line = spark.read.parquet(*staged).agg(F.max("line_no")).first()[0] if staged else None
         rows = with_line_numbers(table, rows, last_line or 0)
@@ -39,3 +39,14 @@ def stage_new_rows(tables: Tables, table: str, folder: str, n_files: int) -> str
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(fresh)
         note_sources(spark, fresh, new_files)
     return all_deliveries
+
+
+def _beyond(rows: DataFrame, staged: DataFrame) -> DataFrame:
+    """Of a file's rows with equal content, those after as many as were staged. Where they stand does not matter."""
+    if "_row" not in rows.columns:
+        return rows.exceptAll(staged)
+    content = F.sha2(F.to_json(F.struct(*(f"`{name}`" for name in rows.columns if name != "_row"))), 256)
+    copies = number_rows(materialize(rows.withColumn("_content", content)), ["_row"], by="_content", into="_copy")
+    n_staged = staged.groupBy(content.alias("_content")).agg(F.count("*").alias("_staged"))
+    is_new = F.col("_copy") > F.zeroifnull("_staged")
+    return lookup(copies, n_staged, "_content").where(is_new).drop("_content", "_copy", "_staged")
