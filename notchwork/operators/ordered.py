@@ -1,4 +1,4 @@
-"""Row numbers and earlier values in groups of any size, up to the whole table.
+"""Row numbers, running totals and earlier values in groups of any size, up to the whole table.
 
 A plain window sorts a group in one task. Here a group that is too large for that is cut into
 slices of its order. Each slice gets its own window, and a summary of one row per slice tells it
@@ -46,6 +46,25 @@ def number_rows(
     )
 
 
+def with_running_totals(
+    rows: DataFrame, amounts: Mapping[str, Column], order: Sequence[str], by: str | None = None
+) -> DataFrame:
+    """Add, under each name in ``amounts``, its sum over the group's rows up to and including this one."""
+    slices = _Slices.of(rows, order, by)
+    so_far = slices.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = slices.rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    if slices.large_groups is None:
+        return summed
+    totals = slices.summarise([F.sum(amount).alias(name) for name, amount in amounts.items()])
+    carried = {name: f"_carried_{name}" for name in amounts}
+    carry = [F.sum(name).over(slices.earlier_slices).alias(carried[name]) for name in amounts]
+    return (
+        slices.attach(summed, totals, carry)
+        .withColumns({name: F.col(name) + F.zeroifnull(carried[name]) for name in amounts})
+        .drop(*carried.values())
+    )
+
+
 def with_earlier_values(
     rows: DataFrame, values: Mapping[str, Column], order: Sequence[str], by: str | None = None
 ) -> DataFrame:
