@@ -48,6 +48,14 @@ class Scaler:
                 means[name], deviations[name] = mean, math.sqrt(variance * (n_finite / n_rows))
         return cls(means, deviations)
 
+    def rounded(self, digits: int = 11) -> Scaler:
+        """Without the last digits, which depend on the order in which the rows were added up."""
+
+        def shortened(figures: dict[str, float | None]) -> dict[str, float | None]:
+            return {name: figure and float(f"{figure:.{digits}e}") for name, figure in figures.items()}
+
+        return Scaler(shortened(self.means), shortened(self.deviations))
+
     def fill(self, rows: DataFrame) -> DataFrame:
         """Replace null, NaN and infinite values by the fitted means."""
         return rows.withColumns({name: self._filled(name) for name in self.means})

@@ -14,11 +14,16 @@ def _bucket_of(key: str) -> Column:
 
 
 def in_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """The rows with their ``bucket`` and sorted by it, to be written as Parquet."""
-    return rows.withColumn("bucket", _bucket_of(key)).orderBy("bucket")
+    """The rows with their ``bucket`` and sorted by it, to be written as Parquet. A full bucket spans several tasks."""
+    return rows.withColumn("bucket", _bucket_of(key)).orderBy("bucket", F.hash(*rows.columns))
 
 
-def buckets_touched(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows in the buckets of the batch's keys. Parquet's statistics let the scan skip the others."""
+def bucket_filter(batch: DataFrame, key: str) -> Column:
+    """Whether a stored row is in a bucket of the batch's keys. Parquet's statistics let a scan skip the others."""
     touched = [str(bucket) for (bucket,) in batch.select(_bucket_of(key)).distinct().collect()]
-    return stored.where(f"bucket IN ({', '.join(touched) or 'NULL'})").drop("bucket")
+    return F.expr(f"bucket IN ({', '.join(touched) or 'NULL'})")
+
+
+def buckets_touched(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows in the buckets of the batch's keys."""
+    return stored.where(bucket_filter(batch, key)).drop("bucket")
