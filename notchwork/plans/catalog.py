@@ -18,9 +18,12 @@ from notchwork.plans import (
     models,
     news,
     ratings,
+    rules,
     run,
     streams,
     terms,
+    upkeep,
+    validation,
 )
 
 # From loading to the whole run.
@@ -37,6 +40,9 @@ JOB_MODULES = [
     calibration,
     streams,
     models,
+    rules,
+    validation,
+    upkeep,
     run,
 ]
 

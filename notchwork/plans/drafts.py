@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notchwork.operators.split import DEFAULT_SEED
 from notchwork.session import concurrently
-from notchwork.sources import drafts
+from notchwork.sources import drafts, synthetic
 from notchwork.sources.csv_files import write_csv
-from notchwork.sources.folders import appearing_at_once, local_table, materialize, new_folder
+from notchwork.sources.folders import appearing_at_once, local_table, materialize, new_folder, publish
 from notchwork.sources.tables import Tables
 
 
@@ -66,3 +67,31 @@ def build_dataset_from_responses(spark: SparkSession, data_dir: str, output: str
         summaries,
         "dataset string, n_responses bigint, n_failed bigint, n_records bigint, n_companies bigint, n_columns int",
     )
+
+
+def generate_quarterly_filings(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Grow each drafted set of metrics into eight synthetic quarterly filings, and write them as CSV.
+
+    Each figure varies by up to 5% around the draft's. Where a draft is not ``ok``, all are drawn from usual ranges.
+    """
+    parsed = materialize(drafts.parse_metrics(Tables(spark, data_dir).record_responses))
+    filings = synthetic.quarterly_filings(parsed, seed)
+    with publish(spark, output, "synthetic_filings") as folder:
+        write_csv(filings.select("company_id", "date", *synthetic.FIGURES), f"{folder}/financial_metrics.csv")
+    return filings
+
+
+def generate_rating_histories(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Grow each drafted rating into two to four synthetic reviews, and write them as CSV, one to a record.
+
+    They lie in the two years before the draft, within a notch of it. Where a draft is not ``ok``, they are random.
+    """
+    parsed = materialize(drafts.parse_ratings(Tables(spark, data_dir).record_responses))
+    histories = synthetic.rating_histories(parsed, seed)
+    with publish(spark, output, "synthetic_ratings") as folder:
+        write_csv(histories.select("company_id", F.inline("reviews")), f"{folder}/credit_ratings.csv")
+    return histories

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notchwork.features import filings, summaries
+from notchwork.features import filings, screening, summaries
 from notchwork.features.filings import CARRIED_METRICS, FILING_KEYS, METRIC_FEATURES
 from notchwork.features.scaling import Scaler
 from notchwork.functions.scale import on_scale
+from notchwork.operators.groups import last_row
+from notchwork.operators.joins import lookup
+from notchwork.operators.neighbours import nearest_neighbours
 from notchwork.operators.split import DEFAULT_SEED, split_by_hash
 from notchwork.ratings.history import current_ratings
-from notchwork.sources.folders import materialize, publish
+from notchwork.sources.folders import materialize, publish, report, write_table
 from notchwork.sources.register import companies
 from notchwork.sources.tables import Tables
 
@@ -21,6 +24,21 @@ def metric_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.column_stats(Tables(spark, data_dir).financial_metrics)
 
 
+def screen_filings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Flag each filing's figures that are missing, out of their usual range, or far from those of its peers.
+
+    A filing with a figure that is both of the latter is written to ``quarantined`` with these lists as its reasons.
+    All others are written to ``passed`` unchanged.
+    """
+    tables = Tables(spark, data_dir)
+    screened = materialize(screening.screen(tables.financial_metrics, tables.company_profiles), ["quarantined"])
+    with publish(spark, output, "screened_filings") as folder:
+        passed = write_table(screened.where("NOT quarantined").drop(*screening.FINDINGS), f"{folder}/passed")
+        quarantined = write_table(screened.where("quarantined").drop("quarantined"), f"{folder}/quarantined")
+        report(spark, folder, n_passed=passed.count(), n_quarantined=quarantined.count())
+    return screened.select(screening.SCREENING_COLUMNS)
+
+
 def derived_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive debt to equity and two interest coverage ratios for every filing."""
     rows = filings.with_ratios(Tables(spark, data_dir).financial_metrics)
@@ -82,3 +100,28 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give approximate percentiles of every metric per industry, to place a company among its peers."""
     tables = Tables(spark, data_dir)
     return summaries.peer_quantiles(tables.financial_metrics, companies(tables.company_profiles, "industry"))
+
+
+def comparable_companies(spark: SparkSession, data_dir: str, n_peers: int = 10, recall: float = 0.99) -> DataFrame:
+    """Find the rated companies whose newest standardised figures lie nearest to each company's, in any industry.
+
+    Their ratings are a cross-check of its own. About ``recall`` of the peers are truly among the nearest.
+    """
+    tables = Tables(spark, data_dir)
+    rows = _carried_forward(spark, data_dir)
+    newest = last_row(rows, ["company_id"], F.struct("date", "line_no"))
+    scaled = Scaler.fit(rows, METRIC_FEATURES).rounded().standardize(newest)
+    # Adding 0.0 makes one place of 0.0 and -0.0.
+    place = F.array(*[F.zeroifnull(name) + 0.0 for name in METRIC_FEATURES])
+    points = materialize(
+        scaled.join(companies(tables.company_profiles), "company_id")
+        .join(current_ratings(tables.credit_ratings), "company_id", "left")
+        .select(F.col("company_id").alias("id"), place.alias("place"), "line_no", "rating")
+    )
+    found = nearest_neighbours(points, points.where(on_scale(F.col("rating"))), n_peers, recall)
+    peers = lookup(found, points.select(F.col("id").alias("neighbour"), "rating"), "neighbour")
+    return (
+        peers.join(points.select("id", "line_no"), "id")
+        .select("id", "rank", "line_no", "neighbour", "rating", "distance")
+        .toDF("company_id", "rank", "metric_line", "peer_id", "peer_rating", "distance")
+    )

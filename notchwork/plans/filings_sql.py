@@ -1,6 +1,7 @@
 """What the jobs on financial filings return, in DuckDB SQL."""
 
 from notchwork.features.filings import CARRIED_METRICS, METRIC_FEATURES
+from notchwork.features.screening import USUAL_RANGES
 from notchwork.plans.common_sql import CURRENT_RATINGS, FIRST_PROFILES, SCALE, each, finite
 from notchwork.sources.schemas import METRICS
 
@@ -66,3 +67,28 @@ SELECT industry, rating, count(DISTINCT company_id) AS n_companies, count(*) AS
 FROM financial_metrics JOIN ({FIRST_PROFILES}) USING (company_id) JOIN ({CURRENT_RATINGS}) USING (company_id)
 WHERE list_contains({SCALE}, rating) GROUP BY ALL
 """
+
+_FIGURES = " UNION ALL ".join(
+    f"SELECT line_no, industry, size, {nth} AS nth, '{name}' AS metric, '{low}'::DOUBLE AS low, "
+    f"CASE WHEN NOT isnan({name}) THEN {name} END AS value, '{high}'::DOUBLE AS high FROM with_peers"
+    for nth, (name, (low, high)) in enumerate(USUAL_RANGES.items())
+)
+
+SCREEN_FILINGS = f"""
+WITH with_peers AS (
+    SELECT filing.*, industry, size FROM financial_metrics AS filing LEFT JOIN ({FIRST_PROFILES}) USING (company_id)
+), centred AS (
+    SELECT *, abs({finite("value")} - quantile_disc({finite("value")}, 0.5) OVER peers) AS distance
+    FROM ({_FIGURES}) WINDOW peers AS (PARTITION BY industry, size, metric)
+), flagged AS (
+    SELECT *, quantile_disc(distance, 0.5) OVER (PARTITION BY industry, size, metric) AS deviation,
+           value NOT BETWEEN low AND high AS is_out_of_range,
+           isinf(value) OR (deviation > 0 AND 0.6745 * distance > 3.5 * deviation) AS is_outlier
+    FROM centred
+)
+SELECT line_no, company_id, date, coalesce(list(metric ORDER BY nth) FILTER (value IS NULL), []) AS missing,
+       coalesce(list(metric ORDER BY nth) FILTER (is_out_of_range), []) AS out_of_range,
+       coalesce(list(metric ORDER BY nth) FILTER (is_outlier), []) AS outliers,
+       count(*) FILTER (is_out_of_range AND is_outlier) > 0 AS quarantined
+FROM flagged JOIN financial_metrics USING (line_no) GROUP BY line_no, company_id, date
+"""

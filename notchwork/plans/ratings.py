@@ -10,7 +10,7 @@ from notchwork.functions.scale import on_scale
 from notchwork.models import evaluation
 from notchwork.news.sentiment import scored_articles
 from notchwork.operators.joins import lookup
-from notchwork.ratings import history, migration, point_in_time
+from notchwork.ratings import history, migration, point_in_time, spells
 from notchwork.sources.register import companies
 from notchwork.sources.tables import Tables
 
@@ -38,6 +38,14 @@ def rating_migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.migration_matrix(Tables(spark, data_dir).credit_ratings)
 
 
+def time_to_rating_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each rating's chance of a downgrade or an upgrade within any number of days.
+
+    Ratings that still stand count for as long as they have stood, so recent reviews do not bias the estimate.
+    """
+    return spells.chances_of_change(spells.rating_spells(Tables(spark, data_dir).credit_ratings))
+
+
 def rating_migration_outlook(spark: SparkSession, data_dir: str, n_steps: int = 8) -> DataFrame:
     """Project each industry's mix of ratings over the next reviews with the migration matrix."""
     tables = Tables(spark, data_dir)

@@ -45,6 +45,32 @@ SELECT from_rating, to_rating, count(*) AS n_moves,
 FROM moves WHERE from_rating IS NOT NULL GROUP BY from_rating, to_rating
 """
 
+TIME_TO_RATING_CHANGE = f"""
+WITH kept AS (
+    SELECT * FROM credit_ratings WHERE list_contains({SCALE}, rating)
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY company_id, date)
+), starts AS (
+    SELECT * FROM kept QUALIFY rating IS DISTINCT FROM lag(rating) OVER (PARTITION BY company_id ORDER BY date)
+), spells AS (
+    SELECT rating, (coalesce(lead(date) OVER own, (SELECT max(date) FROM credit_ratings)) - date)::INT AS days,
+           {notch("lead(rating) OVER own")} - {notch("rating")} AS change
+    FROM starts WINDOW own AS (PARTITION BY company_id ORDER BY date)
+), counts AS (
+    SELECT rating, days, (SELECT count(*) FROM spells WHERE rating = own.rating AND days >= own.days) AS n_at_risk,
+           count(*) FILTER (change > 0) AS n_downgraded, count(*) FILTER (change < 0) AS n_upgraded,
+           count(*) FILTER (change IS NULL) AS n_open
+    FROM spells AS own GROUP BY rating, days
+), survival AS (
+    SELECT *,
+        product(1 - (n_downgraded + n_upgraded) / n_at_risk) OVER (PARTITION BY rating ORDER BY days) AS p_unchanged
+    FROM counts
+)
+SELECT * EXCLUDE (standing), sum(standing * n_downgraded / n_at_risk) OVER so_far AS p_downgraded,
+       sum(standing * n_upgraded / n_at_risk) OVER so_far AS p_upgraded
+FROM (SELECT *, lag(p_unchanged, 1, 1) OVER (PARTITION BY rating ORDER BY days) AS standing FROM survival)
+WINDOW so_far AS (PARTITION BY rating ORDER BY days)
+"""
+
 RATING_MIGRATION_OUTLOOK = f"""
 WITH RECURSIVE observed AS ({RATING_MIGRATION_MATRIX}), matrix AS (
     SELECT from_rating, to_rating, CASE WHEN from_rating IN (SELECT from_rating FROM observed)
