@@ -72,10 +72,10 @@ def catch_up(earlier: list[Intake], files: Iterable[SourceFile], until: str, as_
 
 
 def _without_the_small(intakes: list[Intake]) -> list[Intake]:
-    """Give up the newest intakes, back to one that outweighs them, and all other spans of their files."""
+    """Give up the two newest intakes, all back to one that outweighs them, and all other spans of their files."""
     released, n_bytes = set(), 0
-    for intake in reversed(intakes):
-        if released and intake.n_bytes > 2 * n_bytes:
+    for n_released, intake in enumerate(reversed(intakes)):
+        if n_released >= 2 and intake.n_bytes > 2 * n_bytes:
             break
         released.update(intake.files)
         n_bytes += intake.n_bytes
