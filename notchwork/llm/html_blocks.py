@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import xxhash
@@ -35,16 +37,29 @@ IMPLIED_ENDS = {
 # Tags, roles and words in class names or ids by which pages mark what surrounds their article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+COMMENT_WORDS = frozenset("comment comments discussion replies reply".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sharing sidebar social sponsor sponsored subscribe".split()
 )
+# Words that only say where a box is or what shape it has, as in "related-posts", unlike that in "related-work".
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form left links list main page panel posts primary reader "
+    "right secondary section site slot stories thread top user widget wrap wrapper".split()
+)
 # A class that starts with one of these words describes the content or the layout, as in "has-sidebar".
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 MAX_LINK_SHARE = 0.5
+# Where parts of a page vie for being its article, their text counts this many times over if they are marked as
+# main or article, and if they have a top heading.
+MARKED_WEIGHT = 3
+HEADLINE_WEIGHT = 4
 
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
+# How sure the markup is that an element is furniture.
+_UNMARKED, _SUSPECT, _CERTAIN = range(3)
+_TELLING_OUTSIDE = FURNITURE_WORDS | COMMENT_WORDS | {"header"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Unfinished markup runs to the end of the page, as in a browser. Nothing is matched twice, so unlike with the
 # standard library's parser, a broken page takes linear time.
@@ -107,7 +122,7 @@ class _Element:
     silent: bool = False
     in_link: bool = False
     in_prose: bool = False
-    furniture: bool = False
+    suspicion: int = _UNMARKED
     holds_headline: bool = False
     parts: list[bytes] = field(default_factory=list)
     hash: int = 0
@@ -124,7 +139,7 @@ class _Reader:
         root = _Element("")
         self._open = [root]
         self._open_blocks = [root]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, list[int]] = defaultdict(list)
         self._elements: list[_Element] = []
         self._blocks: list[_Block] = []
         self._text: list[str] = []
@@ -138,15 +153,15 @@ class _Reader:
         if tag in BLOCKS:
             self._close_implied(tag)
         around = self._open[-1]
-        furniture = _is_furniture(tag, attributes, around)
+        suspicion = _suspicion(tag, attributes, around)
         element = _Element(
             tag,
             parent=self._open_blocks[-1],
             zone=max(around.zone, _zone(tag, attributes)),
-            silent=around.silent or _is_hidden(tag, attributes) or (furniture and tag not in BLOCKS),
+            silent=around.silent or _is_hidden(tag, attributes) or (suspicion != _UNMARKED and tag not in BLOCKS),
             in_link=around.in_link or (tag == "a" and "href" in attributes),
             in_prose=around.in_prose or tag in PROSE,
-            furniture=furniture,
+            suspicion=suspicion,
         )
         if tag in BLOCKS and not element.silent:
             self._end_block()
@@ -154,8 +169,8 @@ class _Reader:
             element.holds_headline = tag == "main" or (tag == "h1" and element.zone != _OUTSIDE)
             self._open_blocks.append(element)
             self._elements.append(element)
+        self._open_tags[tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         if tag in HEADINGS and self._open_blocks[-1].tag in HEADINGS:
@@ -176,17 +191,9 @@ class _Reader:
         while len(self._open) > 1:
             self._pop()
         self._end_block()
-        for element in self._elements:
-            is_wrapper = element.holds_headline and element.tag not in ("article", "aside", "footer", "nav")
-            element.furniture = element.parent.furniture or (element.furniture and not is_wrapper)
-        candidates = [
-            not block.element.furniture and (block.element.zone == _IN_ARTICLE or not block.mostly_links)
-            for block in self._blocks
-        ]
-        zones = [block.element.zone if kept else -1 for block, kept in zip(self._blocks, candidates, strict=True)]
-        innermost = max([_OUTSIDE, *zones])
+        in_article = _Choice(self._blocks, self._elements).article()
         return Page(
-            [block.text if zone == innermost else None for block, zone in zip(self._blocks, zones, strict=True)],
+            [block.text if kept else None for block, kept in zip(self._blocks, in_article, strict=True)],
             [
                 Subtree(element.hash, element.first_block, element.end_block - 1, element.zone == _IN_ARTICLE)
                 for element in self._elements
@@ -199,13 +206,13 @@ class _Reader:
             self.end("p")
         ended, scope = IMPLIED_ENDS.get(tag, ((), ()))
         if any(self._open_tags[name] for name in ended):
-            nearest = next(each.tag for each in reversed(self._open) if each.tag in ended or each.tag in scope)
+            nearest = max([*ended, *scope], key=lambda name: self._open_tags[name][-1:])
             if nearest in ended:
                 self.end(nearest)
 
     def _pop(self) -> _Element:
         element = self._open.pop()
-        self._open_tags[element.tag] -= 1
+        self._open_tags[element.tag].pop()
         if element is self._open_blocks[-1]:
             self._end_block()
             self._open_blocks.pop()
@@ -224,6 +231,90 @@ class _Reader:
         self._text, self._link_chars = [], 0
 
 
+class _Choice:
+    """Narrows a page's blocks down to its article. ``elements`` are in page order, each before those inside it."""
+
+    def __init__(self, blocks: list[_Block], elements: list[_Element]):
+        self._blocks, self._elements = blocks, elements
+        self._kept = [block.element.zone == _IN_ARTICLE or not block.mostly_links for block in blocks]
+
+    def article(self) -> list[bool]:
+        self._drop(element for element in self._elements if element.suspicion == _CERTAIN and not _wraps(element))
+        self._drop_suspects()
+        for zone in (_IN_MAIN, _IN_ARTICLE):
+            self._narrow_to(zone)
+        return self._kept
+
+    def _drop_suspects(self) -> None:
+        """A class word alone does not condemn most of the page's text while nothing else could be the article."""
+        suspects = [element for element in self._elements if element.suspicion == _SUSPECT]
+        if not suspects:
+            return
+        everything, unsuspected = self._weights(self._kept), self._without(suspects)
+        is_settled = any(block.element.zone != _OUTSIDE for block in compress(self._blocks, unsuspected))
+        rival = MARKED_WEIGHT * self._weights(unsuspected).weight()
+
+        def may_be_the_article(element: _Element) -> bool:
+            outweighs = 2 * everything.length(element) > everything.length() and everything.weight(element) > rival
+            return element.holds_headline or (outweighs and not is_settled)
+
+        self._drop(element for element in suspects if not may_be_the_article(element))
+
+    def _narrow_to(self, zone: int) -> None:
+        """Keep the weightiest element of this kind, or the text outside all of them if that weighs more."""
+        openers = [element for element in self._elements if element.zone == zone > element.parent.zone]
+        if not openers:
+            return
+        inside, outside = self._weights(self._kept), self._without(openers)
+        best = max(openers, key=inside.weight)
+        if MARKED_WEIGHT * inside.weight(best) < self._weights(outside).weight():
+            self._kept = outside
+            return
+        for at, block in enumerate(self._blocks):
+            is_title = outside[at] and block.element.tag == "h1" and block.element.zone == _IN_MAIN
+            self._kept[at] &= best.first_block <= at < best.end_block or is_title
+
+    def _drop(self, elements: Iterable[_Element]) -> None:
+        self._kept = self._without(elements)
+
+    def _without(self, elements: Iterable[_Element]) -> list[bool]:
+        kept, done = list(self._kept), 0
+        for element in elements:
+            if element.end_block > done:
+                kept[element.first_block : element.end_block] = [False] * (element.end_block - element.first_block)
+                done = element.end_block
+        return kept
+
+    def _weights(self, kept: list[bool]) -> _Weights:
+        counted = list(zip(self._blocks, kept, strict=True))
+        return _Weights(
+            list(accumulate((len(block.text) * counts for block, counts in counted), initial=0)),
+            list(accumulate((counts and block.element.tag == "h1" for block, counts in counted), initial=0)),
+        )
+
+
+class _Weights(NamedTuple):
+    """Running totals over a page's blocks. Without an element, a figure is that of the whole page."""
+
+    characters: list[int]
+    headlines: list[int]
+
+    def length(self, element: _Element | None = None) -> int:
+        return _within(self.characters, element)
+
+    def weight(self, element: _Element | None = None) -> int:
+        return self.length(element) * (HEADLINE_WEIGHT if _within(self.headlines, element) else 1)
+
+
+def _within(totals: list[int], element: _Element | None) -> int:
+    return totals[element.end_block] - totals[element.first_block] if element else totals[-1]
+
+
+def _wraps(element: _Element) -> bool:
+    """Whether it holds the main zone or the article's title, as a header within the article does."""
+    return element.holds_headline and element.tag not in ("article", "aside", "footer", "nav")
+
+
 def _zone(tag: str, attributes: dict) -> int:
     if tag == "article" or attributes.get("role") == "article":
         return _IN_ARTICLE
@@ -235,15 +326,28 @@ def _is_hidden(tag: str, attributes: dict) -> bool:
     return tag in NEVER_TEXT or "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
 
 
-def _is_furniture(tag: str, attributes: dict, around: _Element) -> bool:
+def _suspicion(tag: str, attributes: dict, around: _Element) -> int:
     # HTML marks reader comments as articles inside the article.
-    if tag in FURNITURE_TAGS or (tag == "article" and around.zone == _IN_ARTICLE):
-        return True
+    if attributes.get("role") in FURNITURE_ROLES or (tag == "article" and around.zone == _IN_ARTICLE):
+        return _CERTAIN
+    if tag in FURNITURE_TAGS:
+        # Some frameworks wrap the whole page in a form.
+        return _SUSPECT if tag == "form" else _CERTAIN
     if not attributes or (around.in_prose and tag not in BLOCKS):
-        return False
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        return _UNMARKED
+    # The id of a heading or section is often made of its title, so an id counts only if it says nothing else.
+    names = [(name, False) for name in attributes.get("class", "").split()]
+    names += [] if tag in HEADINGS else [(attributes.get("id", ""), True)]
+    telling = FURNITURE_WORDS
+    if around.zone == _OUTSIDE and tag not in HEADINGS:
+        telling = _TELLING_OUTSIDE if tag != "section" else telling | {"header"}
+    found = _UNMARKED
+    for name, is_id in names:
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        is_page_header = "header" in words and around.zone == _OUTSIDE and tag not in HEADINGS
-        if (is_page_header or not FURNITURE_WORDS.isdisjoint(words)) and words[0] not in DESCRIBING_WORDS:
-            return True
-    return attributes.get("role") in FURNITURE_ROLES
+        if not telling.isdisjoint(words) and words[0] not in DESCRIBING_WORDS:
+            meaning = set(words) - LAYOUT_WORDS
+            if meaning <= COMMENT_WORDS:
+                return _CERTAIN
+            if not is_id or meaning <= telling:
+                found = _SUSPECT
+    return found

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -55,12 +57,12 @@ def extract_main_text(
 
     # The template's hashes, then the places of its blocks, travel under the name of their count.
     template = F.col("n_template_blocks")
-    recurring = F.filter(page["subtrees"], lambda subtree: F.array_contains(template, _identity(subtree)))
-    places = F.flatten(F.transform(recurring, lambda subtree: F.sequence(subtree["first"], subtree["last"])))
+    subtrees = page["subtrees"]
+    places = _blocks_in(template, F.transform(subtrees, _identity), subtrees["first"], subtrees["last"])
     remaining = F.transform(F.array_except(indices(F.size(page["blocks"])), template), lambda at: page["blocks"][at])
     return (
         attach(parsed, host, store(templates.toDF("key", "n_template_blocks")))
-        .withColumn("n_template_blocks", F.array_distinct(places))
+        .withColumn("n_template_blocks", places)
         .withColumns({"text": F.concat_ws("\n", remaining), "n_template_blocks": F.size(template).cast("long")})
         .drop(name)
     )
@@ -88,6 +90,23 @@ def _find_templates(parsed: DataFrame, outside: Recurrence, in_article: Recurren
     )
 
 
+def _blocks_in(template: Column, identities: Column, firsts: Column, lasts: Column) -> Column:
+    """The places of a page's blocks that lie in a subtree of the template, without pairing each with each."""
+
+    def covered(known: pa.Array, own: pa.Array, first: pa.Array, last: pa.Array) -> np.ndarray:
+        recurs = pc.is_in(own, known)
+        opening, closing = first.filter(recurs).to_numpy(), last.filter(recurs).to_numpy() + 1
+        n_closed = np.bincount(closing)
+        return np.flatnonzero(np.cumsum(np.bincount(opening, minlength=len(n_closed)) - n_closed))
+
+    @F.arrow_udf("array<int>")
+    def per_page(templates: pa.Array, own: pa.Array, first: pa.Array, last: pa.Array) -> pa.Array:
+        pages = ([column.values for column in page] for page in zip(templates, own, first, last, strict=True))
+        return pa.array([[] if page[0] is None else covered(*page) for page in pages], pa.list_(pa.int32()))
+
+    return per_page(template, identities, firsts, lasts)
+
+
 def _identity(subtree: Column) -> Column:
     """The subtree's hash, made odd inside an article and even outside: Spark finds equal numbers in linear time."""
     return F.shiftleft(subtree["hash"], 1) + subtree["in_article"].cast("long")

@@ -1,5 +1,9 @@
 """Reading made-up pages, and removing what recurs on a host."""
 
+import random
+import time
+from collections import Counter
+
 import pytest
 
 from notchwork.llm.html_blocks import read_page
@@ -38,6 +42,74 @@ def test_markup_gives_the_blocks_of_the_article(html, text):
     assert "\n".join(filter(None, read_page(html).blocks)) == text
 
 
+STORY = ["Harbour reopens", "The harbour opened again on Monday after a winter of repairs.", "Ferries run from May."]
+REMARK = "<p>What a long way round it has been for all of us who live on the islands.</p>"
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{}</main><div><article>Other story</article></div>",
+        "<div>{}</div><div id=talk><article>first!</article></div>",
+        f"<div>{{}}</div><div id=discussion><article>{REMARK * 9}</article></div>",
+        '<article class="post comments-open">{}</article>',
+        '<div class="content-sidebar-wrap">{}<div class="sidebar">Weather</div></div>',
+        "<form id=aspnetForm><div>{}</div><div class=cookie-notice>We use cookies.</div></form>",
+        "<article><h2>Teaser</h2></article><article>{}</article><article>Another teaser</article>",
+        f'<div>{{}}</div><div class="comment-list">{REMARK * 50}</div>',
+        f'<article>{{}}</article><div class="sidebar">{REMARK * 50}</div>',
+    ],
+    ids=range(9),
+)
+def test_the_story_is_found_beside_other_articles_and_under_misleading_names(layout, heading):
+    html = layout.format("<{0}>{1}</{0}><p>{2}</p><p>{3}</p>".format(heading, *STORY))
+    assert list(filter(None, read_page(html).blocks)) == STORY
+
+
+def test_ids_made_of_titles_do_not_condemn_parts_of_the_article():
+    html = "<article><section id=related-work><p>a</section><h2 id=market-share>b</h2><div id=related-posts>c</div>"
+    assert read_page(html).blocks == ["a", "b", None]
+
+
+def test_a_deeply_broken_page_takes_linear_time():
+    start = time.process_time()
+    read_page("<li><ul>" + "<b>" * 20_000 + "<li></li>" * 20_000)
+    read_page("<div class=ad>x" * 20_000)
+    assert time.process_time() - start < 8
+
+
+def test_templates_without_telling_markup_equal_a_plain_count_per_host(spark):
+    """A page is nested lists of lines. Each host shows each of its boxes on some share of its pages."""
+    rng = random.Random(5)
+
+    def box(depth):
+        return [box(depth - 1) if depth and rng.random() < 0.5 else [prose(rng.random(), 4)] for _ in range(2)]
+
+    def as_html(part):
+        return part if isinstance(part, str) else f"<div>{''.join(map(as_html, part))}</div>"
+
+    def subtrees(part):
+        return set() if isinstance(part, str) else {as_html(part)}.union(*map(subtrees, part))
+
+    def lines(part, deleted):
+        if isinstance(part, str):
+            return [part]
+        return [] if as_html(part) in deleted else [line for child in part for line in lines(child, deleted)]
+
+    rows, expected, everywhere = [], [], box(1)
+    for host, n_pages in enumerate([1, 2, 3, 4, 7, 20, 60]):
+        boxes = [(everywhere, 0.6), *((box(2), share) for share in (1.0, 0.7, 0.5, 0.2))]
+        pages = [[[each, box(0)] for each, share in boxes if rng.random() < share] for _ in range(n_pages)]
+        counts = Counter(subtree for own in pages for subtree in subtrees(own))
+        template = {subtree for subtree, count in counts.items() if count >= max(3, n_pages / 2)}
+        rows += [(len(rows) + nth, f"https://{host}.example/", as_html(own)) for nth, own in enumerate(pages)]
+        expected += ["\n".join(lines(own, template)) for own in pages]
+    found = by_key(extract_main_text(local_table(spark, rows, SCHEMA)), "page_id")
+    assert [found[number]["text"] for number in range(len(rows))] == expected
+    assert sum(row["n_template_blocks"] > 0 for row in found.values()) == len(rows) - 3
+
+
 def page(article: str, around: str = "") -> str:
     return f"<div><p>{around}</p></div><div><p>{article}</p></div>"
 
