@@ -31,14 +31,15 @@ LEAST_SPREAD = {"word_length": 0.6, "symbols_per_word": 0.03, "duplicate_lines":
 class QualityRules:
     """``min_words`` and ``max_repeated_percent`` hold in every group; the rest shapes the adaptive limits.
 
-    Limits lie ``spreads`` interquartile ranges beyond the quartiles. A group of fewer than ``min_group_size``
-    documents takes the limits of its language, and a language that small takes those of the corpus.
+    Limits lie ``spreads`` interquartile ranges beyond the quartiles. The corpus's sketch is merged into each
+    language's with the weight of ``parent_weight`` documents, and that into each of its sources'. So a group of a few
+    documents follows its language, and its own say grows steadily with its size.
     """
 
     min_words: int = 50
     max_repeated_percent: int = 50
     spreads: float = 3.0
-    min_group_size: int = 50
+    parent_weight: int = 50
     least_spread: Mapping[str, float] = field(default_factory=LEAST_SPREAD.copy)
 
 
@@ -77,26 +78,18 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
 
 def fit_limits(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The ``low`` and ``high`` limit per language, source and signal, from any union of sketches."""
-    keys = {"group": ["lang", "source"], "language": ["lang"], "corpus": []}
-
-    def key_at(level: str) -> Column:
-        return F.array(F.col("signal"), *(F.col(name).cast("string") for name in keys[level]))
-
-    def if_large(level: str) -> Column:
-        return F.when(F.col(level)["count"] >= rules.min_group_size, F.col(level))
-
-    at_each_level = sketches.withColumn("key", F.explode(F.array(*map(key_at, keys))))
-    quartiles = store(quantiles.quantiles(at_each_level, ["key"], {"lower": 0.25, "upper": 0.75}))
-    levels = store(sketches.select("lang", "source", "signal").distinct())
-    for level in keys:
-        named = quartiles.select("key", F.struct("count", "lower", "upper").alias(level))
-        levels = attach(levels, key_at(level), named)
-    usual = F.coalesce(if_large("group"), if_large("language"), "corpus")
+    merged, keys = sketches, ["signal"]
+    for finer in ("lang", "source"):
+        lent = quantiles.condense(merged, keys, rules.parent_weight)
+        lent = lent.groupBy(F.struct(*keys).alias("key")).agg(F.collect_list(F.struct("bucket", "count")).alias("lent"))
+        borrowers = attach(sketches.select(*keys, finer).distinct(), F.struct(*keys), lent)
+        keys = [*keys, finer]
+        merged = sketches.select(*keys, "bucket", "count").union(borrowers.select(*keys, F.inline("lent")))
+    lower, upper = F.col("lower"), F.col("upper")
     least = _as_map({name: F.lit(float(value)) for name, value in rules.least_spread.items()})[F.col("signal")]
-    reach = rules.spreads * F.greatest(usual["upper"] - usual["lower"], least)
-    return levels.select(
-        "lang", "source", "signal", (usual["lower"] - reach).alias("low"), (usual["upper"] + reach).alias("high")
-    )
+    reach = rules.spreads * F.greatest(upper - lower, least)
+    quartiles = quantiles.quantiles(merged, keys, {"lower": 0.25, "upper": 0.75})
+    return quartiles.select("lang", "source", "signal", (lower - reach).alias("low"), (upper + reach).alias("high"))
 
 
 def judge(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

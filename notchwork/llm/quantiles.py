@@ -31,6 +31,14 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def condense(sketches: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
+    """Each group's merged sketch as one of just ``n_values``, taken at evenly spaced ranks."""
+    group = Window.partitionBy(*keys)
+    so_far, total = F.sum("count").over(group.orderBy("bucket")), F.sum("count").over(group)
+    taken = F.round(so_far * n_values / total) - F.round((so_far - F.col("count")) * n_values / total)
+    return merge(sketches, keys).withColumn("count", taken.cast("long")).where("count > 0")
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """For each group of merged sketches, its ``count`` and the quantile for each named share."""
     group = Window.partitionBy(*keys)

@@ -1,5 +1,8 @@
 """Quality counts, quantile sketches and the limits that follow from them."""
 
+import math
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +55,34 @@ def test_limits_follow_the_group_and_small_groups_follow_their_language(spark):
     assert all(row["kept"] == (not row["unusual"]) for row in judged.values())
 
 
+def test_verdicts_equal_limits_worked_out_from_plain_lists(spark):
+    rng, rules = random.Random(3), quality.QualityRules(spreads=1.0)
+    growth = (1 + quantiles.RELATIVE_ERROR) / (1 - quantiles.RELATIVE_ERROR)
+    rows = []
+    for nth, size in enumerate([1, 2, 5, 11, 12, 13, 30, 49, 50, 200]):
+        for _ in range(size):
+            text = prose(rng.random(), 60).replace(" ", "# ", int(rng.expovariate(1 / (1 + 3 * (nth % 4)))))
+            text = text.replace(" ", "ungskeit ", int(rng.expovariate(1 / (1 + 4 * (nth % 3)))))
+            rows.append((len(rows), text, ["en", "de", None][nth % 3], f"source {nth}", 0))
+    judged = records(quality.judge(quality.measure(local_table(spark, rows, SCHEMA)), rules))
+
+    def is_usual(row, signal, count):
+        values, n_lent = [], rules.parent_weight
+        for keys in ([], ["lang"], ["lang", "source"]):
+            lent = [values[-(-(2 * nth + 1) * len(values) // (2 * n_lent)) - 1] for nth in range(n_lent) if values]
+            peers = [other for other in judged if all(other[key] == row[key] for key in keys)]
+            values = sorted(lent + [max(other[count] / other["n_words"], 1e-6) for other in peers])
+        exact = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+        lower, upper = (2 * growth ** math.ceil(math.log(value, growth)) / (growth + 1) for value in exact)
+        reach = max(upper - lower, rules.least_spread[signal])
+        return lower - reach <= row[count] / row["n_words"] <= upper + reach
+
+    assert 20 < sum(not row["kept"] for row in judged) < 150
+    for row in judged:
+        signals = ("word_length", "word_chars"), ("symbols_per_word", "n_symbols")
+        assert row["kept"] == all(is_usual(row, *signal) for signal in signals)
+
+
 def test_sketches_of_parts_merge_into_accurate_quantiles(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 5000), np.zeros(100))
     rows = local_table(spark, enumerate([*values, None]), "id long, value double")
