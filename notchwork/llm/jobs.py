@@ -23,6 +23,7 @@ from notchwork.llm.columns import text_or_empty
 from notchwork.llm.hard_negatives import mine_hard_negatives
 from notchwork.llm.subword_classifier import SubwordClassifier
 from notchwork.llm.token_ids import Encoder, tokenizer_file
+from notchwork.llm.urls import UrlModel, judge_urls
 from notchwork.llm.word_pieces import COUNTS, PieceAutomaton, count_tokens, sentencepiece_vocabulary
 from notchwork.sources.folders import temporary_folder
 
@@ -47,6 +48,17 @@ def word_piece_counts(spark: SparkSession, folder: str, tokenizers: str | None =
     return count_tokens(read(spark, folder), PieceAutomaton.from_vocabulary(vocabulary)).select("doc_id", *COUNTS)
 
 
+def judge_pages(pages: DataFrame, rules: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each page's verdict by the rules, or else by a model of the labelled addresses."""
+    judged = judge_urls(pages, UrlModel.fit(labelled), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page by ``url_rules`` (rule, verdict) and a model of ``url_labels`` (url, blocked)."""
+    return judge_pages(*(read(spark, folder, table) for table in ("pages", "url_rules", "url_labels")))
+
+
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's article as plain text, without its site's template."""
     extracted = templates.extract_main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
@@ -163,6 +175,7 @@ def periodic_run_summaries(spark: SparkSession, folder: str) -> DataFrame:
 JOBS = {
     job.__name__: job
     for job in (
+        url_verdicts,
         main_texts,
         quality_verdicts,
         quality_scores,

@@ -2,7 +2,8 @@
 
 Hand-kept rules decide where they apply. Elsewhere a logistic regression on hashed character n-grams of
 host and path decides, which also catches hosts that no list names yet. The model is a constant array in
-the plan, so judging is one projection of built-in Spark functions, without a shuffle.
+the plan, and the rules are a table that is joined on host suffixes, so their number hardly matters.
+All of it runs on built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notchwork.llm.columns import indices, let, lower_ascii, text_or_empty
+from notchwork.llm.columns import attach, indices, let, lower_ascii, text_or_empty
 from notchwork.llm.scratch import store
+from notchwork.operators.joins import lookup
+from notchwork.sources.folders import local_table
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
@@ -75,38 +78,54 @@ class UrlModel:
         return 1 / (1 + F.exp(-margin))
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str], threshold: float = 0.5) -> DataFrame:
+def rule_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
+    return local_table(spark, rules.items(), "rule string, verdict string")
+
+
+def judge_urls(pages: DataFrame, model: UrlModel, rules: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` or null, ``block_probability`` and ``verdict``.
 
-    ``rules`` maps a host and path, such as ``example.org/ads/`` or ``org/``, to allow or block. A rule fits its
-    host and all subdomains if the path starts with its own. The longest rule that fits decides, and of
-    equally long ones the one with the longer host. Without one, a probability above ``threshold`` blocks.
-    A null or malformed address is judged as an empty host and path.
+    ``rules`` gives each ``rule``, a host and path such as ``example.org/ads/`` or ``org/``, the ``verdict`` allow or
+    block; one that is listed with both blocks, and rows with a null are left out. A rule fits its host and all
+    subdomains if the path starts with its own. The longest rule that fits decides, and of equally long ones the one
+    with the longer host. Without one, a probability above ``threshold`` blocks. A null or malformed address is judged
+    as an empty host and path.
     """
-    for rule, verdict in rules.items():
-        if "/" not in rule or verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"A rule maps 'host/path' to allow or block, not {rule!r} to {verdict!r}")
+    located = with_host_and_path(pages)
+    if rules is None:
+        ruled = located.withColumns(dict.fromkeys(["rule", "verdict"], F.lit(None).cast("string")))
+    else:
+        ruled = attach(located, F.concat("host", "path"), _deciding_rules(located.select("host", "path"), rules))
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return (
-        with_host_and_path(pages)
-        .withColumns({"rule": _longest_rule(rules), "block_probability": model.block_probability()})
-        .withColumns({"verdict": F.coalesce("rule.verdict", by_model), "rule": F.concat("rule.host", "rule.path")})
-    )
-
-
-def _longest_rule(rules: Mapping[str, str]) -> Column:
-    longest_first = sorted(rules, key=lambda rule: (len(rule), rule.index("/")), reverse=True)
-    records = [
-        {"host": rule[: rule.index("/")], "path": rule[rule.index("/") :], "verdict": rules[rule]}
-        for rule in longest_first
-    ]
-    listed = F.from_json(F.lit(json.dumps(records)), "array<struct<host: string, path: string, verdict: string>>")
-
-    def fits(rule: Column) -> Column:
-        in_domain = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
-        return in_domain & F.col("path").startswith(rule["path"])
-
-    return F.get(F.filter(listed, fits), 0)
+    scored = ruled.withColumn("block_probability", model.block_probability())
+    return scored.withColumn("verdict", F.coalesce("verdict", by_model))
+
+
+def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` and ``verdict`` of each address ``key`` that a rule fits.
+
+    Each suffix of the host looks up how long the paths of its rules are, and the address is cut to those lengths.
+    That gives the only rules that could fit, however many a host has.
+    """
+    rules = rules.select("rule", "verdict").dropna()
+    if bad := rules.where(~F.col("rule").contains("/") | ~F.col("verdict").isin(ALLOW, BLOCK)).first():
+        raise ValueError(f"A rule maps 'host/path' to allow or block, not {bad.rule!r} to {bad.verdict!r}")
+    rules = store(rules.groupBy("rule").agg(F.max("verdict").alias("verdict")))
+    domain = F.substring_index("rule", "/", 1)
+    lengths = F.collect_set(F.length("rule") - F.length(domain)).alias("lengths")
+    per_domain = store(rules.groupBy(domain.alias("domain")).agg(lengths))
+    most_labels = per_domain.agg(F.max(F.regexp_count("domain", F.lit("[.]")) + 1)).first()[0] or 1
+
+    def suffix(n_dots: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -(n_dots + 1))
+
+    domains = F.array_distinct(F.transform(indices(F.lit(most_labels)), suffix))
+    suffixes = addresses.withColumn("domain", F.explode(domains))
+    possible = F.explode(F.transform("lengths", lambda length: F.concat("domain", F.left("path", length))))
+    fitting = lookup(lookup(suffixes, per_domain, "domain").withColumn("rule", possible), rules, "rule", how="inner")
+    longest = F.max(F.struct(F.length("rule"), F.length("domain"), "rule", "verdict")).alias("longest")
+    deciding = fitting.groupBy(F.concat("host", "path").alias("key")).agg(longest)
+    return store(deciding.select("key", "longest.rule", "longest.verdict"))
 
 
 def _buckets(n_buckets: int) -> Column:

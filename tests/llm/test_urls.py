@@ -1,10 +1,13 @@
 """Rules and the learned model, on made-up addresses."""
 
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from notchwork.llm.urls import UrlModel, judge_urls
+from notchwork.llm import jobs
+from notchwork.llm.urls import UrlModel, judge_urls, rule_table
 from notchwork.sources.folders import local_table
 from tests.llm.corpus import result_rows, with_working_names
 from tests.support import plan_of, records
@@ -30,10 +33,49 @@ def test_addresses_are_split_and_the_longest_fitting_rule_decides(spark):
     }
     pages = local_table(spark, [(None, url) for url in expected] * 2, "page_id long, url string")
     given = with_working_names(pages, "host", "rule", "verdict")
-    for row in result_rows(judge_urls(given, BLOCKS_ALL, RULES), given):
+    for row in result_rows(judge_urls(given, BLOCKS_ALL, rule_table(spark, RULES)), given):
         assert (row["host"], row["path"], row["rule"], row["verdict"]) == expected[row["url"]]
 
 
+def test_the_job_finds_among_thousands_of_rules_the_one_that_trying_all_finds(spark, tmp_path):
+    draw = random.Random(1)
+
+    def address():
+        host = ".".join(draw.choices(["a", "b", "ab", "org", ""], k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("ab/", k=draw.randint(1, 6)))
+
+    rules = {address(): draw.choice(["allow", "block"]) for _ in range(3000)}
+    addresses = [address() for _ in range(500)]
+    listed = [("".join(rule), verdict) for rule, verdict in rules.items()]
+    tables = {
+        "pages": (enumerate(f"http://{host}{path}?q=a" for host, path in addresses), "page_id long, url string"),
+        "url_rules": ([*listed, *listed[:9], (None, "block"), ("a/", None)], "rule string, verdict string"),
+        "url_labels": ([], LABELLED),
+    }
+    for name, table in tables.items():
+        local_table(spark, *table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    judged = records(jobs.url_verdicts(spark, str(tmp_path)))
+    assert len(judged) == 500 and len({row["rule"] for row in judged}) > 100
+    for row in judged:
+        host, path = addresses[row["page_id"]]
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len("".join(rule)), len(rule[0])), default=None)
+        assert (row["rule"], row["verdict"]) == (best and "".join(best), rules.get(best, "allow"))
+
+
+def test_the_probability_is_that_of_the_distinct_buckets_of_all_n_grams(spark):
+    model = UrlModel([math.sin(bucket) for bucket in range(101)], intercept=-0.3)
+    for host, path in [("www.é-shop.example", "/aaaaaaa/1"), ("a", ""), ("", "")]:
+        marked = {"host": f"^^{host}$", "path": f"^^{path}$"}
+        ends = [(part, text[at:]) for part, text in marked.items() for at in range(len(text))]
+        grams = [(part, end[:length]) for part, end in ends for length in (3, 4, 5) if len(end) >= length]
+        hashes = local_table(spark, grams, "part string, gram string").select(F.hash("part", F.split("gram", "")))
+        margin = sum(model.weights[bucket] for bucket in {value % 101 for (value,) in hashes.collect()}) - 0.3
+        judged = judge_urls(local_table(spark, [[f"http://{host}{path}"]], "url string"), model).first()
+        assert judged.block_probability == pytest.approx(1 / (1 + math.exp(-margin)))
+        assert judged.verdict == ("block" if margin > 0 else "allow")
+
+
 def test_the_model_is_right_on_hosts_that_it_has_not_seen(spark):
     draw = random.Random(0)
 
@@ -45,7 +87,7 @@ def test_the_model_is_right_on_hosts_that_it_has_not_seen(spark):
     examples = [example(number % 3 == 0) for number in range(600)]
     labelled = local_table(spark, examples[:400] + [(None, True), ("http://a.example/", None), examples[0]], LABELLED)
     model = UrlModel.fit(with_working_names(labelled, "label", "features"), n_buckets=2**12, max_examples=300)
-    judged = judge_urls(local_table(spark, examples[400:], LABELLED).coalesce(1), model, {})
+    judged = judge_urls(local_table(spark, examples[400:], LABELLED).coalesce(1), model)
     assert sum((row["verdict"] == "block") == row["blocked"] for row in records(judged)) >= 196
     assert "Python" not in plan_of(judged) and "Exchange" not in plan_of(judged)
 
@@ -53,11 +95,11 @@ def test_the_model_is_right_on_hosts_that_it_has_not_seen(spark):
 @pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True], "block")])
 def test_examples_of_one_kind_or_none_give_a_constant_verdict(spark, labels, verdict):
     model = UrlModel.fit(local_table(spark, [("http://a.example/", label) for label in labels], LABELLED), n_buckets=8)
-    assert judge_urls(local_table(spark, [("http://b.example/",)], "url string"), model, {}).first().verdict == verdict
+    assert judge_urls(local_table(spark, [("http://b.example/",)], "url string"), model).first().verdict == verdict
 
 
 def test_no_rows_give_no_rows_and_a_malformed_rule_is_refused(spark):
     pages = local_table(spark, [], "url string")
-    assert judge_urls(pages, BLOCKS_ALL, RULES).collect() == []
+    assert judge_urls(pages, BLOCKS_ALL, rule_table(spark, RULES)).collect() == []
     with pytest.raises(ValueError, match="host/path"):
-        judge_urls(pages, BLOCKS_ALL, {"example.org": "allow"})
+        judge_urls(pages, BLOCKS_ALL, rule_table(spark, {"example.org": "allow"}))
