@@ -10,7 +10,7 @@ many of them are alike.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from notchwork.llm.scratch import store
 ROOT_DEPTH = 5
 FULL_DEPTH = 40
 REGION_SIZE = 32
+# How far along a tree a node looks, to either side, for a neighbour from another group.
+REACH = 16
 
 
 def signature_length(similarity: float, miss_chance: float) -> int:
@@ -61,12 +63,28 @@ def candidates(forest: DataFrame) -> DataFrame:
     of its regions and that of its roots, in which variations of one text all meet. The trees are sorted
     by range, so a crowded root spreads over many tasks.
     """
+    return _best_offers(forest, _partners)
 
-    def with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_partners, batches)
 
-    ordered = forest.repartitionByRange("root", "label", "node").sortWithinPartitions("root", "label", "node")
-    offers = ordered.mapInArrow(with_partners, "node long, kind long, merit long, other long")
+def candidates_across_groups(entries: DataFrame, similarity: float) -> DataFrame:
+    """Up to three further pairs per node, from entries of the forest with their ``group``, ``size`` and ``parity``.
+
+    Of the neighbours within ``REACH`` in any tree that belong to another group, a node takes those whose sets may be
+    most like its own, and none whose parity proves them below the similarity.
+    """
+    return _best_offers(entries, lambda stretch: _strangers(stretch, similarity))
+
+
+def _best_offers(entries: DataFrame, offer: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    def along_the_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        overlap = []
+        for batch in batches:
+            stretch = pa.concat_batches([*overlap, batch])
+            overlap = [stretch[-REGION_SIZE:]]
+            yield offer(stretch)
+
+    ordered = entries.repartitionByRange("root", "label", "node").sortWithinPartitions("root", "label", "node")
+    offers = ordered.mapInArrow(along_the_trees, "node long, kind long, merit long, other long")
     best = (F.max(F.when(F.col("kind") == kind, F.struct("merit", "other")))["other"] for kind in range(3))
     return (
         offers.groupBy("node")
@@ -77,6 +95,23 @@ def candidates(forest: DataFrame) -> DataFrame:
     )
 
 
+def _strangers(entries: pa.RecordBatch, similarity: float) -> pa.RecordBatch:
+    """For a stretch of the sorted forest, each entry's most promising neighbour from another group."""
+    node, root, group, size = (entries[name].to_numpy() for name in ("node", "root", "group", "size"))
+    parity = entries["parity"].flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+    best, other = np.zeros(len(node)), np.zeros_like(node)
+    for step in range(1, REACH + 1):
+        first = np.flatnonzero((root[step:] == root[:-step]) & (group[step:] != group[:-step]))
+        second = first + step
+        together, apart = size[first] + size[second], np.bitwise_count(parity[first] ^ parity[second]).sum(axis=1)
+        at_most = (together - apart) / (together + apart)
+        for own, theirs in ((first, second), (second, first)):
+            better = at_most > best[own]
+            best[own[better]], other[own[better]] = at_most[better], node[theirs[better]]
+    offers = {"node": node, "kind": root % 3, "merit": (best * 2**32).astype(np.int64), "other": other}
+    return pa.record_batch(offers).filter(best >= similarity)
+
+
 def _partners(entries: pa.RecordBatch) -> pa.RecordBatch:
     """For a stretch of the sorted forest, each entry's three kinds of partner, each with its ``merit``."""
     node, centrality, root = (entries[name].to_numpy() for name in ("node", "centrality", "root"))

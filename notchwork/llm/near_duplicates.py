@@ -1,8 +1,9 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 Documents with equal sets become one node. An LSH forest proposes a few partners for each node, and the
-pairs confirmed on their full sets give the first components. The forest's other pairs are not given up:
-wherever a root still spans several components, its nodes go through an exact prefix-filter join.
+pairs confirmed on their full sets give the first groups. Where a root spans several groups, the forest
+proposes neighbours from other groups, again and again until none is confirmed. Its other pairs are not
+given up: the nodes of roots that are still mixed then go through an exact prefix-filter join.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from notchwork.llm import lsh_forest, minhash
 from notchwork.llm.columns import attach, document_key, let, spare_name, text_or_empty
 from notchwork.llm.components import connected_components
 from notchwork.llm.scratch import keeping_only_its_result, store
+from notchwork.operators.joins import lookup
+
+# The exact join compares the nodes of a shingle in tiles of about this many on either side.
+TILE_NODES = 1000
 
 
 @dataclass(frozen=True)
@@ -58,7 +63,13 @@ def find_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     forest = lsh_forest.plant(nodes.where("n_shingles > 0").select("node", "signature"), n_values)
     sets = _full_sets(texts, store(nodes.select("key", "node").join(forest, "node", "semi")), likeness)
     stars = connected_components(_confirm(lsh_forest.candidates(forest), sets, likeness))
-    further = _confirm(_pairs_across_groups(forest, stars, sets, likeness), sets, likeness)
+    while True:
+        unsettled = _in_mixed_roots(forest, stars, sets)
+        further = _confirm(lsh_forest.candidates_across_groups(unsettled, likeness.similarity), sets, likeness)
+        if not further.count():
+            break
+        stars, forest = connected_components(stars.unionByName(further)), unsettled
+    further = _confirm(_pairs_across_groups(unsettled, sets, likeness), sets, likeness)
     if further.count():
         stars = connected_components(stars.unionByName(further))
 
@@ -89,7 +100,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     """The ``shingles`` and their ``parity`` for the given nodes. They outweigh the text, so no others get them."""
     chosen = texts.dropDuplicates(["key"]).join(nodes, "key")
     sets = chosen.select("node", minhash.shingle_set(F.col("text"), likeness.shingle_words).alias("set"))
-    return store(sets.select("node", "set.*"))
+    return store(sets.select("node", "set.*").withColumn("size", F.size("shingles")))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -106,28 +117,44 @@ def _with_group(rows: DataFrame, stars: DataFrame) -> DataFrame:
     return rows.join(stars.toDF("node", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
 
 
-def _pairs_across_groups(forest: DataFrame, stars: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """All pairs that could link two groups, among the nodes of roots that span several (Xiao et al., 2008).
+def _in_mixed_roots(forest: DataFrame, stars: DataFrame, sets: DataFrame) -> DataFrame:
+    """The forest's entries in roots that span several groups, with their ``group``, ``size`` and ``parity``."""
+    entries = _with_group(forest.select("node", "root", "label"), stars)
+    mixed = entries.groupBy("root").agg((F.min("group") != F.max("group")).alias("is_mixed")).where("is_mixed")
+    return store(lookup(entries, mixed.select("root"), "root", how="inner").join(sets.drop("shingles"), "node"))
+
+
+def _pairs_across_groups(entries: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """All pairs that could link two groups, among the nodes of these entries of the forest (Xiao et al., 2008).
 
     With shingles ordered from rare to common, the first one that a linked pair shares comes early in
     both sets. Texts that have no more in common than boilerplate are thus never paired.
     """
-    entries = _with_group(forest.select("node", "root"), stars)
-    mixed = entries.groupBy("root").agg((F.min("group") != F.max("group")).alias("is_mixed")).where("is_mixed")
-    unsettled = entries.join(store(mixed), "root", "semi").groupBy("node").agg(F.min("group").alias("group"))
+    unsettled = entries.groupBy("node").agg(F.min("group").alias("group"))
     early = store(_early_shingles(store(sets.join(unsettled, "node")), likeness))
 
     # A pair across groups has a node outside the shingle's largest group, so that group is never paired with itself.
     per_group = early.groupBy("shingle", "group").count()
-    largest = per_group.groupBy("shingle").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    outsiders = store(early.join(store(largest), "shingle").where("group != largest"))
-    once_across_groups = (F.col("b.group") == F.col("largest")) | (F.col("b.group") < F.col("a.group"))
+    n_outsiders = F.sum("count") - F.max("count")
+    contested = per_group.groupBy("shingle").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        F.ceil(n_outsiders / TILE_NODES).alias("across"),
+        F.ceil(F.sum("count") / TILE_NODES).alias("down"),
+    )
+    holders = store(lookup(early, contested.where("across > 0"), "shingle", how="inner"))
+
+    def tiled(nodes: DataFrame, own: str, other: str) -> DataFrame:
+        placed = nodes.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    once_across_groups = (F.col("b.group") == F.col("a.largest")) | (F.col("b.group") < F.col("a.group"))
     together = F.col("a.size") + F.col("b.size")
     most_by_parity = F.floor((together - minhash.least_difference(F.col("a.parity"), F.col("b.parity"))) / 2)
     most_common = F.least("a.remaining", "b.remaining", most_by_parity)
     return (
-        outsiders.alias("a")
-        .join(early.alias("b"), "shingle")
+        tiled(holders.where("group != largest"), "across", "down")
+        .alias("a")
+        .join(tiled(holders, "down", "across").alias("b").hint("merge"), ["shingle", "across", "down"])
         .where(once_across_groups & likeness.reached(most_common, together - most_common))
         .select(F.greatest("a.node", "b.node").alias("high"), F.least("a.node", "b.node").alias("low"))
         .distinct()
@@ -142,6 +169,6 @@ def _early_shingles(sets: DataFrame, likeness: Likeness) -> DataFrame:
     return (
         shingles.join(shared, "shingle")
         .select("node", "shingle", F.row_number().over(commonest_first).alias("remaining"))
-        .join(sets.select("node", "group", "parity", F.size("shingles").alias("size")), "node")
+        .join(sets.select("node", "group", "parity", "size"), "node")
         .where(likeness.reached(F.col("remaining"), F.col("size")))
     )

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from notchwork.llm import lsh_forest, near_duplicates
@@ -34,7 +35,8 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(odd):
     assert bag(records(left), "doc_id", "text") == {(row["doc_id"], row["text"]): 1 for row in rows if row["kept"]}
 
 
-def test_no_link_is_lost_in_crowds_and_chains_around_the_threshold(spark):
+def test_no_link_is_lost_in_crowds_and_chains_around_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_NODES", 40)
     draw = random.Random(0)
     crowd = [edited(prose(1, 100), *draw.sample(range(100), draw.randint(1, 5))) for _ in range(250)]
     chain = [edited(prose(2, 100), *range(5, 5 + 8 * step, 4)) for step in range(12)]
@@ -45,6 +47,26 @@ def test_no_link_is_lost_in_crowds_and_chains_around_the_threshold(spark):
     assert {row["doc_id"]: row["component_id"] for row in rows if row["doc_id"] < 4} == {0: 0, 1: 0, 2: 2, 3: 3}
 
 
+def test_the_forest_does_the_merging_in_a_crowd_where_few_pairs_are_linked(spark, monkeypatch):
+    """One text with 30 slots of two variants each. Texts are linked if at most 8 slots differ: one pair in 124."""
+    variants = np.random.default_rng(0).integers(2, size=(1000, 30))
+    texts = [edited(prose(1, 300), *(5 + 10 * np.flatnonzero(own))) for own in variants]
+    left_to_the_exact_join, exact_join = [], near_duplicates._pairs_across_groups
+
+    def recorded(entries, *others):
+        left_to_the_exact_join.append(entries.select("group").distinct().count())
+        return exact_join(entries, *others)
+
+    monkeypatch.setattr(near_duplicates, "_pairs_across_groups", recorded)
+    table = documents(spark, texts)
+    found = near_duplicates.report(table, near_duplicates.find_groups(table, Likeness(3, 0.85)))
+    linked, smallest = (variants[:, None] != variants).sum(axis=2) <= 8, np.arange(1000)
+    for _ in range(30):
+        smallest = np.where(linked, smallest, 1000).min(axis=1)
+    assert sorted(found.select("doc_id", "component_id").collect()) == list(enumerate(smallest))
+    assert left_to_the_exact_join[0] <= 10
+
+
 def test_candidates_grow_in_line_with_a_crowd_of_equal_signatures(spark):
     nodes = local_table(spark, [(node, bytes(80)) for node in range(2000)], "node long, signature binary")
     pairs = lsh_forest.candidates(lsh_forest.plant(nodes, n_values=40))
