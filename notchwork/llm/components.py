@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notchwork.llm.scratch import store
+from notchwork.llm.scratch import store_compactly
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node has no link of its own. The result can be joined by further links and passed in again.
     """
     while True:
-        links = store(links.select("high", "low").distinct())
-        smallest = store(links.groupBy("high").agg(F.min("low").alias("smallest")))
+        links = store_compactly(links.select("high", "low").distinct())
+        smallest = store_compactly(links.groupBy("high").agg(F.min("low").alias("smallest")))
         is_smallest = F.col("low") == F.col("smallest")
         # Small star: a node's other smaller neighbours are linked to its smallest.
         moved = links.join(smallest, "high", "left").select(

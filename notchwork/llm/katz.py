@@ -38,7 +38,7 @@ from notchwork.llm.packets import (
     sum_by,
     unpack,
 )
-from notchwork.llm.scratch import store
+from notchwork.llm.scratch import store_compactly
 from notchwork.llm.word_blocks import ANY, BOUNDARY, FIRST_WORD, WordCounts, encode
 from notchwork.operators.groups import union_all
 from notchwork.session import broadcast_with_code
@@ -144,7 +144,7 @@ class KatzModel:
             .groupBy("shard")
             .applyInArrow(lambda masses: _backoff_weights(shared.value.word_counts, masses), _SHARD)
         )
-        store(shards, f"{self.folder}/{_CONTEXTS}/partition={partition}")
+        store_compactly(shards, f"{self.folder}/{_CONTEXTS}/partition={partition}")
 
     def _score_blocks(self, documents: DataFrame, blocks: DataFrame) -> DataFrame:
         shared, layout, train_tokens = self._shared, self.estimates.layout, self.estimates.word_counts.n_tokens
@@ -169,7 +169,7 @@ class KatzModel:
                 lambda block, its_answers: _evaluate(shared.value, partition, block, its_answers),
                 f"key {KEY_TYPE}, n_tokens long, n_known long, base_score double, score double",
             )
-            return store(scores).withColumn("partition", F.lit(partition))
+            return store_compactly(scores).withColumn("partition", F.lit(partition))
 
         parts = union_all(map(partial_scores, range(layout.n_partitions))).dropDuplicates(["key", "partition"])
         sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))
@@ -194,7 +194,7 @@ def fit_and_score(documents: DataFrame, training: Column, shard_tokens: int = SH
 def _fit_blocks(blocks: DataFrame, vocabulary: DataFrame, folder: str | None, shard_tokens: int) -> KatzModel:
     spark = blocks.sparkSession
     folder = folder or temporary_folder(spark)
-    store(vocabulary, f"{folder}/vocabulary")
+    store_compactly(vocabulary, f"{folder}/vocabulary")
     words = WordCounts.of(vocabulary, blocks.agg(F.sum("n_training")).first()[0] or 0)
     layout = _plan_layout(blocks, words.n_tokens, shard_tokens)
     packets = blocks.select("packet").coalesce(layout.n_shards)
@@ -202,7 +202,7 @@ def _fit_blocks(blocks: DataFrame, vocabulary: DataFrame, folder: str | None, sh
     def count(partition: int) -> DataFrame:
         per_shard = each_row(packets, partial(_count_in_block, layout, partition), _SHARD).groupBy("shard")
         shards = per_shard.applyInArrow(lambda rows: _sum_counts(layout, rows), f"{_SHARD}, tallies array<long>")
-        return store(shards, f"{folder}/{_TRIGRAMS}/partition={partition}")
+        return store_compactly(shards, f"{folder}/{_TRIGRAMS}/partition={partition}")
 
     trigrams = union_all(map(count, range(layout.n_partitions)))
     sums = dict(trigrams.select(F.posexplode("tallies")).groupBy("pos").sum("col").collect())

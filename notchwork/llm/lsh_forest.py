@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from notchwork.llm.arrays import changes, raw_bytes
 from notchwork.llm.minhash import VALUE_BYTES
-from notchwork.llm.scratch import store
+from notchwork.llm.scratch import store_compactly
 
 # Depths in signature values. A region descends until it has at most REGION_SIZE nodes or the label ends.
 ROOT_DEPTH = 5
@@ -48,12 +48,12 @@ def plant(nodes: DataFrame, n_values: int) -> DataFrame:
     root = F.xxhash64("tree", F.substring("signature", start, ROOT_DEPTH * VALUE_BYTES))
     members = nodes.withColumn("tree", trees).select("node", "tree", root.alias("root"))
     per_node = (
-        members.join(store(members.groupBy("root").count().where("count > 1")), "root")
+        members.join(store_compactly(members.groupBy("root").count().where("count > 1")), "root")
         .groupBy("node")
         .agg(F.collect_list("tree").alias("trees"), F.sum("count").alias("centrality"))
     )
     entries = per_node.join(nodes, "node").withColumn("tree", F.explode("trees"))
-    return store(entries.select("node", "centrality", root.alias("root"), label.alias("label")))
+    return store_compactly(entries.select("node", "centrality", root.alias("root"), label.alias("label")))
 
 
 def candidates(forest: DataFrame) -> DataFrame:

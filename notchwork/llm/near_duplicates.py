@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from notchwork.llm import lsh_forest, minhash
 from notchwork.llm.columns import attach, document_key, let, spare_name, text_or_empty
 from notchwork.llm.components import connected_components
-from notchwork.llm.scratch import keeping_only_its_result, store
+from notchwork.llm.scratch import keeping_only_its_result, store, store_compactly
 from notchwork.operators.joins import lookup
 
 # The exact join compares the nodes of a shingle in tiles of about this many on either side.
@@ -58,10 +58,10 @@ def find_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.unhex(F.sha1(F.col("key").cast("string"))))
     sketches = store(sketched.select("key", "doc_id", "sketch.*").withColumn("digest", digest))
     nodes = sketches.drop("doc_id").dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id())
-    nodes = store(nodes)
+    nodes = store_compactly(nodes)
 
     forest = lsh_forest.plant(nodes.where("n_shingles > 0").select("node", "signature"), n_values)
-    sets = _full_sets(texts, store(nodes.select("key", "node").join(forest, "node", "semi")), likeness)
+    sets = _full_sets(texts, store_compactly(nodes.select("key", "node").join(forest, "node", "semi")), likeness)
     stars = connected_components(_confirm(lsh_forest.candidates(forest), sets, likeness))
     while True:
         unsettled = _in_mixed_roots(forest, stars, sets)
@@ -73,7 +73,7 @@ def find_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     if further.count():
         stars = connected_components(stars.unionByName(further))
 
-    groups = store(_with_group(nodes.select("digest", "node"), stars).drop("node"))
+    groups = store_compactly(_with_group(nodes.select("digest", "node"), stars).drop("node"))
     members = sketches.select("key", "doc_id", "n_shingles", "digest").join(groups, "digest", "left")
     return members.drop("digest").distinct()
 
@@ -83,7 +83,7 @@ def report(documents: DataFrame, groups: DataFrame) -> DataFrame:
 
     A null id is the smallest only in a group without other ids.
     """
-    smallest = store(groups.groupBy("group").agg(F.min("doc_id").alias("component_id")))
+    smallest = store_compactly(groups.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     labels = groups.join(smallest, "group", "left").select("key", "n_shingles", "component_id")
     return attach(documents, document_key(), labels).withColumn("kept", F.equal_null("doc_id", "component_id"))
 
@@ -104,7 +104,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    pairs = store(pairs)
+    pairs = store_compactly(pairs)
     for end in ("high", "low"):
         pairs = pairs.join(sets.select("node", "shingles").toDF(end, f"{end}_set"), end, "left")
     together = F.size("high_set") + F.size("low_set")
@@ -121,7 +121,8 @@ def _in_mixed_roots(forest: DataFrame, stars: DataFrame, sets: DataFrame) -> Dat
     """The forest's entries in roots that span several groups, with their ``group``, ``size`` and ``parity``."""
     entries = _with_group(forest.select("node", "root", "label"), stars)
     mixed = entries.groupBy("root").agg((F.min("group") != F.max("group")).alias("is_mixed")).where("is_mixed")
-    return store(lookup(entries, mixed.select("root"), "root", how="inner").join(sets.drop("shingles"), "node"))
+    unsettled = lookup(entries, mixed.select("root"), "root", how="inner")
+    return store_compactly(unsettled.join(sets.drop("shingles"), "node"))
 
 
 def _pairs_across_groups(entries: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -141,7 +142,7 @@ def _pairs_across_groups(entries: DataFrame, sets: DataFrame, likeness: Likeness
         F.ceil(n_outsiders / TILE_NODES).alias("across"),
         F.ceil(F.sum("count") / TILE_NODES).alias("down"),
     )
-    holders = store(lookup(early, contested.where("across > 0"), "shingle", how="inner"))
+    holders = store_compactly(lookup(early, contested.where("across > 0"), "shingle", how="inner"))
 
     def tiled(nodes: DataFrame, own: str, other: str) -> DataFrame:
         placed = nodes.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)))
@@ -164,7 +165,7 @@ def _pairs_across_groups(entries: DataFrame, sets: DataFrame, likeness: Likeness
 def _early_shingles(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Each node's shared shingles from which enough of its set is ``remaining`` to reach the similarity."""
     shingles = sets.select("node", F.explode("shingles").alias("shingle"))
-    shared = store(shingles.groupBy("shingle").count().where("count > 1"))
+    shared = store_compactly(shingles.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     return (
         shingles.join(shared, "shingle")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from contextvars import ContextVar
 from functools import wraps
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from notchwork.sources.folders import scratch_folder, temporary_folder
 
@@ -19,6 +20,8 @@ _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "pa
 _INPUT_BYTES_PER_FILE = 2 * 2**20
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = threading.Lock()
 
 
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -30,15 +33,26 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     if folder is None:
         folder = f"{_workspace.get()}/{uuid.uuid4().hex}" if _workspace.get() else temporary_folder(spark)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        rows.coalesce(_most_files(rows)).write.options(**_PARQUET_OPTIONS).parquet(folder)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+    with _releasing_shuffles(spark):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_compactly(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    return store(in_few_tasks(rows), folder)
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Shuffles are sized for the corpus; a table made from far less is not to be written as that many tiny files.
+
+    This merges the tasks of the last stage, so it is not for steps whose cost is out of proportion to their input.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(sources.apply(nth).stats().sizeInBytes())) for nth in range(sources.size()))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(2 * n_cores, min(n_bytes // _INPUT_BYTES_PER_FILE, 2**30)))
+
+
 @contextmanager
 def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """Store large rows for the block only. Whatever is made from them has to be stored before it ends."""
@@ -62,8 +76,19 @@ def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
     return run
 
 
-def _most_files(rows: DataFrame) -> int:
-    """Shuffles are sized for the corpus; a table made from far less is not to be written as that many tiny files."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(str(sources.apply(nth).stats().sizeInBytes())) for nth in range(sources.size()))
-    return max(2 * rows.sparkSession.sparkContext.defaultParallelism, min(n_bytes // _INPUT_BYTES_PER_FILE, 2**30))
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the session's, so of writes that overlap the first turns it on and the last puts it back."""
+    with _writers_lock:
+        n_writers, before = _writers.get(spark, (0, spark.conf.get(_RELEASE_SHUFFLES)))
+        _writers[spark] = n_writers + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            n_writers, before = _writers.pop(spark)
+            if n_writers > 1:
+                _writers[spark] = n_writers - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from notchwork.llm.arrays import borders, changes, chunks, cut_bytes, hashes_of, raw_bytes, split_words
 from notchwork.llm.columns import KEY_TYPE, document_key, text_or_empty
 from notchwork.llm.packets import each_row, gather, pack, scatter, unpack
-from notchwork.llm.scratch import store, stored_briefly
+from notchwork.llm.scratch import in_few_tasks, store_compactly, stored_briefly
 from notchwork.operators.ordered import number_rows
 
 # BOUNDARY ends each document and is the context of its first word. ANY stands for a word left out of a context.
@@ -67,7 +67,7 @@ def encode(documents: DataFrame, training: Column, vocabulary: DataFrame | None
     is_training = F.coalesce(training, F.lit(False)).alias("training")
     texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"), is_training)
     local = texts.mapInArrow(_with_own_numbers, f"{_BLOCK}, {_OWN_WORDS}")
-    with stored_briefly(local.withColumn("block", F.monotonically_increasing_id())) as local:
+    with stored_briefly(in_few_tasks(local.withColumn("block", F.monotonically_increasing_id()))) as local:
         # No word is hot here: a block names each of its words once.
         n_words = local.agg(F.sum("n_words")).first()[0] or 0
         n_shards = max(documents.sparkSession.sparkContext.defaultParallelism, n_words // _WORDS_PER_SHARD)
@@ -81,7 +81,7 @@ def encode(documents: DataFrame, training: Column, vocabulary: DataFrame | None
         known = vocabulary.withColumn("shard", F.shiftright(F.col("hash") * n_shards, _HASH_BITS)).groupBy("shard")
         numbers = words.cogroup(known).applyInArrow(_number_words, "block long, shard long, packet binary")
         blocks = local.drop("n_words", "letters", "word_packet").groupBy("block").cogroup(numbers.groupBy("block"))
-        return store(blocks.applyInArrow(_renumber, f"{_BLOCK}, block long")), vocabulary
+        return store_compactly(blocks.applyInArrow(_renumber, f"{_BLOCK}, block long")), vocabulary
 
 
 def _with_own_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,9 +134,10 @@ def _count_words(packets: pa.Table) -> pa.Table:
 
 
 def _ranked(totals: DataFrame) -> DataFrame:
-    with stored_briefly(totals.withColumn("rarity", -F.col("count"))) as totals:
+    with stored_briefly(in_few_tasks(totals.withColumn("rarity", -F.col("count")))) as totals:
         ranked = number_rows(totals, ["rarity", "hash", "word"])
-        return store(ranked.select("word", "hash", (F.col("position") + FIRST_WORD - 1).alias("number"), "count"))
+        number = (F.col("position") + FIRST_WORD - 1).alias("number")
+        return store_compactly(ranked.select("word", "hash", number, "count"))
 
 
 def _number_words(packets: pa.Table, vocabulary: pa.Table) -> pa.Table:
