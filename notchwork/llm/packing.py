@@ -27,7 +27,7 @@ from notchwork.sources.folders import local_table
 CAPACITY = 1024
 MAX_PADDING = 0.01
 
-_PIECES_PER_SALT = 1_000_000
+_BYTES_PER_SALT = 64 * 2**20
 _LEAST_SALTS = 32
 
 
@@ -56,7 +56,7 @@ def pack(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    pieces = store(_cut_into_pieces(documents, encoder, capacity))
+    pieces = _cut_into_pieces(documents, encoder, capacity)
     # The histogram and the table of slots have at most ``capacity`` rows.
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = local_table(
@@ -68,7 +68,8 @@ def pack(
     number = F.col("rank") - F.col("slot.first_rank")
     repeat, neighbours = _divide(number, F.col("slot.count"))
     position = F.col("slot.position") + repeat * F.col("slot.stride") + neighbours * F.col("length")
-    n_salts = max(_LEAST_SALTS, max(histogram.values(), default=0) // _PIECES_PER_SALT)
+    most_ids = max((length * count for length, count in histogram.items()), default=0)
+    n_salts = max(_LEAST_SALTS, most_ids * ID_TYPE.itemsize // _BYTES_PER_SALT)
     ranked = _rank_within_length(pieces, n_salts).join(F.broadcast(slots), "length")
     return _cut_at_sequence_ends(ranked.withColumn("slot", slot).withColumn("position", position), capacity)
 
@@ -168,10 +169,13 @@ def _cut_into_pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> D
                         "ids": cut_bytes(ids, borders(length) * ID_TYPE.itemsize).cast(pa.binary()),
                     }
                 )
+        pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     pieces = texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
-    return pieces.withColumn("draw", F.xxhash64("doc_id", "start", "ids"))
+    stored = store(pieces.withColumn("draw", F.xxhash64("doc_id", "start", "ids")))
+    shared.destroy()
+    return stored
 
 
 def _rank_within_length(pieces: DataFrame, n_salts: int) -> DataFrame:

@@ -15,31 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 from notchwork.sources.folders import scratch_folder, temporary_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Rows may hold megabytes, so sizes are checked from the first row on and row groups are kept small.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 _INPUT_BYTES_PER_FILE = 2 * 2**20
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
-_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers: dict[tuple[SparkSession, str], tuple[int, str]] = {}
 _writers_lock = threading.Lock()
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None, batch_bytes: int = 8 * 2**20) -> DataFrame:
     """Write the rows to a new folder, by default a temporary one, and read them back.
 
     The shuffle files behind the rows are released at once, so a chain of steps needs the disk of
-    its largest step rather than of all of them.
+    its largest step rather than of all of them. Python gets its input in batches of about ``batch_bytes``:
+    workers and Arrow's buffers keep the memory of their largest batch for as long as the executor lives.
     """
     spark = rows.sparkSession
     if folder is None:
         folder = f"{_workspace.get()}/{uuid.uuid4().hex}" if _workspace.get() else temporary_folder(spark)
-    with _releasing_shuffles(spark):
+    with _setting(spark, _RELEASE_SHUFFLES, "true"), _setting(spark, _BATCH_BYTES, str(batch_bytes)):
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def store_compactly(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    return store(in_few_tasks(rows), folder)
+    """Like ``store``, in few tasks and with batches of Spark's usual size."""
+    return store(in_few_tasks(rows), folder, batch_bytes=64 * 2**20)
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
@@ -77,18 +80,18 @@ def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """The setting is the session's, so of writes that overlap the first turns it on and the last puts it back."""
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Settings are the session's, so of writes that overlap the last one puts back what the first one found."""
     with _writers_lock:
-        n_writers, before = _writers.get(spark, (0, spark.conf.get(_RELEASE_SHUFFLES)))
-        _writers[spark] = n_writers + 1, before
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        n_writers, before = _writers.get((spark, key), (0, spark.conf.get(key)))
+        _writers[spark, key] = n_writers + 1, before
+        spark.conf.set(key, value)
     try:
         yield
     finally:
         with _writers_lock:
-            n_writers, before = _writers.pop(spark)
+            n_writers, before = _writers.pop((spark, key))
             if n_writers > 1:
-                _writers[spark] = n_writers - 1, before
+                _writers[spark, key] = n_writers - 1, before
             else:
-                spark.conf.set(_RELEASE_SHUFFLES, before)
+                spark.conf.set(key, before)
