@@ -13,11 +13,13 @@ a field, so a stray one, as in ``5" disk``, spoils one record and not the rest o
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,7 +104,9 @@ def _with_fixed_ranges(spark: SparkSession, range_bytes: int) -> SparkSession:
     defaults = session.conf.getAll
     for key, value in spark.conf.getAll.items():
         if defaults.get(key) != value:
-            session.conf.set(key, value)
+            # Settings of the whole application cannot be set, and need not be.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     for key in ("maxPartitionBytes", "openCostInBytes"):
         session.conf.set(f"spark.sql.files.{key}", range_bytes)
     return session

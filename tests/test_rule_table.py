@@ -188,7 +188,7 @@ def test_splits_on_missing_values_become_rules_that_send_them_right():
 
 
 def test_a_table_that_lacks_a_node_is_refused(model, rows):
-    damaged = Forest(RuleTable(model.rules.nodes.where("NOT (tree = 3 AND node = 1)"), LAYOUT), PARAMS)
+    damaged = Forest(RuleTable(model.rules.nodes.where("node != 2"), LAYOUT), PARAMS)
     with pytest.raises(ValueError, match="lack nodes"):
         replace(model, classifier=damaged).predict(rows)
 
