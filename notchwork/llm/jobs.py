@@ -150,7 +150,7 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) ->
 
 def summarise_runs(documents: DataFrame) -> DataFrame:
     """Each document's number of periodic runs, its strongest one, and digests of all runs and of the words left."""
-    found = periodic_runs.report(documents, periodic_runs.find_runs(documents))
+    found = periodic_runs.report(documents)
     start, length, period = (F.col("strongest")[name].alias(name) for name in ("start", "length", "period"))
     lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
     left = periodic_runs.collapsed(text_or_empty(), F.col("runs"))

@@ -73,7 +73,7 @@ def find_runs(documents: DataFrame, periodicity: Periodicity = Periodicity()) ->
     return store(runs.where(F.col("length") >= least_length).groupBy("key").agg(in_order.alias("runs")))
 
 
-def report(documents: DataFrame, runs: DataFrame) -> DataFrame:
+def report(documents: DataFrame, periodicity: Periodicity = Periodicity()) -> DataFrame:
     """Add ``runs``, which may be empty, and ``strongest``: the run that holds its period most often, or null.
 
     Of equally strong runs the first counts. Every row is kept, and repeated rows get equal results.
@@ -82,16 +82,33 @@ def report(documents: DataFrame, runs: DataFrame) -> DataFrame:
     def stronger(best: Column, run: Column) -> Column:
         return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
 
-    found = attach(documents, document_key(), runs).withColumn("runs", F.coalesce("runs", F.array().cast(_RUNS)))
+    found = _with_runs(documents, "runs", periodicity)
     return found.withColumn("strongest", F.aggregate("runs", F.get("runs", 0), stronger))
 
 
-def collapse_runs(documents: DataFrame, runs: DataFrame) -> DataFrame:
+def collapse_runs(documents: DataFrame, periodicity: Periodicity = Periodicity()) -> DataFrame:
     """Cut each run down to its first period. Rows without runs, null texts among them, stay as they are."""
-    name = spare_name(documents)
-    found = attach(documents, document_key(), runs.toDF("key", f"{name}_runs"))
-    own_runs = F.col(f"{name}_runs")
-    return with_text(found, collapsed(F.col("text"), own_runs), own_runs.isNotNull()).drop(f"{name}_runs")
+    name = f"{spare_name(documents)}_runs"
+    found = _with_runs(documents, name, periodicity)
+    return with_text(found, collapsed(F.col("text"), F.col(name)), F.size(name) > 0).drop(name)
+
+
+def _with_runs(documents: DataFrame, name: str, periodicity: Periodicity) -> DataFrame:
+    """Only the documents with a tile worth solving are stored and joined with their runs; the rest stay in place."""
+
+    @F.arrow_udf("boolean")
+    def has_a_tile(texts: pa.Array) -> pa.Array:
+        has_one = np.zeros(len(texts), bool)
+        for chunk in chunks(texts, _TEXT_BYTES_AT_ONCE):
+            for _, owner, _ in _boundaries(split_words(texts[chunk]), periodicity):
+                has_one[chunk][owner] = True
+        return pa.array(has_one)
+
+    suspects = store(documents.where(has_a_tile(text_or_empty())))
+    # The runs grow with the corpus, so they are never broadcast.
+    found = attach(suspects, document_key(), find_runs(suspects, periodicity).toDF("key", name).hint("merge"))
+    clean = documents.where(~has_a_tile(text_or_empty())).withColumn(name, F.lit(None))
+    return found.unionByName(clean).withColumn(name, F.coalesce(name, F.array().cast(_RUNS)))
 
 
 def collapsed(text: Column, runs: Column) -> Column:
@@ -142,17 +159,24 @@ def solve_tile(words: list[int], boundary: int, octave: int, stride: int) -> Ite
                 yield period, before, after
 
 
-def _tiles(keys: pa.Array, words: Words, periodicity: Periodicity) -> Iterator[pa.RecordBatch]:
-    """The tiles of some texts, an octave at a time, with each word as a code that is unique to it."""
-    edges, codes = borders(words.per_text), words.codes.astype(_CODE)
-    octave = 1
+def _boundaries(words: Words, periodicity: Periodicity) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each octave, the texts and the places among all words of the boundaries whose tiles are worth solving."""
+    edges, octave = borders(words.per_text), 1
     while (has_room := words.per_text >= max(periodicity.min_words, periodicity.min_repeats * octave)).any():
         stride = periodicity.stride(octave)
         n_boundaries = np.where(has_room, (words.per_text - octave - 1) // stride + 1, 0)
         owner = np.repeat(np.arange(len(n_boundaries)), n_boundaries)
         at = edges[owner] + ranges(0, n_boundaries) * stride
-        hopeful = _may_hold_a_fragment(codes, at, edges[owner + 1], octave, stride)
-        owner, at = owner[hopeful], at[hopeful]
+        hopeful = _may_hold_a_fragment(words.codes, at, edges[owner + 1], octave, stride)
+        yield octave, owner[hopeful], at[hopeful]
+        octave *= 2
+
+
+def _tiles(keys: pa.Array, words: Words, periodicity: Periodicity) -> Iterator[pa.RecordBatch]:
+    """The tiles of some texts, an octave at a time, with each word as a code that is unique to it."""
+    edges, codes = borders(words.per_text), words.codes.astype(_CODE)
+    for octave, owner, at in _boundaries(words, periodicity):
+        stride = periodicity.stride(octave)
         first = np.maximum(at - stride, edges[owner])
         sizes = np.minimum(at + stride + 2 * octave, edges[owner + 1]) - first
         yield pa.record_batch(

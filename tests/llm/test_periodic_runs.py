@@ -71,7 +71,7 @@ def repetitive_texts():
 @pytest.mark.parametrize("periodicity", [Periodicity(), Periodicity(2, 2), Periodicity(50, 5)])
 def test_stitched_tiles_give_exactly_the_runs_of_whole_texts(spark, periodicity):
     table = documents(spark, repetitive_texts())
-    rows = records(periodic_runs.report(table, find_runs(table, periodicity)))
+    rows = records(periodic_runs.report(table, periodicity))
     assert sum(len(row["runs"]) for row in rows) > 100
     for row in rows:
         assert [tuple(run.values()) for run in row["runs"]] == runs_of(row["text"], periodicity)
@@ -85,7 +85,7 @@ def test_summaries_name_the_strongest_run_and_digest_what_is_left(spark):
 
 def test_odd_rows_each_get_the_result_of_their_own_text(odd):
     table = with_working_names(odd, "runs", "strongest", "period", "octave")
-    result_rows(periodic_runs.report(table, find_runs(table)), table)
+    result_rows(periodic_runs.report(table), table)
     expected = Counter((row["doc_id"], *summary_of(row["text"]).values()) for row in records(odd))
     assert Counter(map(tuple, jobs.summarise_runs(table).collect())) == expected
 
@@ -93,7 +93,7 @@ def test_odd_rows_each_get_the_result_of_their_own_text(odd):
 def test_collapsing_keeps_the_first_period_and_the_layout_around_it(spark):
     texts = ["Title\n\n" + "é b\tc\n" * 9 + " end.\n", "a b c " * 7, None, ""]
     table = with_working_names(documents(spark, texts), "runs")
-    collapsed = collapse_runs(table, find_runs(table))
+    collapsed = collapse_runs(table)
     assert collapsed.columns == table.columns
     left = [(row["text"], row["n_chars"]) for _, row in sorted(by_key(collapsed, "doc_id").items())]
     assert left == [("Title\n\né b\tc\n end.\n", 19), (texts[1], 42), (None, 0), ("", 0)]
@@ -105,7 +105,7 @@ def test_a_very_long_loop_is_one_run(spark):
 
 
 def test_no_rows_give_no_rows(nothing):
-    assert jobs.summarise_runs(nothing).collect() == collapse_runs(nothing, find_runs(nothing)).collect() == []
+    assert jobs.summarise_runs(nothing).collect() == collapse_runs(nothing).collect() == []
 
 
 @given(st.lists(st.integers(0, 1), min_size=1, max_size=60))
