@@ -338,9 +338,9 @@ def _suspicion(tag: str, attributes: dict, around: _Element) -> int:
     # The id of a heading or section is often made of its title, so an id counts only if it says nothing else.
     names = [(name, False) for name in attributes.get("class", "").split()]
     names += [] if tag in HEADINGS else [(attributes.get("id", ""), True)]
-    telling = FURNITURE_WORDS
-    if around.zone == _OUTSIDE and tag not in HEADINGS:
-        telling = _TELLING_OUTSIDE if tag != "section" else telling | {"header"}
+    # An article may have a header and a section called "discussion" of its own.
+    may_be_in_article = around.zone != _OUTSIDE or tag in HEADINGS or tag == "section"
+    telling = FURNITURE_WORDS if may_be_in_article else _TELLING_OUTSIDE
     found = _UNMARKED
     for name, is_id in names:
         words = [word.lower() for word in _NAME_WORD.findall(name)]
