@@ -30,7 +30,7 @@ from notchwork.sources.folders import materialize, scratch_folder
 
 # Batches have seeds of their own, so a forest begins with the trees of any smaller one.
 TREES_PER_BATCH = 25
-# All trees that grow at one time could at the very most have this many nodes, unless a single one can have more.
+# The trees that a fit grows at one time could have this many nodes at most, unless a single one can have more.
 MAX_GROWING_NODES = 4_000_000
 # A task's memory for histograms. More means fewer passes, which pays only if a pass reads many rows.
 MIN_HISTOGRAM_MB = 24

@@ -20,7 +20,7 @@ _DIALECT = {
 _OWN_FILES = {**_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _STRICT = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
-# A file with quoted line breaks is read by one task, so no file may grow without bound.
+# Spark's own reader gives a file with quoted line breaks to one task, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
 
 
