@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notchwork.sources.folders import scratch_folder, temporary_folder
 
+BATCH_BYTES = 8 * 2**20
+LARGE_BATCH_BYTES = 64 * 2**20
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Rows may hold megabytes, so sizes are checked from the first row on and row groups are kept small.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 _INPUT_BYTES_PER_FILE = 2 * 2**20
@@ -25,7 +28,7 @@ _writers: dict[tuple[SparkSession, str], tuple[int, str]] = {}
 _writers_lock = threading.Lock()
 
 
-def store(rows: DataFrame, folder: str | None = None, batch_bytes: int = 8 * 2**20) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Write the rows to a new folder, by default a temporary one, and read them back.
 
     The shuffle files behind the rows are released at once, so a chain of steps needs the disk of
@@ -35,14 +38,14 @@ def store(rows: DataFrame, folder: str | None = None, batch_bytes: int = 8 * 2**
     spark = rows.sparkSession
     if folder is None:
         folder = f"{_workspace.get()}/{uuid.uuid4().hex}" if _workspace.get() else temporary_folder(spark)
-    with _setting(spark, _RELEASE_SHUFFLES, "true"), _setting(spark, _BATCH_BYTES, str(batch_bytes)):
+    with _setting(spark, _RELEASE_SHUFFLES, "true"), _setting(spark, _BATCH_LIMIT, str(batch_bytes)):
         rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def store_compactly(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like ``store``, in few tasks and with batches of Spark's usual size."""
-    return store(in_few_tasks(rows), folder, batch_bytes=64 * 2**20)
+    return store(in_few_tasks(rows), folder, LARGE_BATCH_BYTES)
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:

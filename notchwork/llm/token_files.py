@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from notchwork.llm.arrays import CHUNK_BYTES, chunks
 from notchwork.llm.columns import text_or_empty
-from notchwork.llm.scratch import store
+from notchwork.llm.scratch import LARGE_BATCH_BYTES, store
 from notchwork.llm.seekable import FrameReader, FrameWriter
 from notchwork.llm.token_ids import ID_TYPE, Encoder
 from notchwork.session import broadcast_with_code
@@ -76,7 +76,8 @@ def write_token_files(
     # The opening of the text lets the many rows of one id, such as null, spread over several partitions.
     order = ["doc_id", F.substring("text", 1, 32)]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions("doc_id", "text")
-    files = store(ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write, from_arrow_schema(_FILE)))
+    written = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(write, from_arrow_schema(_FILE))
+    files = store(written, batch_bytes=LARGE_BATCH_BYTES)
     # One task sorts these rows: there is one per file, not per document.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     return store(files.withColumn("start", start), f"{folder}/manifest")
