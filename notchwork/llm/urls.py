@@ -125,7 +125,8 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = lookup(lookup(suffixes, per_domain, "domain").withColumn("rule", possible), rules, "rule", how="inner")
     longest = F.max(F.struct(F.length("rule"), F.length("domain"), "rule", "verdict")).alias("longest")
     deciding = fitting.groupBy(F.concat("host", "path").alias("key")).agg(longest)
-    return store(deciding.select("key", "longest.rule", "longest.verdict"))
+    # These grow with the pages, so they are never broadcast.
+    return store(deciding.select("key", "longest.rule", "longest.verdict")).hint("merge")
 
 
 def _buckets(n_buckets: int) -> Column:
