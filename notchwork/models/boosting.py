@@ -3,36 +3,38 @@
 MLlib boosts only two classes, and one model per rating would take 22 times the passes. Here a tree serves
 all classes: each leaf holds one Newton step per class. Any node of two rows may be split.
 
-For each level of a tree, tasks add up histograms over their own rows, the histograms are shuffled by node and
-merged, and only the chosen splits are collected. Rows carry their running margins, which are stored in the
-shared folder every few trees, so the cost is linear in the rounds and any task can be run again. Rows that are
-too few for a second task have nothing to exchange: the same steps then run inside one task, with the same result.
+The examples are cut into bands of rows and stripes of features, and each task adds up the histograms of one
+such tile. Those of different bands are merged in a shuffle, and only the best splits are collected. Every
+split is judged on all drawn rows and all classes. Bands carry their running margins, which are stored in the
+shared folder every few trees, so the cost is linear in the rounds and any task can be run again.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-from operator import add
-from typing import ClassVar
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from notchwork.functions.scale import RATING_SCALE
 from notchwork.models.arrays import accuracies, dense_matrices, from_features
 from notchwork.models.binning import split_thresholds
 from notchwork.models.histograms import (
-    Block,
     Cuts,
     Histogram,
     Splits,
+    Tile,
     Tree,
     best_splits,
+    derivatives,
+    leaf_sums,
     margins_of,
     newton_steps,
     softmax,
@@ -41,22 +43,24 @@ from notchwork.models.layout import FeatureLayout
 from notchwork.session import concurrently
 from notchwork.sources.folders import read_json, scratch_folder, write_json, write_table
 
-BLOCK_ROWS = 2**15
-# A task holds the histograms of at most this many nodes; a wider level takes several passes.
-NODES_PER_PASS = 256
-TREES_BETWEEN_STORES = 10
+# About 80 MB with all text features.
+BAND_ROWS = 2**16
+STRIPES = 8
+TREES_BETWEEN_STORES = 16
 
 _N_CLASSES = len(RATING_SCALE)
-_ROW = "place long, notch int, bins binary, margins binary"
+_BAND = "places binary, notches binary, bins binary, margins binary"
+# The key of a pass's sums per leaf. Histograms are keyed by tree, stripe and group of nodes.
+_LEAVES = (-1, 0, 0)
 
 
 @dataclass(frozen=True)
 class BoostingParams:
     """``row_share`` and ``column_share`` are the shares of rows and features drawn for each tree.
 
-    Splits are judged on the current gradients in ``split_directions`` random directions, drawn anew for each
-    tree (Iosipoi and Vakhrushev, "SketchBoost", 2022); None takes every class on its own, at four times the
-    cost. Leaf values always use all classes.
+    With ``overlap``, each pass over the rows begins a tree and adds a level to all that are still growing, so a fit
+    takes rounds plus depth passes instead of rounds times depth. A tree's upper splits then do not yet know of the
+    few trees just before it; its leaf values know of them all. Without it, trees are grown one after another.
     """
 
     n_rounds: int = 100
@@ -64,7 +68,7 @@ class BoostingParams:
     learning_rate: float = 0.1
     row_share: float = 1.0
     column_share: float = 1.0
-    split_directions: int | None = 5
+    overlap: bool = True
 
     RANGES: ClassVar = {
         "n_rounds": (50, 300),
@@ -140,125 +144,66 @@ class BoostedTrees:
         return cls(Cuts(ensemble["thresholds"]), np.array(ensemble["prior"]), trees, gains)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Training:
-    """What all tasks of one fit agree on."""
+    """What the tasks of a pass need to know of a fit.
+
+    ``pending`` are the finished trees that the stored margins lack, and ``unfinished`` those without leaf values,
+    by number. Of these, the numbers in ``growing`` get another level.
+    """
 
     cuts: Cuts
     prior: np.ndarray
     params: BoostingParams
     seed: int
-
-    def run(self, rows: _RowsInTask | _RowsOnCluster) -> tuple[list[Tree], list[np.ndarray]]:
-        """The trees and their gains."""
-        trees, gains = [], np.zeros((self.params.n_rounds, len(self.cuts.thresholds)))
-        for own_gains in gains:
-            tree = Tree()
-            while len(tree.levels) < self.params.max_depth and len((splits := rows.splits(tree)).node):
+    n_begun: int = 0
+    pending: list[Tree] = field(default_factory=list)
+    unfinished: dict[int, Tree] = field(default_factory=dict)
+    growing: set[int] = field(default_factory=set)
+
+    def begin_tree_if_due(self) -> None:
+        if self.n_begun < self.params.n_rounds and (self.params.overlap or not self.unfinished):
+            self.unfinished[self.n_begun] = Tree()
+            if self.params.max_depth > 0:
+                self.growing.add(self.n_begun)
+            self.n_begun += 1
+
+    def add_up(self, band: Row, stripe: int) -> Iterator[tuple[tuple, Any]]:
+        """One tile's histograms for the growing trees, and its sums for the oldest tree's leaves once that is grown."""
+        places, notches, bins, margins = _arrays_of(band, self.pending)
+        figures = derivatives(notches, margins, self.prior)
+        tile = Tile(bins, np.arange(stripe, bins.shape[1], STRIPES), self.cuts)
+        for number, tree in self.unfinished.items():
+            drawn, allowed = draws(self.params, self.seed, number, places, bins.shape[1])
+            if number in self.growing:
+                for group, histogram in tile.histograms(tree, figures[:_N_CLASSES], drawn, allowed):
+                    yield (number, stripe, group), tuple(histogram)
+            elif number == min(self.unfinished) and stripe == number % STRIPES:
+                yield _LEAVES, leaf_sums(tree, bins, figures * drawn)
+
+    def advance(self, found: dict[tuple, Any], gains: np.ndarray) -> None:
+        """Give the trees the splits and leaf values that a pass has found, and add to each tree's ``gains``."""
+        for number in sorted(self.growing):
+            tree = self.unfinished[number]
+            splits = Splits.best_of([offer for key, offer in found.items() if key[0] == number])
+            if len(splits.node):
                 tree.add_level(splits, self.cuts)
-                np.add.at(own_gains, self.cuts.feature[splits.cut], splits.gain)
-            tree.values = self.params.learning_rate * newton_steps(rows.leaf_sums(tree))
-            rows.add(tree)
-            trees.append(tree)
-        return trees, list(gains)
-
-    def begin_tree(self, number: int, block: Block, places: np.ndarray) -> Block:
-        """Make the tree's random draws, which are the same in any task and any pass."""
-        random, n_features = np.random.default_rng([abs(self.seed), number]), len(self.cuts.thresholds)
-        tickets = places.view(np.uint64) * (random.integers(2**64, dtype=np.uint64) | 1)
-        allowed = random.permutation(n_features) < self.params.column_share * n_features
-        n_directions = self.params.split_directions
-        directions = random.standard_normal((n_directions, _N_CLASSES)) if n_directions else np.eye(_N_CLASSES)
-        block.begin_tree(self.prior, tickets / 2**64 <= self.params.row_share, allowed, directions)
-        return block
-
-
-class _RowsInTask:
-    def __init__(self, training: _Training, rows: pa.RecordBatch):
-        self._training, self._places, self._n_trees = training, rows["place"].to_numpy(), 0
-        self._block = training.begin_tree(0, _as_block(rows, [], training.cuts), self._places)
-
-    def splits(self, tree: Tree) -> Splits:
-        histograms = (self._block.histogram(tree, nodes) for nodes in tree.open_nodes(NODES_PER_PASS))
-        found = (best_splits(histogram, self._training.cuts) for histogram in histograms)
-        return Splits(*map(np.concatenate, zip(*found, strict=True)))
-
-    def leaf_sums(self, tree: Tree) -> np.ndarray:
-        return self._block.leaf_sums(tree)
-
-    def add(self, tree: Tree) -> None:
-        self._n_trees += 1
-        self._block.margins = margins_of(self._block.bins, [tree], self._block.margins)
-        self._training.begin_tree(self._n_trees, self._block, self._places)
-
-
-class _RowsOnCluster:
-    """Stored rows, and the few ``pending`` trees that their margins lack. ``scratch`` holds the last copy."""
-
-    def __init__(self, training: _Training, rows: DataFrame, scratch: ExitStack):
-        self._scratch = scratch
-        self._training, self._rows, self._pending, self._n_trees = training, rows, [], 0
-
-    def splits(self, tree: Tree) -> Splits:
-        found = pa.concat_tables(self._splits_of(tree, nodes) for nodes in tree.open_nodes(NODES_PER_PASS))
-        return Splits(*(column.to_numpy() for column in found.sort_by("node").columns))
-
-    def leaf_sums(self, tree: Tree) -> np.ndarray:
-        def add_up(blocks: Iterable[Block]) -> Iterator[dict]:
-            sums = np.ravel(sum(block.leaf_sums(tree) for block in blocks))
-            yield {"cell": np.flatnonzero(sums), "sum": sums[sums != 0]}
-
-        cells, totals = self._pass(add_up, "cell long, sum long").groupBy("cell").sum("sum").toArrow().columns
-        sums = np.zeros((len(tree.is_open), 2 * _N_CLASSES), np.int64)
-        sums.flat[cells.to_numpy()] = totals.to_numpy()
-        return sums
-
-    def add(self, tree: Tree) -> None:
-        self._n_trees += 1
-        self._pending = pending = [*self._pending, tree]
-        if len(pending) < TREES_BETWEEN_STORES:
-            return
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                margins = margins_of(_matrix(rows["bins"], np.uint8), pending, _matrix(rows["margins"], float))
-                yield rows.drop_columns("margins").append_column("margins", _as_binary(margins))
-
-        with self._scratch.pop_all():
-            folder = self._scratch.enter_context(scratch_folder(self._rows.sparkSession))
-            self._rows, self._pending = write_table(self._rows.mapInArrow(update, _ROW), folder), []
-
-    def _splits_of(self, tree: Tree, nodes: np.ndarray) -> pa.Table:
-        cuts = self._training.cuts
-
-        def add_up(blocks: Iterable[Block]) -> Iterator[dict]:
-            histograms = (block.histogram(tree, nodes) for block in blocks)
-            for first in histograms:
-                cells, sums = reduce(add, histograms, first)
-                present, starts = np.unique(cells // (len(cuts.feature) + 1), return_index=True)
-                for node, part in zip(present, np.split(np.column_stack([cells, *sums]), starts)[1:], strict=True):
-                    yield {"node": [node], "n_cells": [len(part)], "part": [part.tobytes()]}
-
-        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            parts = (np.frombuffer(row["part"], np.int64).reshape(row["n_cells"], -1).T for row in rows)
-            whole = reduce(add, (Histogram(part[0], part[1:]) for part in parts))
-            yield pa.record_batch(best_splits(whole, cuts)._asdict())
-
-        per_node = self._pass(add_up, "node long, n_cells long, part binary").groupBy("node")
-        return per_node.applyInArrow(decide, "node long, cut long, gain double").toArrow()
-
-    def _pass(self, add_up: Callable[[Iterable[Block]], Iterator[dict]], schema: str) -> DataFrame:
-        training, pending, number = self._training, self._pending, self._n_trees
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (
-                training.begin_tree(number, _as_block(rows, pending, training.cuts), rows["place"].to_numpy())
-                for rows in batches
-            )
-            return map(pa.record_batch, add_up(blocks))
-
-        return self._rows.mapInArrow(run, schema)
+                np.add.at(gains[number], self.cuts.feature[splits.cut], splits.gain)
+            if not len(splits.node) or len(tree.levels) == self.params.max_depth:
+                self.growing.remove(number)
+        if _LEAVES in found:
+            oldest = self.unfinished.pop(min(self.unfinished))
+            oldest.values = self.params.learning_rate * newton_steps(found[_LEAVES])
+            self.pending.append(oldest)
+
+
+def draws(
+    params: BoostingParams, seed: int, number: int, places: np.ndarray, n_features: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows, given their places, and which features a tree may use. The same in any task and any pass."""
+    random = np.random.default_rng([abs(seed), number])
+    tickets = places.view(np.uint64) * (random.integers(2**64, dtype=np.uint64) | 1)
+    return tickets / 2**64 <= params.row_share, random.permutation(n_features) < params.column_share * n_features
 
 
 def _fit_each(
@@ -267,44 +212,78 @@ def _fit_each(
     spark, class_sizes = examples.sparkSession, np.zeros(_N_CLASSES)
     for notch, size in examples.groupBy("notch").count().collect():
         class_sizes[notch] = size
-    cuts = Cuts(split_thresholds(examples, layout.size))
+    cuts, prior = Cuts(split_thresholds(examples, layout.size)), class_sizes / class_sizes.sum()
+    n_bands = math.ceil(class_sizes.sum() / BAND_ROWS)
 
-    def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {"places": [], "notches": [], "bins": [], "margins": []}
         for rows in batches:
-            bins = np.vstack([cuts.to_bins(matrix) for matrix in dense_matrices(rows["features"], len(cuts.start))])
-            binned = rows.select(["place", "notch"]).append_column("bins", _as_binary(bins))
-            yield binned.append_column("margins", _as_binary(np.zeros((len(rows), _N_CLASSES))))
-
-    def fit(params: BoostingParams) -> BoostedTrees:
-        training = _Training(cuts, class_sizes / class_sizes.sum(), params, seed)
-        if class_sizes.sum() <= BLOCK_ROWS:
-            return BoostedTrees(cuts, training.prior, *_run_in_one_task(training, stored))
-        with ExitStack() as scratch:
-            return BoostedTrees(cuts, training.prior, *training.run(_RowsOnCluster(training, stored, scratch)))
+            parts["places"].append(rows["place"].to_numpy())
+            parts["notches"].append(rows["notch"].to_numpy().astype(np.uint8))
+            parts["bins"] += map(cuts.to_bins, dense_matrices(rows["features"], len(cuts.start)))
+            parts["margins"].append(np.zeros((len(rows), _N_CLASSES)))
+        if parts["bins"]:
+            yield pa.record_batch({name: [np.concatenate(own).tobytes()] for name, own in parts.items()})
 
     with scratch_folder(spark) as folder:
-        stored = write_table(examples.mapInArrow(bin_rows, _ROW), folder)
-        return concurrently(spark, *(partial(fit, params) for params in settings), at_once=8)
-
-
-def _run_in_one_task(training: _Training, rows: DataFrame) -> tuple[list[Tree], list[np.ndarray]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (whole,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
-        trees, gains = training.run(_RowsInTask(training, whole))
-        yield pa.record_batch({"result": [pickle.dumps((list(map(vars, trees)), gains))]})
-
-    trees, gains = pickle.loads(rows.coalesce(1).mapInArrow(run, "result binary").collect()[0].result)
-    return [Tree(**fields) for fields in trees], gains
-
-
-def _as_block(rows: pa.RecordBatch, pending: list[Tree], cuts: Cuts) -> Block:
-    bins = _matrix(rows["bins"], np.uint8)
-    return Block(bins, rows["notch"].to_numpy(), margins_of(bins, pending, _matrix(rows["margins"], float)), cuts)
-
-
-def _matrix(rows: pa.Array, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), -1)
-
-
-def _as_binary(matrix: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in matrix], pa.binary())
+        bands = write_table(examples.repartition(n_bands).mapInArrow(as_band, _BAND), folder)
+        fits = (partial(_fit, _Training(cuts, prior, params, seed), bands, n_bands) for params in settings)
+        return concurrently(spark, *fits, at_once=8)
+
+
+def _fit(training: _Training, bands: DataFrame, n_bands: int) -> BoostedTrees:
+    spark, n_rounds = bands.sparkSession, training.params.n_rounds
+    trees, gains = [], np.zeros((n_rounds, len(training.cuts.start)))
+    with ExitStack() as last_copy:
+        while len(trees) < n_rounds:
+            if training.pending:
+                with last_copy.pop_all():
+                    folder = last_copy.enter_context(scratch_folder(spark))
+                    bands, training.pending = write_table(_with_trees(bands, training.pending), folder), []
+            # Hundreds of passes read the same bands. As an RDD they are planned and converted only once.
+            held = bands.coalesce(n_bands).rdd.persist(StorageLevel.MEMORY_AND_DISK)
+            last_copy.callback(held.unpersist)
+            tiles = spark.sparkContext.union([held] * STRIPES)
+            while len(training.pending) < min(TREES_BETWEEN_STORES, n_rounds - len(trees)):
+                training.begin_tree_if_due()
+                training.advance(_pass(training, tiles, n_bands), gains)
+            trees += training.pending
+    return BoostedTrees(training.cuts, training.prior, trees, list(gains))
+
+
+def _pass(training: _Training, tiles: RDD, n_bands: int) -> dict[tuple, Any]:
+    """The best splits of each histogram over all bands, and the sums per leaf. ``tiles`` has all bands per stripe."""
+    cuts, tasks_per_stripe = training.cuts, tiles.getNumPartitions() // STRIPES
+
+    def add_up(task: int, bands: Iterator[Row]) -> Iterator[tuple[tuple, Any]]:
+        for band in bands:
+            yield from training.add_up(band, task // tasks_per_stripe)
+
+    def merge(one: Any, other: Any) -> Any:
+        return tuple(Histogram(*one) + Histogram(*other)) if isinstance(one, tuple) else one + other
+
+    def decide(sums: Any) -> Any:
+        return tuple(best_splits(Histogram(*sums), cuts)) if isinstance(sums, tuple) else sums
+
+    parts = tiles.mapPartitionsWithIndex(add_up)
+    # Stripes share no key, so only different bands have anything to merge.
+    decided = (parts.reduceByKey(merge, tiles.getNumPartitions()) if n_bands > 1 else parts).mapValues(decide)
+    found = decided.collectAsMap()
+    decided.cleanShuffleDependencies()
+    return found
+
+
+def _with_trees(bands: DataFrame, trees: list[Tree]) -> DataFrame:
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for band in (band for batch in batches for band in batch.to_pylist()):
+            *_, margins = _arrays_of(band, trees)
+            yield pa.RecordBatch.from_pylist([band | {"margins": margins.tobytes()}])
+
+    return bands.mapInArrow(update, _BAND)
+
+
+def _arrays_of(band: Row | dict, pending: list[Tree]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A band's places, notches, bins and margins, the last with the ``pending`` trees added."""
+    places, notches = np.frombuffer(band["places"], np.int64), np.frombuffer(band["notches"], np.uint8)
+    bins = np.frombuffer(band["bins"], np.uint8).reshape(len(places), -1)
+    return places, notches, bins, margins_of(bins, pending, np.frombuffer(band["margins"]).reshape(len(places), -1))

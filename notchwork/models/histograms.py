@@ -1,12 +1,14 @@
-"""The arithmetic of boosting on one block of rows, and on the histograms of any number of blocks.
+"""The arithmetic of boosting on one tile of rows and features, and on the histograms of any number of tiles.
 
 Gradients are whole multiples of a small unit. Their sums are then exact, so a model does not depend on how
-blocks are dealt to tasks or in which order their histograms are added.
+the examples are cut into tiles or in which order their histograms are added.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,8 @@ L2_PENALTY = 1.0
 # A rare class has a tiny second derivative, and an unlimited Newton step would overshoot.
 MAX_STEP = 8.0
 UNIT = 2**-20
+# A wide level is cut into histograms of this many nodes, which bounds their size.
+NODES_PER_HISTOGRAM = 64
 
 
 class Cuts:
@@ -39,6 +43,14 @@ class Splits(NamedTuple):
     cut: np.ndarray
     gain: np.ndarray
 
+    @classmethod
+    def best_of(cls, offers: list[tuple]) -> Splits:
+        """Per node, the split with the highest gain among all that are offered; the first cut on a tie."""
+        node, cut, gain = map(np.concatenate, zip(*offers, strict=True)) if offers else np.zeros((3, 0), int)
+        order = np.lexsort((cut, -gain, node))
+        best = order[_run_starts(node[order])]
+        return cls(node[best], cut[best], gain[best])
+
 
 class Histogram(NamedTuple):
     """For the cells that hold rows, in ascending order: the number of rows, then their summed gradients.
@@ -76,10 +88,6 @@ class Tree:
             nodes = np.where(cells[row_start + feature[nodes]] > highest_left[nodes], right[nodes], nodes)
         return nodes
 
-    def open_nodes(self, at_once: int) -> list[np.ndarray]:
-        nodes = np.flatnonzero(self.is_open)
-        return np.split(nodes, range(at_once, len(nodes), at_once))
-
     def add_level(self, splits: Splits, cuts: Cuts) -> None:
         """Split the given nodes; only their children stay open."""
         n_nodes, feature = len(self.is_open), cuts.feature[splits.cut]
@@ -91,52 +99,51 @@ class Tree:
         self.is_open = np.isin(np.arange(n_nodes + len(right)), [splits.node, right])
 
 
-class Block:
-    """Rows with their bins, their class and the ``margins`` that the trees so far give them."""
+class Tile:
+    """The ``bins`` of some rows, of which the given ``features`` go into histograms."""
 
-    def __init__(self, bins: np.ndarray, notches: np.ndarray, margins: np.ndarray, cuts: Cuts):
-        self.bins, self.notches, self.margins, self._cuts = bins, notches, margins, cuts
+    def __init__(self, bins: np.ndarray, features: np.ndarray, cuts: Cuts):
+        self._bins, self._cuts = bins, cuts
         # The values above their lowest bin, in the order of their cuts. Text features are mostly 0, so these are few.
-        rows, features = np.nonzero(bins)
-        below = (cuts.start[features] + bins[rows, features] - 1).astype(np.min_scalar_type(len(cuts.feature)))
+        own = bins.take(features, axis=1)
+        rows, columns = np.nonzero(own)
+        below = (cuts.start[features][columns] + own[rows, columns] - 1).astype(np.min_scalar_type(len(cuts.feature)))
         order = np.argsort(below, kind="stable")
         self._rows = np.append(rows[order], np.arange(len(bins)))
-        self._cells = np.append(below[order], np.full(len(bins), len(cuts.feature), below.dtype))
-
-    def begin_tree(self, prior: np.ndarray, drawn: np.ndarray, allowed: np.ndarray, directions: np.ndarray) -> None:
-        """Take the current gradients of the ``drawn`` rows, for a tree that may use the ``allowed`` features."""
-        shares = softmax(self.margins, prior).T
-        gradients = shares - (self.notches == np.arange(len(prior))[:, None])
-        self._leaf_figures = _in_units(np.vstack([gradients, 2 * shares * (1 - shares)])) * drawn
-        in_use = np.flatnonzero(drawn[self._rows] & np.append(allowed[self._cuts.feature], True)[self._cells])
-        self._open_rows, self._open_cells = self._rows[in_use], self._cells[in_use]
-        # Whole numbers this small add up exactly as floats too.
-        projected = _in_units(np.einsum("dc,cr->dr", directions, gradients)).astype(float)
-        self._split_figures = projected.take(self._open_rows, axis=1)
-
-    def histogram(self, tree: Tree, nodes: np.ndarray) -> Histogram:
-        """The histogram of the given nodes, which ascend."""
-        width = len(self._cuts.feature) + 1
-        # The rows of all other nodes go to one further node, and from there to one further cell.
-        first_key = np.full(len(tree.is_open), len(nodes) * width)
-        first_key[nodes] = np.arange(len(nodes)) * width
-        keys = first_key[tree.nodes_of(self.bins)].take(self._open_rows)
-        keys += self._open_cells
-        has_rows = np.zeros((len(nodes) + 1) * width, bool)
-        has_rows[keys] = True
-        filled = np.flatnonzero(has_rows[:-width])
-        number = np.empty(len(has_rows), np.intp)
-        number[filled], number[-width:] = np.arange(len(filled)), len(filled)
-        places = number.take(keys)
-        sums = [np.bincount(places, figure, len(filled) + 1)[:-1] for figure in (None, *self._split_figures)]
-        node = filled // width
-        return Histogram(filled + (nodes[node] - node) * width, np.array(sums, np.int64))
-
-    def leaf_sums(self, tree: Tree) -> np.ndarray:
-        """Per leaf, the summed gradients of all classes, followed by their second derivatives."""
-        sums = np.zeros((len(tree.is_open), len(self._leaf_figures)), np.int64)
-        np.add.at(sums, tree.nodes_of(self.bins), self._leaf_figures.T)
-        return sums
+        self._cells = np.append(below[order], np.full(len(bins), len(cuts.feature)))
+
+    def histograms(
+        self, tree: Tree, gradients: np.ndarray, drawn: np.ndarray, allowed: np.ndarray
+    ) -> Iterator[tuple[int, Histogram]]:
+        """Each numbered group of open nodes with its histogram of the ``drawn`` rows and ``allowed`` features."""
+        nodes = tree.nodes_of(self._bins).astype(np.min_scalar_type(len(tree.is_open)))
+        row_counts, cell_counts = drawn & tree.is_open[nodes], np.append(allowed[self._cuts.feature], True)
+        in_use = np.flatnonzero(row_counts.take(self._rows) & cell_counts.take(self._cells))
+        in_use = in_use.take(np.argsort(nodes.take(self._rows.take(in_use)), kind="stable"))
+        rows = self._rows.take(in_use)
+        node = nodes.take(rows)
+        cells = node.astype(np.int64) * (len(self._cuts.feature) + 1) + self._cells.take(in_use)
+        group = node // NODES_PER_HISTOGRAM
+        for start, end in pairwise([*_run_starts(group), len(rows)]):
+            firsts = _run_starts(cells[start:end])
+            sums = np.empty((1 + len(gradients), len(firsts)), np.int64)
+            sums[0] = np.diff(firsts, append=end - start)
+            for of_class, target in zip(gradients, sums[1:], strict=True):
+                np.add.reduceat(of_class.take(rows[start:end]), firsts, out=target)
+            yield int(group[start]), Histogram(cells[start + firsts], sums)
+
+
+def derivatives(notches: np.ndarray, margins: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """In units, with a column per row: the loss's gradients for all classes, followed by its second derivatives."""
+    shares = softmax(margins, prior).T
+    gradients = shares - (notches == np.arange(len(prior))[:, None])
+    return np.rint(np.vstack([gradients, 2 * shares * (1 - shares)]) / UNIT).astype(np.int64, order="C")
+
+
+def leaf_sums(tree: Tree, bins: np.ndarray, figures: np.ndarray) -> np.ndarray:
+    """Per leaf, the sum of each figure over its rows. Whole numbers this small add up exactly as floats too."""
+    leaves = tree.nodes_of(bins)
+    return np.column_stack([np.bincount(leaves, figure, len(tree.is_open)) for figure in figures]).astype(np.int64)
 
 
 def margins_of(bins: np.ndarray, trees: list[Tree], before: np.ndarray) -> np.ndarray:
@@ -152,16 +159,17 @@ def softmax(margins: np.ndarray, prior: np.ndarray) -> np.ndarray:
 def best_splits(histogram: Histogram, cuts: Cuts) -> Splits:
     """For each node that gains by it, the first of the cuts that most reduce the squared gradients."""
     node, cut = np.divmod(histogram.cells, len(cuts.feature) + 1)
-    running = np.cumsum(histogram.sums, axis=1)
-    right = running.take(_run_ends(node, np.append(cuts.feature, -1)[cut]), axis=1) - running + histogram.sums
-    whole_node = _run_ends(node)
-    left = histogram.sums.take(whole_node, axis=1) - right
+    whole_node, last_of_feature = _run_ends(node), _run_ends(node, np.append(cuts.feature, -1)[cut])
 
-    def fit(sums: np.ndarray) -> np.ndarray:
-        return sum(np.square(figure * UNIT) for figure in sums[1:]) / (sums[0] + L2_PENALTY)
+    def sides(sums: np.ndarray) -> np.ndarray:
+        running = np.cumsum(sums)
+        right = running.take(last_of_feature) - running + sums
+        return np.array([sums.take(whole_node) - right, right], float)
 
-    right_fit = fit(right)
-    gains = fit(left) + right_fit - right_fit[whole_node]
+    n_rows, *gradients = histogram.sums
+    squares = sum(np.square(sides(of_class)) for of_class in gradients)
+    left_fit, right_fit = squares * UNIT**2 / (sides(n_rows) + L2_PENALTY)
+    gains = left_fit + right_fit - right_fit[whole_node]
     highest = np.zeros(len(gains))
     np.maximum.at(highest, whole_node, gains)
     best = np.flatnonzero((gains == highest[whole_node]) & (gains > 0))
@@ -169,15 +177,11 @@ def best_splits(histogram: Histogram, cuts: Cuts) -> Splits:
     return Splits(node[best], cut[best], gains[best])
 
 
-def newton_steps(leaf_sums: np.ndarray) -> np.ndarray:
-    gradients, curvatures = np.hsplit(leaf_sums * UNIT, 2)
+def newton_steps(sums: np.ndarray) -> np.ndarray:
+    gradients, curvatures = np.hsplit(sums * UNIT, 2)
     return np.clip(-gradients / (curvatures + L2_PENALTY), -MAX_STEP, MAX_STEP)
 
 
-def _in_units(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / UNIT).astype(np.int64, order="C")
-
-
 def _run_starts(*keys: np.ndarray) -> np.ndarray:
     differs = np.ones(len(keys[0]), bool)
     differs[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
