@@ -15,12 +15,11 @@ import math
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
-from functools import partial
-from typing import Any, ClassVar
+from typing import Any, ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from notchwork.functions.scale import RATING_SCALE
@@ -40,12 +39,14 @@ from notchwork.models.histograms import (
     softmax,
 )
 from notchwork.models.layout import FeatureLayout
-from notchwork.session import concurrently
+from notchwork.session import broadcast_with_code
 from notchwork.sources.folders import read_json, scratch_folder, write_json, write_table
 
 # About 80 MB with all text features.
 BAND_ROWS = 2**16
 STRIPES = 8
+# So many fits of a search share their passes. Each adds 12 MB of margins to a band.
+FITS_AT_ONCE = 6
 TREES_BETWEEN_STORES = 16
 
 _N_CLASSES = len(RATING_SCALE)
@@ -145,14 +146,13 @@ class BoostedTrees:
 
 
 @dataclass
-class _Training:
-    """What the tasks of a pass need to know of a fit.
+class _Fit:
+    """What the tasks of a pass need to know of one model in training.
 
     ``pending`` are the finished trees that the stored margins lack, and ``unfinished`` those without leaf values,
     by number. Of these, the numbers in ``growing`` get another level.
     """
 
-    cuts: Cuts
     prior: np.ndarray
     params: BoostingParams
     seed: int
@@ -161,6 +161,10 @@ class _Training:
     unfinished: dict[int, Tree] = field(default_factory=dict)
     growing: set[int] = field(default_factory=set)
 
+    @property
+    def is_done(self) -> bool:
+        return self.n_begun == self.params.n_rounds and not self.unfinished
+
     def begin_tree_if_due(self) -> None:
         if self.n_begun < self.params.n_rounds and (self.params.overlap or not self.unfinished):
             self.unfinished[self.n_begun] = Tree()
@@ -168,33 +172,51 @@ class _Training:
                 self.growing.add(self.n_begun)
             self.n_begun += 1
 
-    def add_up(self, band: Row, stripe: int) -> Iterator[tuple[tuple, Any]]:
+    def add_up(self, band: _Band, margins: np.ndarray, tile: Tile, stripe: int) -> Iterator[tuple[tuple, Any]]:
         """One tile's histograms for the growing trees, and its sums for the oldest tree's leaves once that is grown."""
-        places, notches, bins, margins = _arrays_of(band, self.pending)
-        figures = derivatives(notches, margins, self.prior)
-        tile = Tile(bins, np.arange(stripe, bins.shape[1], STRIPES), self.cuts)
+        figures = derivatives(band.notches, margins_of(band.bins, self.pending, margins), self.prior)
         for number, tree in self.unfinished.items():
-            drawn, allowed = draws(self.params, self.seed, number, places, bins.shape[1])
+            drawn, allowed = draws(self.params, self.seed, number, band.places, band.bins.shape[1])
             if number in self.growing:
                 for group, histogram in tile.histograms(tree, figures[:_N_CLASSES], drawn, allowed):
                     yield (number, stripe, group), tuple(histogram)
             elif number == min(self.unfinished) and stripe == number % STRIPES:
-                yield _LEAVES, leaf_sums(tree, bins, figures * drawn)
+                yield _LEAVES, leaf_sums(tree, band.bins, figures * drawn)
 
-    def advance(self, found: dict[tuple, Any], gains: np.ndarray) -> None:
-        """Give the trees the splits and leaf values that a pass has found, and add to each tree's ``gains``."""
+    def advance(self, found: dict[tuple, Any], model: BoostedTrees) -> None:
+        """Give the trees the splits and leaf values that a pass has found, and the model its gains and next tree."""
         for number in sorted(self.growing):
             tree = self.unfinished[number]
             splits = Splits.best_of([offer for key, offer in found.items() if key[0] == number])
             if len(splits.node):
-                tree.add_level(splits, self.cuts)
-                np.add.at(gains[number], self.cuts.feature[splits.cut], splits.gain)
+                tree.add_level(splits, model.cuts)
+                np.add.at(model.gains[number], model.cuts.feature[splits.cut], splits.gain)
             if not len(splits.node) or len(tree.levels) == self.params.max_depth:
                 self.growing.remove(number)
         if _LEAVES in found:
             oldest = self.unfinished.pop(min(self.unfinished))
             oldest.values = self.params.learning_rate * newton_steps(found[_LEAVES])
             self.pending.append(oldest)
+            model.trees.append(oldest)
+
+
+class _Band(NamedTuple):
+    """The examples of one stored row. ``margins`` has a matrix of rows by classes for each fit."""
+
+    places: np.ndarray
+    notches: np.ndarray
+    bins: np.ndarray
+    margins: np.ndarray
+
+    @classmethod
+    def read(cls, stored: Row | dict) -> _Band:
+        places = np.frombuffer(stored["places"], np.int64)
+        bins = np.frombuffer(stored["bins"], np.uint8).reshape(len(places), -1)
+        margins = np.frombuffer(stored["margins"]).reshape(-1, len(places), _N_CLASSES)
+        return cls(places, np.frombuffer(stored["notches"], np.uint8), bins, margins)
+
+    def to_batch(self) -> pa.RecordBatch:
+        return pa.record_batch({name: [array.tobytes()] for name, array in self._asdict().items()})
 
 
 def draws(
@@ -209,81 +231,86 @@ def draws(
 def _fit_each(
     examples: DataFrame, layout: FeatureLayout, settings: list[BoostingParams], seed: int
 ) -> list[BoostedTrees]:
-    spark, class_sizes = examples.sparkSession, np.zeros(_N_CLASSES)
+    class_sizes = np.zeros(_N_CLASSES)
     for notch, size in examples.groupBy("notch").count().collect():
         class_sizes[notch] = size
-    cuts, prior = Cuts(split_thresholds(examples, layout.size)), class_sizes / class_sizes.sum()
-    n_bands = math.ceil(class_sizes.sum() / BAND_ROWS)
+    cuts, n_bands = Cuts(split_thresholds(examples, layout.size)), math.ceil(class_sizes.sum() / BAND_ROWS)
+    fits = [_Fit(class_sizes / class_sizes.sum(), params, seed) for params in settings]
+    groups = (fits[first : first + FITS_AT_ONCE] for first in range(0, len(fits), FITS_AT_ONCE))
+    return [model for group in groups for model in _fit_together(examples, n_bands, cuts, group)]
 
-    def as_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = {"places": [], "notches": [], "bins": [], "margins": []}
-        for rows in batches:
-            parts["places"].append(rows["place"].to_numpy())
-            parts["notches"].append(rows["notch"].to_numpy().astype(np.uint8))
-            parts["bins"] += map(cuts.to_bins, dense_matrices(rows["features"], len(cuts.start)))
-            parts["margins"].append(np.zeros((len(rows), _N_CLASSES)))
-        if parts["bins"]:
-            yield pa.record_batch({name: [np.concatenate(own).tobytes()] for name, own in parts.items()})
-
-    with scratch_folder(spark) as folder:
-        bands = write_table(examples.repartition(n_bands).mapInArrow(as_band, _BAND), folder)
-        fits = (partial(_fit, _Training(cuts, prior, params, seed), bands, n_bands) for params in settings)
-        return concurrently(spark, *fits, at_once=8)
-
-
-def _fit(training: _Training, bands: DataFrame, n_bands: int) -> BoostedTrees:
-    spark, n_rounds = bands.sparkSession, training.params.n_rounds
-    trees, gains = [], np.zeros((n_rounds, len(training.cuts.start)))
+
+def _fit_together(examples: DataFrame, n_bands: int, cuts: Cuts, fits: list[_Fit]) -> list[BoostedTrees]:
+    spark = examples.sparkSession
+    models = [BoostedTrees(cuts, fit.prior, [], list(np.zeros((fit.params.n_rounds, len(cuts.start))))) for fit in fits]
+    bands, shared_cuts = _as_bands(examples.repartition(n_bands), cuts, len(fits)), broadcast_with_code(spark, cuts)
     with ExitStack() as last_copy:
-        while len(trees) < n_rounds:
-            if training.pending:
-                with last_copy.pop_all():
-                    folder = last_copy.enter_context(scratch_folder(spark))
-                    bands, training.pending = write_table(_with_trees(bands, training.pending), folder), []
-            # Hundreds of passes read the same bands. As an RDD they are planned and converted only once.
+        while not all(fit.is_done for fit in fits):
+            with last_copy.pop_all():
+                bands = write_table(_with_pending_trees(bands, fits), last_copy.enter_context(scratch_folder(spark)))
+            for fit in fits:
+                fit.pending = []
+            # Many passes read the same bands. As an RDD they are planned and converted only once.
             held = bands.coalesce(n_bands).rdd.persist(StorageLevel.MEMORY_AND_DISK)
             last_copy.callback(held.unpersist)
             tiles = spark.sparkContext.union([held] * STRIPES)
-            while len(training.pending) < min(TREES_BETWEEN_STORES, n_rounds - len(trees)):
-                training.begin_tree_if_due()
-                training.advance(_pass(training, tiles, n_bands), gains)
-            trees += training.pending
-    return BoostedTrees(training.cuts, training.prior, trees, list(gains))
-
-
-def _pass(training: _Training, tiles: RDD, n_bands: int) -> dict[tuple, Any]:
-    """The best splits of each histogram over all bands, and the sums per leaf. ``tiles`` has all bands per stripe."""
-    cuts, tasks_per_stripe = training.cuts, tiles.getNumPartitions() // STRIPES
-
-    def add_up(task: int, bands: Iterator[Row]) -> Iterator[tuple[tuple, Any]]:
-        for band in bands:
-            yield from training.add_up(band, task // tasks_per_stripe)
+            while not all(fit.is_done for fit in fits) and max(len(fit.pending) for fit in fits) < TREES_BETWEEN_STORES:
+                for fit in fits:
+                    fit.begin_tree_if_due()
+                for fit, found, model in zip(fits, _pass(tiles, n_bands, shared_cuts, fits), models, strict=True):
+                    fit.advance(found, model)
+    shared_cuts.unpersist()
+    return models
+
+
+def _pass(tiles: RDD, n_bands: int, cuts: Broadcast, fits: list[_Fit]) -> list[dict[tuple, Any]]:
+    """Per fit, each histogram's best splits over all bands and the sums per leaf. ``tiles`` is the bands per stripe."""
+    tasks_per_stripe = tiles.getNumPartitions() // STRIPES
+
+    def add_up(task: int, stored: Iterator[Row]) -> Iterator[tuple[tuple, Any]]:
+        stripe = task // tasks_per_stripe
+        for band in map(_Band.read, stored):
+            tile = Tile(band.bins, np.arange(stripe, band.bins.shape[1], STRIPES), cuts.value)
+            for nth, fit in enumerate(fits):
+                if not fit.is_done:
+                    yield from (((nth, key), sums) for key, sums in fit.add_up(band, band.margins[nth], tile, stripe))
 
     def merge(one: Any, other: Any) -> Any:
         return tuple(Histogram(*one) + Histogram(*other)) if isinstance(one, tuple) else one + other
 
     def decide(sums: Any) -> Any:
-        return tuple(best_splits(Histogram(*sums), cuts)) if isinstance(sums, tuple) else sums
+        return tuple(best_splits(Histogram(*sums), cuts.value)) if isinstance(sums, tuple) else sums
 
-    parts = tiles.mapPartitionsWithIndex(add_up)
+    parts, found = tiles.mapPartitionsWithIndex(add_up), [{} for _ in fits]
     # Stripes share no key, so only different bands have anything to merge.
     decided = (parts.reduceByKey(merge, tiles.getNumPartitions()) if n_bands > 1 else parts).mapValues(decide)
-    found = decided.collectAsMap()
+    for (nth, key), result in decided.collect():
+        found[nth][key] = result
     decided.cleanShuffleDependencies()
     return found
 
 
-def _with_trees(bands: DataFrame, trees: list[Tree]) -> DataFrame:
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for band in (band for batch in batches for band in batch.to_pylist()):
-            *_, margins = _arrays_of(band, trees)
-            yield pa.RecordBatch.from_pylist([band | {"margins": margins.tobytes()}])
+def _as_bands(examples: DataFrame, cuts: Cuts, n_fits: int) -> DataFrame:
+    """Each partition as one band."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for rows in batches:
+            bins = np.vstack([cuts.to_bins(matrix) for matrix in dense_matrices(rows["features"], len(cuts.start))])
+            parts.append((rows["place"].to_numpy(), rows["notch"].to_numpy().astype(np.uint8), bins))
+        if parts:
+            places, notches, bins = map(np.concatenate, zip(*parts, strict=True))
+            yield _Band(places, notches, bins, np.zeros((n_fits, len(places), _N_CLASSES))).to_batch()
+
+    return examples.mapInArrow(gather, _BAND)
 
-    return bands.mapInArrow(update, _BAND)
 
+def _with_pending_trees(bands: DataFrame, fits: list[_Fit]) -> DataFrame:
+    pending = [fit.pending for fit in fits]
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for band in (_Band.read(stored) for batch in batches for stored in batch.to_pylist()):
+            margins = [margins_of(band.bins, trees, own) for trees, own in zip(pending, band.margins, strict=True)]
+            yield band._replace(margins=np.array(margins)).to_batch()
 
-def _arrays_of(band: Row | dict, pending: list[Tree]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A band's places, notches, bins and margins, the last with the ``pending`` trees added."""
-    places, notches = np.frombuffer(band["places"], np.int64), np.frombuffer(band["notches"], np.uint8)
-    bins = np.frombuffer(band["bins"], np.uint8).reshape(len(places), -1)
-    return places, notches, bins, margins_of(bins, pending, np.frombuffer(band["margins"]).reshape(len(places), -1))
+    return bands.mapInArrow(update, _BAND) if any(pending) else bands

@@ -91,11 +91,20 @@ def test_the_model_is_that_of_trying_every_split_on_all_classes(examples, monkey
 def test_a_fit_takes_rounds_plus_depth_passes_each_over_many_tasks(examples, monkeypatch):
     one_pass, tasks = boosting._pass, []
 
-    def counted(training, tiles, n_bands):
+    def counted(tiles, *others):
         tasks.append(tiles.getNumPartitions())
-        return one_pass(training, tiles, n_bands)
+        return one_pass(tiles, *others)
 
     monkeypatch.setattr(boosting, "_pass", counted)
     BoostedTrees.fit(examples, LAYOUT, PARAMS, SEED)
     assert len(tasks) == plain_boosting(PARAMS)[1] == PARAMS.n_rounds + PARAMS.max_depth
     assert set(tasks) == {boosting.STRIPES}
+
+
+def test_fits_that_share_their_passes_do_not_affect_each_other(examples, monkeypatch):
+    monkeypatch.setattr(boosting, "FITS_AT_ONCE", 2)
+    monkeypatch.setattr(boosting, "TREES_BETWEEN_STORES", 3)
+    families = [[replace(PARAMS, n_rounds=2, max_depth=1, learning_rate=0.1)], [PARAMS], [replace(PARAMS, n_rounds=1)]]
+    results = BoostedTrees.search(examples, examples, LAYOUT, families, SEED)
+    for (params,), ((model,), _) in zip(families, results, strict=True):
+        np.testing.assert_allclose(model.probabilities(VALUES), plain_boosting(params)[0], atol=1e-4)
