@@ -109,7 +109,8 @@ class RatingBook:
         plans = {source: self._catch_up(stored, tables, source, until, model) for source in _SOURCES}
         factor_files = (file for table in _FACTOR_TABLES for file in _files(tables, table))
         basis = {"model": model, "factors": name_of(factor_files), "rules": repr(self._rules)}
-        if basis.items() <= stored.notes.items() and not any(plan.is_needed for plan in plans.values()):
+        has_same_basis = basis.items() <= stored.notes.items()
+        if has_same_basis and not any(plan.is_needed for plan in plans.values()):
             return False
 
         rater = Rater.load(self.spark, self.model_folder())
@@ -119,7 +120,11 @@ class RatingBook:
                 everyone = companies(draft.read("profiles")).withColumn("n_arrived", F.lit(0))
                 affected = materialize(_add_up(affected, everyone))
             rated = materialize(_rate(draft, affected, rater))
-            self._write_book(draft, stored, tables, affected, rated)
+            if has_same_basis:
+                renewed = draft.replace("book", affected.select("company_id"), self._calibrated(rated, tables))
+            else:
+                renewed = draft.put("book", self._calibrated(_with_the_unaffected(rated, stored, affected), tables))
+            _record_changes(draft, stored, affected, renewed)
             draft.notes |= {**basis, **{source: plan.kept + plan.fresh for source, plan in plans.items()}}
             files_read = {source: sum(len(intake.files) for intake in plan.fresh) for source, plan in plans.items()}
             report(self.spark, draft.version, n_rated=rated.count(), files_read=files_read)
@@ -163,32 +168,37 @@ class RatingBook:
                 changes.append(changed if view.source in FEEDS else changed.withColumn("n_arrived", F.lit(0)))
         return _add_up(local_table(self.spark, [], "company_id string, n_arrived bigint"), *changes)
 
-    def _write_book(
-        self, draft: Draft, before: Snapshot, tables: Tables, affected: DataFrame, rated: DataFrame
-    ) -> None:
-        """The book has one narrow row per company and is written whole, so that any tool can read it."""
+    def _calibrated(self, rows: DataFrame, tables: Tables) -> DataFrame:
         factors, conditions = (tables.read(name) if tables.has(name) else None for name in _FACTOR_TABLES)
-        rows = rated
-        if before.has("book"):
-            rows = before.read("book").join(affected, "company_id", "anti").select(_UNCALIBRATED).unionByName(rated)
         adjusted = (
             calibration.with_industry_factor(rows.withColumn("industry", F.col("industry_name")), factors, self._rules)
             .withColumn("industry", F.col("factor"))
             .withColumn("sentiment", self._rules.sentiment_notches(F.col("avg_sentiment")))
             .drop("factor", "is_default")
         )
-        book = draft.put("book", calibration.apply_market(adjusted, calibration.latest_market(conditions, self._rules)))
-
-        def as_previous(earlier: DataFrame) -> DataFrame:
-            return earlier.select("company_id", F.col("calibrated_rating").alias("previous_rating"))
-
-        if before.has("book"):
-            previous, arrivals = as_previous(before.read("book")), _add_up(before.read("arrivals"), affected)
-        else:
-            previous, arrivals = draft.put("first_book", as_previous(book)).limit(0), affected.limit(0)
-        changes = book.join(affected, "company_id").join(previous, "company_id", "left")
-        draft.put("changes", changes.select("company_id", "n_arrived", "previous_rating", "calibrated_rating"))
-        draft.put("arrivals", arrivals)
+        return calibration.apply_market(adjusted, calibration.latest_market(conditions, self._rules))
+
+
+def _with_the_unaffected(rated: DataFrame, before: Snapshot, affected: DataFrame) -> DataFrame:
+    if not before.has("book"):
+        return rated
+    return before.read("book").join(affected, "company_id", "anti").select(_UNCALIBRATED).unionByName(rated)
+
+
+def _record_changes(draft: Draft, before: Snapshot, affected: DataFrame, renewed: DataFrame) -> None:
+    """Store what this update did to the affected companies, and add to their counts of arrivals."""
+
+    def as_previous(earlier: DataFrame) -> DataFrame:
+        return earlier.select("company_id", F.col("calibrated_rating").alias("previous_rating"))
+
+    if before.has("book"):
+        previous, keys = as_previous(before.read("book")), affected.select("company_id")
+        draft.replace("arrivals", keys, _add_up(before.read("arrivals").join(keys, "company_id", "semi"), affected))
+    else:
+        previous = draft.put("first_book", as_previous(renewed)).limit(0)
+        draft.put("arrivals", affected.limit(0))
+    changes = renewed.join(affected, "company_id").join(previous, "company_id", "left")
+    draft.put("changes", changes.select("company_id", "n_arrived", "previous_rating", "calibrated_rating"))
 
 
 def _files(tables: Tables, table: str) -> list[SourceFile]:

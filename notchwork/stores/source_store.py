@@ -129,10 +129,10 @@ def _withdraw(draft: Draft, files: DataFrame) -> list[DataFrame]:
 
 
 def _combine_again(draft: Draft, mentions: DataFrame) -> None:
-    """The rows of companies that are not mentioned are copied as they are."""
+    """The rows of companies that are not mentioned stay where they lie."""
     touched = materialize(mentions.distinct())
     renewed = _combine(*(lookup(draft.read(name), touched, "company_id", how="inner") for name in SOURCES))
-    draft.put("combined", renewed.unionByName(lookup(draft.read("combined"), touched, "company_id", how="anti")))
+    draft.replace("combined", touched, renewed)
 
 
 def _combine(*sources: DataFrame) -> DataFrame:

@@ -3,20 +3,30 @@
 A table is a list of Parquet folders, its *parts*, which are never changed once written. A manifest names the parts of
 all tables. A commit writes its new parts and a new manifest to a fresh folder and then publishes that folder, so a
 reader sees all tables as of one commit, and a run that stops leaves no trace in view.
+
+Where the rows of some keys are replaced, the parts are *layers*: each holds the new rows and the keys that they stand
+for, and hides those keys in the layers below. A layer is merged into the one below once it is half as large, so the
+layers, and the times that a row is written again, grow only with the logarithm of the table's size.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from notchwork.operators.groups import union_all
+from notchwork.operators.joins import lookup
 from notchwork.sources.folders import Versions, read_json, write_json
 
 WHOLE = "all"
+# Each layer is more than this many times as large as the next.
+LAYER_RATIO = 2
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -36,27 +46,77 @@ class Snapshot:
         return table in self._tables
 
     def parts(self, table: str) -> dict[str, str]:
-        """The folder of each part, oldest first. Any Parquet reader gets the table from these."""
+        """The folder of each part, oldest first. Any Parquet reader gets a table without layers from these."""
         if not self.has(table):
             raise FileNotFoundError(f"No table {table} has been committed in {self._folder}")
         return {part: f"{self._folder}/{path}" for part, path in self._tables[table]["parts"].items()}
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those that lie in the named parts."""
         folders = self.parts(table)
+        if parts is None and self.has_layers(table):
+            return self._overlaid(table, list(folders))
         schema = StructType.fromDDL(self._tables[table]["schema"])
         return self.spark.read.schema(schema).parquet(*map(folders.get, folders if parts is None else parts))
 
+    def has_layers(self, table: str) -> bool:
+        return self.has(_keys_of(table)) and len(self.parts(table)) > 1
+
+    def _overlaid(self, table: str, layers: list[str]) -> DataFrame:
+        """The rows of consecutive layers that no later one among them hides."""
+
+        def numbered(name: str, first: int) -> DataFrame:
+            numbers = range(first, len(layers))
+            return union_all(self.read(name, [layers[nth]]).withColumn("_layer", F.lit(nth)) for nth in numbers)
+
+        keys = numbered(_keys_of(table), 1)
+        key = keys.columns[0]
+        marked = lookup(numbered(table, 0), keys.groupBy(key).agg(F.max("_layer").alias("_top")), key)
+        return marked.where(F.col("_layer") >= F.coalesce("_top", F.lit(0))).select(self.read(table, []).columns)
+
 
 class Draft(Snapshot):
     """The next snapshot while it is being written, to the folder ``version``. It reads its own changes."""
 
     def put(self, table: str, rows: DataFrame, part: str = WHOLE) -> DataFrame:
-        """Write a part, in place of any with that name, and give its rows as stored."""
-        rows.write.parquet(f"{self.version}/{table}/{part}")
+        """Write a part, in place of any with that name, and give its rows as stored. The whole ends all layers."""
+        path = f"{table}/{part}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.version}/{path}")
+        if part == WHOLE and self._tables.pop(_keys_of(table), None):
+            del self._tables[table]
         self.declare(table, rows.schema)
-        self._tables[table]["parts"][part] = f"{self.version.rpartition('/')[2]}/{table}/{part}"
+        self._tables[table]["parts"][part] = f"{self.version.rpartition('/')[2]}/{path}"
         return self.read(table, [part])
 
+    def replace(self, table: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """In a table that was put whole, let ``rows`` take the place of all rows of the ``keys``; gives them as stored.
+
+        ``keys`` has the key column alone and covers the keys of ``rows``. A key without new rows is removed, and
+        null keys replace nothing. Over many calls, what is written follows the size of the changes, not of the table.
+        """
+        layer = uuid.uuid4().hex[:12]
+        stored = self.put(table, rows.select(self.read(table, []).columns), layer)
+        self.put(_keys_of(table), keys, layer)
+        below, merged = list(self.parts(table))[:-1], [layer]
+        while below and self._size(table, below[-1]) <= LAYER_RATIO * sum(self._size(table, part) for part in merged):
+            merged.insert(0, below.pop())
+        if not below:
+            self.put(table, self._overlaid(table, merged))
+        elif len(merged) > 1:
+            together, all_keys = uuid.uuid4().hex[:12], self.read(_keys_of(table), merged).distinct()
+            for name, content in {table: self._overlaid(table, merged), _keys_of(table): all_keys}.items():
+                self.leave_out(name, merged)
+                self.put(name, content, together)
+        return stored
+
+    def _size(self, table: str, layer: str) -> int:
+        """A layer's rows, or its keys if they are more. It is counted once and then kept in the manifest."""
+        sizes = self._tables[table].setdefault("sizes", {})
+        if layer not in sizes:
+            holders = [name for name in (table, _keys_of(table)) if layer in self.parts(name)]
+            sizes[layer] = max(self.read(name, [layer]).count() for name in holders)
+        return sizes[layer]
+
     def declare(self, table: str, schema: StructType) -> None:
         """Make a table readable before it has a part."""
         self._tables.setdefault(table, {"parts": {}})["schema"] = schema.toNullable().toDDL()
@@ -65,6 +125,7 @@ class Draft(Snapshot):
         """The parts no longer count. Their files stay, for the earlier snapshots."""
         for part in parts:
             del self._tables[table]["parts"][part]
+            self._tables[table].get("sizes", {}).pop(part, None)
 
     def write_manifest(self) -> None:
         write_json(self.spark, f"{self.version}/manifest.json", {"tables": self._tables, "notes": self.notes})
@@ -93,6 +154,17 @@ class TableSet:
             if self._newest() != base:
                 raise ConcurrentCommitError(f"{self._versions.folder} has changed meanwhile; run the job again")
 
+    def flatten(self, table: str) -> list[str]:
+        """The folders from which any Parquet reader gets the table. Layers are first committed as one part."""
+        if self.current().has_layers(table):
+            with self.commit("flattened") as draft:
+                draft.put(table, draft.read(table))
+        return list(self.current().parts(table).values())
+
     def _newest(self) -> str | None:
         versions = self._versions.all()
         return versions[-1].path if versions else None
+
+
+def _keys_of(table: str) -> str:
+    return f"{table}_replaced_keys"

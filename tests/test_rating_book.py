@@ -99,6 +99,8 @@ def test_a_stop_leaves_the_last_book_and_only_affected_companies_are_rated(spark
     old, new = before.pop("COMP0003"), after.pop("COMP0003")
     assert after == before and (new["metric_line"], new["n_arrived"]) == (10**6, old["n_arrived"] + 1)
     assert book.last_changes().collect() == [("COMP0003", 1, old["calibrated_rating"], new["calibrated_rating"])]
+    *_, written = book.tables.current().parts("book").values()
+    assert spark.read.parquet(written).select("company_id").collect() == [("COMP0003",)]
 
 
 def test_replaced_files_late_scores_new_profiles_and_new_factors_equal_a_fresh_rating(spark, given, opened):
