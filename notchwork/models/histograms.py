@@ -118,19 +118,22 @@ class Tile:
         """Each numbered group of open nodes with its histogram of the ``drawn`` rows and ``allowed`` features."""
         nodes = tree.nodes_of(self._bins).astype(np.min_scalar_type(len(tree.is_open)))
         row_counts, cell_counts = drawn & tree.is_open[nodes], np.append(allowed[self._cuts.feature], True)
-        in_use = np.flatnonzero(row_counts.take(self._rows) & cell_counts.take(self._cells))
-        in_use = in_use.take(np.argsort(nodes.take(self._rows.take(in_use)), kind="stable"))
-        rows = self._rows.take(in_use)
-        node = nodes.take(rows)
-        cells = node.astype(np.int64) * (len(self._cuts.feature) + 1) + self._cells.take(in_use)
+        in_use = np.flatnonzero(_at(row_counts, self._rows) & _at(cell_counts, self._cells))
+        in_use = _at(in_use, np.argsort(_at(nodes, _at(self._rows, in_use)), kind="stable"))
+        rows = _at(self._rows, in_use)
+        node = _at(nodes, rows)
+        cells = node.astype(np.int64) * (len(self._cuts.feature) + 1) + _at(self._cells, in_use)
         group = node // NODES_PER_HISTOGRAM
         for start, end in pairwise([*_run_starts(group), len(rows)]):
-            firsts = _run_starts(cells[start:end])
-            sums = np.empty((1 + len(gradients), len(firsts)), np.int64)
-            sums[0] = np.diff(firsts, append=end - start)
-            for of_class, target in zip(gradients, sums[1:], strict=True):
-                np.add.reduceat(of_class.take(rows[start:end]), firsts, out=target)
-            yield int(group[start]), Histogram(cells[start + firsts], sums)
+            lasts = np.append(_run_starts(cells[start:end])[1:], end - start) - 1
+            running = np.empty((1 + len(gradients), len(lasts)), np.int64)
+            running[0] = lasts + 1
+            for nth, of_class in enumerate(gradients, 1):
+                running[nth] = _at(_at(of_class, rows[start:end]).cumsum(), lasts)
+            sums = np.empty_like(running)
+            sums[:, 0] = running[:, 0]
+            np.subtract(running[:, 1:], running[:, :-1], out=sums[:, 1:])
+            yield int(group[start]), Histogram(cells[start + lasts], sums)
 
 
 def derivatives(notches: np.ndarray, margins: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -163,8 +166,8 @@ def best_splits(histogram: Histogram, cuts: Cuts) -> Splits:
 
     def sides(sums: np.ndarray) -> np.ndarray:
         running = np.cumsum(sums)
-        right = running.take(last_of_feature) - running + sums
-        return np.array([sums.take(whole_node) - right, right], float)
+        right = _at(running, last_of_feature) - running + sums
+        return np.array([_at(sums, whole_node) - right, right], float)
 
     n_rows, *gradients = histogram.sums
     squares = sum(np.square(sides(of_class)) for of_class in gradients)
@@ -182,6 +185,11 @@ def newton_steps(sums: np.ndarray) -> np.ndarray:
     return np.clip(-gradients / (curvatures + L2_PENALTY), -MAX_STEP, MAX_STEP)
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For places known to be in range; leaving out the check halves the cost."""
+    return values.take(places, mode="clip")
+
+
 def _run_starts(*keys: np.ndarray) -> np.ndarray:
     differs = np.ones(len(keys[0]), bool)
     differs[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
