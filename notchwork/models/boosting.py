@@ -61,7 +61,8 @@ class BoostingParams:
 
     With ``overlap``, each pass over the rows begins a tree and adds a level to all that are still growing, so a fit
     takes rounds plus depth passes instead of rounds times depth. A tree's upper splits then do not yet know of the
-    few trees just before it; its leaf values know of them all. Without it, trees are grown one after another.
+    few trees just before it; its leaf values know of them all. So as not to repeat those trees, its root takes another
+    feature than theirs, or waits for them if no other gains anything. Without it, trees are grown one after another.
     """
 
     n_rounds: int = 100
@@ -172,12 +173,19 @@ class _Fit:
                 self.growing.add(self.n_begun)
             self.n_begun += 1
 
+    def _roots_taken(self, number: int) -> list[int]:
+        """The features that a tree without a root leaves to the earlier unfinished trees which begin with them."""
+        if self.unfinished[number].levels:
+            return []
+        return [tree.levels[0][0, 0] for earlier, tree in self.unfinished.items() if earlier < number and tree.levels]
+
     def add_up(self, band: _Band, margins: np.ndarray, tile: Tile, stripe: int) -> Iterator[tuple[tuple, Any]]:
         """One tile's histograms for the growing trees, and its sums for the oldest tree's leaves once that is grown."""
         figures = derivatives(band.notches, margins_of(band.bins, self.pending, margins), self.prior)
         for number, tree in self.unfinished.items():
             drawn, allowed = draws(self.params, self.seed, number, band.places, band.bins.shape[1])
             if number in self.growing:
+                allowed[self._roots_taken(number)] = False
                 for group, histogram in tile.histograms(tree, figures[:_N_CLASSES], drawn, allowed):
                     yield (number, stripe, group), tuple(histogram)
             elif number == min(self.unfinished) and stripe == number % STRIPES:
@@ -185,13 +193,14 @@ class _Fit:
 
     def advance(self, found: dict[tuple, Any], model: BoostedTrees) -> None:
         """Give the trees the splits and leaf values that a pass has found, and the model its gains and next tree."""
+        may_wait = set(filter(self._roots_taken, self.growing))
         for number in sorted(self.growing):
             tree = self.unfinished[number]
             splits = Splits.best_of([offer for key, offer in found.items() if key[0] == number])
             if len(splits.node):
                 tree.add_level(splits, model.cuts)
                 np.add.at(model.gains[number], model.cuts.feature[splits.cut], splits.gain)
-            if not len(splits.node) or len(tree.levels) == self.params.max_depth:
+            if not (len(splits.node) or number in may_wait) or len(tree.levels) == self.params.max_depth:
                 self.growing.remove(number)
         if _LEAVES in found:
             oldest = self.unfinished.pop(min(self.unfinished))

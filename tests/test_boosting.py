@@ -30,18 +30,18 @@ def examples(spark):
 
 
 def best_sides(node, gradients, drawn, allowed):
-    """The two sides of the node's best split, or none if no split gains anything."""
+    """The feature and the two sides of the node's best split, or no sides if no split gains anything."""
 
     def fit(side):
         return np.square(gradients[side & drawn].sum(axis=0)).sum() / ((side & drawn).sum() + L2_PENALTY)
 
-    best, sides = 0, []
-    for values in VALUES.T[allowed]:
+    best, chosen, sides = 0, None, []
+    for feature, values in zip(np.flatnonzero(allowed), VALUES.T[allowed], strict=True):
         for highest_left in np.unique(values[node & drawn])[:-1]:
             right = node & (values >= values[node & drawn & (values > highest_left)].min())
             if (gain := fit(right) + fit(node & ~right) - fit(node)) > best:
-                best, sides = gain, [node & ~right, right]
-    return sides
+                best, chosen, sides = gain, feature, [node & ~right, right]
+    return chosen, sides
 
 
 def plain_boosting(params):
@@ -56,6 +56,8 @@ def plain_boosting(params):
         n_passes += 1
         gradients = np.rint((shares - truth) / UNIT) * UNIT
         growing = [tree for tree in trees if tree["open"] and tree["depth"] < params.max_depth]
+        for nth, tree in enumerate(trees):
+            tree["taken"] = [] if tree["depth"] else [each["root"] for each in trees[:nth] if "root" in each]
         if not growing or growing[0] is not trees[0]:
             tree, steps = trees.pop(0), np.zeros_like(shares)
             for leaf in tree["leaves"] + tree["open"]:
@@ -64,9 +66,16 @@ def plain_boosting(params):
             shares = shares * np.exp(params.learning_rate * np.clip(steps, -MAX_STEP, MAX_STEP))
             shares /= shares.sum(axis=1, keepdims=True)
         for tree in growing:
-            split = [(node, best_sides(node, gradients, *tree["draws"])) for node in tree["open"]]
-            tree["leaves"] += [node for node, sides in split if not sides]
-            tree["open"], tree["depth"] = [side for _, sides in split for side in sides], tree["depth"] + 1
+            drawn, allowed = tree["draws"]
+            free = allowed & ~np.isin(np.arange(N_FEATURES), tree["taken"])
+            split = [(node, *best_sides(node, gradients, drawn, free)) for node in tree["open"]]
+            _, feature, sides = split[0]
+            if sides:
+                tree.setdefault("root", feature)
+            elif tree["taken"]:
+                continue
+            tree["leaves"] += [node for node, _, sides in split if not sides]
+            tree["open"], tree["depth"] = [side for *_, sides in split for side in sides], tree["depth"] + 1
     return shares, n_passes
 
 
