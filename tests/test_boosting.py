@@ -117,3 +117,12 @@ def test_fits_that_share_their_passes_do_not_affect_each_other(examples, monkeyp
     results = BoostedTrees.search(examples, examples, LAYOUT, families, SEED)
     for (params,), ((model,), _) in zip(families, results, strict=True):
         np.testing.assert_allclose(model.probabilities(VALUES), plain_boosting(params)[0], atol=1e-4)
+
+
+def test_trees_wait_for_the_only_feature_that_gains_anything(spark):
+    layout = FeatureLayout(["x", "constant"])
+    made = [(nth, nth % 2, float(nth % 2), 1.0) for nth in range(40)]
+    rows = local_table(spark, made, "place long, notch int, x double, constant double")
+    examples = rows.select(layout.features().alias("features"), "notch", "place")
+    model = BoostedTrees.fit(examples, layout, BoostingParams(n_rounds=5, max_depth=2), SEED)
+    assert [tree.levels[0][0, 0] for tree in model.trees] == [0] * 5
