@@ -9,10 +9,11 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from notchwork.llm import jobs
 from notchwork.llm.token_ids import tokenizer_file
+from notchwork.llm.word_pieces import sentencepiece_vocabulary
 from tests.llm import brute_force
 from tests.support import by_key, records
 
@@ -40,10 +41,16 @@ def test_katz_scores_beat_word_frequencies_on_held_out_texts(spark, small_data):
     assert sum(rows[doc_id]["score"] - rows[doc_id]["base_score"] for doc_id in held_out) > 0
 
 
-def test_word_piece_counts(spark, small_data):
+def test_word_piece_counts_equal_those_of_a_word_piece_tokenizer(spark, small_data):
+    pieces = ["[UNK]", *sentencepiece_vocabulary(tokenizer_file("piece_bpe_32k.model"))]
+    numbers = {piece: number for number, piece in enumerate(pieces)}
+    tokenizer = Tokenizer(models.WordPiece(numbers, unk_token="[UNK]", max_input_chars_per_word=10**6))
+    tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
     rows = by_key(jobs.word_piece_counts(spark, small_data), "doc_id")
     for doc_id, text in texts_in(small_data).items():
-        assert len(text.split()) <= rows[doc_id]["n_words"] <= rows[doc_id]["n_tokens"] <= len(text)
+        found = tokenizer.encode(text)
+        counts = {"n_words": len(set(found.word_ids)), "n_tokens": len(found.ids), "n_unknown": found.ids.count(0)}
+        assert rows[doc_id] == {"doc_id": doc_id, **counts}
 
 
 def test_main_texts_are_the_articles(spark, medium_data):

@@ -1,5 +1,7 @@
 """The backoff model against a model in dictionaries, and its normalisation."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from notchwork.llm import katz, packets
 from notchwork.llm.good_turing import UNIT, Discounts
+from notchwork.llm.word_blocks import ANY, BOUNDARY, UNKNOWN
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, result_rows, with_working_names
 from tests.support import records
@@ -43,6 +46,33 @@ def test_probabilities_sum_to_one_in_every_context():
         assert sum(model.probability(context, word) for word in outcomes) == pytest.approx(1, abs=1e-12)
 
 
+def test_the_stored_counts_and_weights_give_probabilities_that_sum_to_one(spark, tmp_path):
+    texts = [prose(seed, 12, n_distinct=40).replace(" ", " of the ") for seed in range(30)] + ["always this"] * 9
+    model = katz.fit(documents(spark, texts).coalesce(2), str(tmp_path / "model"), shard_tokens=200)
+    estimates = model.estimates
+
+    def stored(table):
+        shards = spark.read.parquet(f"{model.folder}/{table}").collect()
+        return [row for shard in shards for row in zip(*packets.unpack(shard.packet), strict=True)]
+
+    counts = Counter()
+    for previous, word, earlier, count in stored("trigrams"):
+        counts.update({(previous, earlier, word): count, (previous, ANY, word): count})
+    contexts = {(previous, earlier): rest for previous, earlier, *rest in stored("contexts")}
+    assert set(contexts) == {key[:2] for key in counts}
+    outcomes = [BOUNDARY, UNKNOWN, *(row.number for row in model.vocabulary.collect())]
+    of_words = 10 ** estimates.word_log_probability(estimates.word_counts[np.array(outcomes)])
+
+    def probabilities(previous, earlier):
+        total, log_weight = contexts[previous, earlier]
+        seen = np.array([counts[previous, earlier, word] for word in outcomes])
+        order, lower = (1, of_words) if earlier == ANY else (2, probabilities(previous, ANY))
+        return np.where(seen > 0, estimates.discounts[order].kept(seen) / (total * UNIT), 10**log_weight * lower)
+
+    for context in contexts:
+        assert probabilities(*context).sum() == pytest.approx(1, abs=1e-12)
+
+
 def test_discounts_follow_katzs_formula():
     n_seen = [1000, 300, 150, 90, 60, 45]
     share = 6 * 45 / 1000
