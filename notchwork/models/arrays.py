@@ -31,16 +31,17 @@ def from_features(compute: Callable[[np.ndarray], np.ndarray], n_features: int)
     return F.arrow_udf(per_batch, "array<double>")("features")
 
 
-def updated_totals(update: Callable[[np.ndarray, np.ndarray], None], n_features: int) -> Column:
-    """Each row's array of ``totals`` after ``update`` has changed it in place, given the rows' ``features``."""
+def updated_totals(update: Callable[..., None], n_features: int, *others: str) -> Column:
+    """Each row's ``totals`` after ``update`` has changed them in place, given ``features`` and ``others`` columns."""
 
-    def per_batch(features: pa.Array, before: pa.Array) -> pa.Array:
+    def per_batch(features: pa.Array, before: pa.Array, *columns: pa.Array) -> pa.Array:
         totals = before.flatten().to_numpy().reshape(len(before), -1).copy()
         for nth, matrix in enumerate(dense_matrices(features, n_features)):
-            update(matrix, totals[nth * _ROWS_AT_ONCE :][: len(matrix)])
+            own = slice(nth * _ROWS_AT_ONCE, (nth + 1) * _ROWS_AT_ONCE)
+            update(matrix, totals[own], *(column[own] for column in columns))
         return _as_lists(totals)
 
-    return F.arrow_udf(per_batch, "array<double>")("features", "totals")
+    return F.arrow_udf(per_batch, "array<double>")("features", "totals", *others)
 
 
 def accuracies(examples: DataFrame, classifiers: list) -> list[float]:

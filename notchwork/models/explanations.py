@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from notchwork.functions.scale import notch_of
 from notchwork.models.rating_model import RatingModel
 from notchwork.models.rule_table import zeros
-from notchwork.models.trees import Trees
+from notchwork.models.trees import Nodes
 
 # Credits that cancel each other leave less than this, from rounding alone.
 NEGLIGIBLE = 1e-14
@@ -61,7 +61,7 @@ def explain(model: RatingModel, rows: DataFrame, n_reasons: int = 10) -> DataFra
     )
 
 
-def _add_credits(trees: Trees, matrix: np.ndarray, totals: np.ndarray) -> None:
+def _add_credits(trees: Nodes, matrix: np.ndarray, totals: np.ndarray) -> None:
     paths = trees.paths(matrix)
     values = trees.class_counts[paths, totals[:, _NOTCH, None].astype(int)] / trees.n_rows[paths]
     totals[:, _BASE] += values[0].sum(axis=1)

@@ -2,6 +2,7 @@
 
 MLlib grows the trees, on the features as they are, and holds what it grows on Spark's driver. So it is asked for a
 bounded batch of trees at a time, and each batch is written out and let go. The forest is the table of their rules.
+Where a single tree could exceed that bound, MLlib is asked for a few of its branches at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from typing import ClassVar
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,15 @@ from pyspark.sql import functions as F
 
 from notchwork.models.layout import MISSING, FeatureLayout
 from notchwork.models.rule_table import N_CLASSES, RuleTable, zeros
-from notchwork.models.trees import NODES, Trees, as_rules
+from notchwork.models.staged_growth import grow_in_stages
+from notchwork.models.trees import NODES, Nodes, as_rules
 from notchwork.operators.groups import union_all
 from notchwork.session import cached, concurrently
 from notchwork.sources.folders import materialize, scratch_folder
 
 # Batches have seeds of their own, so a forest begins with the trees of any smaller one.
 TREES_PER_BATCH = 25
-# The trees that a fit grows at one time could have this many nodes at most, unless a single one can have more.
+# The trees or branches that a fit grows at one time could have this many nodes at most.
 MAX_GROWING_NODES = 4_000_000
 # A task's memory for histograms. More means fewer passes, which pays only if a pass reads many rows.
 MIN_HISTOGRAM_MB = 24
@@ -109,7 +111,7 @@ def _accuracies(grown: RuleTable, validation: DataFrame, family: list[ForestPara
     """Each row walks each tree once; every trial takes the node of that path at which its own tree would end."""
     limits = [(params.n_trees, params.max_depth, params.min_split) for params in family]
 
-    def add_shares(trees: Trees, matrix: np.ndarray, totals: np.ndarray) -> None:
+    def add_shares(trees: Nodes, matrix: np.ndarray, totals: np.ndarray) -> None:
         paths = trees.paths(matrix)
         sizes = trees.n_rows[paths[:-1]]
         for own_totals, (n_trees, max_depth, min_split) in zip(np.hsplit(totals, len(limits)), limits, strict=True):
@@ -157,31 +159,35 @@ def _grow(vectors: DataFrame, layout: FeatureLayout, params: ForestParams, seed:
     n_rows, depth = sum(class_sizes.values()), max(params.max_depth, params.grown_depth)
     memory = min(max(n_rows // n_tasks // ROWS_PER_HISTOGRAM_MB, MIN_HISTOGRAM_MB), MAX_HISTOGRAM_MB)
     most_leaves = min(2**depth, math.ceil(n_rows / params.min_leaf))
-    trees_at_once = max(MAX_GROWING_NODES // (2 * most_leaves), 1)
+    trees_at_once = MAX_GROWING_NODES // (2 * most_leaves)
     batch_size = min(TREES_PER_BATCH, trees_at_once)
 
-    def grow_batch(number: int, folder: str) -> DataFrame:
+    def fit(rows: DataFrame, name: str, folder: str, **settings: Any) -> DataFrame:
         estimator = RandomForestClassifier(
-            numTrees=batch_size,
-            maxDepth=depth,
             minInstancesPerNode=params.min_leaf,
             featureSubsetStrategy="sqrt",
             maxMemoryInMB=memory,
-            seed=random.Random(f"{seed} {number}").getrandbits(31),
-        )
-        estimator.fit(vectors).write().session(spark).save(f"{folder}/{number}")
-        saved = spark.read.parquet(f"{folder}/{number}/data").select("treeID", "nodeData.*")
-        return saved.selectExpr(
-            f"treeID + {number * batch_size} AS tree",
-            "id",
-            "split.featureIndex AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "leftChild AS left",
-            "rightChild AS right",
-            "rawCount AS n_rows",
-            "gain * rawCount AS decrease",
-            "CAST(impurityStats AS array<bigint>) AS class_counts",
+            seed=_own_seed(seed, name),
+            **settings,
         )
+        estimator.fit(rows).write().session(spark).save(f"{folder}/{name}")
+        return _saved_nodes(spark, f"{folder}/{name}")
+
+    def grow_batch(number: int, folder: str) -> DataFrame:
+        nodes = fit(vectors, str(number), folder, numTrees=batch_size, maxDepth=depth)
+        return nodes.withColumn("tree", F.col("tree") + number * batch_size)
+
+    def grow_large_tree(number: int) -> DataFrame:
+        def grow_branch(rows: DataFrame, max_depth: int, top: int) -> DataFrame:
+            with scratch_folder(spark) as folder:
+                nodes = fit(rows, f"{number}-{top}", folder, numTrees=1, maxDepth=max_depth, bootstrap=False)
+                return _stored_rules(nodes, layout)
+
+        sample = vectors.sample(withReplacement=True, fraction=1.0, seed=_own_seed(seed, str(number)))
+        return grow_in_stages(sample, grow_branch, layout, depth, MAX_GROWING_NODES).withColumn("tree", F.lit(number))
+
+    if trees_at_once == 0:
+        return RuleTable(materialize(union_all(map(grow_large_tree, range(params.n_trees)))), layout)
 
     # Of very few rows a tree may draw none. It is then a single leaf with all of them.
     drew_none, all_rows = F.col("n_rows") == 0, F.lit([class_sizes.get(notch, 0) for notch in range(N_CLASSES)])
@@ -192,5 +198,28 @@ def _grow(vectors: DataFrame, layout: FeatureLayout, params: ForestParams, seed:
     at_once = min(math.ceil(spark.sparkContext.defaultParallelism / n_tasks), trees_at_once // batch_size)
     with scratch_folder(spark) as folder:
         batches = [partial(grow_batch, number, folder) for number in range(math.ceil(params.n_trees / batch_size))]
-        per_tree = union_all(concurrently(spark, *batches, at_once=at_once)).withColumns(never_empty).groupBy("tree")
-        return RuleTable(materialize(per_tree.applyInArrow(lambda tree: as_rules(tree, layout), NODES)), layout)
+        nodes = union_all(concurrently(spark, *batches, at_once=at_once)).withColumns(never_empty)
+        return RuleTable(_stored_rules(nodes, layout), layout)
+
+
+def _own_seed(seed: int, name: str) -> int:
+    return random.Random(f"{seed} {name}").getrandbits(31)
+
+
+def _saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    return saved.selectExpr(
+        "treeID AS tree",
+        "id",
+        "split.featureIndex AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "leftChild AS left",
+        "rightChild AS right",
+        "rawCount AS n_rows",
+        "gain * rawCount AS decrease",
+        "CAST(impurityStats AS array<bigint>) AS class_counts",
+    )
+
+
+def _stored_rules(nodes: DataFrame, layout: FeatureLayout) -> DataFrame:
+    return materialize(nodes.groupBy("tree").applyInArrow(lambda tree: as_rules(tree, layout), NODES))

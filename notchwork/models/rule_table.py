@@ -1,13 +1,14 @@
-"""A forest as a distributed table of rules, applied a bounded batch of trees at a time."""
+"""A forest as a distributed table of rules. Bounded batches of trees are broadcast, and larger trees are joined."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from notchwork.functions.scale import RATING_SCALE
 from notchwork.models.arrays import updated_totals
 from notchwork.models.layout import FeatureLayout
-from notchwork.models.trees import RULE_COLUMNS, Trees
+from notchwork.models.tree_walk import with_path
+from notchwork.models.trees import RULE_COLUMNS, Nodes, Trees, Walks
 from notchwork.session import broadcast_with_code
 from notchwork.sources.folders import materialize, scratch_folder, write_table
 
@@ -24,7 +26,7 @@ NODES_PER_BATCH = 250_000
 N_CLASSES = len(RATING_SCALE)
 
 # Given some trees, a matrix of features and a matrix of totals with the same rows, updates the totals in place.
-Step = Callable[[Trees, np.ndarray, np.ndarray], None]
+Step = Callable[[Nodes, np.ndarray, np.ndarray], None]
 
 
 @dataclass(frozen=True)
@@ -50,25 +52,23 @@ class RuleTable:
     def fold(self, rows: DataFrame, start: Column, step: Step) -> DataFrame:
         """Give rows with ``features`` an array of ``totals``, from ``start`` through a ``step`` for each batch.
 
-        With one batch this is a projection, so the rows may be a stream. Otherwise they are stored after each
-        batch, and its broadcast is destroyed before the next is read: no process ever holds two batches.
+        With a small forest this is a projection, so the rows may be a stream. Otherwise they are stored after each
+        batch, and its broadcast is destroyed before the next is read: no process ever holds two batches. A tree
+        beyond the size of a batch stays distributed and is joined to the rows, with the same result.
         """
         spark, batches = rows.sparkSession, list(self._batches())
         rows = rows.withColumn("totals", start)
-        if len(batches) == 1:
+        if sum(self.tree_sizes.values()) <= NODES_PER_BATCH:
             return self._after(rows, self._share(*batches[0]), step)
         if rows.isStreaming:
             raise ValueError("This forest takes several passes; on a stream, apply it within foreachBatch")
         with ExitStack() as last_copy:
             for batch in batches:
-                trees = self._share(*batch)
-                with last_copy.pop_all():
-                    rows = self._after(rows, trees, step)
+                with last_copy.pop_all(), self._passing(rows, *batch, step) as rows:
                     if batch == batches[-1]:
                         rows = materialize(rows)
                     else:
                         rows = write_table(rows, last_copy.enter_context(scratch_folder(spark)))
-                trees.destroy()
         return rows
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
@@ -114,6 +114,26 @@ class RuleTable:
             n_nodes += size
         yield trees[0], trees[-1]
 
+    @contextmanager
+    def _passing(self, rows: DataFrame, first: int, last: int, step: Step) -> Iterator[DataFrame]:
+        """The rows after a batch. They have to be stored before the block ends."""
+        if self.tree_sizes[first] > NODES_PER_BATCH:
+            yield self._after_joins(rows, first, step)
+            return
+        trees = self._share(first, last)
+        yield self._after(rows, trees, step)
+        trees.destroy()
+
+    def _after_joins(self, rows: DataFrame, tree: int, step: Step) -> DataFrame:
+        def update(matrix: np.ndarray, totals: np.ndarray, paths: pa.ListArray) -> None:
+            step(Walks.of(tree, paths), matrix, totals)
+
+        # As one struct, the rows' own columns cannot clash with those of the walk.
+        packed = rows.select("features", "totals", F.struct("*").dropFields("features").alias("row"))
+        walked = with_path(packed, F.col("features"), self.nodes.where(F.col("tree") == tree), self.layout)
+        row = F.col("row").withField("totals", updated_totals(update, self.layout.size, "path"))
+        return walked.select("features", row.alias("row")).select("row.*", "features")
+
     def _share(self, first: int, last: int) -> Broadcast:
         rules = self.nodes.where(F.col("tree").between(first, last)).select(RULE_COLUMNS)
         return broadcast_with_code(self.nodes.sparkSession, Trees.of(rules.toArrow(), self.layout))
@@ -130,11 +150,11 @@ def zeros(length: int) -> Column:
     return F.array_repeat(F.lit(0.0), length)
 
 
-def _add_leaf_shares(trees: Trees, matrix: np.ndarray, totals: np.ndarray) -> None:
+def _add_leaf_shares(trees: Nodes, matrix: np.ndarray, totals: np.ndarray) -> None:
     trees.add_shares(trees.paths(matrix)[-1], totals)
 
 
-def _add_leaf_shares_and_votes(trees: Trees, matrix: np.ndarray, totals: np.ndarray) -> None:
+def _add_leaf_shares_and_votes(trees: Nodes, matrix: np.ndarray, totals: np.ndarray) -> None:
     paths = trees.paths(matrix)
     shares, votes, longest = np.hsplit(totals, [N_CLASSES, 2 * N_CLASSES])
     trees.add_shares(paths[-1], shares)

@@ -6,6 +6,7 @@ feature is at most the node's ``threshold``, or if it is missing and the node sa
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,17 +61,32 @@ def as_rules(grown: pa.Table, layout: FeatureLayout) -> pa.Table:
 
 
 @dataclass(frozen=True)
-class Trees:
-    """Whole trees with the given ``numbers``. The other arrays have an entry per node; a leaf's ``feature`` is -1."""
+class Nodes(ABC):
+    """Nodes of the trees with the given ``numbers``. The other arrays go by node; a leaf's ``feature`` is -1."""
 
     numbers: np.ndarray
-    roots: np.ndarray
     feature: np.ndarray
+    n_rows: np.ndarray
+    class_counts: np.ndarray
+
+    @abstractmethod
+    def paths(self, matrix: np.ndarray) -> np.ndarray:
+        """The node at each depth, for each row of features and each tree. A row that has reached a leaf stays."""
+
+    def add_shares(self, ends: np.ndarray, totals: np.ndarray) -> None:
+        """Add the class shares of each row's nodes. Going tree by tree, sums do not depend on how trees are batched."""
+        for nodes in ends.T:
+            totals += self.class_counts[nodes] / self.n_rows[nodes, None]
+
+
+@dataclass(frozen=True)
+class Trees(Nodes):
+    """Whole trees, through which any rows can be led."""
+
+    roots: np.ndarray
     threshold: np.ndarray
     null_left: np.ndarray
     left: np.ndarray
-    n_rows: np.ndarray
-    class_counts: np.ndarray
 
     @classmethod
     def of(cls, rules: pa.Table, layout: FeatureLayout) -> Trees:
@@ -94,7 +110,6 @@ class Trees:
         )
 
     def paths(self, matrix: np.ndarray) -> np.ndarray:
-        """The node at each depth, for each row of features and each tree. A row that has reached a leaf stays."""
         rows, levels = np.arange(len(matrix))[:, None], [np.tile(self.roots, (len(matrix), 1))]
         while ((feature := self.feature[at := levels[-1]]) >= 0).any():
             values = matrix[rows, feature]
@@ -102,7 +117,24 @@ class Trees:
             levels.append(np.where(feature >= 0, self.left[at] + ~goes_left, at))
         return np.stack(levels)
 
-    def add_shares(self, ends: np.ndarray, totals: np.ndarray) -> None:
-        """Add the class shares of each row's nodes. Going tree by tree, sums do not depend on how trees are batched."""
-        for nodes in ends.T:
-            totals += self.class_counts[nodes] / self.n_rows[nodes, None]
+
+@dataclass(frozen=True)
+class Walks(Nodes):
+    """The nodes of one tree that some rows were led through. Each row's lie between two of the ``borders``."""
+
+    borders: np.ndarray
+
+    @classmethod
+    def of(cls, number: int, paths: pa.ListArray) -> Walks:
+        feature, n_rows, counts = paths.flatten().flatten()
+        return cls(
+            numbers=np.array([number]),
+            feature=feature.to_numpy(),
+            n_rows=n_rows.to_numpy(),
+            class_counts=counts.flatten().to_numpy().reshape(len(counts), -1),
+            borders=np.append(0, np.cumsum(paths.value_lengths().to_numpy())),
+        )
+
+    def paths(self, matrix: np.ndarray) -> np.ndarray:
+        depths = np.arange(np.diff(self.borders).max())[:, None]
+        return np.minimum(self.borders[:-1] + depths, self.borders[1:] - 1)[:, :, None]

@@ -8,16 +8,17 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from notchwork.features.tfidf import text_feature_name
 from notchwork.functions.scale import RATING_SCALE
-from notchwork.models import forest, rule_table, training
+from notchwork.models import forest, rule_table, staged_growth, training, tree_walk
 from notchwork.models.explanations import explain
 from notchwork.models.forest import Forest, ForestParams
-from notchwork.models.layout import HUGE, FeatureLayout
+from notchwork.models.layout import HUGE, MISSING, FeatureLayout
 from notchwork.models.rule_table import RuleTable
-from notchwork.models.trees import as_rules
+from notchwork.models.trees import NODES, as_rules
 from notchwork.plans import rules as jobs
 from notchwork.sources.folders import Versions, local_table, read_json
 from tests.support import by_key, records, stated_rows
@@ -151,6 +152,68 @@ def test_trees_that_may_grow_large_are_grown_a_few_at_a_time(rows, monkeypatch):
     assert [given["numTrees"] for given in asked] == [2, 2, 2] and list(grown.rules.tree_sizes) == [0, 1, 2, 3, 4]
 
 
+def test_trees_beyond_a_batch_are_joined_and_give_the_same_votes_and_reasons(model, rows, monkeypatch):
+    few = replace(model, classifier=replace(model.classifier, params=replace(PARAMS, n_trees=3)))
+    given = rows.withColumns({"path": F.col("id"), "leaf": F.lit("mine"), "row": F.col("split")})
+
+    def results() -> list[dict]:
+        votes = few.vote(given).select("id", "path", "leaf", "row", "probabilities", "votes", "max_path")
+        reasons = explain(few, given).select("id", "features", F.transform("contributions", lambda x: F.round(x, 9)))
+        return [by_key(votes, "id"), by_key(reasons.toDF("id", "features", "contributions"), "id")]
+
+    when_broadcast, smallest, held = results(), min(few.rules.tree_sizes.values()), []
+    broadcast = rule_table.broadcast_with_code
+    monkeypatch.setattr(rule_table, "NODES_PER_BATCH", smallest)
+    monkeypatch.setattr(rule_table, "broadcast_with_code", lambda *args: held.append(args[1]) or broadcast(*args))
+    monkeypatch.setattr(tree_walk, "LEVELS_PER_JOIN", 4)
+    monkeypatch.setattr(tree_walk, "BROADCAST_LEVELS", 4)
+    assert results() == when_broadcast
+    assert {len(trees.feature) for trees in held} == {smallest} != set(few.rules.tree_sizes.values())
+
+
+def test_joins_follow_a_tree_of_depth_thirty_to_its_end(spark):
+    """In this made-up tree, the node at each depth sends a margin up to that depth to a leaf on its left."""
+    spine = [2 ** (depth + 1) - 1 for depth in range(31)]
+    inner = [(0, node, depth, "margin", float(depth), False, 1, [1]) for depth, node in enumerate(spine[:-1])]
+    ends = [2 * node for node in spine[:-1]] + spine[-1:]
+    leaves = [(0, node, node.bit_length() - 1, None, None, None, 1, [1]) for node in ends]
+    tree = local_table(spark, [(*rule, 1, None) for rule in inner + leaves], NODES)
+    margins = [(depth, [1], [float(depth)]) for depth in range(1, 31)] + [(0, [], []), (30, [1], [MISSING])]
+    given = local_table(spark, margins, "end int, indexes array<int>, values array<double>")
+    walked = records(tree_walk.with_path(given, F.struct("indexes", "values"), tree, LAYOUT))
+    assert len(walked) == len(margins)
+    for row in walked:
+        assert row["leaf"] == ends[row["end"]]
+        assert [node["feature"] for node in row["path"]] == [1] * (row["leaf"].bit_length() - 1) + [-1]
+
+    for damaged in (tree.where(F.col("node") != spine[20]), tree.replace("margin", "unheard_of")):
+        with pytest.raises(SparkRuntimeException, match="lack nodes"):
+            tree_walk.with_path(given, F.struct("indexes", "values"), damaged, LAYOUT).collect()
+
+
+def test_a_tree_that_may_outgrow_a_process_is_grown_in_bounded_branches(rows, monkeypatch):
+    params, bounds = ForestParams(n_trees=2, max_depth=30), []
+
+    class Watched(forest.RandomForestClassifier):
+        def fit(self, examples):
+            bounds.append(min(2 * examples.count(), 2 ** (self.getMaxDepth() + 1)))
+            return super().fit(examples)
+
+    monkeypatch.setattr(forest, "MAX_GROWING_NODES", 990)
+    monkeypatch.setattr(forest, "RandomForestClassifier", Watched)
+    grown = training.train(rows.where("split = 'train'"), LAYOUT, params=params)
+    assert len(bounds) > 2 * params.n_trees and max(bounds) * staged_growth.BRANCHES_AT_ONCE <= 990
+
+    by_hand, voted = ByHand(records(grown.rules.nodes)), records(grown.vote(rows))
+    by_hand.check_shape(params, 500)
+    for (tree, node), rule in by_hand.nodes.items():
+        assert rule["parent_rows"] == by_hand.nodes[tree, max(node // 2, 1)]["n_rows"]
+    for row in voted:
+        by_hand.check_votes(row, row)
+    assert max(row["max_path"] for row in voted) > 8
+    assert np.mean([row["rating"] == row["predicted_rating"] for row in voted if row["split"] == "validation"]) > 0.4
+
+
 def test_each_trial_scores_what_its_own_forest_predicts(rows, monkeypatch):
     family = ForestParams.sharing_a_fit([ForestParams(9, 2), ForestParams(4, 9, 2), ForestParams(20, 5, 60)])
     monkeypatch.setattr(training, "families", lambda *_: [family])
