@@ -44,6 +44,12 @@ def without_stop_words(rows: DataFrame, word_lists: DataFrame) -> DataFrame:
     return rows.join(stop_words, "term", "anti")
 
 
+def stop_words_checksum(word_lists: DataFrame) -> int:
+    """A number that changes with the set of stop words, and not with their order or the other lists."""
+    stop_words = word_lists.where(F.col("list_name") == "stop").select("word").distinct()
+    return stop_words.agg(F.bit_xor(F.xxhash64("word"))).first()[0] or 0
+
+
 def count_terms(news: DataFrame, word_lists: DataFrame) -> DataFrame:
     """``tf`` per ``company_id`` and ``term``, copies included; counts of separate news add up.
 

@@ -19,7 +19,7 @@ from notchwork.features.base import ROW_KEYS
 from notchwork.features.categories import CATEGORIES
 from notchwork.features.filings import FILING_KEYS
 from notchwork.features.table import PROFILE_FEATURES, FeatureInputs, NotFittedError
-from notchwork.features.tfidf import add_term_counts, count_terms, word_lists_in
+from notchwork.features.tfidf import add_term_counts, count_terms, stop_words_checksum, word_lists_in
 from notchwork.models.dataset import newest_rows
 from notchwork.models.scoring import Rater
 from notchwork.news.articles import distinct_articles, with_company
@@ -102,10 +102,11 @@ class RatingBook:
         """Bring the book up to the sources, or to their rows dated before ``until``; False if it was already there.
 
         Files may have been added, replaced or removed. New profiles and late sentiment scores count like arrivals, and
-        new industry or market factors shift all companies without the model. The result is always that of rating
-        the sources afresh. Ratings, news, scores and factor tables may be absent.
+        new industry or market factors shift all companies without the model. Other stop words count like another
+        model. The result is always that of rating the sources afresh. Ratings, news, scores and factors may be absent.
         """
-        stored, model = self.tables.current(), self.model_folder().rpartition("/")[2]
+        stored = self.tables.current()
+        model = f"{self.model_folder().rpartition('/')[2]} {stop_words_checksum(word_lists_in(tables))}"
         plans = {source: self._catch_up(stored, tables, source, until, model) for source in _SOURCES}
         factor_files = (file for table in _FACTOR_TABLES for file in _files(tables, table))
         basis = {"model": model, "factors": name_of(factor_files), "rules": repr(self._rules)}
@@ -136,7 +137,7 @@ class RatingBook:
         files = tables.files(source) if source in ("company_profiles", "financial_metrics") else _files(tables, source)
         until = max([until if until and source in FEEDS else FOREVER, *(intake.until for intake in earlier)])
         if source == "news_articles" and stored.notes.get("model") != model:
-            # Only the terms of the former vocabulary were kept.
+            # Only the terms of the former vocabulary were kept, and none of the former stop words.
             return catch_up([], files, until)._replace(void=earlier)
         numbered_on_reading = bool(files) and "line_no" in SCHEMAS[source].names and tables.is_csv(source)
         return catch_up(earlier, files, until, as_a_whole=numbered_on_reading)

@@ -125,6 +125,20 @@ def test_replaced_files_late_scores_new_profiles_and_new_factors_equal_a_fresh_r
     assert_as_if_rated_afresh(spark, book, data)
 
 
+def test_other_stop_words_equal_a_fresh_rating_and_their_order_changes_nothing(spark, given, opened):
+    book, data, _ = opened
+    deliver(data, "word_lists", "first", given["word_lists"][::-1])
+    assert not book.update(Tables(spark, str(data)))
+
+    terms = Rater.load(spark, book.model_folder()).state.vocabulary.terms
+    stopped = [{"word": entry.term, "list_name": "stop"} for entry in terms[::2]]
+    deliver(data, "word_lists", "second", arrow_table("word_lists", stopped))
+    assert book.update(Tables(spark, str(data)))
+    assert not book.last_changes().where("previous_rating != calibrated_rating").isEmpty()
+    assert book.last_changes().where("n_arrived != 0").isEmpty()
+    assert_as_if_rated_afresh(spark, book, data)
+
+
 def test_another_model_rates_every_company_with_its_own_vocabulary(spark, small_data, opened):
     book, data, _ = opened
     book.use_model(Rater.fit(FeatureInputs.build(Tables(spark, small_data)), SMALL_FOREST, seed=1, max_terms=1500))
