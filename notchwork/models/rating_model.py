@@ -51,7 +51,7 @@ class RatingModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities`` by notch, ``predicted_rating`` and its ``confidence``.
 
-        The better rating wins a tie. Rows may be a stream, and may have null or infinite features.
+        The better rating wins a tie. Features may be null or infinite. Rows may be a stream if it ``takes_one_pass``.
         """
         return _with_verdict(self.classifier.with_probabilities(rows.withColumn("features", self.layout.features())))
 
@@ -59,6 +59,10 @@ class RatingModel:
         """Like ``predict``, and add a forest's ``votes`` by notch and the depth of the deepest leaf, ``max_path``."""
         return _with_verdict(self.rules.with_votes(rows.withColumn("features", self.layout.features())))
 
+    @property
+    def takes_one_pass(self) -> bool:
+        return not isinstance(self.classifier, Forest) or self.rules.fits_one_batch
+
     @property
     def rules(self) -> RuleTable:
         if not isinstance(self.classifier, Forest):

@@ -40,6 +40,10 @@ class RuleTable:
     def tree_sizes(self) -> dict[int, int]:
         return dict(sorted(self.nodes.groupBy("tree").count().collect()))
 
+    @property
+    def fits_one_batch(self) -> bool:
+        return sum(self.tree_sizes.values()) <= NODES_PER_BATCH
+
     def cut_back(self, n_trees: int, max_depth: int, min_split: int) -> RuleTable:
         """The first trees as they would be had no node been split that is this deep or has fewer rows than that."""
         depth = F.col("depth")
@@ -58,7 +62,7 @@ class RuleTable:
         """
         spark, batches = rows.sparkSession, list(self._batches())
         rows = rows.withColumn("totals", start)
-        if sum(self.tree_sizes.values()) <= NODES_PER_BATCH:
+        if self.fits_one_batch:
             return self._after(rows, self._share(*batches[0]), step)
         if rows.isStreaming:
             raise ValueError("This forest takes several passes; on a stream, apply it within foreachBatch")

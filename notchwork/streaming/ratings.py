@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from notchwork.models.rating_model import RatingModel
-from notchwork.operators.groups import last_row
+from notchwork.operators.groups import last_row, union_all
 from notchwork.operators.joins import lookup
 from notchwork.ratings.calibration import CALIBRATION_COLUMNS, calibrate, without_profile
 from notchwork.ratings.history import label_actions, review_order
 from notchwork.session import cached
 from notchwork.sources.buckets import buckets_touched, in_buckets
-from notchwork.sources.folders import materialize
+from notchwork.sources.folders import exists, local_table, materialize
 from notchwork.sources.merged_table import MergedTable
 from notchwork.streaming.feeds import LiveTable, start
 
@@ -111,20 +111,37 @@ class CalibratedForecasts(LiveTable):
 
 
 class FilingPredictions:
-    """A predicted rating for every filing, appended exactly once by a file sink."""
+    """A predicted rating for every filing, appended exactly once.
+
+    A model that takes one pass writes through a file sink. A larger forest scores each batch in its several passes
+    and stores it under the batch's id. A file sink cannot skip batches, so any later model does the same.
+    """
 
     SCHEMA = "line_no bigint, company_id string, date date, predicted_rating string, confidence double"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._batches = MergedTable(spark, f"{folder}/batches")
+        self._nothing = local_table(spark, [], self.SCHEMA)
 
     def follow(self, filings: DataFrame, model_folder: str, every: str | None = None) -> StreamingQuery:
         """Score with the saved model, which must use only a filing's own columns."""
-        scored = RatingModel.load(self.spark, model_folder).predict(filings)
-        writer = scored.select("line_no", "company_id", "date", "predicted_rating", "confidence").writeStream
-        to_files = writer.format("parquet").option("path", f"{self.folder}/predictions")
-        return start(self.spark, to_files, self.folder, every)
+        model = RatingModel.load(self.spark, model_folder)
+
+        def scored(rows: DataFrame) -> DataFrame:
+            return model.predict(rows).select(self._nothing.columns)
+
+        if model.takes_one_pass and not self._batches.n_deliveries():
+            writer = scored(filings).writeStream.format("parquet").option("path", f"{self.folder}/predictions")
+        else:
+            writer = filings.writeStream.foreachBatch(lambda batch, number: self._batches.add(number, scored(batch)))
+        return start(self.spark, writer, self.folder, every)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/predictions")
+        parts = [self._nothing]
+        if exists(self.spark, f"{self.folder}/predictions"):
+            parts.append(self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/predictions"))
+        if self._batches.n_deliveries():
+            parts.append(self._batches.read())
+        return union_all(parts)

@@ -7,15 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from notchwork.models import rule_table
+from notchwork.models.forest import ForestParams
+from notchwork.models.layout import FeatureLayout
 from notchwork.models.rating_model import RatingModel
+from notchwork.models.training import train
 from notchwork.plans import streams
 from notchwork.plans.catalog import JOBS
 from notchwork.sources.folders import Versions
+from notchwork.sources.merged_table import MergedTable
+from notchwork.sources.schemas import METRICS
 from notchwork.sources.tables import Tables
 from notchwork.streaming.feeds import LiveTable, replay, watch
 from notchwork.streaming.news import NewsArchive
-from notchwork.streaming.ratings import CurrentRatings, RatingAlerts
-from tests.support import arrow_table, assert_same_rows, by_key, day, run_sql, stated_sql
+from notchwork.streaming.ratings import CurrentRatings, FilingPredictions, RatingAlerts
+from tests.support import arrow_table, assert_same_rows, by_key, day, run_sql, stated_sql, stop
 
 
 class Feed:
@@ -121,3 +127,36 @@ def test_streamed_predictions_equal_batch_scoring_and_a_restart_keeps_the_model(
     (saved,) = Versions(spark, str(tmp_path / "model")).all()
     in_batch = RatingModel.load(spark, saved.path).predict(Tables(spark, small_data).financial_metrics)
     assert_same_rows(streamed, in_batch.select(streamed.columns).toArrow())
+
+
+def test_a_stream_changes_to_a_forest_of_several_passes_and_back_and_doubles_nothing(
+    spark, small_data, tmp_path, monkeypatch
+):
+    filings, saved, feed = Tables(spark, small_data).financial_metrics, str(tmp_path / "model"), tmp_path / "feed"
+    labelled = filings.selectExpr("*", "IF(debt_ratio > 0.5 OR roa < 0, 'B', 'A') AS rating")
+    train(labelled, FeatureLayout(METRICS), params=ForestParams(n_trees=2, max_depth=4)).save(spark, saved)
+    rows = pq.read_table(f"{small_data}/financial_metrics.parquet")
+    predictions = FilingPredictions(spark, str(tmp_path))
+    assert predictions.read().isEmpty()
+    feed.mkdir()
+
+    def deliver(third: int) -> None:
+        pq.write_table(rows[third::3], feed / f"{third}.parquet")
+
+    def catch_up() -> None:
+        predictions.follow(watch(spark, "financial_metrics", str(feed)), saved).awaitTermination()
+
+    deliver(0)
+    catch_up()
+    with monkeypatch.context() as too_large:
+        too_large.setattr(rule_table, "NODES_PER_BATCH", 2)
+        deliver(1)
+        with monkeypatch.context() as stopping, pytest.raises(StreamingQueryException, match="Stop"):
+            add = MergedTable.add
+            stopping.setattr(MergedTable, "add", lambda *delivery: stop(add(*delivery)))
+            catch_up()
+        catch_up()
+    deliver(2)
+    catch_up()
+    streamed = predictions.read()
+    assert_same_rows(streamed, RatingModel.load(spark, saved).predict(filings).select(streamed.columns).toArrow())
