@@ -126,3 +126,19 @@ def test_trees_wait_for_the_only_feature_that_gains_anything(spark):
     examples = rows.select(layout.features().alias("features"), "notch", "place")
     model = BoostedTrees.fit(examples, layout, BoostingParams(n_rounds=5, max_depth=2), SEED)
     assert [tree.levels[0][0, 0] for tree in model.trees] == [0] * 5
+
+
+def test_rows_with_one_text_share_its_bins_and_give_the_same_model(spark, monkeypatch):
+    values, with_terms = VALUES.copy(), FeatureLayout(LAYOUT.numeric[:4], n_terms=N_FEATURES - 4)
+    values[:, 4:] = values[::5, 4:].repeat(5, axis=0)
+    notches = (values[:, 0] + values[:, 9] - values[:, 4] + 9).astype(int)
+    made = zip(PLACES.tolist(), notches.tolist(), *values.T.tolist(), strict=True)
+    schema = "place long, notch int, " + ", ".join(f"{name} double" for name in LAYOUT.numeric)
+    examples = local_table(spark, made, schema).select(LAYOUT.features().alias("features"), "notch", "place")
+    apart = BoostedTrees.fit(examples, LAYOUT, PARAMS, SEED)
+    (block,) = boosting._as_blocks(examples.coalesce(1), apart.cuts, with_terms.n_terms).collect()
+    assert len(boosting._Band.read(block).bins.texts) == N_ROWS // 5
+
+    monkeypatch.setattr(boosting, "BAND_TEXT_BYTES", 400)
+    sharing = BoostedTrees.fit(examples, with_terms, PARAMS, SEED)
+    np.testing.assert_array_equal(sharing.probabilities(values), apart.probabilities(values))
