@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -11,18 +10,15 @@ from pyspark.sql import functions as F
 
 from notchwork.functions.scale import notch_of, on_scale
 from notchwork.models.evaluation import accuracy_by, classification_report, confusion_matrix
+from notchwork.models.forest import MAX_MLLIB_ROWS
 from notchwork.models.layout import FeatureLayout
 from notchwork.models.rating_model import RatingModel, model_kind
 from notchwork.models.search import DEFAULT_TRIALS, TRIALS_PER_FIT, Trial, families, keep_best
 from notchwork.operators.split import DEFAULT_SEED
 from notchwork.sources.folders import materialize, report
 
-# Every task ships a full set of histograms, which fewer rows than this do not repay.
-MIN_TASK_ROWS = 16_000
-# MLlib holds about 4 KB per row with all text features, so this is about 1 GB per task.
-MAX_TASK_ROWS = 250_000
-# Up to this many tasks are kept small; beyond it they grow to their largest size first.
-SMALL_TASKS = 256
+# Up to this many examples are kept in one task, in a fixed order.
+MIN_TASK_ROWS = MAX_MLLIB_ROWS
 
 
 def _examples(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
@@ -39,16 +35,15 @@ def _examples(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
 
 
 def _placed(examples: DataFrame) -> DataFrame:
-    """The examples dealt out and ordered by ``place``, into as many tasks as their number alone calls for.
+    """Few examples are ordered by ``place``, as MLlib's draws follow their order. Many are drawn by ``place`` itself.
 
-    Random draws follow that order, so a task that is run again draws the same rows, and the model depends
-    neither on how the input is stored nor on the size of the cluster.
+    Either way a task that is run again draws the same rows, and the model depends neither on how the input is
+    stored nor on the size of the cluster.
     """
     n_rows = examples.count()
     if n_rows == 0:
         raise ValueError("There is no row with a rating on the scale to train on")
-    n_tasks = max(min(SMALL_TASKS, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
-    return examples.repartition(n_tasks, "place").sortWithinPartitions("place")
+    return examples if n_rows > MIN_TASK_ROWS else examples.repartition(1, "place").sortWithinPartitions("place")
 
 
 def train(
