@@ -276,3 +276,14 @@ def test_the_saved_rules_give_each_company_its_votes_and_reasons(spark, medium_d
         assert own_reasons["probability"] == max(own_votes["probabilities"])
         assert own_votes["n_nodes"] == len(by_hand.nodes)
         assert all(description["importances"][name] > 0 for name in own_reasons["features"])
+
+
+def test_many_batches_reach_the_rows_without_broadcasts_and_change_nothing(model, rows, by_hand, monkeypatch):
+    columns = "id", "split", "probabilities", "votes", "max_path"
+    at_once = by_key(model.vote(rows).select(*columns), "id")
+    monkeypatch.setattr(rule_table, "NODES_PER_BATCH", len(by_hand.nodes) // 9)
+    monkeypatch.setattr(rule_table, "ROWS_PER_TASK", 250)
+    monkeypatch.setattr(rule_table, "broadcast_with_code", None)
+    assert by_key(model.vote(rows).select(*columns), "id") == at_once
+    for row in records(explain(model, rows, n_reasons=2)):
+        by_hand.check_reasons(row, row, 2)
