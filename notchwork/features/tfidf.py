@@ -15,6 +15,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from notchwork.features.term_lists import gathered, sum_counts
 from notchwork.functions.numbers import dense_array
 from notchwork.functions.text import terms
 from notchwork.news.articles import distinct_articles, with_text
@@ -56,14 +57,14 @@ def count_terms(news: DataFrame, word_lists: DataFrame) -> DataFrame:
     Every text also counts once under a null term, which records that the company has texts even if
     they hold no term.
     """
-    found = F.explode(F.array_append(terms(F.col("text")), F.lit(None).cast("string")))
-    occurrences = news.dropna(subset=["company_id", "text"]).select("company_id", found.alias("term"))
-    return without_stop_words(occurrences, word_lists).groupBy("company_id", "term").agg(F.count("*").alias("tf"))
+    found = F.array_append(terms(F.col("text")), F.lit(None).cast("string"))
+    occurrences = news.dropna(subset=["company_id", "text"]).select("company_id", found.alias("terms"))
+    return without_stop_words(sum_counts(occurrences), word_lists).select("company_id", "term", "tf")
 
 
 def add_term_counts(counts: DataFrame) -> DataFrame:
     """Merge the rows of several ``count_terms`` results."""
-    return counts.groupBy("company_id", "term").agg(F.sum("tf").alias("tf"))
+    return sum_counts(counts.select("company_id", "term", "tf"))
 
 
 def text_feature_name(feature_index: int) -> str:
@@ -96,7 +97,8 @@ class Vocabulary:
         """
         term, n_rows, stand_in = F.col("term"), F.col("n_rows"), F.lit(no_text).cast("string")
         companies = companies.select("company_id", "n_rows")
-        own_terms = lookup(counts, companies, "company_id", how="inner").select(
+        documents = lookup(gathered(counts.select("company_id", "term", "tf")), companies, "company_id", how="inner")
+        own_terms = documents.select(n_rows, F.inline(F.arrays_zip("term", "tf"))).select(
             F.coalesce(term, stand_in).alias("term"),
             F.when(term.isNull(), -n_rows).otherwise(F.col("tf") * n_rows).alias("term_count"),
             F.when(term.isNull(), -n_rows).otherwise(n_rows).alias("doc_count"),
