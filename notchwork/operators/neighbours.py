@@ -3,7 +3,8 @@
 Some candidates, drawn by hash, are *pivots*, and every candidate belongs to the *cell* of its nearest pivot. Dense
 regions get more pivots, so cells are about equally full. A point searches only the cells of its nearest pivots. How
 many it takes is measured, not guessed: a bounded sample of points is compared with all candidates, and the search is
-made just wide enough to find the wanted share of that sample's true neighbours.
+made just wide enough to find the wanted share of that sample's true neighbours. A point's own cell is searched
+first, and the others pass on only the candidates that are no farther than those found there.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ N_TRIAL_POINTS = 500
 BLOCK_ROWS = 20_000
 
 _DISTANCES_AT_ONCE = 2**18
+_ROUNDING = 1e-12
 _FOUND = "place array<double>, neighbour string, distance double, cell int"
 
 
@@ -49,7 +51,10 @@ def nearest_neighbours(points: DataFrame, candidates: DataFrame, n: int, recall:
     # Each cell holds at least its pivot, so this many cells hold enough candidates.
     n_cells = max(_cells_needed(_draw(places, N_TRIAL_POINTS), in_cells, pivots, n_needed, recall), n_needed)
     visits = materialize(places.withColumn("cells", _nearest_cells(spark, pivots, n_cells)))
-    found = _search(visits.select("place", F.explode("cells").alias("cell")), in_cells, n_needed)
+    at_home = _search(visits.select("place", F.col("cells")[0].alias("cell")), in_cells, n_needed)
+    reach = F.when(F.count("*") == n_needed, F.max("distance")).otherwise(math.inf).alias("reach")
+    visits = materialize(visits.join(at_home.groupBy("place").agg(reach), "place", "left"))
+    found = _search(visits.select("place", "reach", F.explode("cells").alias("cell")), in_cells, n_needed)
 
     hit = F.struct("distance", "neighbour")
     per_place = _best(found, n_needed).groupBy("place").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
@@ -110,24 +115,44 @@ def _search(visits: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
 
 
 def _compare(points: pa.Table, candidates: pa.Table, n: int) -> pa.Table:
+    """Each point's ``n`` nearest candidates, except those beyond its ``reach`` if it has one."""
     candidates = candidates.sort_by("id")
-    nearest, distances = np.empty((len(points), 0), int), np.empty(0)
+    own, nearest, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
     if len(points) and len(candidates):
-        nearest, distances = _nearest(_matrix(points["place"]), _matrix(candidates["place"]), n)
-    hits = candidates.take(nearest.ravel())
-    places = points["place"].take(np.arange(len(points)).repeat(nearest.shape[1]))
-    return pa.table({"place": places, "neighbour": hits["id"], "distance": distances.ravel(), "cell": hits["cell"]})
+        reach = points["reach"].fill_null(math.inf).to_numpy() if "reach" in points.column_names else math.inf
+        own, nearest, distances = _near_pairs(_matrix(points["place"]), _matrix(candidates["place"]), n, reach)
+    hits, places = candidates.take(nearest), points["place"].take(own)
+    return pa.table({"place": places, "neighbour": hits["id"], "distance": distances, "cell": hits["cell"]})
 
 
 def _nearest(points: np.ndarray, others: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the numbers of its ``n`` nearest ``others``, the earlier on a tie, and their distances."""
-    numbers, distances, axes = [], [], np.ascontiguousarray(others.T)
+    _, numbers, distances = _near_pairs(points, others, n, math.inf)
+    return numbers.reshape(len(points), -1), distances.reshape(len(points), -1)
+
+
+def _near_pairs(points: np.ndarray, others: np.ndarray, n: int, reach: np.ndarray | float) -> list[np.ndarray]:
+    """Numbers of points, of their up to ``n`` nearest ``others`` within ``reach``, and the distances, in that order.
+
+    A matrix product rules out the pairs that are too far by more than its rounding error. The rest are measured.
+    """
+    found, reach, n = [], np.broadcast_to(reach, len(points)), min(n, len(others))
+    axes, squares = np.ascontiguousarray(-2 * others.T), np.square(others).sum(axis=1)
     height = max(_DISTANCES_AT_ONCE // len(others), 1)
-    for some in np.split(points, range(height, len(points), height)):
-        apart = np.sqrt(sum(np.square(own[:, None] - other) for own, other in zip(some.T, axes, strict=True)))
-        numbers.append(np.argsort(apart, axis=1, kind="stable")[:, :n].copy())
-        distances.append(np.take_along_axis(apart, numbers[-1], axis=1))
-    return np.vstack(numbers), np.vstack(distances)
+    for start in range(0, len(points), height):
+        some = points[start : start + height]
+        own_squares, rough = np.square(some).sum(axis=1), some @ axes
+        rough += squares
+        limit = np.square(reach[start : start + height]) - own_squares
+        unlimited = ~np.isfinite(limit)
+        limit[unlimited] = np.partition(rough[unlimited], n - 1, axis=1)[:, n - 1]
+        limit += _ROUNDING * (own_squares + squares.max())
+        own, other = np.divmod(np.flatnonzero(~(rough > limit[:, None])), len(others))
+        apart = np.sqrt(sum(np.square(some[own] - others[other]).T))
+        order = np.lexsort((apart, own))[np.arange(len(own)) - np.searchsorted(own, own) < n]
+        order = order[apart[order] <= reach[start + own[order]]]
+        found.append((start + own[order], other[order], apart[order]))
+    return list(map(np.concatenate, zip(*found, strict=True)))
 
 
 def _matrix(places: pa.Array | pa.ChunkedArray) -> np.ndarray:
