@@ -7,6 +7,7 @@ counts are multiplied by the number of rows, which gives the same figures withou
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -30,6 +31,8 @@ NO_TEXT = "nan"
 # A term whose weights vary less than this is treated as constant.
 MIN_DEVIATION = 1e-12
 
+_INDEXED_COUNTS = "array<struct<feature_index: int, tf: bigint>>"
+
 
 def word_lists_in(tables: Tables) -> DataFrame:
     """The table ``word_lists``, or Spark's English stop words if the folder has none."""
@@ -166,13 +169,26 @@ class Vocabulary:
 
     def _with_entries(self, companies: DataFrame, counts: DataFrame) -> DataFrame:
         """Add ``entries``, at most one per vocabulary term however long the document, and their ``length``."""
-        raw, is_known = F.col("tf") * F.col("idf"), F.col("idf").isNotNull()
-        entry = F.when(is_known, F.struct("feature_index", "tf", raw.alias("raw")))
+        idfs = F.from_json(F.lit(json.dumps([known.idf for known in self.terms])), "array<double>")
+        needed = counts.join(self._known_terms(counts.sparkSession), "term", "left").where(
+            F.isnotnull("feature_index") | F.isnull("term")
+        )
+        pairs = F.flatten(
+            F.transform("parts", lambda part: F.arrays_zip(part["feature_index"], part["tf"]).cast(_INDEXED_COUNTS))
+        )
+        known_pairs = F.sort_array(F.filter(pairs, lambda pair: pair["feature_index"].isNotNull()))
+
+        def entry(pair: Column) -> Column:
+            index, tf = pair["feature_index"], pair["tf"]
+            return F.struct(index.alias("feature_index"), tf.alias("tf"), (tf * idfs[index]).alias("raw"))
+
         documents = (
-            counts.join(self._known_terms(counts.sparkSession), "term", "left")
-            .where(is_known | F.col("term").isNull())
+            gathered(needed.select("company_id", "feature_index", "tf"))
+            # Most companies are one row by now, so grouping before the shuffle would sort them for nothing.
+            .repartition("company_id")
             .groupBy("company_id")
-            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+            .agg(F.collect_list(F.struct("feature_index", "tf")).alias("parts"))
+            .select("company_id", F.transform(known_pairs, entry).alias("entries"))
             # Added up in the order of the terms, so that the last digit does not depend on how the counts are stored.
             .withColumn("length", F.sqrt(F.aggregate("entries.raw", F.lit(0.0), lambda total, x: total + x * x)))
         )

@@ -1,6 +1,7 @@
 """Term counts that travel as lists per company, against plain counting of made-up news."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -36,3 +37,14 @@ def test_stored_counts_are_merged_in_bounded_chunks(counts):
     assert "HashAggregate" not in plan_of(merged)
     assert Counter(map(tuple, merged.collect())) == Counter((*pair, 2 * tf) for pair, tf in EXPECTED.items())
     assert tfidf.add_term_counts(stored.limit(0)).collect() == []
+
+
+def test_vectors_are_made_from_one_shuffled_row_per_company_and_from_counts_in_any_order(counts):
+    stored = materialize(counts)
+    companies = materialize(stored.selectExpr("company_id", "2 AS n_rows").distinct())
+    assert term_lists.gathered(stored).count() == companies.count()
+    vocabulary, jumbled = tfidf.Vocabulary.fit(companies, stored, max_terms=9), stored.repartition(3, "term")
+    assert tfidf.Vocabulary.fit(companies, jumbled, max_terms=9) == vocabulary
+    vectors = vocabulary.with_vectors(companies, stored)
+    assert not any("buf#" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan_of(vectors)))
+    assert sorted(vocabulary.with_vectors(companies, jumbled).collect()) == sorted(vectors.collect())
