@@ -88,3 +88,27 @@ def test_many_rows_are_not_given_to_mllib_and_copies_of_few_rows_are_learned(spa
     assert list(model.rules.tree_sizes) == list(range(40))
     predicted = model.predict(rows).select("x", "predicted_rating").distinct()
     assert dict(predicted.collect()) == {0: RATING_SCALE[0], 1: RATING_SCALE[-1]}
+
+
+@pytest.mark.parametrize("band_rows", [N_ROWS, 400])
+def test_forests_of_several_leaf_sizes_grown_together_equal_those_grown_alone(examples, monkeypatch, band_rows):
+    with banded_growth.in_bands(examples, LAYOUT, N_ROWS) as bands:
+        alone = {size: sorted(bands.grow(3, 30, size, seed=5).nodes.collect()) for size in (1, 4, 9, 200)}
+    monkeypatch.setattr(banded_growth, "BAND_ROWS", band_rows)
+    with banded_growth.in_bands(examples, LAYOUT, N_ROWS) as bands:
+        together = bands.grow_versions(3, 30, [9, 1, 200, 4, 1], seed=5)
+    assert {size: sorted(rules.nodes.collect()) for size, rules in together.items()} == alone
+
+
+def test_a_search_on_many_rows_grows_its_trees_once(examples, monkeypatch):
+    families, growths = [[ForestParams(2, 3)], [ForestParams(4, 12, 2, 6), ForestParams(3, 5, 20, 6, 12)]], []
+    grow = banded_growth.Bands._grow_in_tasks
+    monkeypatch.setattr(forest, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(banded_growth.Bands, "_grow_in_tasks", lambda *given: growths.append(1) or grow(*given))
+    found = forest.Forest.search(examples, examples, LAYOUT, families, seed=5)
+    assert len(growths) == 1
+    for trial, score in (pair for forests, scores in found for pair in zip(forests, scores, strict=True)):
+        alone = forest.Forest.fit(examples, LAYOUT, trial.params, seed=5)
+        assert sorted(trial.rules.nodes.collect()) == sorted(alone.rules.nodes.collect())
+        predicted = records(alone.with_probabilities(examples))
+        assert score == np.mean([np.argmax(row["probabilities"]) == row["notch"] for row in predicted])
