@@ -28,6 +28,9 @@ _N_CLASSES = len(RATING_SCALE)
 _BITS, _LOW = 5, N_BINS - 1
 _COUNT_BITS = 28
 _CELLS_AT_ONCE = 2**16
+_CELLS_PER_FEATURE = 1 << 2 * _BITS
+# Up to this many cells for each entry, counting into all cells is cheaper than sorting the entries.
+_CELLS_PER_ENTRY = 16
 _POISSON = np.cumsum([1 / math.e / math.factorial(n) for n in range(12)])
 
 
@@ -36,6 +39,7 @@ class Band(NamedTuple):
 
     A company's rows have one text vector, so neighbouring rows with equal text bins share a row of ``texts``, which
     ``text_of`` names. Both matrices begin with a column of zeros, which stands for the features of the other.
+    ``has_bins`` tells which columns of ``figures`` have anything but zeros.
     """
 
     places: np.ndarray
@@ -43,6 +47,7 @@ class Band(NamedTuple):
     figures: np.ndarray
     text_of: np.ndarray
     texts: np.ndarray
+    has_bins: np.ndarray
 
     def packed(self, rows: np.ndarray | slice = slice(None)) -> bytes:
         used, text_of = np.unique(self.text_of[rows], return_inverse=True)
@@ -56,7 +61,8 @@ class Band(NamedTuple):
         texts, starts = np.empty((sum(heights), widths[0]), np.uint8), np.cumsum(heights) - heights
         for start, height, own in zip(starts, heights, packed, strict=True):
             texts[start : start + height] = _unpacked(own)
-        return cls(*map(np.concatenate, others), np.concatenate(list(map(np.add, text_of, starts))), texts)
+        places, notches, figures, text_of = map(np.concatenate, [*others, list(map(np.add, text_of, starts))])
+        return cls(places, notches, figures, text_of, texts, figures.any(axis=0))
 
 
 class Drawn(NamedTuple):
@@ -101,6 +107,18 @@ class Counts(NamedTuple):
     cells: np.ndarray
     n_rows: np.ndarray
 
+    @classmethod
+    def tallied(cls, cells: np.ndarray, n_rows: np.ndarray, n_cells: int) -> Counts:
+        """From entries in any order, any number of them for each of ``n_cells`` cells."""
+        if n_cells <= _CELLS_PER_ENTRY * len(cells):
+            sums = np.bincount(cells, n_rows)
+            filled = np.flatnonzero(sums > 0)
+            return cls(filled, _at(sums, filled).astype(np.int64))
+        entries = cells << _COUNT_BITS | n_rows
+        entries.sort()
+        firsts = _firsts(cells := entries >> _COUNT_BITS)
+        return cls(_at(cells, firsts), _sums(entries & (2**_COUNT_BITS - 1), firsts))
+
     @classmethod
     def merged(cls, parts: Iterable[Counts]) -> Counts:
         cells, n_rows = map(np.concatenate, zip(*parts, strict=True))
@@ -199,7 +217,7 @@ class Grower:
         numeric, texts, flags = np.hsplit(bins, [len(self.layout.numeric), self.layout.size])
         is_new, zeros = np.append(True, (texts[1:] != texts[:-1]).any(axis=1)), np.zeros((len(bins), 1), np.uint8)
         figures, texts = np.hstack([zeros, numeric, flags]), np.hstack([zeros[is_new], texts[is_new]])
-        return Band(places, notches, figures, np.cumsum(is_new) - 1, texts)
+        return Band(places, notches, figures, np.cumsum(is_new) - 1, texts, figures.any(axis=0))
 
     def draw(self, tree: int, places: np.ndarray) -> Drawn:
         tickets = _mixed(places.view(np.uint64) + self._key(tree, 0)) >> 48
@@ -226,7 +244,8 @@ class Grower:
         kinds = at << _BITS | band.notches.take(rows)
         sizes = np.bincount(kinds, times).astype(np.int64)
         entries = [self._lowest_cells(np.flatnonzero(sizes), sizes[sizes > 0])]
-        entries += self._entries(band.figures, figure, rows, kinds, times)
+        for cells, n_rows in self._figure_entries(band.figures, figure * band.has_bins[figure], rows, kinds, times):
+            entries.append(cells << _COUNT_BITS | n_rows)
         if term.any():
             # Rows of one text, node and class are counted together.
             alike = np.sort((band.text_of.take(rows) << 32 | kinds) << 4 | times)
@@ -342,6 +361,26 @@ class Grower:
         """For pairs of node and class, the cell of the first feature's lowest bin, followed by the bits of a count."""
         return (((kinds & ~_LOW) * self.n_tried | kinds & _LOW) << _BITS | _LOW) << _COUNT_BITS | times
 
+    def _figure_entries(
+        self, figures: np.ndarray, columns: np.ndarray, rows: np.ndarray, kinds: np.ndarray, times: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cells and counts of the bins above the lowest, for the first of each node's ``columns``, the second, etc."""
+        nodes, n_used = np.arange(len(columns)), np.count_nonzero(columns, axis=1)
+        starts, at, lowest = rows * figures.shape[1], kinds >> _BITS, kinds << _BITS | _LOW
+        for nth, slots in enumerate(np.argsort(columns == 0, axis=1, kind="stable").T[: n_used.max()]):
+            # A node without a further column reads zeros, until there are enough such nodes to be worth dropping.
+            if (goes_on := n_used[nodes] > nth).mean() < 0.7:
+                kept = np.flatnonzero(_at(goes_on, at))
+                nodes, at = nodes[goes_on], _at(np.cumsum(goes_on) - 1, _at(at, kept))
+                starts, times = _at(starts, kept), _at(times, kept)
+                lowest = at << 2 * _BITS | _at(lowest, kept) & _CELLS_PER_FEATURE - 1
+            cells, n_rows = lowest - _at(figures, starts + _at(columns[nodes, slots[nodes]], at)), times
+            if (n_cells := len(nodes) * _CELLS_PER_FEATURE) <= _CELLS_PER_ENTRY * len(cells):
+                cells, n_rows = Counts.tallied(cells, n_rows, n_cells)
+            above = np.flatnonzero(cells & _LOW != _LOW)
+            cells, moves = _at(cells, above), nodes * self.n_tried + slots[nodes] - np.arange(len(nodes))
+            yield cells + _at(moves * _CELLS_PER_FEATURE, cells >> 2 * _BITS), _at(n_rows, above)
+
     def _entries(
         self, matrix: np.ndarray, columns: np.ndarray, rows: np.ndarray, kinds: np.ndarray, times: np.ndarray
     ) -> Iterator[np.ndarray]:
@@ -396,6 +435,11 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
     return numbers ^ numbers >> 31
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For places known to be in range, which spares the check."""
+    return values.take(places, mode="clip")
+
+
 def _firsts(keys: np.ndarray) -> np.ndarray:
     differs = np.ones(len(keys), bool)
     np.not_equal(keys[1:], keys[:-1], out=differs[1:])
