@@ -38,3 +38,13 @@ def test_entries_add_up_alike_in_few_cells_and_in_many(n_cells):
 @pytest.mark.parametrize("n_nodes", [1, 12, 300])
 def test_figures_and_their_flags_are_counted(n_nodes):
     check_counts(0, n_nodes)
+
+
+@pytest.mark.parametrize("n_nodes", [1, 12, 300])
+def test_shared_texts_are_counted_for_each_of_their_rows(n_nodes):
+    check_counts(40, n_nodes)
+
+
+def test_the_rows_of_a_text_are_brought_together_without_sorting_all_rows(monkeypatch):
+    monkeypatch.setattr(np, "sort", None)
+    check_counts(40, 2)
