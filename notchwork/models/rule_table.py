@@ -210,7 +210,7 @@ def zeros(length: int) -> Column:
 
 
 def _add_leaf_shares(trees: Nodes, matrix: np.ndarray, totals: np.ndarray) -> None:
-    trees.add_shares(trees.paths(matrix)[-1], totals)
+    trees.add_shares(trees.leaves(matrix), totals)
 
 
 def _add_leaf_shares_and_votes(trees: Nodes, matrix: np.ndarray, totals: np.ndarray) -> None:

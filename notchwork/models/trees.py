@@ -7,6 +7,8 @@ feature is at most the node's ``threshold``, or if it is missing and the node sa
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,20 +75,32 @@ class Nodes(ABC):
     def paths(self, matrix: np.ndarray) -> np.ndarray:
         """The node at each depth, for each row of features and each tree. A row that has reached a leaf stays."""
 
+    def leaves(self, matrix: np.ndarray) -> np.ndarray:
+        """The end of each of the ``paths``."""
+        return self.paths(matrix)[-1]
+
     def add_shares(self, ends: np.ndarray, totals: np.ndarray) -> None:
         """Add the class shares of each row's nodes. Going tree by tree, sums do not depend on how trees are batched."""
         for nodes in ends.T:
-            totals += self.class_counts[nodes] / self.n_rows[nodes, None]
+            shares = self.class_counts.take(nodes, axis=0).astype(float)
+            shares /= self.n_rows.take(nodes).astype(float)[:, None]
+            totals += shares
 
 
 @dataclass(frozen=True)
 class Trees(Nodes):
-    """Whole trees, through which any rows can be led."""
+    """Whole trees, through which any rows can be led with one comparison for each step.
+
+    A row goes to the node before ``right`` if its value in ``column`` is at most the ``threshold``, and else to
+    ``right``. Nothing is at most NaN, and NaN is at most nothing. So a leaf has that threshold and is its own
+    ``right``, and a node that sends missing values right reads one of the ``copied`` features, in which they are NaN.
+    """
 
     roots: np.ndarray
+    copied: np.ndarray
+    column: np.ndarray
     threshold: np.ndarray
-    null_left: np.ndarray
-    left: np.ndarray
+    right: np.ndarray
 
     @classmethod
     def of(cls, rules: pa.Table, layout: FeatureLayout) -> Trees:
@@ -97,25 +111,43 @@ class Trees(Nodes):
         if not np.array_equal(node[~is_root], (2 * node[is_inner, None] + [0, 1]).ravel()):
             raise ValueError("The rules lack nodes, repeat some, or name features that the model does not have")
         counts = pc.list_flatten(rules["class_counts"]).to_numpy().reshape(len(rules), -1)
+        null_right = is_inner & ~rules["null_left"].fill_null(False).to_numpy()
+        copied, threshold = np.unique(feature[null_right]), rules["threshold"].fill_null(0).to_numpy()
         return cls(
             numbers=rules["tree"].to_numpy()[is_root],
             roots=np.flatnonzero(is_root),
             feature=feature,
-            threshold=rules["threshold"].fill_null(0).to_numpy(),
-            null_left=rules["null_left"].fill_null(False).to_numpy(),
+            copied=copied,
+            column=np.where(null_right, layout.size + np.searchsorted(copied, feature), feature * is_inner),
+            threshold=np.where(is_inner, np.maximum(threshold, MISSING), np.nan),
             # In this order a node's children follow all roots so far and the children of all earlier nodes.
-            left=np.cumsum(is_root) + 2 * (np.cumsum(is_inner) - 1),
+            right=np.where(is_inner, np.cumsum(is_root) + 2 * np.cumsum(is_inner) - 1, np.arange(len(node))),
             n_rows=rules["n_rows"].to_numpy(),
             class_counts=counts.astype(np.min_scalar_type(counts.max())),
         )
 
     def paths(self, matrix: np.ndarray) -> np.ndarray:
-        rows, levels = np.arange(len(matrix))[:, None], [np.tile(self.roots, (len(matrix), 1))]
-        while ((feature := self.feature[at := levels[-1]]) >= 0).any():
-            values = matrix[rows, feature]
-            goes_left = np.where(values == MISSING, self.null_left[at], values <= self.threshold[at])
-            levels.append(np.where(feature >= 0, self.left[at] + ~goes_left, at))
-        return np.stack(levels)
+        return np.stack(list(self._levels(matrix))).transpose(0, 2, 1).copy()
+
+    def leaves(self, matrix: np.ndarray) -> np.ndarray:
+        return deque(self._levels(matrix), maxlen=1)[0].T
+
+    def _levels(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For each depth the nodes by tree and row. In that order, one tree's nodes are read while they are cached."""
+        yield (at := self.roots.repeat(len(matrix)).reshape(len(self.roots), len(matrix)))
+        if not matrix.size:
+            return
+        gaps = matrix[:, self.copied]
+        values = np.hstack([matrix, np.where(gaps == MISSING, np.nan, gaps)]) if gaps.size else matrix
+        starts = np.arange(len(values)) * values.shape[1]
+        while True:
+            places = self.column.take(at, mode="clip")
+            places += starts
+            below = self.right.take(at, mode="clip")
+            below -= values.take(places, mode="clip") <= self.threshold.take(at, mode="clip")
+            if np.array_equal(below, at):
+                return
+            yield (at := below)
 
 
 @dataclass(frozen=True)

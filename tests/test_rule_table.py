@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from notchwork.features.tfidf import text_feature_name
 from notchwork.functions.scale import RATING_SCALE
 from notchwork.models import forest, rule_table, staged_growth, training, tree_walk
+from notchwork.models.arrays import dense_matrices
 from notchwork.models.explanations import explain
 from notchwork.models.forest import Forest, ForestParams
 from notchwork.models.layout import HUGE, MISSING, FeatureLayout
 from notchwork.models.rule_table import RuleTable
-from notchwork.models.trees import NODES, as_rules
+from notchwork.models.trees import NODES, Trees, as_rules
 from notchwork.plans import rules as jobs
 from notchwork.sources.folders import Versions, local_table, read_json
 from tests.support import by_key, records, stated_rows
@@ -287,3 +288,12 @@ def test_many_batches_reach_the_rows_without_broadcasts_and_change_nothing(model
     assert by_key(model.vote(rows).select(*columns), "id") == at_once
     for row in records(explain(model, rows, n_reasons=2)):
         by_hand.check_reasons(row, row, 2)
+
+
+def test_leaves_are_found_without_keeping_the_paths_to_them(model, rows, by_hand, monkeypatch):
+    trees, in_order = Trees.of(model.rules.nodes.toArrow(), LAYOUT), sorted(by_hand.nodes)
+    given = rows.withColumn("features", LAYOUT.features()).toArrow()
+    (matrix,) = dense_matrices(given["features"].combine_chunks(), LAYOUT.size)
+    monkeypatch.setattr(Trees, "paths", None)
+    for row, leaves in zip(given.to_pylist(), trees.leaves(matrix), strict=True):
+        assert [by_hand.nodes[in_order[leaf]] for leaf in leaves] == [path[-1] for path in by_hand.paths(row)]
