@@ -297,3 +297,15 @@ def test_leaves_are_found_without_keeping_the_paths_to_them(model, rows, by_hand
     monkeypatch.setattr(Trees, "paths", None)
     for row, leaves in zip(given.to_pylist(), trees.leaves(matrix), strict=True):
         assert [by_hand.nodes[in_order[leaf]] for leaf in leaves] == [path[-1] for path in by_hand.paths(row)]
+
+
+def test_paths_end_where_each_trials_limits_stop_them(model, rows):
+    trees = Trees.of(model.rules.nodes.where("tree >= 5").toArrow(), LAYOUT)
+    limits = [(3, 4, 2), (9, 3, 2), (30, 30, 300)]
+    given = rows.select(LAYOUT.features().alias("features")).limit(40).toArrow()
+    paths = trees.paths(*dense_matrices(given["features"].combine_chunks(), LAYOUT.size))
+    for (n_trees, max_depth, min_split), ends in zip(limits, trees.ends_within(paths, limits), strict=True):
+        assert ends.shape == (40, max(n_trees - 5, 0))
+        for (row, tree), end in np.ndenumerate(ends):
+            path = paths[: max_depth + 1, row, tree]
+            assert end == next((node for node in path if trees.n_rows[node] < min_split), path[-1])
