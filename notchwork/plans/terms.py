@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from notchwork.features import tfidf
 from notchwork.features.base import rows_per_company
+from notchwork.features.term_lists import row_per_pair, sum_counts
 from notchwork.features.tfidf import TextScaler, Vocabulary
 from notchwork.news.frequent_terms import frequent_terms
 from notchwork.plans.periods import DEFAULT_CUTOFF, before, since
@@ -19,7 +20,7 @@ from notchwork.sources.tables import Tables, spread
 
 def _term_counts(tables: Tables, news: DataFrame | None = None) -> DataFrame:
     news = tables.news_articles if news is None else news
-    return tfidf.count_terms(spread(news.select("company_id", "text")), tfidf.word_lists_in(tables))
+    return tfidf.list_terms(spread(news.select("company_id", "text")), tfidf.word_lists_in(tables))
 
 
 def _vocabulary(tables: Tables, counts: DataFrame) -> Vocabulary:
@@ -85,8 +86,8 @@ def _counted_deliveries(tables: Tables, stored: Versions, cutoff: str) -> list[s
     if uncounted:
         news, is_old = tables.read_files("news_articles", sorted(uncounted)), F.coalesce(before(cutoff), F.lit(False))
         with stored.publish(label) as folder:
-            _term_counts(tables, news.where(is_old)).write.parquet(f"{folder}/old")
-            _term_counts(tables, news.where(~is_old)).write.parquet(f"{folder}/new")
+            row_per_pair(_term_counts(tables, news.where(is_old))).write.parquet(f"{folder}/old")
+            row_per_pair(_term_counts(tables, news.where(~is_old))).write.parquet(f"{folder}/new")
             note_sources(tables.spark, folder, uncounted)
         folders.append(folder)
     return folders
@@ -106,7 +107,7 @@ def refresh_vocabulary(
 
     def vocabulary_of(*periods: str) -> Vocabulary:
         counts = spark.read.parquet(*(f"{delivery}/{period}" for delivery in deliveries for period in periods))
-        return _vocabulary(tables, tfidf.add_term_counts(counts))
+        return _vocabulary(tables, sum_counts(counts))
 
     old, new = concurrently(spark, lambda: vocabulary_of("old"), lambda: vocabulary_of("old", "new"))
     return tfidf.vocabulary_changes(old.table(spark), new.table(spark))

@@ -255,7 +255,7 @@ def _rate(views: Snapshot, affected: DataFrame, rater: Rater) -> DataFrame:
     def predictions() -> DataFrame:
         filings, term_counts = materialize(own("filings")), add_term_counts(own("terms"))
         inputs = newest_rows(FeatureInputs.of(own("profiles"), filings, own("reviews"), term_counts))
-        return rater.rate(FeatureInputs(inputs.rows.withColumn("industry_name", F.col("industry")), inputs.term_counts))
+        return rater.rate(FeatureInputs(inputs.rows.withColumn("industry_name", F.col("industry")), inputs.terms))
 
     scored, predicted = concurrently(views.spark, tones, predictions)
     rated = predicted.withColumnRenamed("predicted_rating", "original_rating")

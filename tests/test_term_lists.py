@@ -1,5 +1,6 @@
 """Term counts that travel as lists per company, against plain counting of made-up news."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -48,3 +49,19 @@ def test_vectors_are_made_from_one_shuffled_row_per_company_and_from_counts_in_a
     vectors = vocabulary.with_vectors(companies, stored)
     assert not any("buf#" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan_of(vectors)))
     assert sorted(vocabulary.with_vectors(companies, jumbled).collect()) == sorted(vectors.collect())
+
+
+def test_lists_are_bounded_and_give_the_counts_vocabulary_and_vectors_of_rows(counts, monkeypatch):
+    monkeypatch.setattr(term_lists, "PAIRS_PER_LIST", 4)
+    stored = materialize(counts)
+    lists, companies = materialize(term_lists.sum_counts(stored)), stored.selectExpr("company_id", "2 AS n_rows")
+    assert 4 <= lists.selectExpr("max(length(tfs)) / 8").first()[0] <= 8
+    assert Counter(term_lists.row_per_pair(lists).collect()) == Counter(stored.collect())
+    vocabulary = tfidf.Vocabulary.fit(companies.distinct(), lists, max_terms=9)
+    for known in vocabulary.terms:
+        own = [tf for (_, term), tf in EXPECTED.items() if term == known.term]
+        assert (known.term_count, known.doc_count) == (2 * sum(own), 2 * len(own))
+    for company, _, indexes, weights in vocabulary.with_vectors(companies.distinct(), lists).collect():
+        raw = [EXPECTED[company, known.term] * known.idf for known in vocabulary.terms]
+        assert indexes == [index for index, weight in enumerate(raw) if weight]
+        assert weights == pytest.approx([raw[index] / math.hypot(*raw) for index in indexes], abs=1e-14)
