@@ -148,9 +148,14 @@ def from_companies(counts: DataFrame, finish: Finish, columns: str) -> DataFrame
     return in_order.mapInArrow(of_companies, _per_company(counts, columns))
 
 
-def count_in_chunks(news: DataFrame) -> DataFrame:
+def count_in_chunks(news: DataFrame, left_out: list[str]) -> DataFrame:
     """Gathered counts that are yet to be summed. Of a company with many texts, each chunk has each term once."""
-    return from_texts(news, "company_id", lambda pairs: pairs.summed().as_lists(), _per_company(news, _LISTS))
+    words = pa.array(left_out, pa.string())
+
+    def counted(pairs: Pairs) -> pa.RecordBatch:
+        return pairs.where(~pairs.is_among(words)).summed().as_lists()
+
+    return from_texts(news, "company_id", counted, _per_company(news, _LISTS))
 
 
 def sum_counts(counts: DataFrame) -> DataFrame:

@@ -33,6 +33,8 @@ MAX_TERMS = 1000
 NO_TEXT = "nan"
 # A term whose weights vary less than this is treated as constant.
 MIN_DEVIATION = 1e-12
+# Up to this many stop words are dropped where the texts lie; a longer list is joined as well.
+MAX_COLLECTED_STOP_WORDS = 10_000
 
 
 def word_lists_in(tables: Tables) -> DataFrame:
@@ -66,7 +68,11 @@ def count_terms(news: DataFrame, word_lists: DataFrame) -> DataFrame:
 
 def list_terms(news: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The counts of ``count_terms``, gathered into lists per company. A vocabulary takes either, and these faster."""
-    counts = sum_counts(term_lists.count_in_chunks(news.dropna(subset=["company_id", "text"])))
+    listed = word_lists.where(F.col("list_name") == "stop").select("word").dropna()
+    stop_words = [word for (word,) in listed.limit(MAX_COLLECTED_STOP_WORDS).collect()]
+    counts = sum_counts(term_lists.count_in_chunks(news.dropna(subset=["company_id", "text"]), stop_words))
+    if len(stop_words) < MAX_COLLECTED_STOP_WORDS:
+        return counts
     return gathered(without_stop_words(row_per_pair(counts), word_lists))
 
 

@@ -65,3 +65,14 @@ def test_lists_are_bounded_and_give_the_counts_vocabulary_and_vectors_of_rows(co
         raw = [EXPECTED[company, known.term] * known.idf for known in vocabulary.terms]
         assert indexes == [index for index, weight in enumerate(raw) if weight]
         assert weights == pytest.approx([raw[index] / math.hypot(*raw) for index in indexes], abs=1e-14)
+
+
+@pytest.mark.parametrize("most_collected", [2, 10])
+def test_stop_words_need_a_join_only_if_there_are_many(spark, monkeypatch, most_collected):
+    monkeypatch.setattr(tfidf, "MAX_COLLECTED_STOP_WORDS", most_collected)
+    listed = [(None, "stop"), ("word1", "stop"), ("word2", "stop"), ("the", "stop"), ("word3", "positive")]
+    news = local_table(spark, NEWS, "company_id string, text string")
+    counts = tfidf.count_terms(news, local_table(spark, listed, "word string, list_name string"))
+    assert ("Join" in plan_of(counts)) == (most_collected == 2)
+    kept = Counter((*pair, tf) for pair, tf in EXPECTED.items() if pair[1] not in ("word1", "word2"))
+    assert Counter(map(tuple, counts.collect())) == kept
