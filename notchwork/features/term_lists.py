@@ -9,6 +9,7 @@ Counts have either a row per pair, with ``term`` and ``tf``, or are *gathered*:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -29,6 +30,8 @@ _LISTS = "terms binary, tfs binary"
 _BETWEEN_TERMS, _NULL_TERM = b"\xff", b"\xfe"
 # The size of a count, and about that of a word in a text.
 _PAIR_BYTES = 8
+# Lowers ASCII letters, and turns the ASCII characters that no term has into spaces.
+_SPACED = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)).lower())
 
 
 class Pairs(NamedTuple):
@@ -58,8 +61,11 @@ class Pairs(NamedTuple):
 
     @classmethod
     def of_texts(cls, owners: pa.Array, texts: pa.Array) -> Pairs:
-        """The terms of texts that have spaces between them, and a null term for each text."""
-        lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        """The terms of texts that are ASCII or already terms between spaces, and a null term for each text."""
+        texts = texts.cast(pa.string())
+        *layout, letters = texts.buffers()
+        spaced = [*layout, pa.py_buffer(letters.to_pybytes().translate(_SPACED))]
+        lists = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), spaced, offset=texts.offset))
         distinct, term = _encoded(lists.flatten())
         found = np.flatnonzero((pc.binary_length(distinct).to_numpy() > 1).take(term))
         owner = np.append(_owner_of(lists).take(found), np.arange(len(texts)))
@@ -126,7 +132,9 @@ def from_lists(lists: DataFrame, finish: Finish, schema: str) -> DataFrame:
 
 def from_texts(rows: DataFrame, owner: str, finish: Finish, schema: str) -> DataFrame:
     """What ``finish`` makes of the terms in each chunk of whole ``text`` values, none of which is null."""
-    texts = rows.select(owner, F.array_join(terms(F.col("text")), " ").alias("text"))
+    text = F.col("text")
+    is_ascii = (F.octet_length(text) == F.length(text)) & F.is_valid_utf8(text)
+    texts = rows.select(owner, F.when(is_ascii, text).otherwise(F.array_join(terms(text), " ")).alias("text"))
     return texts.mapInArrow(lambda rows: (finish(Pairs.of_texts(*_columns(own))) for own in _chunks(rows)), schema)
 
 

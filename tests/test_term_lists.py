@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from notchwork.features import term_lists, tfidf
+from notchwork.functions.text import terms
 from notchwork.sources.folders import local_table, materialize
 from tests.support import plan_of
 
@@ -76,3 +78,17 @@ def test_stop_words_need_a_join_only_if_there_are_many(spark, monkeypatch, most_
     assert ("Join" in plan_of(counts)) == (most_collected == 2)
     kept = Counter((*pair, tf) for pair, tf in EXPECTED.items() if pair[1] not in ("word1", "word2"))
     assert Counter(map(tuple, counts.collect())) == kept
+
+
+def test_ascii_texts_are_split_in_tasks_into_the_terms_of_the_general_rule(spark):
+    pairs = term_lists.Pairs.of_texts(pa.array(["A"]), pa.array(["Bond, a BOND_2!"]))
+    assert pairs.as_rows()["term"].to_pylist() == ["bond", "bond_2", None]
+
+    texts = [f"{chr(code)}Ab{chr(code)}C {chr(code)}" for code in range(256)] + ["", "é ÉTÉ’s İx 債券 債 ½½", "ΟΔΟΣ"]
+    # The last text is deliberately not valid UTF-8.
+    made = list(enumerate([*map(str.encode, texts), b"ab\x80cd"]))
+    news = local_table(spark, made, "id int, raw binary").selectExpr("string(id) AS company_id", "string(raw) AS text")
+    found = news.select("company_id", terms(news["text"])).collect()
+    expected = Counter((company, term) for company, own in found for term in [*own, None])
+    counts = tfidf.count_terms(news, local_table(spark, [], "word string, list_name string"))
+    assert {(company, term): tf for company, term, tf in counts.collect()} == expected
