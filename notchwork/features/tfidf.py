@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from notchwork.features import term_lists
 from notchwork.features.term_lists import Pairs, gathered, row_per_pair, sum_counts
 from notchwork.functions.numbers import dense_array
-from notchwork.functions.text import terms
 from notchwork.news.articles import distinct_articles, with_text
 from notchwork.operators.groups import top_rows
 from notchwork.operators.joins import lookup
@@ -115,6 +114,12 @@ class _Weigher(NamedTuple):
         lists = [pa.ListArray.from_arrays(borders, values) for values in (known.term, known.tf, weights)]
         return pa.record_batch([pairs.owners.take(owners), *lists], ["company_id", "feature_index", "tf", "weight"])
 
+    def as_article_rows(self, pairs: Pairs) -> pa.RecordBatch:
+        known, weights = self.weighed(pairs.where(pairs.is_among(self.terms)).summed())
+        ids, term, tf = known.as_rows().columns
+        names = ["article_id", "term", "feature_index", "tf", "weight"]
+        return pa.record_batch([ids, term, known.term, tf, weights], names)
+
 
 def _totals_per_term(pairs: Pairs) -> pa.RecordBatch:
     """For pairs whose owners are the numbers of times that their documents count."""
@@ -199,17 +204,11 @@ class Vocabulary:
         )
 
     def weigh_articles(self, news: DataFrame) -> DataFrame:
-        """The weights with each distinct article as a document. One shuffle, by article, serves all steps."""
-        raw = F.col("tf") * F.col("idf")
-        length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("article_id")))
-        return (
-            distinct_articles(with_text(news), "text")
-            .select("article_id", F.explode(terms(F.col("text"))).alias("term"))
-            .join(self._known_terms(news.sparkSession), "term")
-            .groupBy("article_id", "term", "feature_index", "idf")
-            .agg(F.count("*").alias("tf"))
-            .select("article_id", "term", "feature_index", "tf", (raw / length).alias("weight"))
-        )
+        """The weights with each distinct article as a document. A task holds the terms of one chunk of articles."""
+        articles = distinct_articles(with_text(news), "text")
+        key = articles.select("article_id").schema.toNullable().toDDL()
+        schema = f"{key}, term string, feature_index int, tf bigint, weight double"
+        return term_lists.from_texts(articles, "article_id", self._weigher().as_article_rows, schema)
 
     def _with_entries(self, companies: DataFrame, counts: DataFrame) -> DataFrame:
         """Add lists of ``entries``, at most one per vocabulary term however long the document."""

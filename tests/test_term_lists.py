@@ -92,3 +92,18 @@ def test_ascii_texts_are_split_in_tasks_into_the_terms_of_the_general_rule(spark
     expected = Counter((company, term) for company, own in found for term in [*own, None])
     counts = tfidf.count_terms(news, local_table(spark, [], "word string, list_name string"))
     assert {(company, term): tf for company, term, tf in counts.collect()} == expected
+
+
+def test_articles_are_weighed_without_a_table_or_a_sort_of_their_terms(spark, monkeypatch):
+    monkeypatch.setattr(term_lists, "PAIRS_AT_ONCE", 25)
+    vocabulary = tfidf.Vocabulary([tfidf.Term(f"word{nth}", nth, 1, 1, 1 + nth / 4) for nth in range(9)])
+    articles, expected = [(f"A{nth}", text) for nth, (_, text) in enumerate(NEWS)], {}
+    news = local_table(spark, [*articles, *articles[:50], ("empty", None)], "article_id string, text string")
+    weighed = vocabulary.weigh_articles(news)
+    assert not re.search("HashAggregate|Window|Generate", plan_of(weighed))
+    for article, text in articles:
+        found = [(known, tf) for known in vocabulary.terms if (tf := text.split().count(known.term))]
+        length = math.hypot(*(tf * known.idf for known, tf in found))
+        expected |= {(article, known.term, known.feature_index, tf): tf * known.idf / length for known, tf in found}
+    rows = weighed.collect()
+    assert len(rows) == len(expected) and {row[:4]: row.weight for row in rows} == pytest.approx(expected, abs=1e-14)
