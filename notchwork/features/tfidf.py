@@ -15,12 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from notchwork.features import term_lists
 from notchwork.features.term_lists import Pairs, gathered, row_per_pair, sum_counts
-from notchwork.functions.numbers import dense_array
 from notchwork.news.articles import distinct_articles, with_text
 from notchwork.operators.groups import top_rows
 from notchwork.operators.joins import lookup
@@ -281,22 +280,21 @@ class TextScaler:
 
     def standardize(self, vectors: DataFrame) -> DataFrame:
         """Replace the sparse text vector by ``features``: dense, centred and of unit deviation."""
-        moments = local_table(
-            vectors.sparkSession,
-            [[list(self.by_feature_name().values())]],
-            "moments array<struct<mean: double, deviation: double>>",
-        )
-        weights = dense_array(F.col("text_indexes"), F.col("text_weights"), len(self.means))
+        means, deviations = np.array(self.means), np.array(self.deviations)
 
-        def scaled(weight: Column, term: Column) -> Column:
-            centred = weight - term["mean"]
-            return F.when(term["deviation"] < MIN_DEVIATION, 0.0).otherwise(centred / term["deviation"])
+        def scaled(weights: np.ndarray, index: np.ndarray | slice) -> np.ndarray:
+            varies = ~(deviations[index] < MIN_DEVIATION)
+            return np.divide(weights - means[index], deviations[index], out=np.zeros(len(weights)), where=varies)
 
-        return (
-            vectors.withColumn("_moments", moments.scalar())
-            .withColumn("features", F.zip_with(weights, "_moments", scaled))
-            .drop("_moments", "text_indexes", "text_weights")
-        )
+        def dense(indexes: pa.Array, weights: pa.Array) -> pa.Array:
+            index, borders = indexes.flatten().to_numpy(), np.arange(len(indexes) + 1) * len(means)
+            values = np.tile(scaled(np.zeros(len(means)), slice(None)), len(indexes))
+            places = borders[:-1].repeat(indexes.value_lengths().to_numpy()) + index
+            values[places] = scaled(weights.flatten().to_numpy(), index)
+            return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), values)
+
+        features = F.arrow_udf(dense, "array<double>")("text_indexes", "text_weights")
+        return vectors.withColumn("features", features).drop("text_indexes", "text_weights")
 
 
 def as_wide_columns(rows: DataFrame, n_terms: int) -> DataFrame:

@@ -107,3 +107,11 @@ def test_articles_are_weighed_without_a_table_or_a_sort_of_their_terms(spark, mo
         expected |= {(article, known.term, known.feature_index, tf): tf * known.idf / length for known, tf in found}
     rows = weighed.collect()
     assert len(rows) == len(expected) and {row[:4]: row.weight for row in rows} == pytest.approx(expected, abs=1e-14)
+
+
+def test_dense_vectors_are_scaled_a_batch_at_a_time(spark):
+    made = [(1, [0, 2], [0.75, 0.5]), (2, [], []), (3, [1], [1.0])]
+    vectors = materialize(local_table(spark, made, "id int, text_indexes array<int>, text_weights array<double>"))
+    scaled = tfidf.TextScaler([0.25, 0.5, 0.5], [0.5, 0.25, 1e-13]).standardize(vectors)
+    assert "lambdafunction" not in plan_of(scaled)
+    assert dict(scaled.collect()) == {1: [1.0, -2.0, 0.0], 2: [-0.5, -2.0, 0.0], 3: [-0.5, 2.0, 0.0]}
