@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.models.arrays import dense_matrices
+from notchwork.models.example_blocks import as_rows, in_blocks, sampled, unpacked
 from notchwork.models.gini import Band, Counts, Grower, Level, Splits, Step, thresholds_of
 from notchwork.models.layout import FeatureLayout
 from notchwork.models.rule_table import N_CLASSES, RuleTable
@@ -174,9 +175,8 @@ class Bands:
 @contextmanager
 def in_bands(examples: DataFrame, layout: FeatureLayout, n_rows: int) -> Iterator[Bands]:
     """The examples binned, for any number of forests. Where bands are fewer than cores, several tasks get each."""
-    spark = examples.sparkSession
-    is_sampled = F.pmod(F.xxhash64("place"), F.lit(n_rows)) < QUANTILE_ROWS
-    sample = examples.where(is_sampled).dropDuplicates(["place"]).select("features").toArrow()
+    spark, stored, examples = examples.sparkSession, in_blocks(examples), as_rows(examples)
+    sample = sampled(stored, QUANTILE_ROWS, n_rows).dropDuplicates(["place"]).select("features").toArrow()
     if len(sample) < min(n_rows, QUANTILE_ROWS) // 2:
         # Rows that share a place are sampled together, so among many copies a share of the places can be too few.
         sample = examples.dropDuplicates(["place"]).orderBy("place").limit(QUANTILE_ROWS).select("features").toArrow()
@@ -188,15 +188,16 @@ def in_bands(examples: DataFrame, layout: FeatureLayout, n_rows: int) -> Iterato
     n_shares = n_cores if n_bands == 1 else math.ceil(2 * n_cores / n_bands)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows)):
-            places, notches = rows["place"].to_numpy(), rows["notch"].to_numpy().astype(np.uint8)
-            block = grower.band(places, notches, grower.to_bins(rows["features"])).packed()
-            yield pa.record_batch({"block": [block]})
+        for batch in unpacked(batches):
+            for rows in (batch.slice(start, block_rows) for start in range(0, len(batch), block_rows)):
+                places, notches = rows["place"].to_numpy(), rows["notch"].to_numpy().astype(np.uint8)
+                block = grower.band(places, notches, grower.to_bins(rows["features"])).packed()
+                yield pa.record_batch({"block": [block]})
 
     with scratch_folder(spark) as folder:
         # Each task deals its blocks out in turn, beginning with a band of its own.
         turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
-        blocks = examples.mapInArrow(pack, "block binary").withColumn("band", F.pmod(turn, F.lit(n_bands)).cast("int"))
+        blocks = stored.mapInArrow(pack, "block binary").withColumn("band", F.pmod(turn, F.lit(n_bands)).cast("int"))
         copies = write_table(blocks, folder).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
         with cached(copies.repartitionById(n_bands * n_shares, F.col("band") * n_shares + F.col("share"))) as tiles:
             yield Bands(examples, tiles, n_bands, n_shares, band_rows, grower)

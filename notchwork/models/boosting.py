@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from notchwork.functions.scale import RATING_SCALE
 from notchwork.models.arrays import accuracies, dense_matrices, from_features
 from notchwork.models.binning import split_thresholds
+from notchwork.models.example_blocks import as_rows
 from notchwork.models.histograms import (
     Bins,
     Cuts,
@@ -251,7 +252,7 @@ def draws(
 def _fit_each(
     examples: DataFrame, layout: FeatureLayout, settings: list[BoostingParams], seed: int
 ) -> list[BoostedTrees]:
-    class_sizes = np.zeros(_N_CLASSES)
+    examples, class_sizes = as_rows(examples), np.zeros(_N_CLASSES)
     for notch, size in examples.groupBy("notch").count().collect():
         class_sizes[notch] = size
     cuts, models = Cuts(split_thresholds(examples, layout.size)), []

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notchwork.models.banded_growth import in_bands
+from notchwork.models.example_blocks import as_rows, n_examples
 from notchwork.models.layout import MISSING, FeatureLayout
 from notchwork.models.rule_table import N_CLASSES, RuleTable, zeros
 from notchwork.models.staged_growth import grow_in_stages
@@ -139,9 +140,9 @@ def _growing(
     examples: DataFrame, layout: FeatureLayout, wanted: list[ForestParams], seed: int
 ) -> Iterator[Callable[[ForestParams], RuleTable]]:
     """A way to get each of the ``wanted`` forests. The examples are prepared once for all of them."""
-    n_rows = examples.count()
+    n_rows = n_examples(examples)
     if n_rows <= MAX_MLLIB_ROWS:
-        with _as_vectors(examples, layout) as vectors:
+        with _as_vectors(as_rows(examples), layout) as vectors:
             yield lambda params: _grow(vectors, layout, params, seed)
     else:
         with in_bands(examples, layout, n_rows) as bands:

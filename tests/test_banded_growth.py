@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from notchwork.functions.scale import RATING_SCALE
-from notchwork.models import banded_growth, forest, training
+from notchwork.models import banded_growth, example_blocks, forest, training
 from notchwork.models.arrays import dense_matrices
 from notchwork.models.forest import ForestParams
 from notchwork.models.gini import N_BINS, Level
@@ -112,3 +112,12 @@ def test_a_search_on_many_rows_grows_its_trees_once(examples, monkeypatch):
         assert sorted(trial.rules.nodes.collect()) == sorted(alone.rules.nodes.collect())
         predicted = records(alone.with_probabilities(examples))
         assert score == np.mean([np.argmax(row["probabilities"]) == row["notch"] for row in predicted])
+
+
+def test_blocks_hold_every_example_and_are_sampled_by_place(examples, monkeypatch):
+    monkeypatch.setattr(example_blocks, "BLOCK_ROWS", 50)
+    blocks = example_blocks.in_blocks(examples.coalesce(1))
+    assert (blocks.count(), example_blocks.n_examples(blocks)) == (N_ROWS // 50, N_ROWS)
+    assert sorted(example_blocks.as_rows(blocks).collect()) == sorted(examples.collect())
+    expected = examples.where("pmod(xxhash64(place), 7) < 2")
+    assert sorted(example_blocks.sampled(blocks, 2, 7).collect()) == sorted(expected.collect())
