@@ -24,8 +24,8 @@ def layout_of(state: FeatureState, without: tuple[str, ...] = ()) -> FeatureLayo
 
 
 def newest_rows(inputs: FeatureInputs) -> FeatureInputs:
-    """Each company's newest filing, or its only row if it never filed."""
-    return replace(inputs, rows=last_row(inputs.rows, ["company_id"], filing_order()))
+    """Each company's newest filing, or its only row if it never filed. Stored, as features read it twice."""
+    return replace(inputs, rows=materialize(last_row(inputs.rows, ["company_id"], filing_order())))
 
 
 @dataclass(frozen=True)

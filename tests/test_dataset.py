@@ -1,8 +1,10 @@
 """The rows that rating models learn from and score."""
 
+from notchwork.features.table import FeatureInputs
 from notchwork.models import dataset
+from notchwork.sources.folders import local_table
 from notchwork.sources.tables import Tables
-from tests.support import assert_same_rows, stop
+from tests.support import assert_same_rows, day, plan_of, stop
 
 
 def test_train_rows_are_made_without_storing_all_features(spark, small_data, monkeypatch):
@@ -11,3 +13,11 @@ def test_train_rows_are_made_without_storing_all_features(spark, small_data, mon
         built = dataset.RatingDataset.build(Tables(spark, small_data))
         train_rows = built.train_rows.toArrow()
     assert_same_rows(built.labelled.where("split = 'train'"), train_rows)
+
+
+def test_the_newest_filings_are_picked_only_once(spark):
+    newest = [("A", day("2024-05-01"), 2), ("B", None, None)]
+    older = [("A", day("2024-05-01"), 1), ("A", day("2024-01-01"), 3)]
+    rows = local_table(spark, older + newest, "company_id string, date date, metric_line bigint")
+    picked = dataset.newest_rows(FeatureInputs(rows, rows.limit(0))).rows
+    assert "Aggregate" not in plan_of(picked) and sorted(picked.collect()) == newest
