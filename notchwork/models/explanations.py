@@ -7,10 +7,9 @@ The root's value and all credits add up to the leaf's, so over the trees they ad
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notchwork.functions.scale import notch_of
@@ -23,6 +22,8 @@ NEGLIGIBLE = 1e-14
 
 # A row's totals: the notch to explain, the sum of the roots' values, and the credit of each feature.
 _NOTCH, _BASE, _FIRST_CREDIT = range(3)
+_PARTS = "base_probability double, features array<string>, contributions array<double>, other_contribution double"
+_ROWS_AT_ONCE = 1024
 
 
 def explain(model: RatingModel, rows: DataFrame, n_reasons: int = 10) -> DataFrame:
@@ -37,33 +38,41 @@ def explain(model: RatingModel, rows: DataFrame, n_reasons: int = 10) -> DataFra
     predicted = model.predict(rows).drop("probabilities").withColumn("features", layout.features())
     start = F.array_prepend(zeros(1 + layout.size), notch_of(F.col("predicted_rating")).cast("double"))
 
-    def as_reason(credit: Column, position: Column) -> Column:
-        contribution = credit / n_trees
-        return F.struct(-F.abs(contribution), position.alias("position"), contribution.alias("contribution"))
+    def in_parts(totals: pa.Array) -> pa.Array:
+        matrix, names = totals.flatten().to_numpy().reshape(len(totals), -1), pa.array(layout.names, pa.string())
+        starts = range(0, len(matrix), _ROWS_AT_ONCE)
+        return pa.concat_arrays([_parts(matrix[at : at + _ROWS_AT_ONCE] / n_trees, names, n_reasons) for at in starts])
 
-    every_feature = F.transform(F.slice("totals", _FIRST_CREDIT + 1, layout.size), as_reason)
-    reasons = F.sort_array(F.filter(every_feature, lambda reason: F.abs(reason["contribution"]) > NEGLIGIBLE))
-    names = F.from_json(F.lit(json.dumps(layout.names)), "array<string>")
-    rest = F.slice("reasons.contribution", n_reasons + 1, layout.size)
+    explained = rules.fold(predicted, start, _add_credits).withColumn("parts", F.arrow_udf(in_parts, _PARTS)("totals"))
     return (
-        rules.fold(predicted, start, _add_credits)
-        .withColumn("reasons", reasons)
-        .withColumnRenamed("confidence", "probability")
-        .withColumns(
-            {
-                "base_probability": F.col("totals")[_BASE] / n_trees,
-                "features": F.transform(F.slice("reasons.position", 1, n_reasons), lambda position: names[position]),
-                "contributions": F.slice("reasons.contribution", 1, n_reasons),
-                "other_contribution": F.aggregate(rest, F.lit(0.0), lambda total, part: total + part),
-            }
-        )
-        .drop("totals", "reasons")
+        explained.withColumnRenamed("confidence", "probability")
+        .withColumns({name: F.col("parts")[name] for name in explained.schema["parts"].dataType.names})
+        .drop("totals", "parts")
     )
 
 
+def _parts(means: np.ndarray, names: pa.Array, n_reasons: int) -> pa.StructArray:
+    """From each row's totals divided by the number of trees: the base, the largest contributions and the rest."""
+    contributions = np.where(np.abs(means[:, _FIRST_CREDIT:]) > NEGLIGIBLE, means[:, _FIRST_CREDIT:], 0.0)
+    order = np.argsort(-np.abs(contributions), axis=1, kind="stable")
+    largest, rest = np.hsplit(np.take_along_axis(contributions, order, axis=1), [n_reasons])
+    counts = largest != 0
+    borders = np.append(0, np.cumsum(counts.sum(axis=1))).astype(np.int32)
+    parts = {
+        "base_probability": pa.array(means[:, _BASE]),
+        "features": pa.ListArray.from_arrays(borders, names.take(order[:, :n_reasons][counts])),
+        "contributions": pa.ListArray.from_arrays(borders, largest[counts]),
+        # A running sum adds from the largest down, whatever the shape of the batch.
+        "other_contribution": pa.array(rest.cumsum(axis=1)[:, -1:].sum(axis=1)),
+    }
+    return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+
+
 def _add_credits(trees: Nodes, matrix: np.ndarray, totals: np.ndarray) -> None:
     paths = trees.paths(matrix)
-    values = trees.class_counts[paths, totals[:, _NOTCH, None].astype(int)] / trees.n_rows[paths]
+    cells = paths * trees.class_counts.shape[1] + totals[:, _NOTCH, None].astype(int)
+    values = trees.class_counts.take(cells) / trees.n_rows.take(paths)
     totals[:, _BASE] += values[0].sum(axis=1)
-    depth, row, tree = steps = np.nonzero(paths[1:] != paths[:-1])
-    np.add.at(totals, (row, _FIRST_CREDIT + trees.feature[paths[steps]]), values[depth + 1, row, tree] - values[steps])
+    # A row that stays in a leaf has a change of 0, which may go to any total.
+    places = trees.feature.take(paths[:-1]) + (np.arange(len(totals)) * totals.shape[1] + _FIRST_CREDIT)[:, None]
+    np.add.at(totals.reshape(-1), places.ravel(), np.diff(values, axis=0).ravel())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from notchwork.features.tfidf import text_feature_name
 from notchwork.functions.scale import RATING_SCALE
-from notchwork.models import forest, rule_table, staged_growth, training, tree_walk
+from notchwork.models import explanations, forest, rule_table, staged_growth, training, tree_walk
 from notchwork.models.arrays import dense_matrices
 from notchwork.models.explanations import explain
 from notchwork.models.forest import Forest, ForestParams
@@ -309,3 +309,9 @@ def test_paths_end_where_each_trials_limits_stop_them(model, rows):
         for (row, tree), end in np.ndenumerate(ends):
             path = paths[: max_depth + 1, row, tree]
             assert end == next((node for node in path if trees.n_rows[node] < min_split), path[-1])
+
+
+def test_reasons_go_by_size_then_position_and_leave_out_what_rounding_left():
+    means = np.array([[0, 0.25, 0.125, -0.5, 0.5, 0.25], [0, 0.5, 1e-17, 0, -0.25, 0]])
+    parts = explanations._parts(means, pa.array(list("abcd")), n_reasons=2).to_pylist()
+    assert [tuple(row.values()) for row in parts] == [(0.25, ["b", "c"], [-0.5, 0.5], 0.375), (0.5, ["c"], [-0.25], 0)]
