@@ -111,7 +111,8 @@ class _Weigher(NamedTuple):
         (known, weights), owners = self.weighed(pairs), pairs.owner[term_lists.run_starts(pairs.owner)]
         borders = np.append(np.searchsorted(known.owner, owners), len(weights)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(borders, values) for values in (known.term, known.tf, weights)]
-        return pa.record_batch([pairs.owners.take(owners), *lists], ["company_id", "feature_index", "tf", "weight"])
+        names = ["company_id", "text_indexes", "text_tfs", "text_weights"]
+        return pa.record_batch([pairs.owners.take(owners), *lists], names)
 
     def as_article_rows(self, pairs: Pairs) -> pa.RecordBatch:
         known, weights = self.weighed(pairs.where(pairs.is_among(self.terms)).summed())
@@ -189,15 +190,13 @@ class Vocabulary:
 
     def with_vectors(self, companies: DataFrame, counts: DataFrame) -> DataFrame:
         """Add each company's ascending ``text_indexes`` and their ``text_weights``, of unit length."""
-        indexes, weights = F.col("entries.feature_index"), F.col("entries.weight")
-        return self._with_entries(companies, counts).select(
-            *companies.columns, indexes.alias("text_indexes"), weights.alias("text_weights")
-        )
+        return self._with_lists(companies, counts, "text_indexes", "text_weights")
 
     def weigh_companies(self, companies: DataFrame, counts: DataFrame) -> DataFrame:
         """The same weights as one row per company and vocabulary term in its document."""
-        each = F.inline(F.arrays_zip("feature_index", "tf", "weight"))
-        entries = self._with_entries(companies, counts).select("company_id", "entries.*").select("company_id", each)
+        lists = ["text_indexes", "text_tfs", "text_weights"]
+        listed = self._with_lists(companies.select("company_id"), counts, *lists)
+        entries = listed.select("company_id", F.inline(F.arrays_zip(*lists)).alias("feature_index", "tf", "weight"))
         return entries.join(self._known_terms(counts.sparkSession), "feature_index").select(
             "company_id", "term", "feature_index", "tf", "weight"
         )
@@ -209,14 +208,15 @@ class Vocabulary:
         schema = f"{key}, term string, feature_index int, tf bigint, weight double"
         return term_lists.from_texts(articles, "article_id", self._weigher().as_article_rows, schema)
 
-    def _with_entries(self, companies: DataFrame, counts: DataFrame) -> DataFrame:
-        """Add lists of ``entries``, at most one per vocabulary term however long the document."""
-        lists = "feature_index array<int>, tf array<bigint>, weight array<double>"
+    def _with_lists(self, companies: DataFrame, counts: DataFrame, *names: str) -> DataFrame:
+        """Add the named lists, which have at most one entry per vocabulary term however long the document."""
+        lists = "text_indexes array<int>, text_tfs array<bigint>, text_weights array<double>"
         documents = term_lists.from_companies(self.needed_counts(gathered(counts)), self._weigher().as_vectors, lists)
         index = [known.feature_index for known in self.terms if known.term == self.no_text]
-        stand_in = {"feature_index": index, "tf": [1] * len(index), "weight": [1.0] * len(index)}
-        entries = F.struct(*(F.coalesce(documents[name], F.lit(own)).alias(name) for name, own in stand_in.items()))
-        return companies.join(documents, "company_id", "left").withColumn("entries", entries)
+        stand_in = {"text_indexes": index, "text_tfs": [1] * len(index), "text_weights": [1.0] * len(index)}
+        return companies.join(documents.select("company_id", *names), "company_id", "left").withColumns(
+            {name: F.coalesce(name, F.lit(stand_in[name])) for name in names}
+        )
 
     def _weigher(self) -> _Weigher:
         words = pa.array([known.term for known in self.terms], pa.string())

@@ -11,7 +11,7 @@ import pytest
 from notchwork.features import term_lists, tfidf
 from notchwork.functions.text import terms
 from notchwork.sources.folders import local_table, materialize
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 _random = random.Random(4)
 WORDS = ["the", *(f"word{nth}" for nth in range(40))]
@@ -115,3 +115,11 @@ def test_dense_vectors_are_scaled_a_batch_at_a_time(spark):
     scaled = tfidf.TextScaler([0.25, 0.5, 0.5], [0.5, 0.25, 1e-13]).standardize(vectors)
     assert "lambdafunction" not in plan_of(scaled)
     assert dict(scaled.collect()) == {1: [1.0, -2.0, 0.0], 2: [-0.5, -2.0, 0.0], 3: [-0.5, 2.0, 0.0]}
+
+
+def test_vectors_travel_without_their_counts(counts):
+    companies = materialize(counts.selectExpr("company_id", "2 AS n_rows").distinct())
+    with settings(counts.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(tfidf.Vocabulary.fit(companies, counts).with_vectors(companies, counts))
+    moved = [columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan) if "weight" in columns]
+    assert moved and not any("tf" in columns for columns in moved)
