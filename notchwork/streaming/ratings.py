@@ -130,7 +130,9 @@ class FilingPredictions:
         model = RatingModel.load(self.spark, model_folder)
 
         def scored(rows: DataFrame) -> DataFrame:
-            return model.predict(rows).select(self._nothing.columns)
+            # A batch may be a single file, and scoring a filing costs far more than moving it.
+            dealt = rows.repartition(self.spark.sparkContext.defaultParallelism, "line_no")
+            return model.predict(dealt).select(self._nothing.columns)
 
         if model.takes_one_pass and not self._batches.n_deliveries():
             writer = scored(filings).writeStream.format("parquet").option("path", f"{self.folder}/predictions")

@@ -160,3 +160,16 @@ def test_a_stream_changes_to_a_forest_of_several_passes_and_back_and_doubles_not
     catch_up()
     streamed = predictions.read()
     assert_same_rows(streamed, RatingModel.load(spark, saved).predict(filings).select(streamed.columns).toArrow())
+
+
+def test_a_batch_of_one_file_is_scored_on_all_cores(spark, tmp_path, monkeypatch):
+    labelled = spark.range(20).selectExpr("double(id) AS roa", "IF(id < 10, 'B', 'A') AS rating")
+    train(labelled, FeatureLayout(["roa"]), params=ForestParams(n_trees=2)).save(spark, str(tmp_path / "model"))
+    (tmp_path / "feed").mkdir()
+    filings = [{"line_no": line, "company_id": "A", "roa": float(line)} for line in range(60)]
+    pq.write_table(arrow_table("financial_metrics", filings), tmp_path / "feed" / "only.parquet")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    predictions, feed = FilingPredictions(spark, str(tmp_path)), watch(spark, "financial_metrics", f"{tmp_path}/feed")
+    predictions.follow(feed, str(tmp_path / "model")).awaitTermination()
+    assert sorted(by_key(predictions.read(), "line_no")) == list(range(60))
+    assert len(predictions.read().inputFiles()) == 3
