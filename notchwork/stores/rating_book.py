@@ -19,7 +19,8 @@ from notchwork.features.base import ROW_KEYS
 from notchwork.features.categories import CATEGORIES
 from notchwork.features.filings import FILING_KEYS
 from notchwork.features.table import PROFILE_FEATURES, FeatureInputs, NotFittedError
-from notchwork.features.tfidf import add_term_counts, count_terms, stop_words_checksum, word_lists_in
+from notchwork.features.term_lists import sum_counts
+from notchwork.features.tfidf import list_terms, stop_words_checksum, word_lists_in
 from notchwork.models.dataset import newest_rows
 from notchwork.models.scoring import Rater
 from notchwork.news.articles import distinct_articles, with_company
@@ -106,7 +107,8 @@ class RatingBook:
         model. The result is always that of rating the sources afresh. Ratings, news, scores and factors may be absent.
         """
         stored = self.tables.current()
-        model = f"{self.model_folder().rpartition('/')[2]} {stop_words_checksum(word_lists_in(tables))}"
+        # The last word names the form of the stored counts. A book that has them in another counts its news again.
+        model = f"{self.model_folder().rpartition('/')[2]} {stop_words_checksum(word_lists_in(tables))} lists"
         plans = {source: self._catch_up(stored, tables, source, until, model) for source in _SOURCES}
         factor_files = (file for table in _FACTOR_TABLES for file in _files(tables, table))
         basis = {"model": model, "factors": name_of(factor_files), "rules": repr(self._rules)}
@@ -211,7 +213,7 @@ def _views(tables: Tables, rater: Rater) -> dict[str, _View]:
         return lambda rows: rows.select(*names)
 
     def terms(news: DataFrame) -> DataFrame:
-        counts = count_terms(spread(news.select("company_id", "text")), word_lists_in(tables))
+        counts = list_terms(spread(news.select("company_id", "text")), word_lists_in(tables))
         return rater.state.vocabulary.needed_counts(counts)
 
     def articles(news: DataFrame) -> DataFrame:
@@ -253,7 +255,7 @@ def _rate(views: Snapshot, affected: DataFrame, rater: Rater) -> DataFrame:
         return articles.join(distinct_articles(scores, "tone", "confidence"), "article_id")
 
     def predictions() -> DataFrame:
-        filings, term_counts = materialize(own("filings")), add_term_counts(own("terms"))
+        filings, term_counts = materialize(own("filings")), sum_counts(own("terms"))
         inputs = newest_rows(FeatureInputs.of(own("profiles"), filings, own("reviews"), term_counts))
         return rater.rate(FeatureInputs(inputs.rows.withColumn("industry_name", F.col("industry")), inputs.terms))
 

@@ -83,6 +83,13 @@ def test_arrivals_in_several_cuts_equal_a_fresh_rating_and_each_counts_once(spar
     assert not book.update(Tables(spark, str(data)))
 
 
+def test_the_book_keeps_a_companys_terms_in_one_row_per_part(opened):
+    stored = opened[0].tables.current()
+    assert stored.parts("terms")
+    for part in stored.parts("terms"):
+        assert stored.read("terms", [part]).groupBy("company_id").count().where("count > 1").isEmpty()
+
+
 def test_a_stop_leaves_the_last_book_and_only_affected_companies_are_rated(spark, opened, monkeypatch):
     book, data, _ = opened
     before = by_key(book.read(), "company_id")
