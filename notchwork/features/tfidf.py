@@ -108,6 +108,7 @@ class _Weigher(NamedTuple):
         return known, raw / np.sqrt(np.bincount(known.owner, raw * raw)).take(known.owner)
 
     def as_vectors(self, pairs: Pairs) -> pa.RecordBatch:
+        pairs = pairs.where(pairs.is_among(pa.concat_arrays([self.terms, pa.nulls(1, pa.string())])))
         (known, weights), owners = self.weighed(pairs), pairs.owner[term_lists.run_starts(pairs.owner)]
         borders = np.append(np.searchsorted(known.owner, owners), len(weights)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(borders, values) for values in (known.term, known.tf, weights)]
@@ -211,7 +212,7 @@ class Vocabulary:
     def _with_lists(self, companies: DataFrame, counts: DataFrame, *names: str) -> DataFrame:
         """Add the named lists, which have at most one entry per vocabulary term however long the document."""
         lists = "text_indexes array<int>, text_tfs array<bigint>, text_weights array<double>"
-        documents = term_lists.from_companies(self.needed_counts(gathered(counts)), self._weigher().as_vectors, lists)
+        documents = term_lists.from_companies(counts, self._weigher().as_vectors, lists)
         index = [known.feature_index for known in self.terms if known.term == self.no_text]
         stand_in = {"text_indexes": index, "text_tfs": [1] * len(index), "text_weights": [1.0] * len(index)}
         return companies.join(documents.select("company_id", *names), "company_id", "left").withColumns(
