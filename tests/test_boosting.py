@@ -8,7 +8,7 @@ import pytest
 from notchwork.functions.scale import RATING_SCALE
 from notchwork.models import boosting
 from notchwork.models.boosting import BoostedTrees, BoostingParams
-from notchwork.models.histograms import L2_PENALTY, MAX_STEP, UNIT
+from notchwork.models.histograms import L2_PENALTY, MAX_STEP, UNIT, Bins, Cuts, Tile, Tree
 from notchwork.models.layout import FeatureLayout
 from notchwork.sources.folders import local_table
 
@@ -142,3 +142,23 @@ def test_rows_with_one_text_share_its_bins_and_give_the_same_model(spark, monkey
     monkeypatch.setattr(boosting, "BAND_TEXT_BYTES", 400)
     sharing = BoostedTrees.fit(examples, with_terms, PARAMS, SEED)
     np.testing.assert_array_equal(sharing.probabilities(values), apart.probabilities(values))
+
+
+def test_a_search_shuffles_no_histograms_where_one_fit_needs_one_band(examples, monkeypatch):
+    one_pass, bands = boosting._pass, set()
+    monkeypatch.setattr(boosting, "_pass", lambda *given: bands.add(given[1]) or one_pass(*given))
+    monkeypatch.setattr(boosting, "BAND_ROWS", 2 * N_ROWS)
+    families = [[replace(PARAMS, n_rounds=1, max_depth=depth)] for depth in (1, 2, 3)]
+    results = list(BoostedTrees.search(examples, examples, LAYOUT, families, SEED))
+    assert bands == {1}
+    for (params,), ((model,), _) in zip(families, results, strict=True):
+        np.testing.assert_allclose(model.probabilities(VALUES), plain_boosting(params)[0], atol=1e-4)
+
+
+def test_the_largest_gradients_of_many_rows_with_one_text_add_up_exactly():
+    n_rows, largest = 100_001, round(1 / UNIT)
+    bins = Bins.of(np.column_stack([np.arange(n_rows) % 2, np.ones(n_rows)]).astype(np.uint8), n_terms=1)
+    tile, gradients = Tile(bins, np.arange(2), Cuts([[0.0], [0.0]])), np.tile([[largest], [-largest]], n_rows)
+    ((_, histogram),) = tile.histograms(Tree(), gradients, np.ones(n_rows, bool), np.ones(2, bool))
+    assert histogram.cells.tolist() == [0, 1, 2]
+    assert histogram.sums.T.tolist() == [[n, n * largest, -n * largest] for n in (n_rows // 2, n_rows, n_rows)]
