@@ -121,11 +121,9 @@ class Bands:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tree, band in _own_trees(batches, grower, sorted(shared.value), n_shares):
-                crown, drawn = shared.value[tree], grower.draw(tree, band.places)
-                for step in crown.steps:
-                    drawn = step.take(band, drawn).remaining()
-                if len(drawn.rows):
-                    counts = grower.count(tree, crown.level, band, drawn)
+                crown = shared.value[tree]
+                counts = grower.count_after(tree, crown.steps, crown.level, band)
+                if len(counts.cells):
                     yield pa.record_batch({"tree": [tree], "counts": [counts.packed()]})
 
         def decide(parts: pa.Table) -> pa.Table:

@@ -13,6 +13,7 @@ import math
 import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -27,11 +28,16 @@ _N_CLASSES = len(RATING_SCALE)
 # From its lowest bits up, a histogram's cell has a bin counted from the top, a class, and one feature of one node.
 _BITS, _LOW = 5, N_BINS - 1
 _COUNT_BITS = 28
-_CELLS_AT_ONCE = 2**16
+_TEXT_BYTES_AT_ONCE = 2**19
 _CELLS_PER_FEATURE = 1 << 2 * _BITS
 # Up to this many cells for each entry, counting into all cells is cheaper than sorting the entries.
 _CELLS_PER_ENTRY = 16
+# Many rows are led down and counted this many at a time, which keeps their arrays in the processor's cache.
+_ROWS_AT_ONCE = 2**14
+# They are counted straight into all cells of a level that has so many at most, in all and for each value read.
+_MAX_CELLS, _CELLS_PER_VALUE = 2**25, 4
 _POISSON = np.cumsum([1 / math.e / math.factorial(n) for n in range(12)])
+_TIMES_BY_TICKET = np.arange(12, dtype=np.uint8).repeat(np.diff(np.rint(_POISSON * 2**16).astype(int), prepend=0))
 
 
 class Band(NamedTuple):
@@ -76,6 +82,10 @@ class Drawn(NamedTuple):
         stays = self.at >= 0
         return self if stays.all() else Drawn(*(column[stays] for column in self))
 
+    def chunks(self) -> Iterator[Drawn]:
+        for start in range(0, len(self.rows), _ROWS_AT_ONCE):
+            yield Drawn(*(column[start : start + _ROWS_AT_ONCE] for column in self))
+
 
 class Level(NamedTuple):
     """Nodes of one tree, each in its versions from ``first`` to ``last``."""
@@ -173,6 +183,23 @@ class Step(NamedTuple):
         return Drawn(*map(np.append, below, again))
 
 
+class _Shortcut(NamedTuple):
+    """A step that repeats no node, as a table of where each node and bin ``leads_to``.
+
+    Nodes count from 1 here. Rows that have ended stay at 0, so they need not be taken out after every step.
+    """
+
+    figure: np.ndarray
+    term: np.ndarray
+    leads_to: np.ndarray
+
+    @classmethod
+    def of(cls, step: Step) -> _Shortcut:
+        left, right, _ = np.hsplit(np.maximum(step.leads_to + 1, 0), 3)
+        below = np.where(np.arange(N_BINS) > step.highest_left[:, None], right, left)
+        return cls(np.append(0, step.figure), np.append(0, step.term), np.append(np.zeros(N_BINS, np.intp), below))
+
+
 @dataclass(frozen=True)
 class Grower:
     """Each tree draws rows with replacement. Each node tries the square root of the features, by Gini impurity.
@@ -220,11 +247,7 @@ class Grower:
         return Band(places, notches, figures, np.cumsum(is_new) - 1, texts, figures.any(axis=0))
 
     def draw(self, tree: int, places: np.ndarray) -> Drawn:
-        tickets = _mixed(places.view(np.uint64) + self._key(tree, 0)) >> 48
-        shares = np.diff(np.rint(_POISSON * 2**16).astype(int), prepend=0)
-        times = np.repeat(np.arange(len(shares), dtype=np.uint8), shares).take(tickets.view(np.int64))
-        rows = np.flatnonzero(times > 0)
-        return Drawn(rows, times[rows], np.zeros(len(rows), np.intp))
+        return _drawn(places, self._key(tree, 0))
 
     def tried(self, tree: int, level: Level) -> np.ndarray:
         """For each node a row of different features, by Floyd's sampling."""
@@ -240,20 +263,20 @@ class Grower:
 
         The cell for the lowest bin of a node's first feature has all the node's rows of that class instead.
         """
-        (figure, term), (rows, times, at) = self._columns(self.tried(tree, level)), drawn
-        kinds = at << _BITS | _at(band.notches, rows)
-        entries = list(self._figure_entries(band.figures, figure * band.has_bins[figure], rows, kinds, times))
-        if term.any():
-            # Rows of one text, node and class are counted together. Most are neighbours, so few are left to sort.
-            alike, times = _together(_at(band.text_of, rows) << 32 | kinds, times)
-            order = np.argsort(alike, kind="stable")
-            alike, times = _together(_at(alike, order), _at(times, order))
-            texts, kinds = alike >> 32, alike & 2**32 - 1
-            entries += self._term_entries(band.texts, term, texts, kinds, times)
-        sizes = Counts.tallied(kinds, times, len(term) << _BITS)
-        entries.append((self._lowest_cells(sizes.cells), sizes.n_rows))
+        if self._fills(level, len(drawn.rows)):
+            return self._count_chunks(tree, level, band, drawn.chunks())
+        figure, term = self._columns(self.tried(tree, level))
+        entries = self._entries(band, figure, term, drawn)
         return Counts.tallied(*map(np.concatenate, zip(*entries, strict=True)), term.size * _CELLS_PER_FEATURE)
 
+    def count_after(self, tree: int, steps: list[Step], level: Level, band: Band) -> Counts:
+        """The ``count`` of the rows that the tree draws and that its ``steps`` lead from the root to the level."""
+        chunks = self._led_down(tree, steps, band)
+        if self._fills(level, len(band.places)):
+            return self._count_chunks(tree, level, band, chunks)
+        drawn = Drawn(*map(np.concatenate, zip(*chunks, strict=True)))
+        return self.count(tree, level, band, drawn) if len(drawn.rows) else Counts(*np.zeros((2, 0), np.int64))
+
     def best_splits(self, tree: int, level: Level, counts: Counts) -> Splits:
         """Rows are moved to the right side from the top bin down, which keeps running sums of squared class counts."""
         n_nodes, is_whole = len(level.node), counts.cells & _LOW == _LOW
@@ -358,6 +381,68 @@ class Grower:
         """For pairs of node and class, the cell of the first feature's lowest bin."""
         return ((kinds & ~_LOW) * self.n_tried | kinds & _LOW) << _BITS | _LOW
 
+    def _led_down(self, tree: int, steps: list[Step], band: Band) -> Iterator[Drawn]:
+        shortcuts = list(map(_Shortcut.of, takewhile(lambda step: (step.leads_to[:, 2] == -1).all(), steps)))
+        key = self._key(tree, 0)
+        for start in range(0, len(band.places), _ROWS_AT_ONCE):
+            rows, times, at = _drawn(band.places[start : start + _ROWS_AT_ONCE], key)
+            rows, at = rows + start, at + 1
+            starts = rows * band.figures.shape[1]
+            text_starts = _at(band.text_of, rows) * band.texts.shape[1] if self.layout.n_terms else 0
+            for figure, term, leads_to in shortcuts:
+                bins = _at(band.figures, _at(figure, at) + starts)
+                if term.any():
+                    bins |= _at(band.texts, _at(term, at) + text_starts)
+                at <<= _BITS
+                at += bins
+                at = _at(leads_to, at)
+            drawn = Drawn(rows, times, at - 1).remaining()
+            for step in steps[len(shortcuts) :]:
+                drawn = step.take(band, drawn).remaining()
+            yield drawn
+
+    def _fills(self, level: Level, n_rows: int) -> bool:
+        return len(level.node) * _CELLS_PER_FEATURE <= min(_MAX_CELLS // self.n_tried, _CELLS_PER_VALUE * n_rows)
+
+    def _count_chunks(self, tree: int, level: Level, band: Band, chunks: Iterable[Drawn]) -> Counts:
+        figure, term = self._columns(self.tried(tree, level))
+        sums, slots = np.zeros(term.size * _CELLS_PER_FEATURE, np.int32), figure.T.copy()
+        for drawn in (drawn for drawn in chunks if len(drawn.rows)):
+            if term.any():
+                for cells, n_rows in self._entries(band, figure, term, drawn):
+                    np.add.at(sums, cells, n_rows.astype(np.int32))
+                continue
+            starts, times = drawn.rows * band.figures.shape[1], drawn.times.astype(np.int32)
+            lowest = (drawn.at * (self.n_tried << _BITS) | _at(band.notches, drawn.rows)) << _BITS | _LOW
+            for nth, columns in enumerate(slots):
+                bins = _at(band.figures, _at(columns, drawn.at) + starts)
+                np.add.at(sums[nth * _CELLS_PER_FEATURE :], lowest - bins, times)
+        if not term.any():
+            # The lowest bins were counted too, which costs figures less than leaving them out.
+            by_bin = sums.reshape(*term.shape, N_BINS, N_BINS)
+            by_bin[:, 0, :, _LOW], by_bin[:, 1:, :, _LOW] = by_bin[:, 0].sum(axis=2), 0
+        filled = np.flatnonzero(sums > 0)
+        return Counts(filled, _at(sums, filled).astype(np.int64))
+
+    def _entries(
+        self, band: Band, figure: np.ndarray, term: np.ndarray, drawn: Drawn
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The cells and counts of ``count``, in any order and yet to be added up."""
+        rows, times, at = drawn
+        kinds = at << _BITS | _at(band.notches, rows)
+        yield from self._figure_entries(band.figures, figure * band.has_bins[figure], rows, kinds, times)
+        if term.any():
+            texts = _at(band.text_of, rows)
+            if np.count_nonzero(texts[1:] == texts[:-1]) > len(texts) // 8:
+                # Rows of one text, node and class are counted together. Most are neighbours, so few are left to sort.
+                alike, times = _together(texts << 32 | kinds, times)
+                order = np.argsort(alike, kind="stable")
+                alike, times = _together(_at(alike, order), _at(times, order))
+                texts, kinds = alike >> 32, alike & 2**32 - 1
+            yield from self._term_entries(band.texts, term, texts, kinds, times)
+        sizes = Counts.tallied(kinds, times, len(term) << _BITS)
+        yield self._lowest_cells(sizes.cells), sizes.n_rows
+
     def _figure_entries(
         self, figures: np.ndarray, columns: np.ndarray, rows: np.ndarray, kinds: np.ndarray, times: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -382,12 +467,14 @@ class Grower:
         self, texts: np.ndarray, columns: np.ndarray, rows: np.ndarray, kinds: np.ndarray, times: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Cells and counts of the bins above the lowest, for some ``rows`` of texts in their nodes' ``columns``."""
-        starts, at, lowest = rows * texts.shape[1], kinds >> _BITS, self._lowest_cells(kinds)
-        for start in range(0, len(rows), height := _CELLS_AT_ONCE // self.n_tried):
+        at, lowest, height = kinds >> _BITS, self._lowest_cells(kinds), max(_TEXT_BYTES_AT_ONCE // texts.shape[1], 1)
+        starts = np.repeat(np.arange(min(height, len(rows))) * texts.shape[1], self.n_tried)
+        for start in range(0, len(rows), height):
             own = slice(start, start + height)
-            places = columns.take(at[own], axis=0)
-            places += starts[own, None]
-            bins = _at(texts, places.ravel())
+            places = columns.take(at[own], axis=0).ravel()
+            places += starts[: len(places)]
+            # Copying whole rows into the cache is faster than fetching single bins from memory.
+            bins = _at(texts.take(rows[own], axis=0), places)
             above = np.flatnonzero(bins > 0)
             row = above // self.n_tried
             moves = (above - row * self.n_tried << 2 * _BITS) - _at(bins, above)
@@ -414,6 +501,13 @@ def thresholds_of(sample: np.ndarray, layout: FeatureLayout) -> np.ndarray:
     return thresholds
 
 
+def _drawn(places: np.ndarray, key: np.ndarray) -> Drawn:
+    tickets = _mixed(places.view(np.uint64) + key) >> 48
+    times = _at(_TIMES_BY_TICKET, tickets.view(np.int64))
+    rows = np.flatnonzero(times > 0)
+    return Drawn(rows, _at(times, rows), np.zeros(len(rows), np.intp))
+
+
 def _packed(arrays: np.ndarray | tuple) -> bytes:
     plain = pickle.dumps(arrays)
     return pickle.dumps((pa.compress(plain, "zstd", asbytes=True), len(plain)))
@@ -425,14 +519,17 @@ def _unpacked(packed: bytes) -> np.ndarray | tuple:
 
 def _mixed(numbers: np.ndarray) -> np.ndarray:
     """The output function of SplitMix64."""
-    numbers = (numbers ^ numbers >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    numbers = (numbers ^ numbers >> 27) * np.uint64(0x94D049BB133111EB)
-    return numbers ^ numbers >> 31
+    numbers = numbers ^ numbers >> 30
+    numbers *= np.uint64(0xBF58476D1CE4E5B9)
+    numbers ^= numbers >> 27
+    numbers *= np.uint64(0x94D049BB133111EB)
+    numbers ^= numbers >> 31
+    return numbers
 
 
 def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For places known to be in range, which spares the check."""
-    return values.take(places, mode="clip")
+    return values.take(places, mode="wrap")
 
 
 def _firsts(keys: np.ndarray) -> np.ndarray:

@@ -1,10 +1,12 @@
 """The histograms of a tree's level against plain counting, on made-up bins."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from notchwork.models import gini
 from notchwork.models.gini import N_BINS, Counts, Grower, Level
 from notchwork.models.layout import FeatureLayout
 
@@ -48,3 +50,40 @@ def test_shared_texts_are_counted_for_each_of_their_rows(n_nodes):
 def test_the_rows_of_a_text_are_brought_together_without_sorting_all_rows(monkeypatch):
     monkeypatch.setattr(np, "sort", None)
     check_counts(40, 2)
+
+
+def random_band(grower: Grower, n_rows: int) -> gini.Band:
+    rng = np.random.default_rng(4)
+    bins = rng.integers(N_BINS, size=(n_rows, grower.width), dtype=np.uint8)
+    return grower.band(np.arange(n_rows), bins[:, 0] // 8 + (rng.random(n_rows) < 0.1), bins)
+
+
+@pytest.mark.parametrize("n_terms", [0, 40])
+@pytest.mark.parametrize("min_leaves", [(1,), (1, 60)])
+def test_rows_led_down_in_chunks_give_the_counts_of_all_rows_at_once(monkeypatch, n_terms, min_leaves):
+    monkeypatch.setattr(gini, "_ROWS_AT_ONCE", 700)
+    grower = Grower(FeatureLayout(list("abc"), n_terms), np.zeros((n_terms + 6, N_BINS)), 9, min_leaves, seed=1)
+    band, level, steps = random_band(grower, 3501), grower.root, []
+    drawn = grower.draw(0, band.places)
+    while len(level.node):
+        with monkeypatch.context() as at_once:
+            at_once.setattr(gini, "_MAX_CELLS", 0)
+            expected = grower.count(0, level, band, drawn)
+        np.testing.assert_array_equal(grower.count(0, level, band, drawn), expected)
+        np.testing.assert_array_equal(grower.count_after(0, steps, level, band), expected)
+        _, step, level, _ = grower.descend(0, level, grower.best_splits(0, level, expected), small=20)
+        steps.append(step)
+        drawn = step.take(band, drawn).remaining()
+    assert len(steps) > 5
+
+
+def test_counting_a_full_band_needs_less_memory_than_one_number_per_row():
+    grower, n_rows = Grower(FeatureLayout(list("abc")), np.zeros((6, N_BINS)), 9, (1,), seed=1), 2**19
+    band = random_band(grower, n_rows)
+    drawn = grower.draw(0, band.places)
+    tracemalloc.start()
+    try:
+        grower.count(0, grower.root, band, drawn)
+        assert tracemalloc.get_traced_memory()[1] < 8 * n_rows
+    finally:
+        tracemalloc.stop()
