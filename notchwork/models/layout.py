@@ -33,14 +33,16 @@ class FeatureLayout:
     def features(self) -> Column:
         """A row's features as ascending ``indexes`` and finite ``values``; those left out are 0."""
 
-        def comparable(value: Column) -> Column:
-            bounded = F.least(F.greatest(value, F.lit(-HUGE)), F.lit(HUGE))
-            return F.when(value.isNull() | F.isnan(value), MISSING).otherwise(bounded)
+        def comparable(name: str) -> str:
+            value = f"double(`{name}`)"
+            bounded = f"least(greatest({value}, {-HUGE}D), {HUGE}D)"
+            return f"if({value} IS NULL OR isnan({value}), {MISSING}D, {bounded})"
 
         n_numeric = len(self.numeric)
         indexes = F.lit(list(range(n_numeric))).cast("array<int>")
-        values = F.transform(F.array(*self.numeric).cast("array<double>"), comparable)
+        # Spark compiles an expression for each column, whereas it would interpret a function over their array.
+        values = F.expr(f"array({', '.join(map(comparable, self.numeric))})").cast("array<double>")
         if self.n_terms:
-            indexes = F.concat(indexes, F.transform("text_indexes", lambda index: index + n_numeric))
-            values = F.concat(values, "text_weights")
+            moved = F.transform("text_indexes", lambda index: index + n_numeric) if n_numeric else "text_indexes"
+            indexes, values = F.concat(indexes, moved), F.concat(values, "text_weights")
         return F.named_struct(F.lit("indexes"), indexes, F.lit("values"), values)

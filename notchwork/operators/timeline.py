@@ -23,7 +23,7 @@ def company_days() -> WindowSpec:
 
 
 def through_today() -> WindowSpec:
-    return company_days().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return company_days().rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def before_today() -> WindowSpec:
@@ -40,11 +40,15 @@ def known_on_days(
     events: Sequence[DataFrame],
     per_day: Mapping[str, Column],
     over_days: Mapping[str, Column],
+    daily: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """One row per company and date in ``asked``, with the figures named in ``over_days``.
 
     ``per_day`` aggregates the columns of ``events`` for one company and day, and ``over_days``
     holds window expressions over those aggregates. Events without company or date never count.
+
+    The windows also see the columns of the ``daily`` tables, which have one row per company and day
+    already. Those rows stay apart from the day's other row, so they need frames that count in days.
     """
     questions = asked.select(*DAY_KEYS, F.lit(True).alias("_asked"))
     days = (
@@ -53,5 +57,6 @@ def known_on_days(
         .groupBy(*DAY_KEYS)
         .agg(F.max("_asked").alias("_asked"), *[total.alias(name) for name, total in per_day.items()])
     )
+    days = union_all([days, *(table.dropna(subset=DAY_KEYS) for table in daily)])
     figures = [figure.alias(name) for name, figure in over_days.items()]
     return days.select(*DAY_KEYS, "_asked", *figures).where("_asked").drop("_asked")

@@ -30,14 +30,15 @@ def with_known_rating_and_tone(
     Adds ``rating``, ``rating_age_days``, and ``n_articles`` and ``avg_sentiment`` over the last
     ``news_days`` days, or over all earlier news if that is None.
     """
-    reviews = ratings.where(F.col("rating").isNotNull()).select(
-        *DAY_KEYS, F.struct("date", "line_no", "rating").alias("review")
-    )
+    # Picking a struct takes a sort. Done apart, it spares the far more numerous rows and articles from being sorted.
+    last_review = F.max(F.struct("date", "line_no", "rating")).alias("review")
+    reviews = ratings.where(F.col("rating").isNotNull()).groupBy(*DAY_KEYS).agg(last_review)
     news_period = timeline.through_today() if news_days is None else timeline.last_days(news_days)
     known = timeline.known_on_days(
         asked=rows,
-        events=[reviews, articles.select(*DAY_KEYS, "tone")],
-        per_day={"review": F.max("review"), **_daily_tone()},
+        events=[articles.select(*DAY_KEYS, "tone")],
+        per_day=_daily_tone(),
+        daily=[reviews],
         over_days={
             "review": F.last("review", ignorenulls=True).over(timeline.through_today()),
             "n_articles": F.sum("n_articles").over(news_period),
